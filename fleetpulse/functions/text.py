@@ -43,7 +43,7 @@ def extract(text: str, pattern: str, group: int = 1) -> str:
 
 def handle(text: str) -> str:
     """A binary handle in the form that the tables use: lower-case hex without ``0x``."""
-    return nonblank(f"regexp_replace(lower({text}), '^0x', '')")
+    return extract(f"lower({text})", r"(?:0x)?+(\S*)")
 
 
 def printable(text: str) -> str:

@@ -4,36 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.cluster import checkpoint
+from fleetpulse.functions.text import integer
 from fleetpulse.operators.catalog import LAST_SYSTEM_DATABASE_ID
-from fleetpulse.operators.events import ACCEPTED, ACTIVITY_COLUMNS, number_field, shred_events, text_field
+from fleetpulse.operators.events import ACCEPTED, ACTIVITY_COLUMNS, ACTIVITY_FIELD, shred_events
 
 COMPLETION_EVENTS = ("rpc_completed", "sp_statement_completed", "sql_batch_completed", "sql_statement_completed")
 
+IS_USER_WORK = f"{ACCEPTED} AND database_id > {LAST_SYSTEM_DATABASE_ID} AND duration > 0 AND is_user"
+
 # A reported percentile is off by at most one rank in this many.
 PERCENTILE_ACCURACY = 2000
 
 
 def shred_completions(log: DataFrame) -> DataFrame:
     """One typed row per completion event, readable or not. CPU time and duration are in microseconds."""
-    return shred_events(
-        log,
-        COMPLETION_EVENTS,
-        {
-            "cpu_time": number_field("cpu_time"),
-            "duration": number_field("duration"),
-            "logical_reads": number_field("logical_reads"),
-            "object_name": text_field("object_name"),
-            "statement": f"coalesce({text_field('statement')}, {text_field('batch_text')})",
-            "principal_name": text_field("server_principal_name"),
-            "database_id": number_field("database_id"),
-            "database_name": text_field("database_name"),
-            "host_name": text_field("client_hostname"),
-            "is_system": f"{text_field('is_system')} <=> 'true'",
-            "is_user": f"coalesce({text_field('is_system')}, 'false') = 'false'",
-            "query_hash": text_field("query_hash"),
-            **ACTIVITY_COLUMNS,
-        },
-    )
+    fields = [
+        "cpu_time", "duration", "logical_reads", "object_name", "statement", "batch_text", "server_principal_name",
+        "database_id", "database_name", "client_hostname", "is_system", "query_hash", ACTIVITY_FIELD,
+    ]
+    columns = [
+        *(f"{integer(number)} AS {number}" for number in ("cpu_time", "duration", "logical_reads", "database_id")),
+        "object_name",
+        "coalesce(statement, batch_text) AS statement",
+        "server_principal_name AS principal_name",
+        "database_name",
+        "client_hostname AS host_name",
+        "coalesce(is_system, 'false') = 'false' AS is_user",
+        "is_system <=> 'true' AS is_system",
+        "query_hash",
+        *ACTIVITY_COLUMNS,
+    ]
+    return shred_events(log, COMPLETION_EVENTS, fields, columns)
 
 
 def readable_completions(log: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def readable_completions(log: DataFrame) -> DataFrame:
 
 def user_work(completions: DataFrame) -> DataFrame:
     """The completions worth timing: measurable work of user sessions in user databases."""
-    return completions.where(f"{ACCEPTED} AND database_id > {LAST_SYSTEM_DATABASE_ID} AND duration > 0 AND is_user")
+    return completions.where(IS_USER_WORK)
 
 
 def duration_stats(completions: DataFrame) -> DataFrame:

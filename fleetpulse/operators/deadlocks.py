@@ -7,7 +7,7 @@ from fleetpulse.cluster import checkpoint
 from fleetpulse.functions.text import handle, integer, nonblank
 from fleetpulse.functions.times import iso_time
 from fleetpulse.operators.catalog import with_agent_job, with_database_name, with_object_name
-from fleetpulse.operators.events import ACCEPTED, classify_events
+from fleetpulse.operators.events import ACCEPTED, parse_events
 from fleetpulse.operators.graphs import components
 from fleetpulse.operators.statements import FRAME_OFFSETS, with_batch, with_statement
 
@@ -29,7 +29,7 @@ _GRAPH = """data ARRAY<STRUCT<value STRUCT<deadlock STRUCT<
 def shred_deadlocks(log: DataFrame) -> DataFrame:
     """One row per deadlock, readable or not, with lists of its victims, processes, page locks and key locks."""
     return (
-        classify_events(log.where(F.col("event_name") == DEADLOCK_EVENT), [_GRAPH])
+        parse_events(log.where(F.col("event_name") == DEADLOCK_EVENT), [_GRAPH])
         .selectExpr("*", "get(array_compact(document.data.value.deadlock), 0) AS graph")
         .selectExpr(
             "event_id",

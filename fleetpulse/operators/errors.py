@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.text import extract, handle, integer
 from fleetpulse.functions.times import utc_date
 from fleetpulse.operators.catalog import with_database_name, with_object_name
-from fleetpulse.operators.events import ACCEPTED, ACTIVITY_COLUMNS, number_field, shred_events, text_field
+from fleetpulse.operators.events import ACCEPTED, ACTIVITY_COLUMNS, ACTIVITY_FIELD, shred_events
 from fleetpulse.operators.statements import FRAME_OFFSETS, with_statement
 
 ERROR_EVENT = "error_reported"
@@ -16,6 +16,9 @@ ERROR_EVENT = "error_reported"
 # Applications raise their own errors with numbers from here on.
 FIRST_APPLICATION_ERROR = 50000
 
+# A readable error that the server itself raised. One without a number is given the benefit of the doubt.
+IS_SYSTEM_ERROR = f"{ACCEPTED} AND (error_number IS NULL OR error_number < {FIRST_APPLICATION_ERROR})"
+
 # Numbers of purely informational messages, such as a change of database or a finished backup.
 NOISE_NUMBERS = (
     951, 2528, 3014, 3211, 4035, 5701, 5703, 8153, 9104, 14205, 14213, 14214, 14215, 14216, 14549, 14558,
@@ -30,31 +33,35 @@ EXAMPLE_COLUMNS = ("statement", "sql_text", "host_name", "user_name")
 SKETCH_BITS = 14
 
 
+def _innermost_frame(attribute: str) -> str:
+    return extract("tsql_stack", rf'\A\s*<frames[^>]*>\s*<frame(?: [^ =>]+="[^"]*")*? {attribute}="([^"]*)')
+
+
 def shred_errors(log: DataFrame) -> DataFrame:
     """One typed row per error event, readable or not. The innermost stack frame gives handle and offsets."""
-    frame = extract(text_field("tsql_stack"), r'<frame((?: [^ =>]+="[^"]*")*)>')
-    return shred_events(
-        log,
-        [ERROR_EVENT],
-        {
-            "error_number": number_field("error_number"),
-            "severity": number_field("severity"),
-            "message": text_field("message"),
-            "category": number_field("category"),
-            "category_text": text_field("category", "text"),
-            "destination": text_field("destination"),
-            "destination_text": text_field("destination", "text"),
-            "database_id": number_field("database_id"),
-            "user_name": text_field("username"),
-            "app_name": text_field("client_app_name"),
-            "host_name": text_field("client_hostname"),
-            "sql_text": text_field("sql_text"),
-            **ACTIVITY_COLUMNS,
-            "sql_handle": handle(extract(frame, ' handle="([^"]*)"')),
-            "offset_start": integer(extract(frame, ' offsetStart="([^"]*)"')),
-            "offset_end": integer(extract(frame, ' offsetEnd="([^"]*)"')),
-        },
-    )
+    fields = [
+        "error_number", "severity", "message", "category", "destination", "database_id", "username",
+        "client_app_name", "client_hostname", "sql_text", "tsql_stack", ACTIVITY_FIELD,
+    ]
+    columns = [
+        f"{integer('error_number')} AS error_number",
+        f"{integer('severity')} AS severity",
+        "message",
+        f"{integer('category')} AS category",
+        "category_text",
+        "destination",
+        "destination_text",
+        f"{integer('database_id')} AS database_id",
+        "username AS user_name",
+        "client_app_name AS app_name",
+        "client_hostname AS host_name",
+        "sql_text",
+        *ACTIVITY_COLUMNS,
+        f"{handle(_innermost_frame('handle'))} AS sql_handle",
+        f"{integer(_innermost_frame('offsetStart'))} AS offset_start",
+        f"{integer(_innermost_frame('offsetEnd'))} AS offset_end",
+    ]
+    return shred_events(log, [ERROR_EVENT], fields, columns, texts=["category", "destination"])
 
 
 def readable_errors(log: DataFrame) -> DataFrame:
@@ -62,9 +69,9 @@ def readable_errors(log: DataFrame) -> DataFrame:
     return shred_errors(log).where(ACCEPTED)
 
 
-def system_errors(errors: DataFrame) -> DataFrame:
-    """The readable errors that the server itself raised. One without a number is given the benefit of the doubt."""
-    return errors.where(f"{ACCEPTED} AND (error_number IS NULL OR error_number < {FIRST_APPLICATION_ERROR})")
+def system_errors(log: DataFrame) -> DataFrame:
+    """The readable errors that the servers themselves raised."""
+    return shred_errors(log).where(IS_SYSTEM_ERROR)
 
 
 def without_noise(errors: DataFrame, ignore: Iterable[int] = NOISE_NUMBERS) -> DataFrame:
@@ -74,11 +81,11 @@ def without_noise(errors: DataFrame, ignore: Iterable[int] = NOISE_NUMBERS) -> D
 
 
 def resolve_errors(errors: DataFrame, plan_cache: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The system errors with ``statement``, ``database_name``, ``schema_name`` and ``object_name``.
+    """Add each error's ``statement``, ``database_name``, ``schema_name`` and ``object_name``.
 
     The object is looked up in the database in which the error happened, not in that of the cached batch.
     """
-    traced = with_statement(system_errors(errors), plan_cache, FRAME_OFFSETS, also=["object_id"])
+    traced = with_statement(errors, plan_cache, FRAME_OFFSETS, also=["object_id"])
     return with_object_name(with_database_name(traced, catalog), catalog)
 
 

@@ -2,83 +2,92 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.cluster import use_all_cores
-from fleetpulse.functions.text import integer, literal, nonblank, one_of
+from fleetpulse.functions.plain_events import plain_field, plain_timestamp
+from fleetpulse.functions.text import integer, nonblank, one_of
 from fleetpulse.functions.times import iso_time
 from fleetpulse.operators.xml import parse_xml
 
 ACCEPTED = "outcome = 'accepted'"
 
-_NAMED_FIELD = "STRUCT<_name STRING, value STRING, text STRING>"
+# What is worth keeping of an event that could not be read.
+UNREADABLE_COLUMNS = ["event_id", "server", "event_name", "outcome"]
 
+# An activity id is the 36-character GUID of a call, a dash, and the event's place in that call.
+ACTIVITY_FIELD = "attach_activity_id"
+ACTIVITY_COLUMNS = (
+    f"lower(left({ACTIVITY_FIELD}, 36)) AS activity_guid",
+    f"{integer(f'substr({ACTIVITY_FIELD}, 38)')} AS activity_sequence",
+)
 
-def classify_events(log: DataFrame, body: Sequence[str] = ()) -> DataFrame:
-    """Parse each delivery once, adding ``outcome``, ``event_time`` and the ``document`` with the ``body`` fields.
-
-    The outcome is ``accepted``, or why the event is unreadable: ``empty``, ``malformed`` or ``no_time``. Servers
-    let U+0003 into their event files, which XML forbids, so it becomes ``?`` first.
-    """
-    repaired = use_all_cores(log, ["event_id"]).withColumn("event_data", F.expr("replace(event_data, chr(3), '?')"))
-    return (
-        parse_xml(repaired, "event_data", "event", ", ".join(["_timestamp STRING", *body]))
-        .selectExpr("* EXCEPT (is_well_formed)", f"{iso_time('document._timestamp')} AS event_time")
-        .selectExpr(
-            "*",
-            r"""CASE WHEN event_time IS NOT NULL THEN 'accepted'
-                     WHEN document IS NOT NULL THEN 'no_time'
-                     WHEN event_data RLIKE r'\S' THEN 'malformed'
-                     ELSE 'empty' END AS outcome""",
-        )
-    )
+_NAMED_FIELDS = [f"{kind} ARRAY<STRUCT<_name STRING, value STRING, text STRING>>" for kind in ("data", "action")]
 
 
-def shred_events(log: DataFrame, event_names: Sequence[str], columns: dict[str, str]) -> DataFrame:
-    """One row per event of those kinds, readable or not, with ``columns`` made of ``text_field`` and the like.
+def classify_events(log: DataFrame) -> DataFrame:
+    """Validate each delivery, adding its ``outcome`` and ``event_time``.
 
-    Repeats are dropped after parsing, so the shuffle carries only the fields that the caller goes on to use.
+    The outcome is ``accepted``, or why the event is unreadable: ``empty``, ``malformed`` or ``no_time``. Servers
+    let U+0003 into their event files, which XML forbids, so in ``event_data`` it becomes ``?``.
     """
-    kinds = log.where(one_of("event_name", event_names))
-    return (
-        classify_events(kinds, [f"data ARRAY<{_NAMED_FIELD}>", f"action ARRAY<{_NAMED_FIELD}>"])
-        .selectExpr("*", "coalesce(document.data || document.action, document.data, document.action) AS _fields")
-        .selectExpr("*", "_fields._name AS _names")
-        .selectExpr(
-            "event_id",
-            "server",
-            "event_name",
-            "landed_at",
-            "outcome",
-            "event_time",
-            *(f"{value} AS {name}" for name, value in columns.items()),
-        )
-        .dropDuplicates(["event_id"])
-    )
+    return _classify(log, [], plain_timestamp("event_data")).drop("document", "is_plain")
 
 
-def _field(name: str, child: str) -> str:
-    return f"get(_fields, int(array_position(_names, {literal(name)})) - 1).{child}"
+def parse_events(log: DataFrame, body: Sequence[str]) -> DataFrame:
+    """``classify_events``, also adding each well-formed event as a ``document`` with the DDL fields in ``body``."""
+    return _classify(log, body, F.lit(None).cast("string")).drop("is_plain")
 
 
-def text_field(name: str, child: str = "value") -> str:
-    """The text of an event's first field of that name, null if it is absent or blank."""
-    return nonblank(_field(name, child))
+def shred_events(
+    log: DataFrame, event_names: Sequence[str], fields: Sequence[str], columns: Sequence[str], texts: Sequence[str] = ()
+) -> DataFrame:
+    """One row per event of those kinds, readable or not, with its envelope and the SQL expressions ``columns``.
 
+    The expressions can use the value of each of ``fields`` by its name, and the text child of each of ``texts`` as
+    ``<name>_text``. The first field of a name counts; absent and blank ones are null. Repeats are dropped last, so
+    the shuffle carries only the columns that the caller goes on to use.
+    """
+    wanted = {name: (name, "value") for name in fields} | {f"{name}_text": (name, "text") for name in texts}
+    envelope = ["event_id", "server", "event_name", "landed_at", "outcome", "event_time"]
 
-def number_field(name: str) -> str:
-    """The whole number in an event's first field of that name, null if it holds none."""
-    return integer(_field(name, "value"))
-
+    def parsed(name: str, child: str) -> str:
+        return nonblank(f"get(filter(_fields, field -> field._name = '{name}'), 0).{child}")
 
-# An activity id is the 36-character GUID of a call, a dash, and the event's place in that call.
-ACTIVITY_COLUMNS = {
-    "activity_guid": f"lower(left({text_field('attach_activity_id')}, 36))",
-    "activity_sequence": integer(f"substr({text_field('attach_activity_id')}, 38)"),
-}
+    plain = [plain_field("event_data", *place).alias(column) for column, place in wanted.items()]
+    values = [f"IF(is_plain, {column}, {parsed(*place)}) AS {column}" for column, place in wanted.items()]
+    return (
+        _classify(log.where(one_of("event_name", event_names)), _NAMED_FIELDS, plain_timestamp("event_data"), *plain)
+        .selectExpr("*", "coalesce(document.data || document.action, document.data, document.action) AS _fields")
+        .selectExpr(*envelope, *values)
+        .selectExpr(*envelope, *columns)
+        .dropDuplicates(["event_id"])
+    )
 
 
 def count_unreadable(events: DataFrame) -> DataFrame:
     """How many shredded events could not be read, by server, kind and reason."""
     return events.where(f"NOT {ACCEPTED}").groupBy("server", "event_name", "outcome").agg(F.expr("count(*) AS events"))
+
+
+def _classify(log: DataFrame, body: Sequence[str], known_time: Column, *plain_fields: Column) -> DataFrame:
+    """Classify events, sending only those without a ``known_time`` through the XML parser."""
+    repaired = (
+        use_all_cores(log, ["event_id"])
+        .select("*", known_time.alias("_time"), *plain_fields)
+        .selectExpr("*", "_time IS NOT NULL AS is_plain")
+        .withColumn("event_data", F.expr("IF(is_plain, event_data, replace(event_data, chr(3), '?'))"))
+    )
+    event_time = iso_time("coalesce(_time, document._timestamp)")
+    return (
+        parse_xml(repaired, "IF(is_plain, NULL, event_data)", "event", ", ".join(["_timestamp STRING", *body]))
+        .selectExpr("* EXCEPT (is_well_formed, _time)", f"{event_time} AS event_time")
+        .selectExpr(
+            "*",
+            r"""CASE WHEN event_time IS NOT NULL THEN 'accepted'
+                     WHEN is_plain OR document IS NOT NULL THEN 'no_time'
+                     WHEN event_data RLIKE r'\S' THEN 'malformed'
+                     ELSE 'empty' END AS outcome""",
+        )
+    )

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.cluster import use_all_cores
 from fleetpulse.functions.facts import lookup
-from fleetpulse.functions.text import integer, nonblank
+from fleetpulse.functions.text import integer, literal, nonblank
 from fleetpulse.functions.times import millis_between, tick_time
 from fleetpulse.functions.units import kb_to_mb, truncated_mean
 from fleetpulse.keys import CAPTURE
@@ -36,12 +35,21 @@ _MEMORY_COLUMNS = [
 ]
 _EVENT_TIME = f"{tick_time('ticks')} AS event_time"
 
+# The form of nearly all CPU readings, which is well-formed by construction and so needs no parser.
+_PLAIN_READING = literal(
+    r'\A<Record id="(\d++)"><SchedulerMonitorEvent><SystemHealth><ProcessUtilization>(\d++)</ProcessUtilization>'
+    r"<SystemIdle>(\d++)</SystemIdle></SystemHealth></SchedulerMonitorEvent></Record>\z"
+)
+
+
+def _buffer(ring: DataFrame, buffer_type: str) -> DataFrame:
+    """The distinct records of one ring buffer."""
+    return ring.where(f"ring_buffer_type = '{buffer_type}'").selectExpr(*CAPTURE, "ticks", "record").distinct()
+
 
 def _records(ring: DataFrame, buffer_type: str, fields: str) -> DataFrame:
     """The distinct, well-formed records of one ring buffer, parsed into ``document``."""
-    records = ring.where(F.col("ring_buffer_type") == buffer_type).select(*CAPTURE, "ticks", "record")
-    distinct = use_all_cores(records, [*CAPTURE, "ticks"]).distinct()
-    return parse_xml(distinct, "record", "Record", fields).where("is_well_formed")
+    return parse_xml(_buffer(ring, buffer_type), "record", "Record", fields).where("is_well_formed")
 
 
 def cpu_samples(ring: DataFrame, captures: DataFrame) -> DataFrame:
@@ -49,15 +57,21 @@ def cpu_samples(ring: DataFrame, captures: DataFrame) -> DataFrame:
     health = "document.SchedulerMonitorEvent.SystemHealth"
     fields = """_id STRING,
         SchedulerMonitorEvent STRUCT<SystemHealth STRUCT<ProcessUtilization STRING, SystemIdle STRING>>"""
+
+    def number(group: int, parsed: str) -> str:
+        return integer(f"IF(is_plain, regexp_extract(record, {_PLAIN_READING}, {group}), {parsed})")
+
+    records = _buffer(ring, "RING_BUFFER_SCHEDULER_MONITOR")
+    marked = records.selectExpr("*", f"record RLIKE {_PLAIN_READING} AS is_plain")
     return (
-        _records(ring, "RING_BUFFER_SCHEDULER_MONITOR", fields)
-        .where(f"{health} IS NOT NULL")
+        parse_xml(marked, "IF(is_plain, NULL, record)", "Record", fields)
+        .where(f"is_plain OR {health} IS NOT NULL")
         .selectExpr(
             *CAPTURE,
             "ticks",
-            f"{integer('document._id')} AS record_id",
-            f"{integer(f'{health}.ProcessUtilization')} AS server_pct",
-            f"{integer(f'{health}.SystemIdle')} AS idle_pct",
+            f"{number(1, 'document._id')} AS record_id",
+            f"{number(2, f'{health}.ProcessUtilization')} AS server_pct",
+            f"{number(3, f'{health}.SystemIdle')} AS idle_pct",
         )
         .join(capture_facts(captures, "ms_ticks"), CAPTURE)
         .selectExpr(*CAPTURE, "record_id", _EVENT_TIME, "server_pct", "idle_pct", "100 - idle_pct AS total_pct")

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
 
-def parse_xml(rows: DataFrame, column: str, root: str, fields: str) -> DataFrame:
-    """Add ``is_well_formed``, and ``document``: the root element as a struct of the DDL ``fields``.
+def parse_xml(rows: DataFrame, xml: str, root: str, fields: str) -> DataFrame:
+    """Parse the SQL expression ``xml``, adding ``is_well_formed`` and a ``document`` of the DDL ``fields``.
 
     ``document`` is null unless the text is well-formed and its root is called ``root``. Declare values as
     strings and cast them afterwards, or one unreadable number makes its whole document malformed.
     """
     # from_xml ignores the root's name and whatever follows its end tag. Inside an envelope both show up.
-    undeclared = f"IF(startswith({column}, '<?xml '), substr({column}, instr({column}, '?>') + 2), {column})"
+    undeclared = f"IF(startswith({xml}, '<?xml '), substr({xml}, instr({xml}, '?>') + 2), {xml})"
     envelope = F.from_xml(
         F.expr(f"'<envelope>' || {undeclared} || '</envelope>'"),
         f"{root} ARRAY<STRUCT<{fields}>>, xs_any ARRAY<STRING>, _VALUE STRING, _corrupt STRING",

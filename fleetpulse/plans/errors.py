@@ -5,11 +5,12 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.cluster import cached, scratch_folder
+from fleetpulse.cluster import scratch_folder
 from fleetpulse.functions.times import utc_date
 from fleetpulse.models.message_templates import count_by_template
 from fleetpulse.operators import errors, schema_changes
 from fleetpulse.operators.catalog import with_database_name
+from fleetpulse.operators.events import ACCEPTED, UNREADABLE_COLUMNS, count_unreadable
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.telemetry import Telemetry
 
@@ -23,21 +24,34 @@ RETENTION_DAYS = 15
 
 
 def _resolved_errors(fleet: Telemetry) -> DataFrame:
-    return errors.resolve_errors(errors.shred_errors(fleet.event_log), fleet.plan_cache, fleet.db_catalog)
+    return errors.resolve_errors(errors.system_errors(fleet.event_log), fleet.plan_cache, fleet.db_catalog)
 
 
 def run_error_report(fleet: Telemetry, target: str) -> dict[str, DataFrame]:
-    """Parse the error events once, store their detail and totals in place of the last run's, and summarise them.
+    """Store the resolved errors in place of the last run's, in one pass over the log, and summarise them.
 
-    Returns ``summary``, most frequent first; ``totals`` per server, including ``unreadable_errors``; and ``detail``.
+    Errors that applications raised and unreadable ones are only noted, in tables of their own. Returns ``summary``,
+    most frequent first; ``totals`` per server; counts of ``unreadable`` events; and the stored ``detail``.
     """
-    with cached(errors.shred_errors(fleet.event_log)) as captured, Store(fleet.spark, target).load() as load:
-        resolved = errors.resolve_errors(captured, fleet.plan_cache, fleet.db_catalog)
-        detail = load.overwrite("error_detail", resolved.selectExpr(*DETAIL_COLUMNS))
-        unreadable = "captured_errors - readable_errors AS unreadable_errors"
-        totals = load.overwrite("error_totals", errors.error_totals(captured).selectExpr("*", unreadable))
-    summary = errors.summarise_errors(detail).orderBy(F.desc("errors"), *errors.ERROR_KIND)
-    return {"summary": summary, "totals": totals, "detail": detail}
+    resolved = errors.resolve_errors(errors.shred_errors(fleet.event_log), fleet.plan_cache, fleet.db_catalog)
+    tables = {
+        "error_detail": DETAIL_COLUMNS,
+        "application_errors": ["event_id", "server", "event_time", "error_number", "message"],
+        "unreadable_errors": UNREADABLE_COLUMNS,
+    }
+    table_of = f"""CASE WHEN {errors.IS_SYSTEM_ERROR} THEN 'error_detail'
+                        WHEN {ACCEPTED} THEN 'application_errors'
+                        ELSE 'unreadable_errors' END"""
+    with Store(fleet.spark, target).load() as load:
+        load.overwrite_each(tables, resolved, table_of)
+    detail, of_applications, unreadable = map(load.read, tables)
+    captured = detail.unionByName(of_applications, True).unionByName(unreadable, True)
+    return {
+        "summary": errors.summarise_errors(detail).orderBy(F.desc("errors"), *errors.ERROR_KIND),
+        "totals": errors.error_totals(captured),
+        "unreadable": count_unreadable(unreadable),
+        "detail": detail,
+    }
 
 
 def error_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -121,5 +135,5 @@ def errors_after_ddl(spark: SparkSession, source: str) -> DataFrame:
     changes = schema_changes.timed_changes(fleet.ddl_messages).selectExpr(
         "message_id", "server", "post_time", "event_type", "database_name", "object_name"
     )
-    raised = with_database_name(errors.system_errors(errors.shred_errors(fleet.event_log)), fleet.db_catalog)
+    raised = with_database_name(errors.system_errors(fleet.event_log), fleet.db_catalog)
     return schema_changes.errors_around_changes(changes, raised)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.cluster import cached
 from fleetpulse.functions.times import utc_date
 from fleetpulse.keys import CAPTURE, REQUEST, SESSION, TASK
 from fleetpulse.sources.files import read_table
@@ -38,16 +37,17 @@ def ingest_snapshots(
         raise ValueError(f"unknown view {view!r}; choose from {', '.join(VIEW_SCHEMAS)}")
     rows = read_table(captures.sparkSession, view, paths, file_format)
     keys = CAPTURE if view == COUNTED_VIEW else VIEW_KEYS.get(view, rows.columns)
+    pending = rows if view == COUNTED_VIEW else rows.dropDuplicates(keys)
     recorded = captures.selectExpr(*CAPTURE)
     store, quarantine = Store(captures.sparkSession, target), quarantine_table(view)
-    with cached(rows if view == COUNTED_VIEW else rows.dropDuplicates(keys)) as pending, store.load() as load:
+    with store.load() as load:
         load.create(quarantine, rows.schema)
         if load.partitions(quarantine):
-            days = partitions_of(pending, CAPTURE_DATE)
+            days = partitions_of(rows, CAPTURE_DATE)
             waiting = load.read(quarantine, days)
             pending = waiting.unionByName(absent_from(pending, waiting, keys))
             load.drop_partitions(quarantine, days)
-        load.insert_new(view, pending.join(recorded, CAPTURE, "left_semi"), keys, CAPTURE_DATE)
+        load.insert_new(view, pending.join(recorded, CAPTURE, "left_semi"), keys, CAPTURE_DATE, origin=rows)
         load.append(quarantine, pending.join(recorded, CAPTURE, "left_anti"), CAPTURE_DATE)
     return store
 

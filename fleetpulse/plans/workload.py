@@ -4,10 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.cluster import cached, scratch_folder
+from fleetpulse.cluster import scratch_folder
 from fleetpulse.models.slow_calls import flag_slow_calls
 from fleetpulse.operators import completions, errors, plan_cache
-from fleetpulse.operators.events import count_unreadable
+from fleetpulse.operators.events import ACCEPTED, UNREADABLE_COLUMNS, count_unreadable
 from fleetpulse.sources.store import Store
 from fleetpulse.sources.telemetry import Telemetry, as_utc
 
@@ -25,14 +25,17 @@ def _completions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_duration_report(fleet: Telemetry, target: str) -> dict[str, DataFrame]:
-    """Parse the completion events once, store users' work in place of the last run's, and take its statistics.
+    """Store users' completed work in place of the last run's, in one pass over the log, and take its statistics.
 
-    Returns ``summary`` per server and object, the stored ``detail``, and counts of ``unreadable`` events.
+    Returns ``summary`` per server and object, counts of ``unreadable`` events, and the stored ``detail``.
     """
-    with cached(completions.shred_completions(fleet.event_log)) as events, Store(fleet.spark, target).load() as load:
-        detail = load.overwrite("completion_detail", completions.user_work(events).selectExpr(*COMPLETION_COLUMNS))
-        unreadable = load.overwrite("unreadable_completions", count_unreadable(events))
-    return {"summary": completions.duration_stats(detail), "detail": detail, "unreadable": unreadable}
+    tables = {"completion_detail": COMPLETION_COLUMNS, "unreadable_completions": UNREADABLE_COLUMNS}
+    table_of = f"""CASE WHEN {completions.IS_USER_WORK} THEN 'completion_detail'
+                        WHEN NOT {ACCEPTED} THEN 'unreadable_completions' END"""
+    with Store(fleet.spark, target).load() as load:
+        load.overwrite_each(tables, completions.shred_completions(fleet.event_log), table_of)
+    detail, unreadable = map(load.read, tables)
+    return {"summary": completions.duration_stats(detail), "unreadable": count_unreadable(unreadable), "detail": detail}
 
 
 def duration_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ at a time.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,20 +82,12 @@ class Load(Version):
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as read back, free of the work that produced them."""
         self.create(table, rows.schema)
-        folder = f"tables/{table}/{uuid.uuid4().hex}"
-        path = f"{self.root}/{folder}"
-        if partition_by is None:
-            rows.write.parquet(path)
-            written = {_WHOLE_TABLE: folder}
-        else:
-            # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            labelled = rows.withColumn(_PART, F.expr(_partition_name(partition_by)))
-            labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
-            names = [found.getPath().getName() for found in _Files(self.spark, self.root).glob(f"{folder}/{_PART}=*")]
-            written = {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
-        for partition, added in written.items():
-            self._folders(table).setdefault(partition, []).append(added)
-        return self._read_paths(table, [f"{self.root}/{added}" for added in written.values()])
+        labelled = rows.withColumn(_PART, F.expr(_partition_name(partition_by or f"'{_WHOLE_TABLE}'")))
+        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+        written = self._write(table, labelled.hint("rebalance", _PART) if partition_by else labelled)
+        for partition, folder in written.items():
+            self._folders(table).setdefault(partition, []).append(folder)
+        return self._read_paths(table, [f"{self.root}/{folder}" for folder in written.values()])
 
     def drop_partitions(self, table: str, partitions: Iterable[str]) -> None:
         """Take partitions out of the table."""
@@ -107,17 +99,34 @@ class Load(Version):
         self.tables.pop(table, None)
         return self.append(table, rows, partition_by)
 
-    def insert_new(self, table: str, rows: DataFrame, keys: list[str], partition_by: str) -> DataFrame:
+    def overwrite_each(self, tables: dict[str, list[str]], rows: DataFrame, table_of: str) -> None:
+        """Replace several ``tables``, given with their columns, in one pass over ``rows``.
+
+        The SQL expression ``table_of`` names the table to which a row goes; null drops the row.
+        """
+        columns = list(dict.fromkeys(column for names in tables.values() for column in names))
+        routed = rows.selectExpr(*columns, f"{table_of} AS {_PART}").where(f"{_PART} IS NOT NULL")
+        written = self._write(next(iter(tables)), routed)
+        for table, names in tables.items():
+            self.tables.pop(table, None)
+            self.create(table, StructType([rows.schema[name] for name in names]))
+            if table in written:
+                self._folders(table)[_WHOLE_TABLE] = [written[table]]
+
+    def insert_new(
+        self, table: str, rows: DataFrame, keys: list[str], partition_by: str, origin: DataFrame | None = None
+    ) -> DataFrame:
         """Add the rows whose key is not stored yet, and return those.
 
-        Rows with one key must fall into one partition. Only the partitions that ``rows`` touch are searched,
-        so the cost follows the size of the load and not the length of the history.
+        Rows with one key must fall into one partition. Only the partitions that ``rows`` touch are searched, so
+        the cost follows the size of the load and not the length of the history. To learn which those are, ``rows``
+        are cached, unless an ``origin`` that is cheaper to scan covers the same partitions.
         """
         self.create(table, rows.schema)
         if not self.partitions(table):
             return self.append(table, rows, partition_by)
-        with cached(rows):
-            stored = self.read(table, partitions_of(rows, partition_by))
+        with cached(rows) if origin is None else nullcontext(origin) as probe:
+            stored = self.read(table, partitions_of(probe, partition_by))
             return self.append(table, absent_from(rows, stored, keys), partition_by)
 
     def merge(
@@ -132,6 +141,13 @@ class Load(Version):
         self.drop_partitions(table, touched)
         self.append(table, merged, partition_by)
 
+    def _write(self, table: str, labelled: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder, and return its subfolder for each label."""
+        folder = f"tables/{table}/{uuid.uuid4().hex}"
+        labelled.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
+        found = _Files(self.spark, self.root).names(f"{folder}/{_PART}=*")
+        return {subfolder.rpartition("=")[2]: subfolder for subfolder in found}
+
 
 class Store:
     """The tables under one target folder, on any file system that Spark can write to."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.cluster import cached, scratch_folder
-from fleetpulse.functions.times import utc_date
+from fleetpulse.functions.times import DAY, period_start, utc_date
 from fleetpulse.operators.events import ACCEPTED, classify_events
 from fleetpulse.sources.files import stream_table, table_pattern
 from fleetpulse.sources.store import Load, Store
@@ -15,22 +15,25 @@ QUARANTINE_TABLE = "event_quarantine"
 DELIVERIES_TABLE = "event_deliveries"
 
 _LANDING_DATE = utc_date("landed_at")
+_LANDING_DAY = period_start("landed_at", DAY)
 _ORIGIN = ["event_id", "server", "event_name", "file_name", "file_offset", "landed_at"]
 _KIND = ["server", "event_name", "outcome"]
 
 
 def _store_events(load: Load, batch: DataFrame) -> None:
-    classified = classify_events(batch.selectExpr("*", "event_data AS raw")).selectExpr(
-        *_ORIGIN, "source_path", "outcome", "event_time", f"IF({ACCEPTED}, event_data, raw) AS event_data"
-    )
-    with cached(classified):
-        accepted = classified.where(ACCEPTED).selectExpr(*_ORIGIN, "event_time", "event_data")
-        rejected = classified.where(f"NOT {ACCEPTED}").selectExpr(*_ORIGIN, "outcome", "event_data")
-        per_file = classified.groupBy("source_path", F.expr(f"{_LANDING_DATE} AS landing_date"), *_KIND, "file_name")
-        deliveries = per_file.agg(F.expr("count(*) AS deliveries"))
-        load.insert_new(EVENTS_TABLE, accepted.dropDuplicates(["event_id"]), ["event_id"], _LANDING_DATE)
-        load.insert_new(QUARANTINE_TABLE, rejected.dropDuplicates(["event_id"]), ["event_id"], _LANDING_DATE)
-        load.insert_new(DELIVERIES_TABLE, deliveries, ["source_path"], "landing_date")
+    classified = classify_events(batch.selectExpr("*", "event_data AS raw"))
+    accepted = classified.selectExpr(*_ORIGIN, "event_time", "event_data").dropDuplicates(["event_id"])
+    # Validating the batch a second time is cheaper than caching the text of all its events.
+    verdicts = classified.selectExpr(*_ORIGIN, "outcome", f"IF({ACCEPTED}, NULL, raw) AS event_data", "source_path")
+    rejected = verdicts.where(f"NOT {ACCEPTED}").drop("source_path").dropDuplicates(["event_id"])
+    per_file = verdicts.groupBy("source_path", *_KIND, "file_name", F.expr(f"{_LANDING_DAY} AS landed_at"))
+    with cached(verdicts):
+        for table, rows, key in (
+            (EVENTS_TABLE, accepted.where("event_time IS NOT NULL"), "event_id"),
+            (QUARANTINE_TABLE, rejected, "event_id"),
+            (DELIVERIES_TABLE, per_file.agg(F.expr("count(*) AS deliveries")), "source_path"),
+        ):
+            load.insert_new(table, rows, [key], _LANDING_DATE, origin=verdicts)
 
 
 def ingest_event_files(

@@ -33,7 +33,7 @@ def summarise_error_stream(
 
     def count_errors(load: Load, batch: DataFrame) -> None:
         hour = f"{period_start('event_time', HOUR)} AS window_start"
-        resolved = errors.resolve_errors(errors.shred_errors(batch), plan_cache, catalog)
+        resolved = errors.resolve_errors(errors.system_errors(batch), plan_cache, catalog)
         detail = resolved.selectExpr("event_id", "event_time", hour, *errors.ERROR_KIND, *_EXAMPLES)
         unseen = load.insert_new(COUNTED_TABLE, detail, ["event_id"], _DAY)
         load.merge(SUMMARY_TABLE, errors.summarise_errors(unseen, _PER, _EXAMPLES), _combine, _DAY)

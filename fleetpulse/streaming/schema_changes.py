@@ -39,8 +39,8 @@ def audit_schema_changes(messages: DataFrame, sessions: DataFrame, target: str,
             rejected = notices.where("outcome IN ('malformed', 'incomplete')").selectExpr(
                 "message_id", "server", "outcome", *_RAW
             )
-            load.insert_new(AUDIT_TABLE, audited, ["message_id"], _LANDING_DATE)
-            load.insert_new(QUARANTINE_TABLE, rejected, ["message_id"], _LANDING_DATE)
+            load.insert_new(AUDIT_TABLE, audited, ["message_id"], _LANDING_DATE, origin=notices)
+            load.insert_new(QUARANTINE_TABLE, rejected, ["message_id"], _LANDING_DATE, origin=notices)
 
     with cached(logins):
         return run_stream(messages, AUDIT_TABLE, target, store_notices, every)
@@ -70,7 +70,7 @@ def merge_object_states(messages: DataFrame, target: str) -> DataFrame:
     store = Store(messages.sparkSession, target)
     changes = schema_changes.timed_changes(messages).drop("message_body", "outcome")
     with store.load() as load:
-        unseen = load.insert_new(CHANGES_TABLE, changes, ["message_id"], _LANDING_DATE)
+        unseen = load.insert_new(CHANGES_TABLE, changes, ["message_id"], _LANDING_DATE, origin=messages)
         load.merge(STATE_TABLE, schema_changes.object_states(unseen), schema_changes.combine_states)
     return store.read(STATE_TABLE).drop("last_message_id")
 
