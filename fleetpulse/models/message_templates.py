@@ -1,11 +1,12 @@
 """Templates of error messages, so that errors which differ only in names and values are counted together.
 
 What is plainly a value, such as a quoted name or a number, is masked by pattern. The rest is learned: among the
-messages of one error number, a template's own words recur in all its variants, while the names filled into it
-are rare. A word that is much rarer than the typical word of its message becomes a slot as well.
+messages of one error number, a template's own words recur in all its variants, next to the same neighbours,
+while the names filled into it are rare in their place. So a message is cut between all neighbours that are a rare
+pair, and a piece that holds only words less common than the message's median word becomes a slot as well.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetpulse.cluster import checkpoint
@@ -13,7 +14,7 @@ from fleetpulse.functions.text import literal
 
 SLOT = "<*>"
 
-# A word is a slot if the median word of its message occurs in more than this many times as many messages.
+# A pair of words is rare if the median word of its message occurs in more than this many times as many messages.
 RARITY = 4
 
 # Quoted and bracketed names, GUIDs, hex values, dotted names and numbers.
@@ -39,56 +40,81 @@ def _shape(message: str) -> str:
     return f"trim(regexp_replace({spaced}, {literal(_REPEATED_PHRASE)}, '$1... '))"
 
 
-def _stem(word: str) -> str:
-    return f"lower(trim(BOTH '.,;:!?()' FROM {word}))"
+def _grams(shapes: DataFrame) -> DataFrame:
+    """Each shape's ``words``, and its ``grams``: word i is gram 2i + 1, between the two pairs that it is part of."""
+    stems = "transform(words, word -> lower(trim(BOTH '.,;:!?()' FROM word)))"
+    grams = """array('^ ' || stems[0]) || flatten(transform(stems,
+        (stem, i) -> array(stem, stem || ' ' || coalesce(get(stems, i + 1), '$'))))"""
+    return (
+        shapes.selectExpr("*", "coalesce(error_number, -1) AS family", "split(shape, ' ') AS words")
+        .selectExpr("*", f"{stems} AS stems")
+        .selectExpr("*", f"{grams} AS grams", "sha2(shape, 256) AS shape_id")
+    )
 
 
-def with_template(messages: DataFrame) -> DataFrame:
-    """Add the ``template`` of each distinct ``message``, learned from those that share its ``error_number``."""
-    shaped = messages.selectExpr("*", f"{_shape('message')} AS shape")
-    shaped = checkpoint(shaped.selectExpr("*", "sha2(shape, 256) AS shape_id"))
-    stems = f"array_distinct(transform(split(shape, ' '), w -> {_stem('w')}))"
-    words = (
-        shaped.groupBy("shape_id", "shape")
-        .agg(F.expr("coalesce(min(error_number), -1) AS family"), F.expr("count(*) AS messages"))
-        .selectExpr("shape_id", "family", "messages", f"explode({stems}) AS word")
-        .where(rf"word RLIKE r'\p{{L}}' AND NOT contains(word, '{SLOT}')")
+def with_template(shapes: DataFrame) -> DataFrame:
+    """Add the ``template`` of each distinct ``shape``, given its ``error_number`` and its number of ``messages``."""
+    split = _grams(checkpoint(shapes))
+    support = (
+        split.selectExpr("family", "messages", "explode(array_distinct(grams)) AS gram")
+        .groupBy("family", "gram")
+        .agg(F.expr("sum(messages) AS support"))
     )
-    support = words.groupBy("family", "word").agg(F.expr("sum(messages) AS support"))
-    rare_words = (
-        words.join(support, ["family", "word"])
+    is_word = rf"place % 2 = 1 AND gram RLIKE r'\p{{L}}' AND NOT contains(gram, '{SLOT}')"
+    counted = (
+        split.selectExpr("shape_id", "family", "posexplode(grams) AS (place, gram)")
+        .join(support, ["family", "gram"])
         .groupBy("shape_id")
-        .agg(F.expr("median(support) AS typical"), F.expr("collect_list(struct(word, support)) AS words"))
-        .selectExpr("shape_id", f"filter(words, w -> w.support * {RARITY} < typical).word AS rare")
+        .agg(
+            F.expr(f"median(support) FILTER (WHERE {is_word}) AS typical"),
+            F.expr("sort_array(collect_list(struct(place, support))).support AS supports"),
+        )
     )
-    slot = f"'{SLOT}' || regexp_extract(w, '[.,;:!?]?$', 0)"
-    filled = f"array_join(transform(split(shape, ' '), w -> IF(array_contains(rare, {_stem('w')}), {slot}, w)), ' ')"
-    return shaped.join(rare_words, "shape_id", "left").selectExpr(
-        *messages.columns, f"regexp_replace({filled}, {literal(_ADJACENT_SLOTS)}, '{SLOT}') AS template"
+
+    def rare_before(word: str) -> str:
+        return f"supports[2 * {word}] * {RARITY} < typical"
+
+    cuts = f"filter(sequence(1, array_size(words)), i -> i = array_size(words) OR {rare_before('i')})"
+    is_slot = f"""{rare_before("start")} AND {rare_before("stop")}
+        AND forall(sequence(start, stop - 1), i -> supports[2 * i + 1] < typical)"""
+    phrases = f"""zip_with(array(0) || array_remove(cuts, array_size(words)), cuts, (start, stop) -> IF({is_slot},
+        '{SLOT}' || regexp_extract(words[stop - 1], '[.,;:!?]?$', 0),
+        array_join(slice(words, start + 1, stop - start), ' ')))"""
+    template = f"regexp_replace(array_join({phrases}, ' '), {literal(_ADJACENT_SLOTS)}, '{SLOT}')"
+    return (
+        split.join(counted, "shape_id", "left")
+        .selectExpr("*", f"{cuts} AS cuts")
+        .selectExpr(*shapes.columns, f"{template} AS template")
     )
 
 
+def _add_up(groups: GroupedData, *of_commonest: str) -> DataFrame:
+    """Merge counts of messages, keeping the given columns of the most frequent message."""
+    return groups.agg(
+        F.expr("min(error_number) AS error_number"),
+        F.expr("sum(errors) AS errors"),
+        F.expr("sum(messages) AS messages"),
+        F.expr("min(first_time) AS first_time"),
+        F.expr("max(last_time) AS last_time"),
+        F.expr(f"min(struct(example_rank, {', '.join(of_commonest)})) AS commonest"),
+    ).selectExpr("* EXCEPT (commonest)", "commonest.*")
+
+
 def count_by_template(errors: DataFrame) -> DataFrame:
     """Errors and distinct messages per template, with the most common message as an example.
 
     Templates that differ only in case are one. Errors without a message have the null template.
     """
-    messages = errors.groupBy("message").agg(
+    messages = errors.groupBy(F.expr("message AS example")).agg(
         F.expr("min(error_number) AS error_number"),
         F.expr("count(*) AS errors"),
         F.expr("min(event_time) AS first_time"),
         F.expr("max(event_time) AS last_time"),
     )
-    return (
-        with_template(messages)
-        .groupBy(F.expr("lower(template) AS folded"))
-        .agg(
-            F.expr("min(struct(-errors, message, template)) AS common"),
-            F.expr("min(error_number) AS error_number"),
-            F.expr("sum(errors) AS errors"),
-            F.expr("count(message) AS messages"),
-            F.expr("min(first_time) AS first_time"),
-            F.expr("max(last_time) AS last_time"),
-        )
-        .selectExpr("common.template", "* EXCEPT (folded, common)", "common.message AS example")
+    shaped = messages.selectExpr(
+        "*", f"{_shape('example')} AS shape", "bigint(example IS NOT NULL) AS messages", "-errors AS example_rank"
+    )
+    templated = with_template(_add_up(shaped.groupBy("shape"), "example"))
+    return _add_up(templated.groupBy(F.lower("template")), "example", "template").selectExpr(
+        "template", "error_number", "errors", "messages", "first_time", "last_time", "example"
     )

@@ -18,7 +18,9 @@ MAX_STEPS = 50
 # A run has settled when a step lowers its sum of squared distances by less than this share.
 TOLERANCE = 0.005
 
-_EXACT = "DECIMAL(18, 16)"
+# Shares are summed to this many decimal places. Distances drop the last two, which hold only rounding noise.
+_PLACES = 16
+_EXACT = f"DECIMAL(18, {_PLACES})"
 
 
 def wait_profiles(waits: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def cluster_servers(profiles: DataFrame, groups: int = 4) -> DataFrame:
     return members.withColumn("means", _constant(means.tolist(), "ARRAY<ARRAY<DOUBLE>>")).selectExpr(
         *(column for column in profiles.columns if column != "shares"),
         f"array_position(array({order}), cluster) - 1 AS cluster_id",
-        f"sqrt({_squared_distance('means[cluster]')}) AS distance",
+        f"round(sqrt({_squared_distance('means[cluster]')}), {_PLACES - 2}) AS distance",
     )
 
 

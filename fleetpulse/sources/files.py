@@ -37,6 +37,11 @@ def _options(file_format: str) -> dict[str, str]:
     return FORMAT_OPTIONS[file_format]
 
 
+def _read_options(file_format: str) -> dict[str, str]:
+    # A bare empty cell is null. Unless null is given another spelling, Spark takes a quoted one for null too.
+    return _options(file_format) | ({"nullValue": "\0"} if file_format == "csv" else {})
+
+
 def _schema(table: str) -> str:
     if table not in SCHEMAS:
         raise ValueError(f"unknown table {table!r}; choose from {', '.join(SCHEMAS)}")
@@ -58,7 +63,7 @@ def read_files(
 ) -> DataFrame:
     """The rows of the files, folders or glob patterns in ``paths``."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.load(paths, format=file_format, schema=schema, **_options(file_format))
+    return spark.read.load(paths, format=file_format, schema=schema, **_read_options(file_format))
 
 
 def read_table(spark: SparkSession, table: str, paths: str | Sequence[str], file_format: str = "parquet") -> DataFrame:
@@ -71,7 +76,7 @@ def stream_table(
 ) -> DataFrame:
     """Files of one landed table as a stream, which takes up each new file that matches ``pattern``."""
     size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return spark.readStream.load(pattern, format=file_format, schema=_schema(table), **_options(file_format), **size)
+    return spark.readStream.load(pattern, file_format, _schema(table), **_read_options(file_format), **size)
 
 
 def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
