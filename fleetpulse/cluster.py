@@ -66,8 +66,6 @@ def use_all_cores(rows: DataFrame, keys: list[str]) -> DataFrame:
     Compressed XML is tiny next to the work of parsing it. Spreading by the key on which repeats are
     dropped afterwards lets that step reuse this shuffle.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return rows.repartition(cores, *keys) if size < cores * SMALLEST_SPLIT_BYTES else rows

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fleetpulse.keys import CAPTURE, SESSION
+from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.timeline import last_before
 
 
@@ -11,7 +12,7 @@ def capture_facts(captures: DataFrame, *columns: str) -> DataFrame:
 
     They are evaluated before repeats are dropped, so the long lists behind a fact are never shuffled.
     """
-    return captures.selectExpr(*CAPTURE, *columns).dropDuplicates(CAPTURE)
+    return drop_repeats(captures.selectExpr(*CAPTURE, *columns), CAPTURE)
 
 
 def capture_entries(captures: DataFrame, entries: str, *columns: str) -> DataFrame:

@@ -9,6 +9,7 @@ from fleetpulse.functions.times import iso_time
 from fleetpulse.operators.catalog import with_agent_job, with_database_name, with_object_name
 from fleetpulse.operators.events import ACCEPTED, parse_events
 from fleetpulse.operators.graphs import components
+from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.statements import FRAME_OFFSETS, with_batch, with_statement
 
 DEADLOCK_EVENT = "xml_deadlock_report"
@@ -42,7 +43,7 @@ def shred_deadlocks(log: DataFrame) -> DataFrame:
             "graph.`resource-list`.pagelock AS page_locks",
             "graph.`resource-list`.keylock AS key_locks",
         )
-        .dropDuplicates(["event_id"])
+        .transform(drop_repeats, ["event_id"])
     )
 
 

@@ -9,6 +9,7 @@ from fleetpulse.cluster import use_all_cores
 from fleetpulse.functions.plain_events import plain_field, plain_timestamp
 from fleetpulse.functions.text import integer, nonblank, one_of
 from fleetpulse.functions.times import iso_time
+from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.xml import parse_xml
 
 ACCEPTED = "outcome = 'accepted'"
@@ -62,7 +63,7 @@ def shred_events(
         .selectExpr("*", "coalesce(document.data || document.action, document.data, document.action) AS _fields")
         .selectExpr(*envelope, *values)
         .selectExpr(*envelope, *columns)
-        .dropDuplicates(["event_id"])
+        .transform(drop_repeats, ["event_id"])
     )
 
 

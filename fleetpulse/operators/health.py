@@ -116,7 +116,8 @@ def check_parallelism(facts: DataFrame) -> DataFrame:
         "IF(nodes > 0, least(parallelism_limit, 16), NULL) AS recommended_parallelism",
         """CASE WHEN parallelism IS NULL OR nodes = 0 THEN 'unknown'
                 WHEN parallelism > online_cpus THEN 'warn_exceeds_cpus'
-                WHEN nodes = 1 AND online_cpus <= 8 THEN IF(parallelism IN (0, online_cpus), 'ok', 'warn_not_recommended')
+                WHEN nodes = 1 AND online_cpus <= 8
+                    THEN IF(parallelism IN (0, online_cpus), 'ok', 'warn_not_recommended')
                 WHEN parallelism = 0 OR parallelism > parallelism_limit THEN 'warn_not_recommended'
                 ELSE 'ok' END AS parallelism_verdict""",
     )
@@ -171,13 +172,14 @@ def check_memory_sizing(facts: DataFrame) -> DataFrame:
     """The maximum should leave room for the system and thread stacks. Adds ``recommended_mb`` and a verdict."""
     bands = " ".join(f"WHEN ram_mb <= {ram} THEN {reserve}" for ram, reserve in OS_RESERVE_MB.items())
     cap = translate("edition_id", EDITION_MEMORY_CAPS)
+    set_aside = f"IF(architecture = 'X86', {X86_RESERVE_MB}, 0)"
     return (
         facts.selectExpr(
             "*",
             f"bigint(CASE {bands} ELSE {LARGE_OS_RESERVE_MB} END) AS os_reserve_mb",
             f"max_workers_count * double({translate('architecture', WORKER_STACK_MB)}) AS stacks_mb",
         )
-        .selectExpr("*", f"ram_mb - os_reserve_mb - stacks_mb - IF(architecture = 'X86', {X86_RESERVE_MB}, 0) AS spare_mb")
+        .selectExpr("*", f"ram_mb - os_reserve_mb - stacks_mb - {set_aside} AS spare_mb")
         .selectExpr(
             "*",
             f"""CASE WHEN ram_mb <= {max(OS_RESERVE_MB)} OR spare_mb IS NULL THEN spare_mb
@@ -204,7 +206,8 @@ def check_platform(facts: DataFrame) -> DataFrame:
                 WHEN needs_locked_pages THEN IF(pages_locked, 'info_recommended', 'warn_not_locked')
                 WHEN pages_locked AND upper(architecture) = 'X64' AND os_version >= 6 THEN 'info_locked'
                 ELSE 'ok' END AS locked_pages_verdict""",
-        """CASE WHEN (upper(machine_type) = 'NONE' AND upper(host_platform) = 'WINDOWS') IS NOT TRUE THEN 'not_applicable'
+        """CASE WHEN (upper(machine_type) = 'NONE' AND upper(host_platform) = 'WINDOWS') IS NOT TRUE
+                    THEN 'not_applicable'
                 WHEN upper(bios_vendor) = 'HP' AND processor_name ILIKE '%xeon%e5%' THEN 'warn_affected'
                 ELSE 'ok' END AS firmware_verdict""",
     )

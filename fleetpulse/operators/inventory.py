@@ -86,7 +86,7 @@ def server_profile(captures: DataFrame) -> DataFrame:
         f"{kb_to_mb('committed_kb')} AS committed_mb",
         f"{fact.in_use(fact.MAX_PARALLELISM)} AS maxdop",
         f"{fact.in_use(fact.MAX_MEMORY)} AS max_memory_mb",
-        "coalesce(array_size(filter(config, setting -> setting.value != setting.value_in_use)), 0L) AS pending_settings",
+        "coalesce(array_size(filter(config, c -> c.value != c.value_in_use)), 0L) AS pending_settings",
     )
 
 
@@ -168,9 +168,10 @@ def linked_server_logins(captures: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def resource_pool_usage(captures: DataFrame) -> DataFrame:
     """Use and limits of each resource pool, once per workload group in it."""
+    members = "filter(workload_groups, g -> g.pool_id = pool_id)"
     return (
         capture_entries(captures, "pools", "workload_groups")
-        .selectExpr("* EXCEPT (workload_groups)", "explode_outer(filter(workload_groups, g -> g.pool_id = pool_id)) AS member")
+        .selectExpr("* EXCEPT (workload_groups)", f"explode_outer({members}) AS member")
         .selectExpr(
             *CAPTURE,
             "pool_id",

@@ -10,6 +10,7 @@ from fleetpulse.functions.text import translate
 from fleetpulse.functions.units import KB_PER_MB
 from fleetpulse.keys import CAPTURE, REQUEST, SESSION
 from fleetpulse.operators.captures import capture_entries, capture_facts, position_in_capture, without_collector
+from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.requests import ISOLATION_LEVELS
 from fleetpulse.operators.waits import longest_wait_per_task
 
@@ -102,7 +103,7 @@ def memory_grants(captures: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def user_requests(requests: DataFrame, captures: DataFrame) -> DataFrame:
     """The distinct requests in the range of user sessions, except the collector's."""
-    return without_collector(requests.where(f"session_id >= {FIRST_USER_SESSION}").dropDuplicates(REQUEST), captures)
+    return without_collector(drop_repeats(requests.where(f"session_id >= {FIRST_USER_SESSION}"), REQUEST), captures)
 
 
 def rank_by_cpu(requests: DataFrame, captures: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def rank_by_cpu(requests: DataFrame, captures: DataFrame) -> DataFrame:
         captures.selectExpr(*CAPTURE, "inline(session_transactions)")
         .where("NOT is_snapshot")
         .selectExpr(*SESSION, "true AS reads_versions")
-        .dropDuplicates(SESSION)
+        .distinct()
     )
     level = "transaction_isolation_level"
     level_name = translate(level, ISOLATION_LEVELS, "'???'")
@@ -132,7 +133,7 @@ def admin_connection_users(sessions: DataFrame, captures: DataFrame) -> DataFram
     admin = (
         captures.selectExpr(*CAPTURE, "collector_session_id", "inline(endpoints)")
         .where(f"name = '{ADMIN_ENDPOINT}'")
-        .dropDuplicates(endpoint)
+        .distinct()
     )
     return (
         sessions.join(admin, endpoint)
@@ -147,5 +148,5 @@ def admin_connection_users(sessions: DataFrame, captures: DataFrame) -> DataFram
             "last_request_start_time",
             "last_request_end_time",
         )
-        .dropDuplicates(SESSION)
+        .transform(drop_repeats, SESSION)
     )

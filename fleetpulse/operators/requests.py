@@ -9,6 +9,7 @@ from fleetpulse.functions.units import pages_to_mb, quotient, total
 from fleetpulse.keys import CAPTURE, REQUEST, SESSION, TASK
 from fleetpulse.operators.captures import capture_entries, without_collector
 from fleetpulse.operators.catalog import with_object_name
+from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.statements import (
     BATCH_PLAN,
     REQUEST_OFFSETS,
@@ -40,15 +41,15 @@ ISOLATION_LEVELS = {
 
 def running_statements(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
     """The statement that each request is running."""
-    return with_statement(requests.dropDuplicates(REQUEST), plan_cache).selectExpr(*REQUEST, "statement", "is_fallback")
+    return with_statement(drop_repeats(requests, REQUEST), plan_cache).selectExpr(*REQUEST, "statement", "is_fallback")
 
 
 def request_plans(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
     """Each request's live plan if that still belongs to its statement, else the cached statement and batch plans."""
     is_current = " AND ".join(f"live_plan.{field} = {field}" for field in ("plan_handle", *REQUEST_OFFSETS))
-    running = requests.selectExpr("*", f"IF({is_current}, live_plan.query_plan, NULL) AS live").dropDuplicates(REQUEST)
+    running = requests.selectExpr("*", f"IF({is_current}, live_plan.query_plan, NULL) AS live")
     return (
-        with_batch(running, plan_cache, "plans")
+        with_batch(drop_repeats(running, REQUEST), plan_cache, "plans")
         .selectExpr("*", f"coalesce(live, {STATEMENT_PLAN}) AS statement_plan")
         .selectExpr(
             *REQUEST,
@@ -61,10 +62,10 @@ def request_plans(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
 
 def outer_commands(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """The call that the client sent for each request, unless the session has moved on to another."""
-    buffers = sessions.selectExpr(*SESSION, "input_buffer").dropDuplicates(SESSION)
+    buffers = drop_repeats(sessions, SESSION).selectExpr(*SESSION, "input_buffer")
     command = printable("IF(input_buffer.start_time = start_time, input_buffer.event_info, NULL)")
     return (
-        requests.dropDuplicates(REQUEST)
+        drop_repeats(requests, REQUEST)
         .join(buffers, SESSION, "left")
         .selectExpr(*REQUEST, "start_time", f"{command} AS outer_command")
     )
@@ -74,7 +75,7 @@ def request_vs_average(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
     """How long each request has run, against the mean of earlier runs of its statement with the same plan."""
     of_queries = "filter(stats, entry -> entry.kind = 'query') AS query_stats"
     return (
-        with_batch(requests.dropDuplicates(REQUEST), plan_cache, of_queries)
+        with_batch(drop_repeats(requests, REQUEST), plan_cache, of_queries)
         .selectExpr("*", f"{cached_entry('query_stats')} AS history")
         .selectExpr(
             *REQUEST,
@@ -96,9 +97,9 @@ def executing_requests(
     at_work = requests.where(one_of("status", EXECUTING_STATES))
     if not benign_waits:
         at_work = at_work.where(f"wait_type IS NULL OR NOT {one_of('wait_type', BENIGN_WAITS)}")
-    logins = sessions.selectExpr(*SESSION, "host_name", "login_name", "program_name").dropDuplicates(SESSION)
+    logins = drop_repeats(sessions, SESSION).selectExpr(*SESSION, "host_name", "login_name", "program_name")
     return (
-        at_work.dropDuplicates(REQUEST)
+        drop_repeats(at_work, REQUEST)
         .join(task_totals(tasks).selectExpr(*REQUEST, "tempdb_allocations AS temp_pages"), REQUEST)
         .join(without_collector(logins, captures), SESSION)
         .selectExpr(
@@ -116,8 +117,7 @@ def with_log_use(rows: DataFrame, captures: DataFrame) -> DataFrame:
         .where("counter_name = 'Percent Log Used'")
         .selectExpr(*CAPTURE, "instance_name AS database_name", "cntr_value AS log_used_pct")
     )
-    keys = [*CAPTURE, "database_name"]
-    return rows.join(used.dropDuplicates(keys), keys, "left")
+    return rows.join(used.distinct(), [*CAPTURE, "database_name"], "left")
 
 
 def with_running_code(requests: DataFrame, plan_cache: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -131,7 +131,8 @@ def with_running_code(requests: DataFrame, plan_cache: DataFrame, catalog: DataF
 
 def _blocking_sessions(requests: DataFrame) -> DataFrame:
     """The sessions that some request names as its blocker."""
-    return requests.where("blocking_session_id != 0").selectExpr(*CAPTURE, "blocking_session_id AS session_id").distinct()
+    blocked = requests.where("blocking_session_id != 0")
+    return blocked.selectExpr(*CAPTURE, "blocking_session_id AS session_id").distinct()
 
 
 def _first_requests(requests: DataFrame) -> DataFrame:
@@ -144,7 +145,10 @@ def blocker_code(requests: DataFrame, plan_cache: DataFrame, catalog: DataFrame)
     """Per ``blocking_session_id``: the statement and object that this session's first request is running."""
     first = _first_requests(requests).join(_blocking_sessions(requests), SESSION, "left_semi")
     return with_running_code(first, plan_cache, catalog).selectExpr(
-        *CAPTURE, "session_id AS blocking_session_id", "statement AS blocker_statement", "object_name AS blocker_object_name"
+        *CAPTURE,
+        "session_id AS blocking_session_id",
+        "statement AS blocker_statement",
+        "object_name AS blocker_object_name",
     )
 
 
@@ -153,18 +157,15 @@ def request_diagnostics(requests: DataFrame, sessions: DataFrame, tasks: DataFra
     held = {kind: f"{total(f'{kind}_alloc')} - {total(f'{kind}_dealloc')}" for kind in ("user", "internal")}
     held_by_tasks = (
         tasks.where("session_id IS NOT NULL")
-        .dropDuplicates(TASK)
+        .transform(drop_repeats, TASK)
         .groupBy(*SESSION)
         .agg(*(F.expr(f"sum({pages}) AS {kind}_pages") for kind, pages in held.items()))
     )
+    held_mb = {kind: pages_to_mb(f"{pages} + coalesce({kind}_pages, 0)") for kind, pages in held.items()}
     users = (
-        without_collector(sessions.where("is_user_process").dropDuplicates(SESSION), captures)
+        without_collector(drop_repeats(sessions.where("is_user_process"), SESSION), captures)
         .join(held_by_tasks, SESSION, "left")
-        .selectExpr(
-            *SESSION,
-            "group_id",
-            *(f"{pages_to_mb(f'{pages} + coalesce({kind}_pages, 0)')} AS {kind}_temp_mb" for kind, pages in held.items()),
-        )
+        .selectExpr(*SESSION, "group_id", *(f"{size} AS {kind}_temp_mb" for kind, size in held_mb.items()))
     )
     grants = (
         captures.selectExpr(*CAPTURE, "inline(grants)")
@@ -179,7 +180,7 @@ def request_diagnostics(requests: DataFrame, sessions: DataFrame, tasks: DataFra
     level = "transaction_isolation_level"
     level_name = translate(level, {code: name.replace(" ", "") for code, name in ISOLATION_LEVELS.items()}, "'UNKNOWN'")
     return (
-        requests.dropDuplicates(REQUEST)
+        drop_repeats(requests, REQUEST)
         .join(grants, REQUEST, "left")
         .join(users, SESSION)
         .join(groups, [*CAPTURE, "group_id"], "left")
@@ -204,7 +205,7 @@ def waiter_blocker_pairs(
         handle = F.expr("nvl2(request_id, sql_handle, most_recent_sql_handle)")
         return with_statement(rows.withColumn("sql_handle", handle), plan_cache)
 
-    logins = sessions.dropDuplicates(SESSION).selectExpr(
+    logins = drop_repeats(sessions, SESSION).selectExpr(
         *SESSION,
         "is_user_process",
         "last_request_start_time",
@@ -214,7 +215,7 @@ def waiter_blocker_pairs(
         "transaction_isolation_level AS isolation_level",
     )
     blocking = _blocking_sessions(requests)
-    running = requests.dropDuplicates(REQUEST).selectExpr(
+    running = drop_repeats(requests, REQUEST).selectExpr(
         *REQUEST, "sql_handle", *REQUEST_OFFSETS, "nullif(blocking_session_id, 0) AS blocker_session_id"
     )
     waits = longest_wait_per_task(tasks.where("request_id IS NOT NULL"), keep_idle=True)

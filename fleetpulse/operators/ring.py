@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.facts import lookup
 from fleetpulse.functions.text import integer, literal, nonblank
-from fleetpulse.functions.times import millis_between, tick_time
+from fleetpulse.functions.times import elapsed_ms, tick_time
 from fleetpulse.functions.units import kb_to_mb, truncated_mean
 from fleetpulse.keys import CAPTURE
 from fleetpulse.operators.captures import capture_facts
@@ -35,10 +35,10 @@ _MEMORY_COLUMNS = [
 ]
 _EVENT_TIME = f"{tick_time('ticks')} AS event_time"
 
-# The form of nearly all CPU readings, which is well-formed by construction and so needs no parser.
+# The form of nearly all CPU readings. It needs no parser: it is well-formed, and its only digits are the values.
 _PLAIN_READING = literal(
-    r'\A<Record id="(\d++)"><SchedulerMonitorEvent><SystemHealth><ProcessUtilization>(\d++)</ProcessUtilization>'
-    r"<SystemIdle>(\d++)</SystemIdle></SystemHealth></SchedulerMonitorEvent></Record>\z"
+    r'\A<Record id="\d++"><SchedulerMonitorEvent><SystemHealth><ProcessUtilization>\d++</ProcessUtilization>'
+    r"<SystemIdle>\d++</SystemIdle></SystemHealth></SchedulerMonitorEvent></Record>\z"
 )
 
 
@@ -58,20 +58,20 @@ def cpu_samples(ring: DataFrame, captures: DataFrame) -> DataFrame:
     fields = """_id STRING,
         SchedulerMonitorEvent STRUCT<SystemHealth STRUCT<ProcessUtilization STRING, SystemIdle STRING>>"""
 
-    def number(group: int, parsed: str) -> str:
-        return integer(f"IF(is_plain, regexp_extract(record, {_PLAIN_READING}, {group}), {parsed})")
+    def number(place: int, parsed: str) -> str:
+        return integer(f"coalesce(plain[{place}], {parsed})")
 
     records = _buffer(ring, "RING_BUFFER_SCHEDULER_MONITOR")
-    marked = records.selectExpr("*", f"record RLIKE {_PLAIN_READING} AS is_plain")
+    plain = f"IF(record RLIKE {_PLAIN_READING}, regexp_extract_all(record, '[0-9]++', 0), NULL) AS plain"
     return (
-        parse_xml(marked, "IF(is_plain, NULL, record)", "Record", fields)
-        .where(f"is_plain OR {health} IS NOT NULL")
+        parse_xml(records.selectExpr("*", plain), "nvl2(plain, NULL, record)", "Record", fields)
+        .where(f"plain IS NOT NULL OR {health} IS NOT NULL")
         .selectExpr(
             *CAPTURE,
             "ticks",
-            f"{number(1, 'document._id')} AS record_id",
-            f"{number(2, f'{health}.ProcessUtilization')} AS server_pct",
-            f"{number(3, f'{health}.SystemIdle')} AS idle_pct",
+            f"{number(0, 'document._id')} AS record_id",
+            f"{number(1, f'{health}.ProcessUtilization')} AS server_pct",
+            f"{number(2, f'{health}.SystemIdle')} AS idle_pct",
         )
         .join(capture_facts(captures, "ms_ticks"), CAPTURE)
         .selectExpr(*CAPTURE, "record_id", _EVENT_TIME, "server_pct", "idle_pct", "100 - idle_pct AS total_pct")
@@ -86,9 +86,9 @@ def latest_cpu_sample(samples: DataFrame) -> DataFrame:
 
 def filled_cpu_slices(samples: DataFrame) -> DataFrame:
     """Mean CPU use in those ten-minute slices before each capture that have samples."""
-    age = millis_between("event_time", "captured_at")
+    slices_back = f"{elapsed_ms('event_time')} div {SLICE_MINUTES * 60_000}"
     return (
-        samples.selectExpr("*", f"(greatest({age}, 0) div {SLICE_MINUTES * 60_000} + 1) * {SLICE_MINUTES} AS slice_minutes")
+        samples.selectExpr("*", f"({slices_back} + 1) * {SLICE_MINUTES} AS slice_minutes")
         .where(f"slice_minutes <= {HISTORY_MINUTES}")
         .groupBy(*CAPTURE, "slice_minutes")
         .agg(
@@ -104,9 +104,8 @@ def cpu_slices(samples: DataFrame, captures: DataFrame) -> DataFrame:
     slices = capture_facts(captures).selectExpr(
         *CAPTURE, f"explode(sequence({SLICE_MINUTES}L, {HISTORY_MINUTES}L, {SLICE_MINUTES}L)) AS slice_minutes"
     )
-    return slices.join(filled_cpu_slices(samples), [*CAPTURE, "slice_minutes"], "left").selectExpr(
-        *CAPTURE, "slice_minutes", "coalesce(samples, 0) AS samples", "server_pct", "idle_pct", f"{OTHER_PCT} AS other_pct"
-    )
+    filled = slices.join(filled_cpu_slices(samples), [*CAPTURE, "slice_minutes"], "left")
+    return filled.fillna(0, ["samples"]).selectExpr("*", f"{OTHER_PCT} AS other_pct")
 
 
 def memory_notifications(ring: DataFrame, captures: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.cluster import checkpoint
+from fleetpulse.cluster import checkpoint, use_all_cores
 from fleetpulse.functions.text import integer, nonblank, one_of
 from fleetpulse.functions.times import HOUR, iso_time
 from fleetpulse.operators.events import ACCEPTED
+from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.timeline import asof_join
 from fleetpulse.operators.xml import parse_xml
 
@@ -37,7 +38,7 @@ def shred_notices(messages: DataFrame) -> DataFrame:
     fields = ", ".join(f"{element} STRING" for element in (*REQUIRED_ELEMENTS.values(), "PostTime", "SPID"))
     lacks_element = " OR ".join(f"{column} IS NULL" for column in REQUIRED_ELEMENTS)
     return (
-        parse_xml(messages, "message_body", "EVENT_INSTANCE", fields)
+        parse_xml(use_all_cores(messages, ["message_id"]), "message_body", "EVENT_INSTANCE", fields)
         .selectExpr(
             "*",
             f"{iso_time('document.PostTime')} AS post_time",
@@ -51,7 +52,7 @@ def shred_notices(messages: DataFrame) -> DataFrame:
                      WHEN {lacks_element} THEN 'incomplete'
                      ELSE 'accepted' END AS outcome""",
         )
-        .dropDuplicates(["message_id"])
+        .transform(drop_repeats, ["message_id"])
     )
 
 
@@ -60,15 +61,14 @@ def timed_changes(messages: DataFrame) -> DataFrame:
     return shred_notices(messages).where(f"{ACCEPTED} AND post_time IS NOT NULL")
 
 
-def session_logins(sessions: DataFrame) -> DataFrame:
-    """One row per login that any capture saw, with the host that its latest capture shows."""
-    return sessions.groupBy("server", F.expr("session_id AS spid"), "login_time").agg(
+def with_host(changes: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add the ``host_name`` behind each change.
+
+    Session ids are reused, so it is that of the last login before the change, as its latest capture shows it.
+    """
+    logins = sessions.groupBy("server", F.expr("session_id AS spid"), "login_time").agg(
         F.expr("max_by(host_name, captured_at) AS host_name")
     )
-
-
-def with_host(changes: DataFrame, logins: DataFrame) -> DataFrame:
-    """Add the ``host_name`` behind each change. Session ids are reused, so the last login before it counts."""
     return asof_join(changes, logins, ["server", "spid"], time="post_time", since="login_time")
 
 

@@ -90,6 +90,7 @@ def database_files(captures: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def volume_space(captures: DataFrame) -> DataFrame:
     """The volumes that hold database files, numbered in each capture from the one with the least room."""
+    fullest_first = position_in_capture("free_mb, volume_mount_point, total_mb")
     return (
         capture_entries(captures, "files")
         .where("volume_mount_point IS NOT NULL")
@@ -100,17 +101,16 @@ def volume_space(captures: DataFrame) -> DataFrame:
             f"{bytes_to_mb('volume_available_bytes')} AS free_mb",
         )
         .distinct()
-        .selectExpr(
-            *CAPTURE, position_in_capture("free_mb, volume_mount_point, total_mb"), "volume_mount_point", "total_mb", "free_mb"
-        )
+        .selectExpr(*CAPTURE, fullest_first, "volume_mount_point", "total_mb", "free_mb")
     )
 
 
 def file_growth_events(captures: DataFrame, catalog: DataFrame, hours: int = 72) -> DataFrame:
     """The automatic size changes of the last ``hours`` before each capture. Work stalls while a file grows."""
+    age = boundaries_crossed("start_time", "captured_at", HOUR)
     changes = (
         capture_entries(captures, "trace")
-        .where(f"event_class IN {SIZE_CHANGE_CLASSES} AND {boundaries_crossed('start_time', 'captured_at', HOUR)} < {hours}")
+        .where(f"event_class IN {SIZE_CHANGE_CLASSES} AND {age} < {hours}")
         .groupBy(*CAPTURE, "database_id", "file_name", "pages", "duration_us", "start_time", "end_time")
         .agg(F.expr(f"sum(pages * {KB_PER_PAGE}) AS growth_kb"))
         .where("growth_kb > 0")

@@ -24,5 +24,7 @@ def parse_xml(rows: DataFrame, xml: str, root: str, fields: str) -> DataFrame:
     # A generator keeps later filters from being pushed down as further copies of the parse.
     parsed = rows.withColumn("_xml", F.explode(F.array(envelope)))
     return parsed.selectExpr(
-        "* EXCEPT (_xml)", f"{well_formed} AS is_well_formed", f"IF({well_formed}, get(_xml.{root}, 0), NULL) AS document"
+        "* EXCEPT (_xml)",
+        f"{well_formed} AS is_well_formed",
+        f"IF({well_formed}, get(_xml.{root}, 0), NULL) AS document",
     )

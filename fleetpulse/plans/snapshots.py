@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import utc_date
 from fleetpulse.keys import CAPTURE, REQUEST, SESSION, TASK
+from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.sources.files import read_table
 from fleetpulse.sources.schemas import VIEW_SCHEMAS
 from fleetpulse.sources.store import Store, absent_from, partitions_of
@@ -37,7 +38,7 @@ def ingest_snapshots(
         raise ValueError(f"unknown view {view!r}; choose from {', '.join(VIEW_SCHEMAS)}")
     rows = read_table(captures.sparkSession, view, paths, file_format)
     keys = CAPTURE if view == COUNTED_VIEW else VIEW_KEYS.get(view, rows.columns)
-    pending = rows if view == COUNTED_VIEW else rows.dropDuplicates(keys)
+    pending = rows if view == COUNTED_VIEW else drop_repeats(rows, keys)
     recorded = captures.selectExpr(*CAPTURE)
     store, quarantine = Store(captures.sparkSession, target), quarantine_table(view)
     with store.load() as load:

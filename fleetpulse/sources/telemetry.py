@@ -45,12 +45,13 @@ class Telemetry:
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
         """``load`` returns a table by its name; ``spark.table`` will do for tables in a catalog."""
         self.spark = spark
-        self._load = cache(load)
+        self._load = load
+        self._opened = cache(load)
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise AttributeError(table)
-        return self._load(table)
+        return self._opened(table)
 
     @classmethod
     def open(cls, spark: SparkSession, source: str, file_format: str = "parquet") -> Self:
@@ -62,6 +63,10 @@ class Telemetry:
         """Tables without rows, for learning a report's schema without reading data."""
         return cls(spark, lambda table: no_rows(spark, SCHEMAS[table]))
 
+    def reopened(self) -> Self:
+        """The same telemetry including the files that have landed since its tables were opened."""
+        return type(self)(self.spark, self._load)
+
     def replace(self, **tables: DataFrame) -> Self:
         """The same telemetry with some tables swapped for the given DataFrames."""
         if unknown := tables.keys() - SCHEMAS.keys():
@@ -87,7 +92,7 @@ class Telemetry:
     def time_span(self, table: str) -> tuple[datetime, datetime]:
         """The first and last load time of a table; both are the epoch if it is empty."""
         time = LOAD_TIMES[table]
-        first, last = self._load(table).selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
+        first, last = self._opened(table).selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
         return _EPOCH + timedelta(microseconds=first or 0), _EPOCH + timedelta(microseconds=last or 0)
 
     def split(self, table: str, loads: int) -> list[Self]:

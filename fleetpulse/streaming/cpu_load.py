@@ -34,11 +34,11 @@ def _add_up(shares: DataFrame) -> DataFrame:
     return shares.groupBy(*_WINDOW).agg(*(F.expr(f"sum({column}) AS {column}") for column in _SHARES))
 
 
-def watch_cpu_load(ring_records: DataFrame, captures: DataFrame, target: str, every: str | None = None) -> Store:
-    """Keep ``cpu_windows`` current from a stream of ring records, counting each sample once."""
+def watch_cpu_load(ring_records: DataFrame, fleet: Telemetry, target: str, every: str | None = None) -> Store:
+    """Keep ``cpu_windows`` current from a stream of the ring records of ``fleet``, counting each sample once."""
 
     def count_samples(load: Load, batch: DataFrame) -> None:
-        samples = ring.cpu_samples(batch, captures).selectExpr(*SAMPLE).distinct()
+        samples = ring.cpu_samples(batch, fleet.reopened().captures).selectExpr(*SAMPLE).distinct()
         shares = load.insert_new(SAMPLES_TABLE, samples, SAMPLE, utc_date("event_time")).selectExpr(
             "server",
             f"{period_start('event_time', ring.SLICE_MINUTES * MINUTE)} AS window_start",
@@ -67,4 +67,4 @@ def cpu_load_stream(spark: SparkSession, source: str, target: str | None = None,
     """Each server's CPU load per ten minutes, with overloaded windows flagged, after streaming its ring records."""
     records = stream_table(spark, "ring_records", table_pattern(source, "ring_records"))
     target = target or scratch_folder(spark, "cpu-load")
-    return read_cpu_load(watch_cpu_load(records, Telemetry.open(spark, source).captures, target, every))
+    return read_cpu_load(watch_cpu_load(records, Telemetry.open(spark, source), target, every))

@@ -6,6 +6,7 @@ from fleetpulse.cluster import cached, scratch_folder
 from fleetpulse.functions.times import utc_date
 from fleetpulse.keys import CAPTURE, REQUEST
 from fleetpulse.operators.captures import predecessors
+from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.usage import REQUEST_DELTAS, request_deltas
 from fleetpulse.sources.files import stream_table, table_pattern
 from fleetpulse.sources.store import Load, Store, partitions_of
@@ -22,23 +23,22 @@ def _both_ends(links: DataFrame) -> DataFrame:
     return links.selectExpr("server", "struct(*) AS link", "explode(array(previous_at, captured_at)) AS captured_at")
 
 
-def stream_request_deltas(requests: DataFrame, captures: DataFrame, target: str, every: str | None = None) -> Store:
-    """Write one row to ``request_deltas`` for every pair of adjacent samples in the ``requests`` stream.
+def stream_request_deltas(requests: DataFrame, fleet: Telemetry, target: str, every: str | None = None) -> Store:
+    """Write one row to ``request_deltas`` for every pair of streamed samples in adjacent captures of ``fleet``.
 
     Samples are kept in ``request_samples``, so a pair is completed by whichever of its two arrives last.
     """
-    links = predecessors(captures)
 
     def pair_samples(load: Load, batch: DataFrame) -> None:
-        unseen = load.insert_new(SAMPLES_TABLE, batch.dropDuplicates(REQUEST), REQUEST, _DAY)
+        unseen = load.insert_new(SAMPLES_TABLE, drop_repeats(batch, REQUEST), REQUEST, _DAY, origin=batch)
         arrived = unseen.selectExpr(*CAPTURE).distinct()
-        touched = _both_ends(links).join(arrived, CAPTURE).selectExpr("link.*").distinct()
-        samples = load.read(SAMPLES_TABLE, partitions_of(_both_ends(touched), _DAY))
-        load.insert_new(DELTAS_TABLE, request_deltas(samples, touched), REQUEST, _DAY)
+        ends = _both_ends(predecessors(fleet.reopened().captures))
+        with cached(ends.join(arrived, CAPTURE).selectExpr("link.*").distinct()) as links:
+            samples = load.read(SAMPLES_TABLE, partitions_of(_both_ends(links), _DAY))
+            load.insert_new(DELTAS_TABLE, request_deltas(samples, links), REQUEST, _DAY, origin=links)
 
     counters = requests.selectExpr(*REQUEST, "start_time", *REQUEST_DELTAS.values())
-    with cached(links):
-        return run_stream(counters, DELTAS_TABLE, target, pair_samples, every)
+    return run_stream(counters, DELTAS_TABLE, target, pair_samples, every)
 
 
 def counter_deltas_stream(
@@ -47,4 +47,4 @@ def counter_deltas_stream(
     """What each request consumed from one capture to the next, after streaming a landing folder's requests."""
     requests = stream_table(spark, "requests", table_pattern(source, "requests"))
     target = target or scratch_folder(spark, "deltas")
-    return stream_request_deltas(requests, Telemetry.open(spark, source).captures, target, every).read(DELTAS_TABLE)
+    return stream_request_deltas(requests, Telemetry.open(spark, source), target, every).read(DELTAS_TABLE)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetpulse.cluster import cached, scratch_folder
 from fleetpulse.functions.times import DAY, period_start, utc_date
 from fleetpulse.operators.events import ACCEPTED, classify_events
+from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.sources.files import stream_table, table_pattern
 from fleetpulse.sources.store import Load, Store
 from fleetpulse.streaming.runner import run_stream
@@ -22,10 +23,10 @@ _KIND = ["server", "event_name", "outcome"]
 
 def _store_events(load: Load, batch: DataFrame) -> None:
     classified = classify_events(batch.selectExpr("*", "event_data AS raw"))
-    accepted = classified.selectExpr(*_ORIGIN, "event_time", "event_data").dropDuplicates(["event_id"])
+    accepted = classified.selectExpr(*_ORIGIN, "event_time", "event_data").transform(drop_repeats, ["event_id"])
     # Validating the batch a second time is cheaper than caching the text of all its events.
     verdicts = classified.selectExpr(*_ORIGIN, "outcome", f"IF({ACCEPTED}, NULL, raw) AS event_data", "source_path")
-    rejected = verdicts.where(f"NOT {ACCEPTED}").drop("source_path").dropDuplicates(["event_id"])
+    rejected = verdicts.where(f"NOT {ACCEPTED}").drop("source_path").transform(drop_repeats, ["event_id"])
     per_file = verdicts.groupBy("source_path", *_KIND, "file_name", F.expr(f"{_LANDING_DAY} AS landed_at"))
     with cached(verdicts):
         for table, rows, key in (

@@ -23,17 +23,16 @@ def _combine(summaries: DataFrame) -> DataFrame:
     return errors.combine_summaries(summaries, _PER, _EXAMPLES)
 
 
-def summarise_error_stream(
-    log: DataFrame, plan_cache: DataFrame, catalog: DataFrame, target: str, every: str | None = None
-) -> Store:
-    """Keep ``hourly_errors`` current from a stream of the event log.
+def summarise_error_stream(log: DataFrame, fleet: Telemetry, target: str, every: str | None = None) -> Store:
+    """Keep ``hourly_errors`` current from a stream of the event log, with statements and names from ``fleet``.
 
     Only errors that ``counted_errors`` has not seen are added to their hour, however long ago that was.
     """
 
     def count_errors(load: Load, batch: DataFrame) -> None:
         hour = f"{period_start('event_time', HOUR)} AS window_start"
-        resolved = errors.resolve_errors(errors.system_errors(batch), plan_cache, catalog)
+        lookups = fleet.reopened()
+        resolved = errors.resolve_errors(errors.system_errors(batch), lookups.plan_cache, lookups.db_catalog)
         detail = resolved.selectExpr("event_id", "event_time", hour, *errors.ERROR_KIND, *_EXAMPLES)
         unseen = load.insert_new(COUNTED_TABLE, detail, ["event_id"], _DAY)
         load.merge(SUMMARY_TABLE, errors.summarise_errors(unseen, _PER, _EXAMPLES), _combine, _DAY)
@@ -47,4 +46,4 @@ def error_summary_stream(
     """Errors per hour, server, object and message, after streaming a landing folder's event files."""
     fleet, target = Telemetry.open(spark, source), target or scratch_folder(spark, "hourly-errors")
     log = stream_table(spark, "event_log", table_pattern(source, "event_log"))
-    return summarise_error_stream(log, fleet.plan_cache, fleet.db_catalog, target, every).read(SUMMARY_TABLE)
+    return summarise_error_stream(log, fleet, target, every).read(SUMMARY_TABLE)

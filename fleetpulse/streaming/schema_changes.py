@@ -26,24 +26,24 @@ _LANDING_DATE = utc_date("landed_at")
 _RAW = ["landed_at", "message_body"]
 
 
-def audit_schema_changes(messages: DataFrame, sessions: DataFrame, target: str, every: str | None = None) -> Store:
-    """Append each audited notice of the ``messages`` stream once to ``ddl_audit``, with its host and raw XML.
+def audit_schema_changes(messages: DataFrame, fleet: Telemetry, target: str, every: str | None = None) -> Store:
+    """Append each audited notice of the ``messages`` stream once to ``ddl_audit``, with its raw XML.
 
-    Malformed and incomplete notices go to ``ddl_quarantine``; null bodies and other event types are skipped.
+    The host comes from the sessions of ``fleet``. Malformed and incomplete notices go to ``ddl_quarantine``; null
+    bodies and other event types are skipped.
     """
-    logins = schema_changes.session_logins(sessions)
 
     def store_notices(load: Load, batch: DataFrame) -> None:
         with cached(schema_changes.shred_notices(batch)) as notices:
-            audited = schema_changes.with_host(notices.where(ACCEPTED), logins).selectExpr(*AUDIT_COLUMNS, *_RAW)
-            rejected = notices.where("outcome IN ('malformed', 'incomplete')").selectExpr(
-                "message_id", "server", "outcome", *_RAW
-            )
-            load.insert_new(AUDIT_TABLE, audited, ["message_id"], _LANDING_DATE, origin=notices)
-            load.insert_new(QUARANTINE_TABLE, rejected, ["message_id"], _LANDING_DATE, origin=notices)
+            audited = schema_changes.with_host(notices.where(ACCEPTED), fleet.reopened().sessions)
+            rejected = notices.where("outcome IN ('malformed', 'incomplete')")
+            for table, rows in (
+                (AUDIT_TABLE, audited.selectExpr(*AUDIT_COLUMNS, *_RAW)),
+                (QUARANTINE_TABLE, rejected.selectExpr("message_id", "server", "outcome", *_RAW)),
+            ):
+                load.insert_new(table, rows, ["message_id"], _LANDING_DATE, origin=notices)
 
-    with cached(logins):
-        return run_stream(messages, AUDIT_TABLE, target, store_notices, every)
+    return run_stream(messages, AUDIT_TABLE, target, store_notices, every)
 
 
 def read_audit(store: Store) -> DataFrame:
@@ -57,7 +57,7 @@ def ddl_audit_stream(
     """Who changed which object, when and from which host, newest first."""
     messages = stream_table(spark, "ddl_messages", table_pattern(source, "ddl_messages"))
     target = target or scratch_folder(spark, "audit")
-    store = audit_schema_changes(messages, Telemetry.open(spark, source).sessions, target, every)
+    store = audit_schema_changes(messages, Telemetry.open(spark, source), target, every)
     return read_audit(store).selectExpr(*AUDIT_COLUMNS)
 
 

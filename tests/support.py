@@ -32,12 +32,13 @@ def frame(schema: str, rows: list[dict] | list[tuple]) -> DataFrame:
 
 
 def land(source: Path, table: str, rows: list[dict] | pa.Table) -> Path:
-    """Add one more file to a table in a landing folder."""
+    """Add one more file to a table in a landing folder, so that a running stream never sees half of it."""
     folder = source / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     path = folder / f"{len(list(folder.iterdir())):03d}.parquet"
-    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), path)
-    return path
+    hidden = path.with_name(f".{path.stem}")
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), hidden)
+    return hidden.rename(path)
 
 
 def records(rows: DataFrame) -> list[dict]:

@@ -61,7 +61,8 @@ def random_event(rng: random.Random) -> str:
     body = ""
     for name in rng.choices("abcd", k=rng.randrange(5)):
         tag = "data" if name in "ab" else "action"
-        opening = rng.choice([f'name="{name}">'] * 8 + [f"name='{name}' >", f'name="{name}" package="p">\n<type name="a"/>'])
+        unusual = [f"name='{name}' >", f'name="{name}" package="p">\n<type name="a"/>']
+        opening = rng.choice([f'name="{name}">'] * 8 + unusual)
         label = f"<text>{text()}</text>" if rng.random() < 0.3 else ""
         value = f"<value>{text()}</value>" if rng.random() < 0.95 else rng.choice(["", "<value/>"])
         body += f"<{tag} {opening}{value}{label}</{tag}>{rng.choice(['', '', ' '])}"
@@ -106,8 +107,8 @@ def test_error_fields_are_typed_and_whole(spark):
         rows.error(2, number="n/a", severity="1.5"),
     ]
     shredded = errors.readable_errors(frame("event_log", log * 2))
-    columns = ("error_number", "severity", "user_name", "activity_guid", "activity_sequence", "sql_handle", "offset_end")
-    assert by_key(shredded, "event_id", "message", *columns) == {
+    columns = ("severity", "user_name", "activity_guid", "activity_sequence", "sql_handle", "offset_end")
+    assert by_key(shredded, "event_id", "message", "error_number", *columns) == {
         1: (message.replace("\x03", "?"), 8134, None, None, activity[:36].lower(), 12, "0aff", -1),
         2: (None,) * 8,
     }
@@ -201,9 +202,11 @@ def test_a_deadlock_gives_one_row_per_frame_and_flags_every_victim(spark):
     assert [(row["process_no"], row["frame_no"], row["is_victim"], row["line"]) for row in found] == [
         (1, 1, False, 2), (3, 1, True, None), (3, 2, True, 9), (4, 1, True, None),
     ]
-    assert [(row["spid"], row["client_app"], row["sql_handle"]) for row in found[:2]] == [(51, "R&D", "0a"), (None,) * 3]
+    assert [(row["spid"], row["client_app"], row["sql_handle"]) for row in found[:2]] == [
+        (51, "R&D", "0a"), (None, None, None),
+    ]
     assert found[0]["transaction_start"] == datetime(2024, 3, 10, 11, 59, 59, 500_000, tzinfo=UTC)
-    assert {(row["page_lock_object"], row["key_lock_object"], row["key_lock_index"]) for row in found} == {(None, "b", "pk")}
+    assert set(values(frames, "page_lock_object", "key_lock_object", "key_lock_index")) == {(None, "b", "pk")}
 
 
 def test_newest_deadlocks_are_limited_per_server_before_the_shuffle(spark):

@@ -58,7 +58,8 @@ def test_random_cuts_match_slicing_the_encoded_text(spark):
 def test_an_object_with_a_negative_id_goes_before_its_positive_twin(spark):
     objects = [{"object_id": object_id, "name": name} for object_id, name in ((7, "plus"), (-7, "minus"), (8, "only"))]
     catalog = frame("db_catalog", [{"server": "db1", "database_id": 5, "name": "shop", "objects": objects}])
-    batches = frame("server STRING, database_id BIGINT, object_id BIGINT", [("db1", 5, n) for n in (7, -7, -8, 9, None)])
+    ids = [("db1", 5, object_id) for object_id in (7, -7, -8, 9, None)]
+    batches = frame("server STRING, database_id BIGINT, object_id BIGINT", ids)
     assert by_key(with_object_name(batches, catalog), "object_id", "object_name") == {
         7: "plus", -7: "minus", -8: "only", 9: None, None: None,
     }

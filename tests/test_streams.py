@@ -2,6 +2,8 @@
 
 import random
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +12,10 @@ from fleetpulse import Store
 from fleetpulse.reports import all_reports
 from fleetpulse.sources.files import stream_table
 from fleetpulse.sources.schemas import SCHEMAS
-from fleetpulse.streaming import deltas, event_log, schema_changes
+from fleetpulse.streaming import cpu_load, deltas, event_log, schema_changes
 from tests import rows
 from tests.rows import at
-from tests.support import assert_same_rows, by_key, expected, frame, land, stopped, values
+from tests.support import assert_same_rows, by_key, expected, land, stopped, values
 
 STREAMED_TABLES = {
     "event_log_ingest": "event_log",
@@ -57,7 +59,7 @@ def test_event_ingest_quarantines_raw_text_and_loads_each_file_once(spark, tmp_p
     assert ingest().current().number == 1
 
 
-def test_the_audit_takes_the_host_of_the_login_that_was_active(spark, tmp_path):
+def test_the_audit_takes_the_host_of_the_login_that_was_active(spark, fleet_of, tmp_path):
     # The incomplete and cut-off notices are made up for the test.
     notices = [
         rows.notice(1, "CREATE_TABLE", at(hours=-3)),
@@ -74,7 +76,7 @@ def test_the_audit_takes_the_host_of_the_login_that_was_active(spark, tmp_path):
         rows.session(51, host_name="second", login_time=at(days=2), captured_at=at(days=3)),
     ]
     messages = stream_table(spark, "ddl_messages", str(land(tmp_path, "ddl_messages", notices).parent))
-    store = schema_changes.audit_schema_changes(messages, frame("sessions", sessions), str(tmp_path / "target"))
+    store = schema_changes.audit_schema_changes(messages, fleet_of(sessions=sessions), str(tmp_path / "target"))
     assert values(schema_changes.read_audit(store), "message_id", "host_name", "message_body") == [
         (number, host, notices[number - 1]["message_body"]) for number, host in ((3, "second"), (2, "first"), (1, None))
     ]
@@ -82,11 +84,37 @@ def test_the_audit_takes_the_host_of_the_login_that_was_active(spark, tmp_path):
     assert by_key(quarantine, "message_id", "outcome") == {5: "incomplete", 6: "malformed"}
 
 
-def test_a_pair_across_midnight_is_completed_by_its_earlier_sample(spark, tmp_path):
+def test_a_pair_across_midnight_is_completed_by_its_earlier_sample(spark, fleet_of, tmp_path):
     before, after = at(hours=12, seconds=-5), at(hours=12, seconds=5)
-    captures = frame("captures", [rows.capture(captured_at=before), rows.capture(captured_at=after, capture_seq=2)])
+    fleet = fleet_of(captures=[rows.capture(captured_at=before), rows.capture(captured_at=after, capture_seq=2)])
     for time, reads, wanted in ((after, 25, []), (before, 10, [(after, 15)])):
         folder = land(tmp_path, "requests", [rows.request(51, captured_at=time, reads=reads)]).parent
         requests = stream_table(spark, "requests", str(folder))
-        store = deltas.stream_request_deltas(requests, captures, str(tmp_path / "target"))
+        store = deltas.stream_request_deltas(requests, fleet, str(tmp_path / "target"))
         assert values(store.read(deltas.DELTAS_TABLE), "captured_at", "reads_delta") == wanted
+
+
+def test_a_running_stream_sees_captures_that_land_after_its_start(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "target"))
+
+    def land_capture(time):
+        land(tmp_path, "captures", [rows.capture(captured_at=time)])
+        land(tmp_path, "ring_records", [rows.cpu_record(1, 0, captured_at=time)])
+
+    def await_version(number: int):
+        deadline = monotonic() + 120
+        while store.current().number < number and not running.done() and monotonic() < deadline:
+            sleep(0.1)
+
+    land_capture(at(hours=1))
+    with ThreadPoolExecutor() as background:
+        running = background.submit(cpu_load.cpu_load_stream, spark, str(tmp_path), store.root, every="1 second")
+        try:
+            await_version(1)
+            land_capture(at(hours=2))
+            await_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert sorted(values(running.result(), "window_start")) == [at(hours=1), at(hours=2)]
