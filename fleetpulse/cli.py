@@ -132,8 +132,12 @@ def _load_view(args: argparse.Namespace) -> Results:
 
 
 def _tables(args: argparse.Namespace) -> Results:
-    """Show the tables at a target, or list its folders that are no longer in use."""
+    """Show or compact the tables at a target, or list its folders that are no longer in use."""
     store = Store(_spark(), args.target)
+    if args.compact:
+        with store.load() as load:
+            for table in load.tables:
+                load.compact(table)
     if args.unused:
         print(*store.unused_folders(), sep="\n")
         return {}
@@ -172,7 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_pressure, reads).add_argument("--focus", choices=pressure.FOCUSES, default="both")
     command(_health, reads)
     command(_inventory, reads).add_argument("--databases", type=int, nargs="+", metavar="ID")
-    command(_tables, [target, output], "--unused")
+    command(_tables, [target, output], "--compact", "--unused")
 
     options = command(_report, [output])
     options.add_argument("name", choices=all_reports(), metavar="name", help="one of the names that `list` shows")

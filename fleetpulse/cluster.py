@@ -45,7 +45,10 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
+    """Compute ``rows`` once into the shared folder, where they survive the loss of any executor.
+
+    This also turns an aggregate into a plain table, which Spark needs in order to split a hot key in a join with it.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -22,6 +22,11 @@ def lookup(entries: str, key_field: str, key: str, value_field: str) -> str:
     return f"get({entries}.{value_field}, int(array_position({entries}.{key_field}, {key})) - 1)"
 
 
+def only(entries: str, *fields: str) -> str:
+    """A list of structs cut down to ``fields``. Spark reads all fields of a list that is exploded as it is."""
+    return f"arrays_zip({', '.join(f'{entries}.{field}' for field in fields)})"
+
+
 def configured(name: str) -> str:
     """The value that a setting was given, which may still wait for a restart."""
     return lookup("config", "name", literal(name), "value")

@@ -55,7 +55,7 @@ def _grams(shapes: DataFrame) -> DataFrame:
 def with_template(shapes: DataFrame) -> DataFrame:
     """Add the ``template`` of each distinct ``shape``, given its ``error_number`` and its number of ``messages``."""
     split = _grams(checkpoint(shapes))
-    support = (
+    support = checkpoint(
         split.selectExpr("family", "messages", "explode(array_distinct(grams)) AS gram")
         .groupBy("family", "gram")
         .agg(F.expr("sum(messages) AS support"))

@@ -29,7 +29,7 @@ def _with_logs(completions: DataFrame) -> DataFrame:
         "event_id",
         "event_time",
         "server",
-        "event_name",
+        "coalesce(event_name, '') AS event_name",
         "coalesce(object_name, '') AS object_name",
         "duration",
         "ln(duration) AS log_duration",
@@ -60,25 +60,31 @@ def fit_work_model(history: DataFrame) -> str:
     return f"coalesce({', '.join([*estimates, '0D'])})"
 
 
-def flag_slow_calls(completions: DataFrame, since: datetime, factor: float = SLOW_FACTOR) -> DataFrame:
-    """``expected_us`` and ``is_slow`` for every call from ``since`` on, learned only from the calls before."""
-    calls = checkpoint(_with_logs(completions))
-    history, recent = calls.where(F.col("event_time") < since), calls.where(F.col("event_time") >= since)
-    estimate = fit_work_model(history)
-
-    # Rounding leaves an exact median only a few thousand distinct values to count, however many calls there are.
-    residuals = history.selectExpr(*_OBJECT, f"rint((log_duration - {estimate}) * 100) / 100 AS residual")
+def fit_corrections(residuals: DataFrame) -> DataFrame:
+    """The ``correction`` of every object: its median residual, drawn towards its server's while it has few."""
     servers = residuals.groupBy("server").agg(
-        F.expr(f"median(residual) * count(*) / (count(*) + {SERVER_PRIOR}) AS of_server")
+        F.expr(f"median(residual) * count(residual) / (count(residual) + {SERVER_PRIOR}) AS of_server")
     )
     objects = residuals.groupBy(*_OBJECT).agg(
-        F.expr("median(residual) AS of_object"), F.expr(f"count(*) / (count(*) + {OBJECT_PRIOR}) AS trust")
+        F.expr("median(residual) AS of_object"),
+        F.expr(f"count(residual) / (count(residual) + {OBJECT_PRIOR}) AS trust"),
     )
-    correction = "coalesce(trust * of_object + (1 - trust) * of_server, of_server, 0)"
-    expected = f"least(greatest(exp({estimate} + {correction}), 1), 1e18)"
+    correction = "coalesce(trust * of_object + (1 - trust) * of_server, of_server, 0) AS correction"
+    return objects.join(servers, "server").selectExpr(*_OBJECT, correction)
+
+
+def flag_slow_calls(completions: DataFrame, since: datetime, factor: float = SLOW_FACTOR) -> DataFrame:
+    """``expected_us`` and ``is_slow`` for every call from ``since`` on, learned only from the calls before."""
+    calls = checkpoint(_with_logs(completions).withColumn("is_history", F.col("event_time") < since))
+    estimate = fit_work_model(calls.where("is_history"))
+
+    # Rounding leaves an exact median only a few thousand distinct values to count, however many calls there are.
+    residual = f"IF(is_history, rint((log_duration - {estimate}) * 100) / 100, NULL) AS residual"
+    corrections = checkpoint(fit_corrections(calls.selectExpr(*_OBJECT, residual)))
+    expected = f"least(greatest(exp({estimate} + correction), 1), 1e18) AS expected_us"
     return (
-        recent.join(servers, "server", "left")
-        .join(objects, _OBJECT, "left")
-        .selectExpr("event_id", "server", "duration", f"{expected} AS expected_us")
+        calls.where("NOT is_history")
+        .join(corrections, _OBJECT)
+        .selectExpr("event_id", "server", "duration", expected)
         .withColumn("is_slow", F.col("duration") > factor * F.col("expected_us"))
     )

@@ -32,10 +32,9 @@ def without_collector(rows: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def latest_full_captures(captures: DataFrame) -> DataFrame:
-    """Each server's latest capture that also read the inventory views."""
-    full = captures.where("is_full")
-    latest = full.groupBy("server").agg({"captured_at": "max"}).toDF(*CAPTURE)
-    return full.join(latest, CAPTURE, "left_semi")
+    """Each server's latest capture that also read the inventory views. Every task passes on only its own latest."""
+    age = "row_number() OVER (PARTITION BY server ORDER BY captured_at DESC) AS _age"
+    return captures.where("is_full").selectExpr("*", age).where("_age = 1").drop("_age")
 
 
 def predecessors(captures: DataFrame) -> DataFrame:

@@ -100,11 +100,14 @@ def failed_calls(errors: DataFrame, completions: DataFrame) -> DataFrame:
             F.expr("min(event_time) AS first_error_time"),
             F.expr("max(event_time) AS last_error_time"),
         )
+        .selectExpr("*", "first_error.place AS failed_at")
     )
+    # A call is known by its first error from here on. Spark splits a hot call's share of the join only if the
+    # next step does not count on that call being in one partition.
     progress = (
         completions.where(in_a_call)
-        .join(failures.selectExpr(*call, "first_error.place AS failed_at"), call)
-        .groupBy(*call)
+        .join(failures.selectExpr(*call, "failed_at"), call)
+        .groupBy("failed_at")
         .agg(
             F.expr("count(*) AS completed"),
             F.expr(f"count_if({place} < failed_at) AS completed_before"),
@@ -113,7 +116,7 @@ def failed_calls(errors: DataFrame, completions: DataFrame) -> DataFrame:
             F.expr("max(event_time) AS last_completion_time"),
         )
     )
-    return failures.join(progress, call, "left").selectExpr(
+    return failures.join(progress, "failed_at", "left").selectExpr(
         *call,
         "errors + coalesce(completed, 0) AS events",
         "errors",

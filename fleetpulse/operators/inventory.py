@@ -45,26 +45,20 @@ def in_scope(rows: DataFrame, database_ids: Iterable[int] | None) -> DataFrame:
 def eligible_databases(captures: DataFrame, catalog: DataFrame, database_ids: Iterable[int] | None = None) -> DataFrame:
     """Every database at each full capture, and whether it is an online user database that accepts connections."""
     databases = in_scope(catalog, database_ids).selectExpr(*DATABASE, "name", "state")
-    replicas = (
-        captures.where("is_full")
-        .selectExpr(*CAPTURE, "inline(replicas)")
-        .groupBy(*_CAPTURED_DATABASE)
-        .agg(
-            F.expr(f"min(coalesce(role, {PRIMARY_ROLE})) AS role"),
-            F.expr("any(secondary_role_allow_connections = 0) AS refuses_readers"),
-        )
-    )
+    roles = fact.only("replicas", "database_id", "role", "secondary_role_allow_connections")
+    is_closed = f"replica_role = {SECONDARY_ROLE} AND array_contains(own.secondary_role_allow_connections, 0)"
     return (
-        capture_facts(captures.where("is_full"))
+        capture_facts(captures.where("is_full"), f"{roles} AS replicas")
         .join(databases, "server")
-        .join(replicas, _CAPTURED_DATABASE, "left")
+        .selectExpr("*", "filter(replicas, replica -> replica.database_id = database_id) AS own")
+        .selectExpr("*", f"array_min(transform(own.role, role -> coalesce(role, {PRIMARY_ROLE}))) AS replica_role")
         .selectExpr(
             *_CAPTURED_DATABASE,
             "name AS database_name",
-            f"coalesce(role, {PRIMARY_ROLE}) AS replica_role",
-            f"""state <=> 0 AND database_id > {LAST_SYSTEM_DATABASE_ID}
-                AND (role = {SECONDARY_ROLE} AND refuses_readers) IS NOT TRUE AS is_eligible""",
+            "replica_role",
+            f"state <=> 0 AND database_id > {LAST_SYSTEM_DATABASE_ID} AND ({is_closed}) IS NOT TRUE AS is_eligible",
         )
+        .fillna(PRIMARY_ROLE, ["replica_role"])
     )
 
 
@@ -200,13 +194,13 @@ def feature_usage(captures: DataFrame, eligible: DataFrame, catalog: DataFrame)
         .where("feature_name IS NOT NULL")
         .join(eligible.where("is_eligible"), _CAPTURED_DATABASE, "left_semi")
     )
+    # Replicas stopped being bound to an edition with this build.
+    bound = full.where(f"{_HAS_REPLICATION} AND NOT {fact.version_at_least(13, 4000)}")
+    files = full.selectExpr(*CAPTURE, f"inline({fact.only('files', 'database_id', 'type_desc')})")
     implied = {
-        # Replicas stopped being bound to an edition with this build.
-        "Always_On": full.where(f"{_HAS_REPLICATION} AND NOT {fact.version_at_least(13, 4000)}").selectExpr(
-            *CAPTURE, "inline(replicas)"
-        ),
+        "Always_On": bound.selectExpr(*CAPTURE, "explode(replicas.database_id) AS database_id"),
         "DB_Snapshot": full.join(catalog.where(f"source_database_id IS NOT NULL AND {is_permanent}"), "server"),
-        "Filestream": full.selectExpr(*CAPTURE, "inline(files)").where(f"type_desc = 'FILESTREAM' AND {is_permanent}"),
+        "Filestream": files.where(f"type_desc = 'FILESTREAM' AND {is_permanent}"),
     }
     for feature, databases in implied.items():
         listed = listed.unionByName(databases.selectExpr(*_CAPTURED_DATABASE, f"'{feature}' AS feature_name"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.facts import only
 from fleetpulse.functions.text import literal
 from fleetpulse.functions.units import quotient
 from fleetpulse.keys import BATCH
@@ -121,14 +122,15 @@ def execution_stats(plan_cache: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _executed_queries(plan_cache: DataFrame) -> DataFrame:
-    return plan_cache.selectExpr(*BATCH, "inline(stats)").where("kind = 'query' AND execution_count > 0")
+def _executed_queries(plan_cache: DataFrame, stats: str = "stats") -> DataFrame:
+    return plan_cache.selectExpr(*BATCH, f"inline({stats})").where("kind = 'query' AND execution_count > 0")
 
 
 def plan_regressions(plan_cache: DataFrame) -> DataFrame:
     """Statements whose newest plan is slower than their best one, and the time lost by not forcing that."""
+    fields = ("kind", "plan_handle", *REQUEST_OFFSETS, "cached_time", "execution_count", "total_elapsed_time")
     return (
-        _executed_queries(plan_cache)
+        _executed_queries(plan_cache, only("stats", *fields))
         .where("cached_time IS NOT NULL AND total_elapsed_time IS NOT NULL")
         .selectExpr("*", "total_elapsed_time div execution_count AS mean")
         .groupBy(*_STATEMENT)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.facts import lookup, only
 from fleetpulse.functions.text import one_of, printable, translate
 from fleetpulse.functions.times import elapsed_ms, millis_between, plus_millis
 from fleetpulse.functions.units import pages_to_mb, quotient, total
 from fleetpulse.keys import CAPTURE, REQUEST, SESSION, TASK
-from fleetpulse.operators.captures import capture_entries, without_collector
+from fleetpulse.operators.captures import capture_facts, without_collector
 from fleetpulse.operators.catalog import with_object_name
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.statements import (
@@ -73,7 +74,8 @@ def outer_commands(requests: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def request_vs_average(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
     """How long each request has run, against the mean of earlier runs of its statement with the same plan."""
-    of_queries = "filter(stats, entry -> entry.kind = 'query') AS query_stats"
+    timings = only("stats", "kind", "plan_handle", *REQUEST_OFFSETS, "execution_count", "total_elapsed_time")
+    of_queries = f"filter({timings}, entry -> entry.kind = 'query') AS query_stats"
     return (
         with_batch(drop_repeats(requests, REQUEST), plan_cache, of_queries)
         .selectExpr("*", f"{cached_entry('query_stats')} AS history")
@@ -110,14 +112,19 @@ def executing_requests(
     )
 
 
-def with_log_use(rows: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add ``log_used_pct``: how full the log of each row's ``database_name`` was at its capture."""
-    used = (
-        captures.selectExpr(*CAPTURE, "inline(counters)")
-        .where("counter_name = 'Percent Log Used'")
-        .selectExpr(*CAPTURE, "instance_name AS database_name", "cntr_value AS log_used_pct")
-    )
-    return rows.join(used.distinct(), [*CAPTURE, "database_name"], "left")
+def with_server_state(rows: DataFrame, captures: DataFrame, cpu: DataFrame) -> DataFrame:
+    """Add each capture's one row of ``cpu``, and as ``log_used_pct`` how full the log of ``database_name`` was."""
+    logs = "filter(counters, counter -> counter.counter_name = 'Percent Log Used') AS logs"
+    state = capture_facts(captures, logs).join(cpu, CAPTURE, "left")
+    log_used = lookup("logs", "instance_name", "database_name", "cntr_value")
+    return rows.join(state, CAPTURE, "left").selectExpr("* EXCEPT (logs)", f"{log_used} AS log_used_pct")
+
+
+def with_workload_group(rows: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add ``workload_group``, the name that each row's ``group_id`` had at its capture."""
+    groups = capture_facts(captures, f"{only('workload_groups', 'group_id', 'name')} AS groups")
+    name = lookup("groups", "group_id", "group_id", "name")
+    return rows.join(groups, CAPTURE, "left").selectExpr("* EXCEPT (groups)", f"{name} AS workload_group")
 
 
 def with_running_code(requests: DataFrame, plan_cache: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -153,7 +160,7 @@ def blocker_code(requests: DataFrame, plan_cache: DataFrame, catalog: DataFrame)
 
 
 def request_diagnostics(requests: DataFrame, sessions: DataFrame, tasks: DataFrame, captures: DataFrame) -> DataFrame:
-    """User requests with their expected finish, isolation, memory grant, net temp space and workload group."""
+    """User requests with their expected finish, isolation, memory grant, net temp space and ``group_id``."""
     held = {kind: f"{total(f'{kind}_alloc')} - {total(f'{kind}_dealloc')}" for kind in ("user", "internal")}
     held_by_tasks = (
         tasks.where("session_id IS NOT NULL")
@@ -167,8 +174,9 @@ def request_diagnostics(requests: DataFrame, sessions: DataFrame, tasks: DataFra
         .join(held_by_tasks, SESSION, "left")
         .selectExpr(*SESSION, "group_id", *(f"{size} AS {kind}_temp_mb" for kind, size in held_mb.items()))
     )
+    grant_fields = ("requested_kb", "granted_kb", "wait_time_ms", "request_time", "grant_time")
     grants = (
-        captures.selectExpr(*CAPTURE, "inline(grants)")
+        captures.selectExpr(*CAPTURE, f"inline({only('grants', 'session_id', 'request_id', *grant_fields)})")
         .groupBy(*REQUEST)
         .agg(
             F.expr("max(requested_kb) AS requested_kb"),
@@ -176,14 +184,12 @@ def request_diagnostics(requests: DataFrame, sessions: DataFrame, tasks: DataFra
             F.expr(f"max(coalesce(wait_time_ms, {millis_between('request_time', 'grant_time')})) AS grant_wait_ms"),
         )
     )
-    groups = capture_entries(captures, "workload_groups").selectExpr(*CAPTURE, "group_id", "name AS workload_group")
     level = "transaction_isolation_level"
     level_name = translate(level, {code: name.replace(" ", "") for code, name in ISOLATION_LEVELS.items()}, "'UNKNOWN'")
     return (
         drop_repeats(requests, REQUEST)
         .join(grants, REQUEST, "left")
         .join(users, SESSION)
-        .join(groups, [*CAPTURE, "group_id"], "left")
         .selectExpr(
             "*",
             f"{pages_to_mb('logical_reads')} AS logical_reads_mb",

@@ -26,7 +26,7 @@ BATCH_PLAN = f"{cached_entry('plans', WHOLE_BATCH)}.query_plan"
 def with_batch(rows: DataFrame, plan_cache: DataFrame, *columns: str) -> DataFrame:
     """Add SQL expressions over the cached batch of each row's ``sql_handle``; null if it was evicted.
 
-    Texts and plans are by far the widest columns, so reports make this their last shuffling join. The cache is
+    Texts and plans are by far the widest columns, so reports make this join as late as they can. The cache is
     joined bare, which lets adaptive execution split the partition of a handle that everyone runs.
     """
     return rows.join(plan_cache.selectExpr(*BATCH, *columns), BATCH, "left")

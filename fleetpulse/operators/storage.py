@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.facts import only
 from fleetpulse.functions.text import translate
 from fleetpulse.functions.times import HOUR, boundaries_crossed
 from fleetpulse.functions.units import BYTES_PER_MB, KB_PER_PAGE, bytes_to_mb, kb_to_mb, pages_to_mb
@@ -45,7 +46,7 @@ def database_inventory(captures: DataFrame, catalog: DataFrame) -> DataFrame:
         .where("log_kb > 0")
     )
     sizes = (
-        capture_entries(captures, "files")
+        capture_entries(captures, only("files", "database_id", "type_desc", "size"))
         .groupBy(*database)
         .agg(
             F.expr("sum(size) FILTER (WHERE type_desc = 'ROWS') AS data_pages"),
@@ -92,7 +93,7 @@ def volume_space(captures: DataFrame) -> DataFrame:
     """The volumes that hold database files, numbered in each capture from the one with the least room."""
     fullest_first = position_in_capture("free_mb, volume_mount_point, total_mb")
     return (
-        capture_entries(captures, "files")
+        capture_entries(captures, only("files", "volume_mount_point", "volume_total_bytes", "volume_available_bytes"))
         .where("volume_mount_point IS NOT NULL")
         .selectExpr(
             *CAPTURE,
@@ -116,7 +117,8 @@ def file_growth_events(captures: DataFrame, catalog: DataFrame, hours: int = 72)
         .where("growth_kb > 0")
         .selectExpr("*", "lower(file_name) AS folded_name")
     )
-    files = capture_entries(captures, "files").selectExpr("*", "lower(name) AS folded_name")
+    described = only("files", "database_id", "name", "type_desc", "size", "is_percent_growth")
+    files = capture_entries(captures, described).selectExpr("*", "lower(name) AS folded_name")
     return (
         with_database_name(changes.join(files, [*CAPTURE, "database_id", "folded_name"]), catalog)
         .selectExpr(

@@ -68,18 +68,18 @@ def _executing(fleet: Telemetry, benign_waits: bool = False) -> DataFrame:
     return requests.executing_requests(fleet.requests, fleet.sessions, fleet.tasks, fleet.captures, benign_waits)
 
 
-def _with_context(executing: DataFrame, fleet: Telemetry) -> DataFrame:
-    """Add the server's CPU load, the database and its log use, and the running statement and object."""
-    load = ring.latest_cpu_sample(ring.cpu_samples(fleet.ring_records, fleet.captures))
-    placed = with_database_name(executing.join(load, CAPTURE, "left"), fleet.db_catalog)
-    return requests.with_running_code(requests.with_log_use(placed, fleet.captures), fleet.plan_cache, fleet.db_catalog)
+def _with_context(rows: DataFrame, fleet: Telemetry) -> DataFrame:
+    """Add database, statement and object, and last the server's state, whose shuffle the final sort reuses."""
+    traced = requests.with_running_code(with_database_name(rows, fleet.db_catalog), fleet.plan_cache, fleet.db_catalog)
+    cpu = ring.latest_cpu_sample(ring.cpu_samples(fleet.ring_records, fleet.captures))
+    return requests.with_server_state(traced, fleet.captures, cpu)
 
 
 def executing_detail(fleet: Telemetry, options: ExecutingOptions = ExecutingOptions()) -> DataFrame:
     """The executing requests that pass the filter, capture by capture in the order asked for."""
     executing = _executing(fleet, options.benign_waits)
     if options.blocking_only:
-        executing = executing.join(blocking.direct_blockers(executing).selectExpr(*REQUEST), REQUEST, "left_semi")
+        executing = blocking.involved_in_blocking(executing)
     blockers = requests.blocker_code(fleet.requests, fleet.plan_cache, fleet.db_catalog)
     rows = _with_context(executing.join(blockers, [*CAPTURE, "blocking_session_id"], "left"), fleet)
     rows = with_agent_job(rows, fleet.db_catalog).selectExpr(*REPORT_COLUMNS, "blocker_object_name")

@@ -23,6 +23,7 @@ def request_diagnostics_report(spark: SparkSession, source: str) -> DataFrame:
     rows = requests.request_diagnostics(fleet.requests, fleet.sessions, fleet.tasks, fleet.captures)
     rows = with_database_name(rows, fleet.db_catalog)
     rows = with_statement(rows, fleet.plan_cache, also=["plans"]).selectExpr("*", f"{BATCH_PLAN} AS query_plan")
+    rows = requests.with_workload_group(rows, fleet.captures)
     order = ["total_elapsed_time desc", "logical_reads desc", "session_id", "request_id"]
     return sort_captures(rows, order).selectExpr(*DIAGNOSTIC_COLUMNS)
 

@@ -38,18 +38,22 @@ def ingest_snapshots(
         raise ValueError(f"unknown view {view!r}; choose from {', '.join(VIEW_SCHEMAS)}")
     rows = read_table(captures.sparkSession, view, paths, file_format)
     keys = CAPTURE if view == COUNTED_VIEW else VIEW_KEYS.get(view, rows.columns)
-    pending = rows if view == COUNTED_VIEW else drop_repeats(rows, keys)
-    recorded = captures.selectExpr(*CAPTURE)
     store, quarantine = Store(captures.sparkSession, target), quarantine_table(view)
+
+    def by_capture_record(candidates: DataFrame, how: str) -> DataFrame:
+        picked = candidates.join(captures.selectExpr(*CAPTURE), CAPTURE, how)
+        return picked if view == COUNTED_VIEW else drop_repeats(picked, keys)
+
     with store.load() as load:
         load.create(quarantine, rows.schema)
+        pending = rows
         if load.partitions(quarantine):
             days = partitions_of(rows, CAPTURE_DATE)
             waiting = load.read(quarantine, days)
-            pending = waiting.unionByName(absent_from(pending, waiting, keys))
+            pending = rows.unionByName(absent_from(waiting, rows, keys))
             load.drop_partitions(quarantine, days)
-        load.insert_new(view, pending.join(recorded, CAPTURE, "left_semi"), keys, CAPTURE_DATE, origin=rows)
-        load.append(quarantine, pending.join(recorded, CAPTURE, "left_anti"), CAPTURE_DATE)
+        load.insert_new(view, by_capture_record(pending, "left_semi"), keys, CAPTURE_DATE, origin=rows)
+        load.append(quarantine, by_capture_record(pending, "left_anti"), CAPTURE_DATE)
     return store
 
 

@@ -30,6 +30,9 @@ FORMAT_OPTIONS = {
 # A stream works off a backlog in batches of at most this size, so a failure repeats little work.
 BYTES_PER_BATCH = 256 * 1024**3
 
+# By default Spark passes over a file that was last changed a week before the newest one, such as a restored backup.
+OLDEST_FILE = "3650d"
+
 
 def _options(file_format: str) -> dict[str, str]:
     if file_format not in FORMAT_OPTIONS:
@@ -76,7 +79,8 @@ def stream_table(
 ) -> DataFrame:
     """Files of one landed table as a stream, which takes up each new file that matches ``pattern``."""
     size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return spark.readStream.load(pattern, file_format, _schema(table), **_read_options(file_format), **size)
+    reader = spark.readStream.options(maxFileAge=OLDEST_FILE, **size)
+    return reader.load(pattern, file_format, _schema(table), **_read_options(file_format))
 
 
 def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> None:

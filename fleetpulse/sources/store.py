@@ -74,7 +74,7 @@ class Load(Version):
 
     def create(self, table: str, schema: StructType) -> None:
         """Declare a table if it is missing; an existing one must have these columns and types."""
-        declared = StructType.fromJson(schema.toNullable().jsonValue())
+        declared = schema.toNullable()
         stored = self.tables.setdefault(table, {"schema": declared.jsonValue(), "folders": {}})
         if StructType.fromJson(stored["schema"]).simpleString() != declared.simpleString():
             raise ValueError(f"table {table!r} at {self.root} has other columns than {declared.simpleString()}")
@@ -141,6 +141,13 @@ class Load(Version):
         self.drop_partitions(table, touched)
         self.append(table, merged, partition_by)
 
+    def compact(self, table: str) -> None:
+        """Rewrite each partition that several loads have added to as one folder of well-sized files."""
+        for partition, folders in self._folders(table).items():
+            if len(folders) > 1:
+                labelled = self.read(table, [partition]).withColumn(_PART, F.lit(partition))
+                folders[:] = self._write(table, labelled.hint("rebalance")).values()
+
     def _write(self, table: str, labelled: DataFrame) -> dict[str, str]:
         """Write rows to a new folder, and return its subfolder for each label."""
         folder = f"tables/{table}/{uuid.uuid4().hex}"

@@ -32,9 +32,10 @@ def stream_request_deltas(requests: DataFrame, fleet: Telemetry, target: str, ev
     def pair_samples(load: Load, batch: DataFrame) -> None:
         unseen = load.insert_new(SAMPLES_TABLE, drop_repeats(batch, REQUEST), REQUEST, _DAY, origin=batch)
         arrived = unseen.selectExpr(*CAPTURE).distinct()
-        ends = _both_ends(predecessors(fleet.reopened().captures))
-        with cached(ends.join(arrived, CAPTURE).selectExpr("link.*").distinct()) as links:
-            samples = load.read(SAMPLES_TABLE, partitions_of(_both_ends(links), _DAY))
+        touched = _both_ends(predecessors(fleet.reopened().captures)).join(arrived, CAPTURE)
+        with cached(touched.selectExpr("link.*").distinct()) as links:
+            ends = _both_ends(links)
+            samples = load.read(SAMPLES_TABLE, partitions_of(ends, _DAY)).join(ends, CAPTURE, "left_semi")
             load.insert_new(DELTAS_TABLE, request_deltas(samples, links), REQUEST, _DAY, origin=links)
 
     counters = requests.selectExpr(*REQUEST, "start_time", *REQUEST_DELTAS.values())

@@ -16,25 +16,28 @@ QUARANTINE_TABLE = "event_quarantine"
 DELIVERIES_TABLE = "event_deliveries"
 
 _LANDING_DATE = utc_date("landed_at")
-_LANDING_DAY = period_start("landed_at", DAY)
 _ORIGIN = ["event_id", "server", "event_name", "file_name", "file_offset", "landed_at"]
 _KIND = ["server", "event_name", "outcome"]
 
 
 def _store_events(load: Load, batch: DataFrame) -> None:
     classified = classify_events(batch.selectExpr("*", "event_data AS raw"))
-    accepted = classified.selectExpr(*_ORIGIN, "event_time", "event_data").transform(drop_repeats, ["event_id"])
-    # Validating the batch a second time is cheaper than caching the text of all its events.
-    verdicts = classified.selectExpr(*_ORIGIN, "outcome", f"IF({ACCEPTED}, NULL, raw) AS event_data", "source_path")
-    rejected = verdicts.where(f"NOT {ACCEPTED}").drop("source_path").transform(drop_repeats, ["event_id"])
-    per_file = verdicts.groupBy("source_path", *_KIND, "file_name", F.expr(f"{_LANDING_DAY} AS landed_at"))
-    with cached(verdicts):
-        for table, rows, key in (
-            (EVENTS_TABLE, accepted.where("event_time IS NOT NULL"), "event_id"),
-            (QUARANTINE_TABLE, rejected, "event_id"),
-            (DELIVERIES_TABLE, per_file.agg(F.expr("count(*) AS deliveries")), "source_path"),
-        ):
-            load.insert_new(table, rows, [key], _LANDING_DATE, origin=verdicts)
+    accepted = drop_repeats(classified, ["event_id"]).where(ACCEPTED).selectExpr(*_ORIGIN, "event_time", "event_data")
+
+    # Validating the batch a second time into this small tally is cheaper than caching the text of all its events.
+    source = ["source_path", "landed_at", *_KIND, "file_name"]
+    reject = f"IF({ACCEPTED}, NULL, struct({', '.join(_ORIGIN)}, outcome, raw AS event_data))"
+    tally = (
+        classified.withColumns({"reject": F.expr(reject), "landed_at": F.expr(period_start("landed_at", DAY))})
+        .groupBy(*source, "reject")
+        .count()
+    )
+    rejected = drop_repeats(tally.where("reject IS NOT NULL").selectExpr("reject.*"), ["event_id"])
+    deliveries = tally.groupBy(*source).agg(F.expr("sum(count) AS deliveries"))
+    with cached(tally):
+        load.insert_new(EVENTS_TABLE, accepted, ["event_id"], _LANDING_DATE, origin=tally)
+        load.insert_new(QUARANTINE_TABLE, rejected, ["event_id"], _LANDING_DATE, origin=tally)
+        load.insert_new(DELIVERIES_TABLE, deliveries, ["source_path"], _LANDING_DATE, origin=tally)
 
 
 def ingest_event_files(

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from fleetpulse.sources.files import no_rows
 from fleetpulse.sources.store import Load, Store
 
 
@@ -32,4 +33,7 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not store.current().tables:
+        # No file has ever arrived. An empty batch declares the tables, so that they can be read all the same.
+        load_batch(no_rows(stream.sparkSession, stream.schema), 0)
     return store

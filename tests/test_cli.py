@@ -52,7 +52,7 @@ def test_commands_show_their_results(source, tmp_path, capsys, command, shown):
 def test_results_are_exported_and_tables_can_be_inspected(source, tmp_path, capsys):
     main(["errors", source, f"{tmp_path}/tables", "--output", f"{tmp_path}/out", "--output-format", "csv"])
     assert {folder.name for folder in (tmp_path / "out").iterdir()} == {"summary", "totals", "unreadable", "detail"}
-    main(["tables", f"{tmp_path}/tables"])
+    main(["tables", f"{tmp_path}/tables", "--compact"])
     assert "error_detail" in capsys.readouterr().out
 
 

@@ -92,6 +92,16 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(store):
     assert store.current().paths("t", ["b"]) == untouched
 
 
+def test_compaction_merges_folders_and_keeps_the_rows(store):
+    with store.load() as load:
+        load.append("t", keyed(("a", 3)), "day")
+    before = store.current()
+    with store.load() as load:
+        load.compact("t")
+    assert (len(before.paths("t")), len(store.current().paths("t"))) == (3, 2)
+    assert_same_rows(store.read("t"), before.read("t"))
+
+
 def test_a_failed_load_shows_in_no_table(store):
     with stopped(), store.load() as load:
         load.overwrite("t", keyed(("a", 9)))

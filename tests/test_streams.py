@@ -1,8 +1,10 @@
 """Streams give the result of plain SQL over all rows, whatever the order of arrival, the batches and the stops."""
 
+import os
 import random
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from time import monotonic, sleep
 
 import pyarrow.parquet as pq
@@ -59,6 +61,18 @@ def test_event_ingest_quarantines_raw_text_and_loads_each_file_once(spark, tmp_p
     assert ingest().current().number == 1
 
 
+def test_a_stream_starts_without_files_and_takes_up_ones_with_an_old_date(spark, tmp_path):
+    def events() -> list[int]:
+        return values(event_log.event_log_ingest(spark, str(tmp_path), str(tmp_path / "target")), "events")
+
+    assert events() == []
+    land(tmp_path, "event_log", [rows.error(1)])
+    assert events() == [1]
+    a_year_ago = (datetime.now() - timedelta(days=365)).timestamp()
+    os.utime(land(tmp_path, "event_log", [rows.error(2)]), (a_year_ago, a_year_ago))
+    assert events() == [2]
+
+
 def test_the_audit_takes_the_host_of_the_login_that_was_active(spark, fleet_of, tmp_path):
     # The incomplete and cut-off notices are made up for the test.
     notices = [
