@@ -1,13 +1,15 @@
 """Groups of servers with a similar mix of waits, found by k-means.
 
 A single run of k-means can settle far from the best grouping. Here many runs with k-means++ seeds advance side by
-side, one Spark job per step for all of them, and the best one wins. Only the centres leave the cluster.
+side, one Spark job per step for all of them. Tasks measure their servers against the centres as matrices, and only
+sums per centre leave the cluster.
 """
 
-import json
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.cluster import checkpoint
@@ -18,9 +20,11 @@ MAX_STEPS = 50
 # A run has settled when a step lowers its sum of squared distances by less than this share.
 TOLERANCE = 0.005
 
-# Shares are summed to this many decimal places. Distances drop the last two, which hold only rounding noise.
-_PLACES = 16
-_EXACT = f"DECIMAL(18, {_PLACES})"
+# Shares are summed as whole multiples of this fraction, so that the order of summing makes no difference.
+_PRECISION = 2**40
+
+# Columns to emit for a batch of profiles, given also their shares as a matrix and their gaps to the centres.
+_Measure = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], dict]
 
 
 def wait_profiles(waits: DataFrame) -> DataFrame:
@@ -34,13 +38,13 @@ def wait_profiles(waits: DataFrame) -> DataFrame:
         )
     )
     wait_types = sorted(name for (name,) in servers.selectExpr("explode(map_keys(counts))").distinct().collect())
-    return servers.withColumn("types", _constant(wait_types, "ARRAY<STRING>")).selectExpr(
-        "server", "waits", "top_wait_type", "transform(types, type -> coalesce(counts[type], 0) / waits) AS shares"
-    )
+    shares = "transform(types, type -> coalesce(counts[type], 0) / waits) AS shares"
+    with_types = servers.withColumn("types", F.lit(wait_types).cast("ARRAY<STRING>"))
+    return checkpoint(with_types.selectExpr("server", "waits", "top_wait_type", shares))
 
 
 def cluster_servers(profiles: DataFrame, groups: int = 4) -> DataFrame:
-    """Swap ``shares`` for ``cluster_id`` and the ``distance`` to the group's mean.
+    """Swap the ``shares`` of ``wait_profiles`` for ``cluster_id`` and the ``distance`` to the group's mean.
 
     Groups are numbered in order of their least server. There are fewer only if there are fewer distinct profiles.
     """
@@ -50,45 +54,51 @@ def cluster_servers(profiles: DataFrame, groups: int = 4) -> DataFrame:
     if not seeds.size:
         return profiles.selectExpr("* EXCEPT (shares)", "0L AS cluster_id", "0D AS distance")
     centres, means = _best_run(profiles, seeds)
-    members = _nearest(profiles, centres[None])
-    least_servers = dict(members.groupBy("cluster").agg(F.min("server")).collect())
-    order = ", ".join(map(str, sorted(least_servers, key=least_servers.get)))
-    return members.withColumn("means", _constant(means.tolist(), "ARRAY<ARRAY<DOUBLE>>")).selectExpr(
-        *(column for column in profiles.columns if column != "shares"),
-        f"array_position(array({order}), cluster) - 1 AS cluster_id",
-        f"round(sqrt({_squared_distance('means[cluster]')}), {_PLACES - 2}) AS distance",
-    )
 
+    def assign(batch: pa.RecordBatch, shares: np.ndarray, gaps: np.ndarray) -> dict:
+        nearest = gaps[0].argmin(axis=0)
+        offsets = np.rint(shares * _PRECISION) / _PRECISION - means[nearest]
+        kept = {name: batch[name] for name in ("server", "waits", "top_wait_type")}
+        return kept | {"cluster": nearest, "distance": np.linalg.norm(offsets, axis=1)}
 
-def _constant(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    schema = "server STRING, waits BIGINT, top_wait_type STRING, cluster BIGINT, distance DOUBLE"
+    members = _against_centres(profiles, centres[None], assign, schema)
+    least_servers = dict(members.groupBy("cluster").agg(F.min("server")).collect())
+    cluster_id = F.array_position(F.lit(sorted(least_servers, key=least_servers.get)), F.col("cluster")) - 1
+    return members.select("server", "waits", "top_wait_type", cluster_id.alias("cluster_id"), "distance")
 
 
-def _squared_distance(centre: str) -> str:
-    return f"aggregate(zip_with(shares, {centre}, (a, b) -> (a - b) * (a - b)), 0D, (total, square) -> total + square)"
+def _against_centres(profiles: DataFrame, centres: np.ndarray, measure: _Measure, schema: str) -> DataFrame:
+    """Apply ``measure`` to each batch of profiles. Gaps are squared distances, by run, group and profile."""
 
+    def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = batch["shares"].flatten().to_numpy().reshape(len(batch), -1)
+            gaps = np.empty((*centres.shape[:2], len(batch)))
+            for place in np.ndindex(centres.shape[:2]):
+                gaps[place] = np.square(shares - centres[place]).sum(axis=1)
+            yield pa.record_batch(measure(batch, shares, gaps))
 
-def _nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Each profile's nearest ``cluster`` and its squared distance ``gap`` in every ``run`` of centres."""
-    runs = _constant(centres.tolist(), "ARRAY<ARRAY<ARRAY<DOUBLE>>>")
-    gaps = f"transform(centres, (centre, i) -> struct({_squared_distance('centre')} AS gap, i AS cluster))"
-    return (
-        profiles.select("*", F.posexplode(runs).alias("run", "centres"))
-        .selectExpr("*", f"array_min({gaps}) AS nearest")
-        .selectExpr("* EXCEPT (centres, nearest)", "nearest.*")
-    )
+    return profiles.mapInArrow(measure_batches, schema)
 
 
 def _seed(profiles: DataFrame, groups: int) -> np.ndarray:
     """Starting centres by run, group and wait type. Each is a profile, drawn with a chance that grows with its gap."""
+
+    def enter_race(batch: pa.RecordBatch, shares: np.ndarray, gaps: np.ndarray) -> dict:
+        luck = -np.log(batch["draws"].flatten().to_numpy().reshape(-1, RUNS).T)
+        scores = (gaps.min(axis=1) if gaps.size else 1) / luck
+        return {"run": np.arange(RUNS), "score": scores.max(axis=1), "shares": shares[scores.argmax(axis=1)].tolist()}
+
     centres = np.empty((RUNS, 0, 0))
     for group in range(groups):
         uniform = f"(pmod(xxhash64(server, run, {group}), 1000000007) + 0.5D) / 1000000007"
+        entrants = profiles.selectExpr("shares", f"transform(sequence(0, {RUNS - 1}), run -> {uniform}) AS draws")
         drawn = (
-            _nearest(profiles, centres)
-            .where("coalesce(gap, 1) > 0")
+            _against_centres(entrants, centres, enter_race, "run BIGINT, score DOUBLE, shares ARRAY<DOUBLE>")
+            .where("score > 0")
             .groupBy("run")
-            .agg(F.expr(f"min(struct(-ln({uniform}) / coalesce(gap, 1), shares)).shares"))
+            .agg(F.expr("max(struct(score, shares)).shares"))
             .collect()
         )
         if not drawn:
@@ -116,18 +126,18 @@ def _best_run(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.
 
 def _group_means(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The mean of each centre's group, and each run's sum of squared distances, infinite if a group is empty."""
-    sums = (
-        _nearest(profiles, centres)
-        .selectExpr("run", "cluster", "posexplode(shares) AS (position, share)")
-        .groupBy("run", "cluster", "position")
-        .agg(
-            F.expr("count(*)"),
-            F.expr(f"double(sum(CAST(share AS {_EXACT})))"),
-            F.expr(f"double(sum(CAST(share * share AS {_EXACT})))"),
-        )
-    )
-    means, costs = np.full_like(centres, np.nan), np.zeros(len(centres))
-    for run, cluster, position, members, total, squares in sorted(sums.collect()):
-        means[run, cluster, position] = total / members
-        costs[run] += squares - total * total / members
-    return means, np.where(np.isnan(means).any(axis=(1, 2)), np.inf, np.maximum(costs, 0))
+    runs, groups, _ = centres.shape
+
+    def add_up(_: pa.RecordBatch, shares: np.ndarray, gaps: np.ndarray) -> dict:
+        terms = np.column_stack([np.ones(len(shares)), np.square(shares).sum(axis=1), shares])
+        is_member = gaps.argmin(axis=1, keepdims=True) == np.arange(groups)[:, None]
+        sums = is_member @ np.rint(terms * _PRECISION).astype(np.int64)
+        return {"place": np.arange(sums.size), "total": sums.ravel()}
+
+    partial_sums = _against_centres(profiles.select("shares"), centres, add_up, "place BIGINT, total BIGINT")
+    totals = partial_sums.groupBy("place").agg(F.expr("double(sum(CAST(total AS DECIMAL(19, 0))))")).collect()
+    sums = np.array([total for _, total in sorted(totals)]).reshape(runs, groups, -1) / _PRECISION
+    members, squares, shares = sums[..., 0], sums[..., 1], sums[..., 2:]
+    means = shares / np.maximum(members, 1)[..., None]
+    costs = np.maximum((squares - (means * shares).sum(axis=2)).sum(axis=1), 0)
+    return means, np.where(members.all(axis=1), costs, np.inf)
