@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.cluster import use_all_cores
 from fleetpulse.functions.plain_events import plain_field, plain_timestamp
-from fleetpulse.functions.text import integer, nonblank, one_of
+from fleetpulse.functions.text import integer, literal, nonblank, one_of
 from fleetpulse.functions.times import iso_time
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.xml import parse_xml
@@ -60,7 +60,7 @@ def shred_events(
     values = [f"IF(is_plain, {column}, {parsed(*place)}) AS {column}" for column, place in wanted.items()]
     return (
         _classify(log.where(one_of("event_name", event_names)), _NAMED_FIELDS, plain_timestamp("event_data"), *plain)
-        .selectExpr("*", "coalesce(document.data || document.action, document.data, document.action) AS _fields")
+        .selectExpr("*", f"{_parsed_fields([*fields, *texts])} AS _fields")
         .selectExpr(*envelope, *values)
         .selectExpr(*envelope, *columns)
         .transform(drop_repeats, ["event_id"])
@@ -72,6 +72,18 @@ def count_unreadable(events: DataFrame) -> DataFrame:
     return events.where(f"NOT {ACCEPTED}").groupBy("server", "event_name", "outcome").agg(F.expr("count(*) AS events"))
 
 
+def _parsed_fields(names: Sequence[str]) -> str:
+    """A parsed event's data and actions as one list, in which the first field of each of ``names`` comes first.
+
+    The parser keeps the two kinds apart, so for a name that both have, the text must tell which was first.
+    """
+    opening = literal(r"""<(data|action)\s[^>]*?\bname\s*=\s*["']""")
+    first_kind = rf"regexp_extract(event_data, {opening} || field._name || r'\W')"
+    leads = f"{one_of('field._name', names)} AND array_contains(document.data._name, field._name)"
+    leading_actions = f"filter(document.action, field -> {leads} AND {first_kind} = 'action')"
+    return f"coalesce({leading_actions} || document.data || document.action, document.data, document.action)"
+
+
 def _classify(log: DataFrame, body: Sequence[str], known_time: Column, *plain_fields: Column) -> DataFrame:
     """Classify events, sending only those without a ``known_time`` through the XML parser."""
     repaired = (

@@ -60,7 +60,7 @@ def random_event(rng: random.Random) -> str:
 
     body = ""
     for name in rng.choices("abcd", k=rng.randrange(5)):
-        tag = "data" if name in "ab" else "action"
+        tag = rng.choice(["data", "action"])
         unusual = [f"name='{name}' >", f'name="{name}" package="p">\n<type name="a"/>']
         opening = rng.choice([f'name="{name}">'] * 8 + unusual)
         label = f"<text>{text()}</text>" if rng.random() < 0.3 else ""
