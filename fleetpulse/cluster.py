@@ -21,6 +21,9 @@ def session_builder(app_name: str = "fleetpulse") -> SparkSession.Builder:
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Wide reports and every micro-batch of a stream reuse their generated code instead of compiling it again.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fleetpulse.keys import CAPTURE, SESSION
+from fleetpulse.operators.hot_keys import look_up
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.timeline import last_before
 
@@ -15,6 +16,11 @@ def capture_facts(captures: DataFrame, *columns: str) -> DataFrame:
     return drop_repeats(captures.selectExpr(*CAPTURE, *columns), CAPTURE)
 
 
+def with_capture_facts(rows: DataFrame, captures: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+    """Add SQL expressions over the record of each row's capture."""
+    return look_up(rows, capture_facts(captures, *columns), CAPTURE, how)
+
+
 def capture_entries(captures: DataFrame, entries: str, *columns: str) -> DataFrame:
     """One row per struct in each capture's ``entries`` list, beside the capture's ``columns``."""
     lists = capture_facts(captures.where(f"array_size({entries}) > 0"), f"{entries} AS _entries", *columns)
@@ -45,11 +51,3 @@ def predecessors(captures: DataFrame) -> DataFrame:
         .where("previous.capture_seq = capture_seq - 1")
         .selectExpr(*CAPTURE, "previous.captured_at AS previous_at")
     )
-
-
-def position_in_capture(order: str) -> str:
-    """A SQL window that numbers each capture's rows from 1.
-
-    A capture is one instant of one server, so its rows are limited by the server and not by the history.
-    """
-    return f"bigint(row_number() OVER (PARTITION BY {', '.join(CAPTURE)} ORDER BY {order})) AS sort_position"

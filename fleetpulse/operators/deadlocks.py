@@ -9,6 +9,7 @@ from fleetpulse.functions.times import iso_time
 from fleetpulse.operators.catalog import with_agent_job, with_database_name, with_object_name
 from fleetpulse.operators.events import ACCEPTED, parse_events
 from fleetpulse.operators.graphs import components
+from fleetpulse.operators.hot_keys import look_up
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.statements import FRAME_OFFSETS, with_batch, with_statement
 
@@ -138,7 +139,7 @@ def object_groups(deadlocks: DataFrame) -> DataFrame:
     sizes = members.groupBy("server", "group_name").agg(F.expr("count(*) AS group_size"))
     counts = links.groupBy("server", F.expr("source AS object_name")).agg(F.expr("sum(deadlocks) AS deadlocks"))
     return (
-        members.join(sizes, ["server", "group_name"])
+        look_up(members, sizes, ["server", "group_name"])
         .join(counts, ["server", "object_name"])
         .select("server", "object_name", "group_name", "group_size", "deadlocks")
     )

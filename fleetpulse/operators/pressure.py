@@ -9,9 +9,11 @@ from fleetpulse.functions.facts import REMOTE_ADMIN, in_use
 from fleetpulse.functions.text import translate
 from fleetpulse.functions.units import KB_PER_MB
 from fleetpulse.keys import CAPTURE, REQUEST, SESSION
-from fleetpulse.operators.captures import capture_entries, capture_facts, position_in_capture, without_collector
+from fleetpulse.operators.captures import capture_entries, capture_facts, without_collector
+from fleetpulse.operators.hot_keys import is_crowded, with_position
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.requests import ISOLATION_LEVELS
+from fleetpulse.operators.statements import REQUEST_OFFSETS
 from fleetpulse.operators.waits import longest_wait_per_task
 
 ADMIN_ENDPOINT = "Dedicated Admin Connection"
@@ -116,15 +118,17 @@ def rank_by_cpu(requests: DataFrame, captures: DataFrame) -> DataFrame:
     )
     level = "transaction_isolation_level"
     level_name = translate(level, ISOLATION_LEVELS, "'???'")
-    return (
+    labelled = (
         user_requests(requests, captures)
         .join(reads_versions, SESSION, "left")
         .selectExpr(
-            "*",
+            *REQUEST,
+            *("database_id", "status", "cpu_time", "dop", "parallel_worker_count", "sql_handle", *REQUEST_OFFSETS),
             f"IF({level} = 2 AND reads_versions, '{VERSIONED_READ_COMMITTED}', {level_name}) AS isolation_label",
-            position_in_capture("parallel_worker_count DESC NULLS LAST, cpu_time DESC, session_id, request_id"),
         )
     )
+    order = [F.desc("parallel_worker_count"), F.desc("cpu_time"), "session_id", "request_id"]
+    return with_position(labelled, CAPTURE, order, is_crowded(requests, CAPTURE))
 
 
 def admin_connection_users(sessions: DataFrame, captures: DataFrame) -> DataFrame:

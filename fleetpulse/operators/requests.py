@@ -8,8 +8,9 @@ from fleetpulse.functions.text import one_of, printable, translate
 from fleetpulse.functions.times import elapsed_ms, millis_between, plus_millis
 from fleetpulse.functions.units import pages_to_mb, quotient, total
 from fleetpulse.keys import CAPTURE, REQUEST, SESSION, TASK
-from fleetpulse.operators.captures import capture_facts, without_collector
+from fleetpulse.operators.captures import capture_facts, with_capture_facts, without_collector
 from fleetpulse.operators.catalog import with_object_name
+from fleetpulse.operators.hot_keys import look_up
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.statements import (
     BATCH_PLAN,
@@ -45,46 +46,62 @@ def running_statements(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
     return with_statement(drop_repeats(requests, REQUEST), plan_cache).selectExpr(*REQUEST, "statement", "is_fallback")
 
 
-def request_plans(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
-    """Each request's live plan if that still belongs to its statement, else the cached statement and batch plans."""
+def with_plans(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
+    """Add ``statement_plan``, ``batch_plan`` and ``plan_source``.
+
+    Both plans are the live plan if that still belongs to the request's statement, and otherwise the cached ones.
+    """
     is_current = " AND ".join(f"live_plan.{field} = {field}" for field in ("plan_handle", *REQUEST_OFFSETS))
-    running = requests.selectExpr("*", f"IF({is_current}, live_plan.query_plan, NULL) AS live")
     return (
-        with_batch(drop_repeats(running, REQUEST), plan_cache, "plans")
+        requests.selectExpr("*", f"IF({is_current}, live_plan.query_plan, NULL) AS live")
+        .transform(with_batch, plan_cache, "plans")
         .selectExpr("*", f"coalesce(live, {STATEMENT_PLAN}) AS statement_plan")
         .selectExpr(
-            *REQUEST,
+            "* EXCEPT (live, plans)",
             "CASE WHEN live IS NOT NULL THEN 'live' WHEN statement_plan IS NOT NULL THEN 'cached' END AS plan_source",
-            "statement_plan",
             f"coalesce(live, {BATCH_PLAN}) AS batch_plan",
         )
     )
 
 
+def request_plans(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
+    """The live or cached plans of each request."""
+    planned = with_plans(drop_repeats(requests, REQUEST), plan_cache)
+    return planned.selectExpr(*REQUEST, "plan_source", "statement_plan", "batch_plan")
+
+
+def with_outer_command(rows: DataFrame, started: str = "start_time") -> DataFrame:
+    """Add ``outer_command``: the session's ``input_buffer``, if that is of the request ``started`` at this time."""
+    command = printable(f"IF(input_buffer.start_time = {started}, input_buffer.event_info, NULL)")
+    return rows.selectExpr("*", f"{command} AS outer_command")
+
+
 def outer_commands(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """The call that the client sent for each request, unless the session has moved on to another."""
     buffers = drop_repeats(sessions, SESSION).selectExpr(*SESSION, "input_buffer")
-    command = printable("IF(input_buffer.start_time = start_time, input_buffer.event_info, NULL)")
-    return (
-        drop_repeats(requests, REQUEST)
-        .join(buffers, SESSION, "left")
-        .selectExpr(*REQUEST, "start_time", f"{command} AS outer_command")
-    )
+    buffered = drop_repeats(requests, REQUEST).join(buffers, SESSION, "left")
+    return with_outer_command(buffered).selectExpr(*REQUEST, "start_time", "outer_command")
 
 
-def request_vs_average(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
-    """How long each request has run, against the mean of earlier runs of its statement with the same plan."""
+def with_average_time(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
+    """Add the ``execution_count`` and ``avg_elapsed_ms`` of earlier runs of each statement with the same plan."""
     timings = only("stats", "kind", "plan_handle", *REQUEST_OFFSETS, "execution_count", "total_elapsed_time")
-    of_queries = f"filter({timings}, entry -> entry.kind = 'query') AS query_stats"
     return (
-        with_batch(drop_repeats(requests, REQUEST), plan_cache, of_queries)
+        with_batch(requests, plan_cache, f"filter({timings}, entry -> entry.kind = 'query') AS query_stats")
         .selectExpr("*", f"{cached_entry('query_stats')} AS history")
         .selectExpr(
-            *REQUEST,
-            f"{elapsed_ms('start_time')} AS elapsed_ms",
+            "* EXCEPT (query_stats, history)",
             "history.execution_count",
             f"{quotient('history.total_elapsed_time', 'history.execution_count')} div 1000 AS avg_elapsed_ms",
         )
+    )
+
+
+def request_vs_average(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
+    """How long each request has run, against the mean of earlier runs."""
+    return (
+        with_average_time(drop_repeats(requests, REQUEST), plan_cache)
+        .selectExpr(*REQUEST, f"{elapsed_ms('start_time')} AS elapsed_ms", "execution_count", "avg_elapsed_ms")
         .selectExpr("*", "elapsed_ms - avg_elapsed_ms AS excess_ms")
     )
 
@@ -105,7 +122,7 @@ def executing_requests(
         .join(task_totals(tasks).selectExpr(*REQUEST, "tempdb_allocations AS temp_pages"), REQUEST)
         .join(without_collector(logins, captures), SESSION)
         .selectExpr(
-            "* EXCEPT (blocking_session_id)",
+            "* EXCEPT (blocking_session_id, live_plan, settings)",
             "coalesce(blocking_session_id, 0) AS blocking_session_id",
             f"{elapsed_ms('start_time')} AS elapsed_ms",
         )
@@ -117,14 +134,14 @@ def with_server_state(rows: DataFrame, captures: DataFrame, cpu: DataFrame) -> D
     logs = "filter(counters, counter -> counter.counter_name = 'Percent Log Used') AS logs"
     state = capture_facts(captures, logs).join(cpu, CAPTURE, "left")
     log_used = lookup("logs", "instance_name", "database_name", "cntr_value")
-    return rows.join(state, CAPTURE, "left").selectExpr("* EXCEPT (logs)", f"{log_used} AS log_used_pct")
+    return look_up(rows, state, CAPTURE).selectExpr("* EXCEPT (logs)", f"{log_used} AS log_used_pct")
 
 
 def with_workload_group(rows: DataFrame, captures: DataFrame) -> DataFrame:
     """Add ``workload_group``, the name that each row's ``group_id`` had at its capture."""
-    groups = capture_facts(captures, f"{only('workload_groups', 'group_id', 'name')} AS groups")
+    groups = f"{only('workload_groups', 'group_id', 'name')} AS groups"
     name = lookup("groups", "group_id", "group_id", "name")
-    return rows.join(groups, CAPTURE, "left").selectExpr("* EXCEPT (groups)", f"{name} AS workload_group")
+    return with_capture_facts(rows, captures, groups).selectExpr("* EXCEPT (groups)", f"{name} AS workload_group")
 
 
 def with_running_code(requests: DataFrame, plan_cache: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -236,18 +253,15 @@ def waiter_blocker_pairs(
     blockers = with_current_statement(
         logins.join(blocking, SESSION, "left_semi").join(_first_requests(requests), SESSION, "left")
     ).selectExpr(*CAPTURE, *(f"{column} AS blocker_{column}" for column in ("session_id", *described)))
-    return (
-        with_current_statement(involved.join(blockers, [*CAPTURE, "blocker_session_id"], "left"))
-        .selectExpr(
-            *REQUEST,
-            "task_address",
-            "blocker_session_id IS NULL AS is_head_blocker",
-            "wait_type",
-            f"coalesce(wait_ms, {millis_between('last_request_start_time', 'captured_at')}) AS wait_ms",
-            "resource_description",
-            *described,
-            "blocker_session_id",
-            f"{translate('blocker_session_id', PSEUDO_BLOCKERS)} AS blocker_note",
-            *(f"blocker_{column}" for column in described),
-        )
+    return with_current_statement(look_up(involved, blockers, [*CAPTURE, "blocker_session_id"])).selectExpr(
+        *REQUEST,
+        "task_address",
+        "blocker_session_id IS NULL AS is_head_blocker",
+        "wait_type",
+        f"coalesce(wait_ms, {millis_between('last_request_start_time', 'captured_at')}) AS wait_ms",
+        "resource_description",
+        *described,
+        "blocker_session_id",
+        f"{translate('blocker_session_id', PSEUDO_BLOCKERS)} AS blocker_note",
+        *(f"blocker_{column}" for column in described),
     )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.facts import lookup
-from fleetpulse.functions.text import integer, literal, nonblank
+from fleetpulse.functions.text import integer, nonblank
 from fleetpulse.functions.times import elapsed_ms, tick_time
 from fleetpulse.functions.units import kb_to_mb, truncated_mean
 from fleetpulse.keys import CAPTURE
-from fleetpulse.operators.captures import capture_facts
+from fleetpulse.operators.captures import capture_facts, with_capture_facts
 from fleetpulse.operators.xml import parse_xml
 
 SLICE_MINUTES = 10
@@ -35,53 +35,67 @@ _MEMORY_COLUMNS = [
 ]
 _EVENT_TIME = f"{tick_time('ticks')} AS event_time"
 
-# The form of nearly all CPU readings. It needs no parser: it is well-formed, and its only digits are the values.
-_PLAIN_READING = literal(
-    r'\A<Record id="\d++"><SchedulerMonitorEvent><SystemHealth><ProcessUtilization>\d++</ProcessUtilization>'
-    r"<SystemIdle>\d++</SystemIdle></SystemHealth></SchedulerMonitorEvent></Record>\z"
-)
+# The form of nearly all CPU readings. A record that its three numbers spell out in full needs no parser.
+_PLAIN_READING = """concat('<Record id="', record_id, '"><SchedulerMonitorEvent><SystemHealth><ProcessUtilization>',
+    server_pct, '</ProcessUtilization><SystemIdle>',
+    idle_pct, '</SystemIdle></SystemHealth></SchedulerMonitorEvent></Record>')"""
 
 
 def _buffer(ring: DataFrame, buffer_type: str) -> DataFrame:
-    """The distinct records of one ring buffer."""
-    return ring.where(f"ring_buffer_type = '{buffer_type}'").selectExpr(*CAPTURE, "ticks", "record").distinct()
+    """The delivered records of one ring buffer."""
+    records = ring.where(f"ring_buffer_type = '{buffer_type}' AND record IS NOT NULL")
+    return records.selectExpr(*CAPTURE, "ticks", "record")
 
 
 def _records(ring: DataFrame, buffer_type: str, fields: str) -> DataFrame:
     """The distinct, well-formed records of one ring buffer, parsed into ``document``."""
-    return parse_xml(_buffer(ring, buffer_type), "record", "Record", fields).where("is_well_formed")
+    return parse_xml(_buffer(ring, buffer_type).distinct(), "record", "Record", fields).where("is_well_formed")
+
 
+def cpu_samples(ring: DataFrame, captures: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """The once-a-minute CPU readings that each capture saw, placed in time by the capture's clock.
 
-def cpu_samples(ring: DataFrame, captures: DataFrame) -> DataFrame:
-    """The once-a-minute CPU readings that each capture saw, placed in time by the capture's clock."""
+    A caller to whom repeated deliveries make no difference saves a shuffle with ``keep_repeats``.
+    """
     health = "document.SchedulerMonitorEvent.SystemHealth"
     fields = """_id STRING,
         SchedulerMonitorEvent STRUCT<SystemHealth STRUCT<ProcessUtilization STRING, SystemIdle STRING>>"""
 
-    def number(place: int, parsed: str) -> str:
-        return integer(f"coalesce(plain[{place}], {parsed})")
+    def number_between(opening: str, closing: str) -> str:
+        return integer(f"substring_index(substring_index(record, '{closing}', 1), '{opening}', -1)")
+
+    def number(column: str, parsed: str) -> str:
+        return f"nvl2(unusual, {integer(parsed)}, {column}) AS {column}"
 
-    records = _buffer(ring, "RING_BUFFER_SCHEDULER_MONITOR")
-    plain = f"IF(record RLIKE {_PLAIN_READING}, regexp_extract_all(record, '[0-9]++', 0), NULL) AS plain"
+    readings = (
+        _buffer(ring, "RING_BUFFER_SCHEDULER_MONITOR")
+        .selectExpr(
+            "*",
+            f"""{number_between('"', '">')} AS record_id""",
+            f"{number_between('>', '</ProcessUtilization>')} AS server_pct",
+            f"{number_between('>', '</SystemIdle>')} AS idle_pct",
+        )
+        .selectExpr("* EXCEPT (record)", f"nullif(record, {_PLAIN_READING}) AS unusual")
+    )
     return (
-        parse_xml(records.selectExpr("*", plain), "nvl2(plain, NULL, record)", "Record", fields)
-        .where(f"plain IS NOT NULL OR {health} IS NOT NULL")
+        parse_xml(readings if keep_repeats else readings.distinct(), "unusual", "Record", fields)
+        .where(f"unusual IS NULL OR {health} IS NOT NULL")
         .selectExpr(
             *CAPTURE,
             "ticks",
-            f"{number(0, 'document._id')} AS record_id",
-            f"{number(1, f'{health}.ProcessUtilization')} AS server_pct",
-            f"{number(2, f'{health}.SystemIdle')} AS idle_pct",
+            number("record_id", "document._id"),
+            number("server_pct", f"{health}.ProcessUtilization"),
+            number("idle_pct", f"{health}.SystemIdle"),
         )
-        .join(capture_facts(captures, "ms_ticks"), CAPTURE)
+        .transform(with_capture_facts, captures, "ms_ticks", how="inner")
         .selectExpr(*CAPTURE, "record_id", _EVENT_TIME, "server_pct", "idle_pct", "100 - idle_pct AS total_pct")
     )
 
 
-def latest_cpu_sample(samples: DataFrame) -> DataFrame:
+def latest_cpu_sample(ring: DataFrame, captures: DataFrame) -> DataFrame:
     """The reading with the highest record id in each capture: the load at the moment of the capture."""
     latest = F.expr("max(struct(record_id, total_pct, server_pct)) AS latest")
-    return samples.groupBy(*CAPTURE).agg(latest).select(*CAPTURE, "latest.*")
+    return cpu_samples(ring, captures, keep_repeats=True).groupBy(*CAPTURE).agg(latest).select(*CAPTURE, "latest.*")
 
 
 def filled_cpu_slices(samples: DataFrame) -> DataFrame:
@@ -112,7 +126,7 @@ def memory_notifications(ring: DataFrame, captures: DataFrame) -> DataFrame:
     """The resource monitor's notifications, with the machine's memory at that moment."""
     return (
         _records(ring, "RING_BUFFER_RESOURCE_MONITOR", f"ResourceMonitor STRUCT<Notification STRING>, {_MEMORY_RECORD}")
-        .join(capture_facts(captures, "ms_ticks"), CAPTURE)
+        .transform(with_capture_facts, captures, "ms_ticks", how="inner")
         .selectExpr(
             *CAPTURE,
             _EVENT_TIME,
@@ -128,7 +142,7 @@ def oom_events(ring: DataFrame, captures: DataFrame) -> DataFrame:
     pool_id = integer("document.OOM.Pool")
     return (
         _records(ring, "RING_BUFFER_OOM", fields)
-        .join(capture_facts(captures, "ms_ticks", "pools"), CAPTURE)
+        .transform(with_capture_facts, captures, "ms_ticks", "pools", how="inner")
         .selectExpr(
             *CAPTURE,
             _EVENT_TIME,

@@ -8,8 +8,9 @@ from fleetpulse.functions.text import translate
 from fleetpulse.functions.times import HOUR, boundaries_crossed
 from fleetpulse.functions.units import BYTES_PER_MB, KB_PER_PAGE, bytes_to_mb, kb_to_mb, pages_to_mb
 from fleetpulse.keys import CAPTURE
-from fleetpulse.operators.captures import capture_entries, position_in_capture
+from fleetpulse.operators.captures import capture_entries
 from fleetpulse.operators.catalog import with_database_name
+from fleetpulse.operators.hot_keys import with_position
 
 # The performance counters that give the size of a database's log and the part of it in use.
 LOG_SIZE_COUNTER = "Log File(s) Size (KB)"
@@ -91,8 +92,7 @@ def database_files(captures: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def volume_space(captures: DataFrame) -> DataFrame:
     """The volumes that hold database files, numbered in each capture from the one with the least room."""
-    fullest_first = position_in_capture("free_mb, volume_mount_point, total_mb")
-    return (
+    volumes = (
         capture_entries(captures, only("files", "volume_mount_point", "volume_total_bytes", "volume_available_bytes"))
         .where("volume_mount_point IS NOT NULL")
         .selectExpr(
@@ -102,8 +102,10 @@ def volume_space(captures: DataFrame) -> DataFrame:
             f"{bytes_to_mb('volume_available_bytes')} AS free_mb",
         )
         .distinct()
-        .selectExpr(*CAPTURE, fullest_first, "volume_mount_point", "total_mb", "free_mb")
     )
+    # All volumes of a capture come out of its one record, so they fit a task.
+    numbered = with_position(volumes, CAPTURE, ["free_mb", "volume_mount_point", "total_mb"], crowded=False)
+    return numbered.selectExpr(*CAPTURE, "sort_position", "volume_mount_point", "total_mb", "free_mb")
 
 
 def file_growth_events(captures: DataFrame, catalog: DataFrame, hours: int = 72) -> DataFrame:

@@ -9,6 +9,7 @@ from fleetpulse.cluster import scratch_folder
 from fleetpulse.keys import CAPTURE, REQUEST
 from fleetpulse.operators import blocking, inventory, requests, ring, transactions
 from fleetpulse.operators.catalog import with_agent_job, with_database_name
+from fleetpulse.operators.hot_keys import is_crowded, look_up
 from fleetpulse.operators.presentation import sort_captures, spreadsheet_rows
 from fleetpulse.sources.files import read_files, write_files
 from fleetpulse.sources.telemetry import Telemetry
@@ -69,33 +70,38 @@ def _executing(fleet: Telemetry, benign_waits: bool = False) -> DataFrame:
 
 
 def _with_context(rows: DataFrame, fleet: Telemetry) -> DataFrame:
-    """Add database, statement and object, and last the server's state, whose shuffle the final sort reuses."""
+    """Add database, statement and object, and the server's CPU load and log use."""
     traced = requests.with_running_code(with_database_name(rows, fleet.db_catalog), fleet.plan_cache, fleet.db_catalog)
-    cpu = ring.latest_cpu_sample(ring.cpu_samples(fleet.ring_records, fleet.captures))
+    cpu = ring.latest_cpu_sample(fleet.ring_records, fleet.captures)
     return requests.with_server_state(traced, fleet.captures, cpu)
 
 
 def executing_detail(fleet: Telemetry, options: ExecutingOptions = ExecutingOptions()) -> DataFrame:
     """The executing requests that pass the filter, capture by capture in the order asked for."""
-    executing = _executing(fleet, options.benign_waits)
+    executing, crowded = _executing(fleet, options.benign_waits), is_crowded(fleet.requests, CAPTURE)
     if options.blocking_only:
-        executing = blocking.involved_in_blocking(executing)
+        executing = blocking.involved_in_blocking(executing, crowded)
     blockers = requests.blocker_code(fleet.requests, fleet.plan_cache, fleet.db_catalog)
-    rows = _with_context(executing.join(blockers, [*CAPTURE, "blocking_session_id"], "left"), fleet)
+    rows = _with_context(look_up(executing, blockers, [*CAPTURE, "blocking_session_id"]), fleet)
     rows = with_agent_job(rows, fleet.db_catalog).selectExpr(*REPORT_COLUMNS, "blocker_object_name")
     if options.filter_value:
         text = F.expr(f"lower(string({FILTER_COLUMNS[options.filter_name]}))")
         rows = rows.where(text.contains(str(options.filter_value).lower()))
-    return sort_captures(rows, [f"{options.sort_by} {SORT_DIRECTIONS[options.sort_by]}", "session_id", "request_id"])
+    order = [f"{options.sort_by} {SORT_DIRECTIONS[options.sort_by]}", "session_id", "request_id"]
+    return sort_captures(rows, order, crowded)
 
 
 def run_executing_report(fleet: Telemetry, options: ExecutingOptions = ExecutingOptions()) -> dict[str, DataFrame]:
     """The ``requests`` and the ``blocking`` among them; on request also ``open_transactions`` and ``servers``."""
-    blocked = blocking.direct_blockers(_executing(fleet, options.benign_waits))
-    sections = {"requests": executing_detail(fleet, options), "blocking": sort_captures(blocked, ["sort_position"])}
+    crowded = is_crowded(fleet.requests, CAPTURE)
+    blocked = blocking.direct_blockers(_executing(fleet, options.benign_waits), crowded)
+    sections = {
+        "requests": executing_detail(fleet, options),
+        "blocking": sort_captures(blocked, ["sort_position"], crowded),
+    }
     if options.open_transactions:
         still_open = transactions.open_transactions(fleet.captures, fleet.requests, fleet.plan_cache, fleet.db_catalog)
-        sections["open_transactions"] = sort_captures(still_open, ["age_seconds desc", "transaction_id"])
+        sections["open_transactions"] = sort_captures(still_open, ["age_seconds desc", "transaction_id"], crowded)
     if options.server_info:
         sections["servers"] = inventory.server_profile(fleet.captures)
     return sections
@@ -110,12 +116,14 @@ def executing_requests_report(
 
 def direct_blockers(spark: SparkSession, source: str) -> DataFrame:
     """The executing requests that block or are blocked, with their number of direct waiters."""
-    return blocking.direct_blockers(_executing(Telemetry.open(spark, source)))
+    fleet = Telemetry.open(spark, source)
+    return blocking.direct_blockers(_executing(fleet), is_crowded(fleet.requests, CAPTURE))
 
 
 def requests_spreadsheet_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export the executing requests as CSV for a spreadsheet, into a new folder, and return them as read back."""
     fleet, target = Telemetry.open(spark, source), target or scratch_folder(spark, "spreadsheet")
-    rows = spreadsheet_rows(_with_context(blocking.with_direct_waiters(_executing(fleet)), fleet))
+    executing = blocking.with_direct_waiters(_executing(fleet), is_crowded(fleet.requests, CAPTURE))
+    rows = spreadsheet_rows(_with_context(executing, fleet))
     write_files(rows, target, "csv")
     return read_files(spark, rows.schema, target, "csv")

@@ -4,10 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.keys import REQUEST
+from fleetpulse.keys import CAPTURE, REQUEST
 from fleetpulse.models.cpu_rhythm import forecast_cpu
 from fleetpulse.operators import inventory, memory, pressure, ring, waits
 from fleetpulse.operators.catalog import with_database_name
+from fleetpulse.operators.hot_keys import is_crowded
 from fleetpulse.operators.presentation import sort_captures
 from fleetpulse.operators.statements import with_statement
 from fleetpulse.plans.workload import TRAINING_CUTOFF
@@ -25,7 +26,7 @@ def _summary(fleet: Telemetry) -> DataFrame:
     return pressure.pressure_summary(
         fleet.captures,
         open_grants=pressure.open_grants(fleet.captures),
-        threadpool_entries=waits.threadpool_waits(fleet.tasks),
+        threadpool_entries=waits.starved_waits(fleet.tasks),
         user_requests=pressure.user_requests(fleet.requests, fleet.captures),
         admin_sessions=pressure.admin_connection_users(fleet.sessions, fleet.captures),
     )
@@ -46,11 +47,13 @@ def run_pressure_report(fleet: Telemetry, focus: str = "both") -> dict[str, Data
     }
     if focus != "cpu":
         sections["semaphores"] = pressure.semaphore_pressure(fleet.captures)
-        sections["grants"] = sort_captures(pressure.memory_grants(fleet.captures, fleet.tasks), ["request_time"])
+        grants = pressure.memory_grants(fleet.captures, fleet.tasks)
+        sections["grants"] = sort_captures(grants, ["request_time"], crowded=False)
     if focus != "memory":
+        crowded = is_crowded(fleet.tasks, CAPTURE) or is_crowded(fleet.requests, CAPTURE)
         sections["threads"] = pressure.thread_pressure(fleet.captures)
-        sections["threadpool_waits"] = sort_captures(waits.threadpool_waits(fleet.tasks), ["sort_position"])
-        sections["requests"] = sort_captures(_cpu_requests(fleet), ["sort_position"])
+        sections["threadpool_waits"] = sort_captures(waits.threadpool_waits(fleet.tasks), ["sort_position"], crowded)
+        sections["requests"] = sort_captures(_cpu_requests(fleet), ["sort_position"], crowded)
     return sections
 
 
@@ -99,7 +102,8 @@ def cpu_samples(spark: SparkSession, source: str) -> DataFrame:
 
 def latest_cpu_sample(spark: SparkSession, source: str) -> DataFrame:
     """The CPU load at the moment of each capture."""
-    return ring.latest_cpu_sample(cpu_samples(spark, source))
+    fleet = Telemetry.open(spark, source)
+    return ring.latest_cpu_sample(fleet.ring_records, fleet.captures)
 
 
 def cpu_slices(spark: SparkSession, source: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.keys import REQUEST
+from fleetpulse.keys import CAPTURE, REQUEST
 from fleetpulse.operators import requests, transactions, usage
 from fleetpulse.operators.captures import predecessors
 from fleetpulse.operators.catalog import with_database_name
+from fleetpulse.operators.hot_keys import is_crowded
 from fleetpulse.operators.presentation import sort_captures
 from fleetpulse.operators.statements import BATCH_PLAN, with_statement
 from fleetpulse.sources.telemetry import Telemetry
@@ -25,7 +26,7 @@ def request_diagnostics_report(spark: SparkSession, source: str) -> DataFrame:
     rows = with_statement(rows, fleet.plan_cache, also=["plans"]).selectExpr("*", f"{BATCH_PLAN} AS query_plan")
     rows = requests.with_workload_group(rows, fleet.captures)
     order = ["total_elapsed_time desc", "logical_reads desc", "session_id", "request_id"]
-    return sort_captures(rows, order).selectExpr(*DIAGNOSTIC_COLUMNS)
+    return sort_captures(rows, order, is_crowded(fleet.requests, CAPTURE)).selectExpr(*DIAGNOSTIC_COLUMNS)
 
 
 def running_statements(spark: SparkSession, source: str) -> DataFrame:

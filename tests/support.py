@@ -84,6 +84,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     assert not surplus and not missing, f"surplus: {str(surplus[:2])[:900]}\nmissing: {str(missing[:2])[:900]}"
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change session settings that are otherwise at their default, for one block."""
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def stopped(after_publishing: bool = False) -> Iterator[None]:
     """The block's first load fails with all its files written, just before or just after it is published."""

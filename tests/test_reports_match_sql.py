@@ -8,10 +8,11 @@ import pytest
 
 from fleetpulse import plain_sql
 from fleetpulse.keys import BATCH, CAPTURE, DATABASE, REQUEST, SESSION, TASK
+from fleetpulse.operators.hot_keys import GROUP_ROWS_SETTING
 from fleetpulse.reports import all_reports
 from fleetpulse.sources.schemas import SCHEMAS
 from tests import rows
-from tests.support import assert_same_rows, expected, land
+from tests.support import assert_same_rows, expected, land, settings
 
 CHECKED_OTHERWISE = {
     "cpu_forecast", "duration_percentiles", "error_message_templates", "error_reach", "lock_tree",
@@ -98,3 +99,11 @@ def test_report_matches_its_statement(spark, source, name):
 
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["activity_custom_view", "activity_formatted", "cpu_requests", "direct_blockers", "threadpool_waits"]
+)
+def test_report_is_the_same_when_captures_are_too_large_for_a_task(spark, source, name):
+    with settings(spark, {GROUP_ROWS_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(all_reports()[name](spark, source), expected(source, name))
