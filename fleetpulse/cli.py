@@ -15,8 +15,8 @@ from fleetpulse.reports import all_reports
 from fleetpulse.sources.files import FORMAT_OPTIONS, write_files
 from fleetpulse.sources.schemas import VIEW_SCHEMAS
 from fleetpulse.sources.store import Store
-from fleetpulse.sources.telemetry import Telemetry
-from fleetpulse.streaming import event_log
+from fleetpulse.sources.telemetry import Source, Telemetry
+from fleetpulse.streaming import event_import, event_log
 
 Results = dict[str, DataFrame]
 
@@ -26,7 +26,10 @@ def _spark() -> SparkSession:
 
 
 def _fleet(args: argparse.Namespace) -> Telemetry:
-    return Telemetry.open(_spark(), args.source, args.input_format).between(args.since, args.until)
+    fleet = Telemetry.open(_spark(), args.source, args.input_format)
+    for target in args.stored:
+        fleet = fleet.with_stored(target, args.since, args.until)
+    return fleet.between(args.since, args.until)
 
 
 def _session_filter(text: str | None) -> SessionFilter:
@@ -48,9 +51,14 @@ def _list(_: argparse.Namespace) -> Results:
 def _report(args: argparse.Namespace) -> Results:
     """Run any report by its name."""
     report = all_reports()[args.name]
+    parameters = inspect.signature(report).parameters
     options = {name: value for name in ("target", "every") if (value := getattr(args, name))}
-    if unsupported := sorted(options.keys() - inspect.signature(report).parameters.keys()):
+    if unsupported := sorted(options.keys() - parameters.keys()):
         raise ValueError(f"{args.name} does not take --{unsupported[0]}")
+    if parameters["source"].annotation == Source:
+        return {args.name: report(_spark(), _fleet(args), **options)}
+    if args.since or args.until or args.stored or args.input_format != "parquet":
+        raise ValueError(f"{args.name} takes up all the Parquet files of its landing folder, and nothing else")
     return {args.name: report(_spark(), args.source, **options)}
 
 
@@ -125,6 +133,12 @@ def _load_events(args: argparse.Namespace) -> Results:
     return {"events": event_log.account_for_events(store)}
 
 
+def _import_xml(args: argparse.Namespace) -> Results:
+    """Add new bare XML event files to a stored event log."""
+    store = event_import.import_event_xml(_spark(), args.pattern, args.target, args.every)
+    return {"files": store.read(event_import.FILES_TABLE)}
+
+
 def _load_view(args: argparse.Namespace) -> Results:
     """Merge files of a captured view into its history."""
     store = snapshots.ingest_snapshots(args.view, args.paths, _fleet(args).captures, args.target, args.input_format)
@@ -157,6 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("source", help="the landing folder")
     source.add_argument("--since", type=datetime.fromisoformat, help="leave out what was captured or landed earlier")
     source.add_argument("--until", type=datetime.fromisoformat, help="leave out what was captured or landed from then")
+    source.add_argument("--stored", nargs="+", default=[], metavar="TARGET", help="prefer the tables loaded there")
     target.add_argument("target", help="the folder of the stored tables")
     reads, stores = [source, formats, output], [source, target, formats, output]
     every = {"metavar": "INTERVAL", "help": "keep streaming, looking for new files this often, such as '1 minute'"}
@@ -178,9 +193,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_inventory, reads).add_argument("--databases", type=int, nargs="+", metavar="ID")
     command(_tables, [target, output], "--compact", "--unused")
 
-    options = command(_report, [output])
-    options.add_argument("name", choices=all_reports(), metavar="name", help="one of the names that `list` shows")
-    options.add_argument("source", help="the landing folder")
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("name", choices=all_reports(), metavar="name", help="one of the names that `list` shows")
+    options = command(_report, [named, *reads])
     options.add_argument("--target", help="where a report that stores tables keeps them")
     options.add_argument("--every", **every)
 
@@ -209,6 +224,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--event-name", help="load only events of this kind")
     options.add_argument("--every", **every)
 
+    options = command(_import_xml, [output])
+    options.add_argument("pattern", help="a glob pattern of XML files, each in a folder named for its server")
+    options.add_argument("target", help="the folder of the stored tables")
+    options.add_argument("--every", **every)
+
     options = command(_load_view, stores)
     options.add_argument("--view", choices=VIEW_SCHEMAS, required=True)
     options.add_argument("--paths", nargs="+", required=True)

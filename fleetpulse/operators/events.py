@@ -72,6 +72,19 @@ def count_unreadable(events: DataFrame) -> DataFrame:
     return events.where(f"NOT {ACCEPTED}").groupBy("server", "event_name", "outcome").agg(F.expr("count(*) AS events"))
 
 
+def count_outcomes(log: DataFrame) -> DataFrame:
+    """The deliveries in a raw log by server, kind and outcome, and the time that the accepted ones span."""
+    return (
+        classify_events(log)
+        .groupBy("server", "event_name", "outcome")
+        .agg(
+            F.expr("count(*) AS deliveries"),
+            F.expr("min(event_time) AS first_time"),
+            F.expr("max(event_time) AS last_time"),
+        )
+    )
+
+
 def _parsed_fields(names: Sequence[str]) -> str:
     """A parsed event's data and actions as one list, in which the first field of each of ``names`` comes first.
 

@@ -69,7 +69,9 @@ def with_host(changes: DataFrame, sessions: DataFrame) -> DataFrame:
     logins = sessions.groupBy("server", F.expr("session_id AS spid"), "login_time").agg(
         F.expr("max_by(host_name, captured_at) AS host_name")
     )
-    return asof_join(changes, logins, ["server", "spid"], time="post_time", since="login_time")
+    session = ["server", "spid"]
+    relevant = logins.join(changes.select(*session), session, "left_semi")
+    return asof_join(changes, relevant, session, time="post_time", since="login_time")
 
 
 def object_states(changes: DataFrame) -> DataFrame:

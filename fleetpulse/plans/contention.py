@@ -5,71 +5,81 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.keys import REQUEST
 from fleetpulse.models.wait_clusters import cluster_servers, wait_profiles
 from fleetpulse.operators import blocking, locks, requests, waits
-from fleetpulse.sources.telemetry import Telemetry
+from fleetpulse.sources.telemetry import Source, Telemetry
 
 
-def waiter_blocker_report(spark: SparkSession, source: str) -> DataFrame:
-    """Every waiting task beside the session that blocks it, with the heads of blocking chains flagged."""
+def waiter_blocker_report(spark: SparkSession, source: Source, pages: bool = False) -> DataFrame:
+    """Every waiting task beside the session that blocks it, with the heads of blocking chains flagged.
+
+    With ``pages``, a task that waits for a page also shows which one, its class and its owner.
+    """
     fleet = Telemetry.open(spark, source)
-    return requests.waiter_blocker_pairs(fleet.sessions, fleet.requests, fleet.tasks, fleet.captures, fleet.plan_cache)
+    pairs = requests.waiter_blocker_pairs(fleet.sessions, fleet.requests, fleet.tasks, fleet.captures, fleet.plan_cache)
+    return waits.with_awaited_page(pairs) if pages else pairs
 
 
-def block_leaders(spark: SparkSession, source: str) -> DataFrame:
+def block_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """How many sessions each session holds up, all the way down its blocking chains."""
     return blocking.block_leaders(Telemetry.open(spark, source).processes)
 
 
-def blocking_chains(spark: SparkSession, source: str) -> DataFrame:
+def blocking_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Every blocked session traced to the head of its chain, and whether that head is idle."""
     return blocking.blocking_chains(Telemetry.open(spark, source).processes)
 
 
-def blocking_episodes(spark: SparkSession, source: str) -> DataFrame:
+def blocking_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Consecutive captures joined into episodes: who blocked, for how long, and how many waited."""
     fleet = Telemetry.open(spark, source)
     return blocking.blocking_episodes(fleet.processes, fleet.captures)
 
 
-def longest_wait_per_task(spark: SparkSession, source: str) -> DataFrame:
+def longest_wait_per_task(spark: SparkSession, source: Source) -> DataFrame:
     """Each waiting task with its longest wait."""
     return waits.longest_wait_per_task(Telemetry.open(spark, source).tasks)
 
 
-def wait_resources(spark: SparkSession, source: str) -> DataFrame:
+def wait_resources(spark: SparkSession, source: Source) -> DataFrame:
     """Waits totalled by resource, which exposes contention on allocation pages, latches and remote servers."""
     fleet = Telemetry.open(spark, source)
     return waits.wait_resources(fleet.tasks, fleet.db_catalog)
 
 
-def wait_summary(spark: SparkSession, source: str) -> DataFrame:
+def wait_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One line per request on what all its tasks are waiting for."""
     fleet = Telemetry.open(spark, source)
     return waits.wait_summary(fleet.tasks, fleet.captures, fleet.db_catalog)
 
 
-def server_wait_clusters(spark: SparkSession, source: str, groups: int = 4) -> DataFrame:
+def server_wait_clusters(spark: SparkSession, source: Source, groups: int = 4) -> DataFrame:
     """Servers grouped by their mix of waits, so that each group can be tuned alike."""
     return cluster_servers(wait_profiles(waits.task_waits(Telemetry.open(spark, source).tasks)), groups)
 
 
-def blocked_objects(spark: SparkSession, source: str) -> DataFrame:
+def blocked_objects(spark: SparkSession, source: Source) -> DataFrame:
     """The table or other resource on which each blocked session waits."""
     fleet = Telemetry.open(spark, source)
     return locks.blocked_objects(fleet.tasks, fleet.processes, fleet.db_catalog)
 
 
-def lock_summary(spark: SparkSession, source: str) -> DataFrame:
+def request_wait_targets(spark: SparkSession, source: Source) -> DataFrame:
+    """The file, page, table and index for which each request waits, with allocation pages told from data."""
+    fleet = Telemetry.open(spark, source)
+    return locks.wait_targets(fleet.requests, fleet.db_catalog)
+
+
+def lock_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's locks, counted by resource, mode and status."""
     return locks.lock_summary(Telemetry.open(spark, source).lock_requests)
 
 
-def resolved_locks(spark: SparkSession, source: str) -> DataFrame:
+def resolved_locks(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's locks, counted by database, schema, object, index and principal name."""
     fleet = Telemetry.open(spark, source)
     return locks.resolved_locks(locks.lock_summary(fleet.lock_requests), fleet.db_catalog)
 
 
-def lock_tree(spark: SparkSession, source: str) -> DataFrame:
+def lock_tree(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's locks as one XML document, nested by database and object."""
     fleet = Telemetry.open(spark, source)
     tree = locks.lock_tree(locks.lock_summary(fleet.lock_requests), fleet.db_catalog)

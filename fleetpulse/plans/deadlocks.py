@@ -7,7 +7,7 @@ from fleetpulse.cluster import cached, scratch_folder
 from fleetpulse.operators import deadlocks
 from fleetpulse.operators.events import count_unreadable
 from fleetpulse.sources.store import Store
-from fleetpulse.sources.telemetry import Telemetry
+from fleetpulse.sources.telemetry import Source, Telemetry
 
 REPORT_COLUMNS = [
     "event_id", "process_no", "frame_no", "server", "deadlock_no", "event_time", "is_victim", "spid", "program_label",
@@ -32,13 +32,13 @@ def run_deadlock_report(fleet: Telemetry, target: str, count: int = 50) -> dict[
     return {"frames": frames, "by_object": by_object, "unreadable": unreadable}
 
 
-def deadlock_report(spark: SparkSession, source: str, target: str | None = None, count: int = 50) -> DataFrame:
+def deadlock_report(spark: SparkSession, source: Source, target: str | None = None, count: int = 50) -> DataFrame:
     """Each server's newest deadlocks frame by frame, with victims, statements, objects and job names."""
     target = target or scratch_folder(spark, "deadlocks")
     return run_deadlock_report(Telemetry.open(spark, source), target, count)["frames"]
 
 
-def latest_deadlocks(spark: SparkSession, source: str, count: int = 50) -> DataFrame:
+def latest_deadlocks(spark: SparkSession, source: Source, count: int = 50) -> DataFrame:
     """Each server's newest deadlocks, one row each, with how many processes took part and were sacrificed."""
     graphs = deadlocks.shred_deadlocks(Telemetry.open(spark, source).event_log)
     return deadlocks.newest_deadlocks(graphs, count).selectExpr(
@@ -50,18 +50,18 @@ def latest_deadlocks(spark: SparkSession, source: str, count: int = 50) -> DataF
     )
 
 
-def deadlock_frames(spark: SparkSession, source: str) -> DataFrame:
+def deadlock_frames(spark: SparkSession, source: Source) -> DataFrame:
     """Every stack frame of every deadlock as a typed row."""
     return deadlocks.deadlock_frames(deadlocks.shred_deadlocks(Telemetry.open(spark, source).event_log))
 
 
-def deadlock_hotspots(spark: SparkSession, source: str) -> DataFrame:
+def deadlock_hotspots(spark: SparkSession, source: Source) -> DataFrame:
     """The procedures that deadlock most, as victim and as survivor, over the whole log."""
     fleet = Telemetry.open(spark, source)
     frames = deadlocks.deadlock_frames(deadlocks.shred_deadlocks(fleet.event_log))
     return deadlocks.deadlock_hotspots(deadlocks.with_frame_object(frames, fleet.plan_cache, fleet.db_catalog))
 
 
-def deadlock_object_groups(spark: SparkSession, source: str) -> DataFrame:
+def deadlock_object_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of tables that deadlock with each other, whose order of access has to be fixed together."""
     return deadlocks.object_groups(deadlocks.shred_deadlocks(Telemetry.open(spark, source).event_log))

@@ -12,7 +12,7 @@ from fleetpulse.operators import errors, schema_changes
 from fleetpulse.operators.catalog import with_database_name
 from fleetpulse.operators.events import ACCEPTED, UNREADABLE_COLUMNS, count_unreadable
 from fleetpulse.sources.store import Store
-from fleetpulse.sources.telemetry import Telemetry
+from fleetpulse.sources.telemetry import Source, Telemetry
 
 DETAIL_COLUMNS = [
     "event_id", "server", "event_time", "error_number", "message", "database_name", "schema_name", "object_name",
@@ -54,7 +54,7 @@ def run_error_report(fleet: Telemetry, target: str) -> dict[str, DataFrame]:
     }
 
 
-def error_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def error_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Which errors happen most, in which object and statement."""
     return run_error_report(Telemetry.open(spark, source), target or scratch_folder(spark, "errors"))["summary"]
 
@@ -85,51 +85,51 @@ def archive_errors(
     return store.read(ARCHIVE_TABLE)
 
 
-def error_archive(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def error_archive(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """The archive of daily error summaries, brought up to the day on which the latest event landed."""
     fleet = Telemetry.open(spark, source)
     first, last = fleet.time_span("event_log")
     return archive_errors(fleet, target or scratch_folder(spark, "archive"), last.date(), first_day=first.date())
 
 
-def error_events(spark: SparkSession, source: str) -> DataFrame:
+def error_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every readable error event as a typed row."""
     return errors.readable_errors(Telemetry.open(spark, source).event_log).drop("event_name", "landed_at", "outcome")
 
 
-def error_detail(spark: SparkSession, source: str) -> DataFrame:
+def error_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Every error that a server raised, with the database, object and statement that caused it."""
     return _resolved_errors(Telemetry.open(spark, source)).selectExpr(*DETAIL_COLUMNS)
 
 
-def error_noise_filter(spark: SparkSession, source: str) -> DataFrame:
+def error_noise_filter(spark: SparkSession, source: Source) -> DataFrame:
     """The error events that remain without informational and application-defined messages."""
     kept = errors.without_noise(errors.readable_errors(Telemetry.open(spark, source).event_log))
     return kept.selectExpr("event_id", "server", "event_time", "error_number", "severity", "message", "app_name")
 
 
-def error_totals(spark: SparkSession, source: str) -> DataFrame:
+def error_totals(spark: SparkSession, source: Source) -> DataFrame:
     """How many errors each server sent, how many of them are readable, and over what time."""
     return errors.error_totals(errors.shred_errors(Telemetry.open(spark, source).event_log))
 
 
-def error_reach(spark: SparkSession, source: str) -> DataFrame:
+def error_reach(spark: SparkSession, source: Source) -> DataFrame:
     """How many client hosts and calls each error number touches across the fleet, per day and overall."""
     return errors.error_reach(errors.shred_errors(Telemetry.open(spark, source).event_log))
 
 
-def error_message_templates(spark: SparkSession, source: str) -> DataFrame:
+def error_message_templates(spark: SparkSession, source: Source) -> DataFrame:
     """Errors counted by the learned template of their message, most frequent first."""
     templates = count_by_template(errors.readable_errors(Telemetry.open(spark, source).event_log))
     return templates.orderBy(F.desc("errors"), "template")
 
 
-def schema_change_events(spark: SparkSession, source: str) -> DataFrame:
+def schema_change_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every schema-change notice as a typed row, with whether the audit takes it or why not."""
     return schema_changes.shred_notices(Telemetry.open(spark, source).ddl_messages)
 
 
-def errors_after_ddl(spark: SparkSession, source: str) -> DataFrame:
+def errors_after_ddl(spark: SparkSession, source: Source) -> DataFrame:
     """Every schema change with the errors in its database in the hour before and the hour after."""
     fleet = Telemetry.open(spark, source)
     changes = schema_changes.timed_changes(fleet.ddl_messages).selectExpr(

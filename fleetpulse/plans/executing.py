@@ -12,7 +12,7 @@ from fleetpulse.operators.catalog import with_agent_job, with_database_name
 from fleetpulse.operators.hot_keys import is_crowded, look_up
 from fleetpulse.operators.presentation import sort_captures, spreadsheet_rows
 from fleetpulse.sources.files import read_files, write_files
-from fleetpulse.sources.telemetry import Telemetry
+from fleetpulse.sources.telemetry import Source, Telemetry
 
 REPORT_COLUMNS = [
     *REQUEST, "status", "start_time", "elapsed_ms", "blocking_session_id", "wait_type", "wait_time", "cpu_time",
@@ -108,19 +108,19 @@ def run_executing_report(fleet: Telemetry, options: ExecutingOptions = Executing
 
 
 def executing_requests_report(
-    spark: SparkSession, source: str, options: ExecutingOptions = ExecutingOptions()
+    spark: SparkSession, source: Source, options: ExecutingOptions = ExecutingOptions()
 ) -> DataFrame:
     """Every executing request with server CPU, log use, its statement and its blocker's statement."""
     return executing_detail(Telemetry.open(spark, source), options).selectExpr(*REPORT_COLUMNS)
 
 
-def direct_blockers(spark: SparkSession, source: str) -> DataFrame:
+def direct_blockers(spark: SparkSession, source: Source) -> DataFrame:
     """The executing requests that block or are blocked, with their number of direct waiters."""
     fleet = Telemetry.open(spark, source)
     return blocking.direct_blockers(_executing(fleet), is_crowded(fleet.requests, CAPTURE))
 
 
-def requests_spreadsheet_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def requests_spreadsheet_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Export the executing requests as CSV for a spreadsheet, into a new folder, and return them as read back."""
     fleet, target = Telemetry.open(spark, source), target or scratch_folder(spark, "spreadsheet")
     executing = blocking.with_direct_waiters(_executing(fleet), is_crowded(fleet.requests, CAPTURE))

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.keys import CAPTURE
 from fleetpulse.operators import health, ring
 from fleetpulse.operators.captures import capture_facts
-from fleetpulse.sources.telemetry import Telemetry
+from fleetpulse.sources.telemetry import Source, Telemetry
 
 
-def _facts(spark: SparkSession, source: str) -> DataFrame:
+def _facts(spark: SparkSession, source: Source) -> DataFrame:
     return health.server_facts(Telemetry.open(spark, source).captures)
 
 
@@ -21,59 +21,59 @@ def run_health_checks(fleet: Telemetry) -> DataFrame:
     return health.health_findings(health.server_facts(fleet.captures), _slices(fleet))
 
 
-def health_report(spark: SparkSession, source: str, figures: bool = False) -> DataFrame:
+def health_report(spark: SparkSession, source: Source, figures: bool = False) -> DataFrame:
     """The severity and verdict of every check at every capture; with ``figures``, also what they rest on."""
     findings = run_health_checks(Telemetry.open(spark, source))
     return findings if figures else findings.drop("observed", "recommended")
 
 
-def processor_topology(spark: SparkSession, source: str) -> DataFrame:
+def processor_topology(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's processors, memory nodes and affinity."""
     described = health.with_affinity(_facts(spark, source))
     return described.selectExpr(*CAPTURE, "cpus", "online_cpus", "nodes", "sockets", "affinity")
 
 
-def check_parallelism(spark: SparkSession, source: str) -> DataFrame:
+def check_parallelism(spark: SparkSession, source: Source) -> DataFrame:
     """The recommended maximum degree of parallelism, and whether the setting fits the hardware."""
     return health.check_parallelism(_facts(spark, source)).selectExpr(
         *CAPTURE, "parallelism AS setting", "recommended_parallelism AS recommended", "parallelism_verdict AS verdict"
     )
 
 
-def check_numa_affinity(spark: SparkSession, source: str) -> DataFrame:
+def check_numa_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """Whether affinity leaves a memory node with one CPU or none."""
     checked = health.check_numa_affinity(_facts(spark, source))
     return checked.selectExpr(*CAPTURE, "nodes", "single_cpu_nodes", "empty_nodes", "numa_verdict AS verdict")
 
 
-def check_cpu_load(spark: SparkSession, source: str) -> DataFrame:
+def check_cpu_load(spark: SparkSession, source: Source) -> DataFrame:
     """Whether any ten minutes in the two hours before a capture were short of idle CPU."""
     fleet = Telemetry.open(spark, source)
     checked = health.check_cpu_load(capture_facts(fleet.captures), _slices(fleet))
     return checked.selectExpr(*CAPTURE, "idle_pct AS lowest_idle_pct", "load_verdict AS verdict")
 
 
-def check_memory_limits(spark: SparkSession, source: str) -> DataFrame:
+def check_memory_limits(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the configured maximum and minimum memory fit RAM, edition and topology."""
     checked = health.check_memory_limits(_facts(spark, source))
     return checked.selectExpr(*CAPTURE, "ram_mb", "max_mb", "min_mb", "max_verdict", "min_verdict")
 
 
-def check_memory_pressure(spark: SparkSession, source: str) -> DataFrame:
+def check_memory_pressure(spark: SparkSession, source: Source) -> DataFrame:
     """Whether a server is low on free memory, or is growing or shrinking its committed memory."""
     return health.check_memory_pressure(_facts(spark, source)).selectExpr(
         *CAPTURE, "ram_mb", "free_mb", "free_verdict", "committed_verdict", "low_threshold_mb", "high_threshold_mb"
     )
 
 
-def recommend_max_memory(spark: SparkSession, source: str) -> DataFrame:
+def recommend_max_memory(spark: SparkSession, source: Source) -> DataFrame:
     """The maximum server memory that RAM, worker stacks and edition allow, against the setting."""
     return health.check_memory_sizing(_facts(spark, source)).selectExpr(
         *CAPTURE, "os_reserve_mb", "stacks_mb", "recommended_mb", "max_mb", "sizing_verdict AS verdict"
     )
 
 
-def check_platform(spark: SparkSession, source: str) -> DataFrame:
+def check_platform(spark: SparkSession, source: Source) -> DataFrame:
     """The use of locked memory pages, and hardware with a known processor firmware issue."""
     checked = health.check_platform(_facts(spark, source))
     return checked.selectExpr(*CAPTURE, "pages_locked", "locked_pages_verdict", "firmware_verdict")

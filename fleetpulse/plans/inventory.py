@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.operators import inventory, storage
 from fleetpulse.operators.captures import latest_full_captures
 from fleetpulse.operators.catalog import database_names
-from fleetpulse.sources.telemetry import Telemetry
+from fleetpulse.sources.telemetry import Source, Telemetry
 
 
 def _eligible(fleet: Telemetry, database_ids: Sequence[int] | None = None) -> DataFrame:
@@ -45,80 +45,80 @@ def run_fleet_inventory(fleet: Telemetry, database_ids: Sequence[int] | None = N
     }
 
 
-def fleet_inventory(spark: SparkSession, source: str, database_ids: Sequence[int] | None = None) -> DataFrame:
+def fleet_inventory(spark: SparkSession, source: Source, database_ids: Sequence[int] | None = None) -> DataFrame:
     """One profile per server, from its latest full capture."""
     scope, fleet = inventory.check_scope(database_ids), Telemetry.open(spark, source)
     latest = fleet.replace(captures=latest_full_captures(fleet.captures))
     return _profiles(latest.captures, _eligible(latest, scope))
 
 
-def server_profile(spark: SparkSession, source: str) -> DataFrame:
+def server_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Version, uptime, platform, size and main settings at every capture, which shows patches and restarts."""
     return inventory.server_profile(Telemetry.open(spark, source).captures)
 
 
-def config_drift(spark: SparkSession, source: str) -> DataFrame:
+def config_drift(spark: SparkSession, source: Source) -> DataFrame:
     """When each setting of each server held which value."""
     return inventory.config_drift(Telemetry.open(spark, source).captures)
 
 
-def eligible_databases(spark: SparkSession, source: str, database_ids: Sequence[int] | None = None) -> DataFrame:
+def eligible_databases(spark: SparkSession, source: Source, database_ids: Sequence[int] | None = None) -> DataFrame:
     """Which databases the per-database checks may look into."""
     return _eligible(Telemetry.open(spark, source), database_ids)
 
 
-def database_inventory(spark: SparkSession, source: str) -> DataFrame:
+def database_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Every database with its data, log and version-store sizes and its recovery options."""
     fleet = Telemetry.open(spark, source)
     return storage.database_inventory(fleet.captures, fleet.db_catalog)
 
 
-def database_files(spark: SparkSession, source: str) -> DataFrame:
+def database_files(spark: SparkSession, source: Source) -> DataFrame:
     """Every database file with its size, limit and growth setting."""
     fleet = Telemetry.open(spark, source)
     return storage.database_files(fleet.captures, fleet.db_catalog)
 
 
-def volume_space(spark: SparkSession, source: str) -> DataFrame:
+def volume_space(spark: SparkSession, source: Source) -> DataFrame:
     """The volumes that hold database files, numbered from the fullest."""
     return storage.volume_space(Telemetry.open(spark, source).captures)
 
 
-def file_growth_events(spark: SparkSession, source: str, hours: int = 72) -> DataFrame:
+def file_growth_events(spark: SparkSession, source: Source, hours: int = 72) -> DataFrame:
     """Recent automatic file size changes, with their duration."""
     fleet = Telemetry.open(spark, source)
     return storage.file_growth_events(fleet.captures, fleet.db_catalog, hours)
 
 
-def backups_since_full(spark: SparkSession, source: str) -> DataFrame:
+def backups_since_full(spark: SparkSession, source: Source) -> DataFrame:
     """The backups needed to restore each database: its last full backup and all taken since."""
     return storage.backups_since_full(Telemetry.open(spark, source).captures)
 
 
-def replica_health(spark: SparkSession, source: str, local_only: bool = False) -> DataFrame:
+def replica_health(spark: SparkSession, source: Source, local_only: bool = False) -> DataFrame:
     """Each database replica's synchronisation, queues, lag and readiness for failover."""
     fleet = Telemetry.open(spark, source)
     return inventory.replica_health(fleet.captures, fleet.db_catalog, local_only)
 
 
-def linked_server_logins(spark: SparkSession, source: str) -> DataFrame:
+def linked_server_logins(spark: SparkSession, source: Source) -> DataFrame:
     """Linked servers and the logins that are mapped to them."""
     fleet = Telemetry.open(spark, source)
     return inventory.linked_server_logins(fleet.captures, fleet.db_catalog)
 
 
-def resource_pool_usage(spark: SparkSession, source: str) -> DataFrame:
+def resource_pool_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Use and limits of each resource pool and its workload groups."""
     return inventory.resource_pool_usage(Telemetry.open(spark, source).captures)
 
 
-def feature_usage(spark: SparkSession, source: str) -> DataFrame:
+def feature_usage(spark: SparkSession, source: Source) -> DataFrame:
     """The edition-bound features that each database uses."""
     fleet = Telemetry.open(spark, source)
     return inventory.feature_usage(fleet.captures, _eligible(fleet), fleet.db_catalog)
 
 
-def trigger_inventory(spark: SparkSession, source: str) -> DataFrame:
+def trigger_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """User-defined server triggers and table triggers."""
     fleet = Telemetry.open(spark, source)
     return inventory.trigger_inventory(fleet.captures, _eligible(fleet), fleet.db_catalog)

@@ -12,7 +12,7 @@ from fleetpulse.operators.hot_keys import is_crowded
 from fleetpulse.operators.presentation import sort_captures
 from fleetpulse.operators.statements import with_statement
 from fleetpulse.plans.workload import TRAINING_CUTOFF
-from fleetpulse.sources.telemetry import Telemetry, as_utc
+from fleetpulse.sources.telemetry import Source, Telemetry, as_utc
 
 FOCUSES = ("memory", "cpu", "both")
 
@@ -57,95 +57,95 @@ def run_pressure_report(fleet: Telemetry, focus: str = "both") -> dict[str, Data
     return sections
 
 
-def pressure_report(spark: SparkSession, source: str) -> DataFrame:
+def pressure_report(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the server was short of worker threads or query memory, for every capture."""
     return _summary(Telemetry.open(spark, source))
 
 
-def thread_pressure(spark: SparkSession, source: str) -> DataFrame:
+def thread_pressure(spark: SparkSession, source: Source) -> DataFrame:
     """Worker threads in use and left at every capture, and the work that queues for them."""
     return pressure.thread_pressure(Telemetry.open(spark, source).captures)
 
 
-def semaphore_pressure(spark: SparkSession, source: str) -> DataFrame:
+def semaphore_pressure(spark: SparkSession, source: Source) -> DataFrame:
     """Query memory granted and left at every capture, and the queries that wait for it."""
     return pressure.semaphore_pressure(Telemetry.open(spark, source).captures)
 
 
-def memory_grants(spark: SparkSession, source: str) -> DataFrame:
+def memory_grants(spark: SparkSession, source: Source) -> DataFrame:
     """The query memory that requests hold or queue for, with what their session waits on."""
     fleet = Telemetry.open(spark, source)
     return pressure.memory_grants(fleet.captures, fleet.tasks)
 
 
-def cpu_requests(spark: SparkSession, source: str) -> DataFrame:
+def cpu_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Each capture's requests ranked by the workers and CPU they use, with their effective isolation level."""
     return _cpu_requests(Telemetry.open(spark, source))
 
 
-def threadpool_waits(spark: SparkSession, source: str) -> DataFrame:
+def threadpool_waits(spark: SparkSession, source: Source) -> DataFrame:
     """The tasks that are starved of a worker thread, numbered from the longest wait."""
     return waits.threadpool_waits(Telemetry.open(spark, source).tasks)
 
 
-def admin_connection_users(spark: SparkSession, source: str) -> DataFrame:
+def admin_connection_users(spark: SparkSession, source: Source) -> DataFrame:
     """Who else occupies the dedicated admin connection."""
     fleet = Telemetry.open(spark, source)
     return pressure.admin_connection_users(fleet.sessions, fleet.captures)
 
 
-def cpu_samples(spark: SparkSession, source: str) -> DataFrame:
+def cpu_samples(spark: SparkSession, source: Source) -> DataFrame:
     """The CPU time series in each capture's ring buffer."""
     fleet = Telemetry.open(spark, source)
     return ring.cpu_samples(fleet.ring_records, fleet.captures)
 
 
-def latest_cpu_sample(spark: SparkSession, source: str) -> DataFrame:
+def latest_cpu_sample(spark: SparkSession, source: Source) -> DataFrame:
     """The CPU load at the moment of each capture."""
     fleet = Telemetry.open(spark, source)
     return ring.latest_cpu_sample(fleet.ring_records, fleet.captures)
 
 
-def cpu_slices(spark: SparkSession, source: str) -> DataFrame:
+def cpu_slices(spark: SparkSession, source: Source) -> DataFrame:
     """The two hours of CPU use before each capture, in ten-minute slices."""
     fleet = Telemetry.open(spark, source)
     return ring.cpu_slices(ring.cpu_samples(fleet.ring_records, fleet.captures), fleet.captures)
 
 
-def cpu_forecast(spark: SparkSession, source: str, since: datetime = TRAINING_CUTOFF) -> DataFrame:
+def cpu_forecast(spark: SparkSession, source: Source, since: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Each server's recent hourly CPU load beside what its learned daily rhythm predicts."""
     return forecast_cpu(cpu_samples(spark, source), as_utc(since))
 
 
-def memory_notifications(spark: SparkSession, source: str) -> DataFrame:
+def memory_notifications(spark: SparkSession, source: Source) -> DataFrame:
     """The resource monitor's memory notifications, with the memory figures at that moment."""
     fleet = Telemetry.open(spark, source)
     return ring.memory_notifications(fleet.ring_records, fleet.captures)
 
 
-def oom_events(spark: SparkSession, source: str) -> DataFrame:
+def oom_events(spark: SparkSession, source: Source) -> DataFrame:
     """Out-of-memory events, with their resource pool and the memory figures at that moment."""
     fleet = Telemetry.open(spark, source)
     return ring.oom_events(fleet.ring_records, fleet.captures)
 
 
-def buffer_pool_usage(spark: SparkSession, source: str) -> DataFrame:
+def buffer_pool_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Which databases fill the buffer pool, and how densely their pages are packed."""
     fleet = Telemetry.open(spark, source)
     return memory.buffer_pool_usage(fleet.buffer_pages, fleet.db_catalog)
 
 
-def memory_clerk_usage(spark: SparkSession, source: str) -> DataFrame:
+def memory_clerk_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's memory broken down by its main consumers."""
     return memory.memory_clerk_usage(Telemetry.open(spark, source).captures)
 
 
-def cache_clock_activity(spark: SparkSession, source: str) -> DataFrame:
+def cache_clock_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Which caches are being swept under memory pressure, and how much they lose."""
     return memory.cache_clock_activity(Telemetry.open(spark, source).captures)
 
 
-def in_memory_usage(spark: SparkSession, source: str) -> DataFrame:
+def in_memory_usage(spark: SparkSession, source: Source) -> DataFrame:
     """The memory taken by in-memory tables, per consumer, per database and in total."""
     fleet = Telemetry.open(spark, source)
     eligible = inventory.eligible_databases(fleet.captures, fleet.db_catalog)

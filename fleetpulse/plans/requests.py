@@ -9,7 +9,7 @@ from fleetpulse.operators.catalog import with_database_name
 from fleetpulse.operators.hot_keys import is_crowded
 from fleetpulse.operators.presentation import sort_captures
 from fleetpulse.operators.statements import BATCH_PLAN, with_statement
-from fleetpulse.sources.telemetry import Telemetry
+from fleetpulse.sources.telemetry import Source, Telemetry
 
 DIAGNOSTIC_COLUMNS = [
     *REQUEST, "database_name", "status", "total_elapsed_time", "cpu_time", "logical_reads_mb", "eta", "wait_type",
@@ -18,7 +18,7 @@ DIAGNOSTIC_COLUMNS = [
 ]
 
 
-def request_diagnostics_report(spark: SparkSession, source: str) -> DataFrame:
+def request_diagnostics_report(spark: SparkSession, source: Source) -> DataFrame:
     """Every user request with memory grant, temp space, expected finish, statement and plan, longest-running first."""
     fleet = Telemetry.open(spark, source)
     rows = requests.request_diagnostics(fleet.requests, fleet.sessions, fleet.tasks, fleet.captures)
@@ -29,54 +29,54 @@ def request_diagnostics_report(spark: SparkSession, source: str) -> DataFrame:
     return sort_captures(rows, order, is_crowded(fleet.requests, CAPTURE)).selectExpr(*DIAGNOSTIC_COLUMNS)
 
 
-def running_statements(spark: SparkSession, source: str) -> DataFrame:
+def running_statements(spark: SparkSession, source: Source) -> DataFrame:
     """The statement that each request is running, cut out of its cached batch."""
     fleet = Telemetry.open(spark, source)
     return requests.running_statements(fleet.requests, fleet.plan_cache)
 
 
-def request_plans(spark: SparkSession, source: str) -> DataFrame:
+def request_plans(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's live plan, or else its cached statement and batch plans."""
     fleet = Telemetry.open(spark, source)
     return requests.request_plans(fleet.requests, fleet.plan_cache)
 
 
-def outer_commands(spark: SparkSession, source: str) -> DataFrame:
+def outer_commands(spark: SparkSession, source: Source) -> DataFrame:
     """The call that the client sent for each running request."""
     fleet = Telemetry.open(spark, source)
     return requests.outer_commands(fleet.requests, fleet.sessions)
 
 
-def request_vs_average(spark: SparkSession, source: str) -> DataFrame:
+def request_vs_average(spark: SparkSession, source: Source) -> DataFrame:
     """Each running statement's elapsed time against its historic mean."""
     fleet = Telemetry.open(spark, source)
     return requests.request_vs_average(fleet.requests, fleet.plan_cache)
 
 
-def task_totals(spark: SparkSession, source: str) -> DataFrame:
+def task_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The I/O, context switches and thread CPU of each request's tasks."""
     return usage.task_totals(Telemetry.open(spark, source).tasks).drop("tempdb_allocations", "tempdb_current")
 
 
-def tempdb_usage(spark: SparkSession, source: str) -> DataFrame:
+def tempdb_usage(spark: SparkSession, source: Source) -> DataFrame:
     """The temp space that each request or idle session has taken and still holds."""
     fleet = Telemetry.open(spark, source)
     return usage.tempdb_usage(fleet.requests, fleet.sessions, fleet.tasks)
 
 
-def counter_deltas(spark: SparkSession, source: str) -> DataFrame:
+def counter_deltas(spark: SparkSession, source: Source) -> DataFrame:
     """What each request consumed since the server's previous capture."""
     fleet = Telemetry.open(spark, source)
     return usage.counter_deltas(fleet.requests, fleet.tasks, predecessors(fleet.captures))
 
 
-def open_transactions(spark: SparkSession, source: str) -> DataFrame:
+def open_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Active user transactions with their age and the batch that their session is running."""
     fleet = Telemetry.open(spark, source)
     return transactions.open_transactions(fleet.captures, fleet.requests, fleet.plan_cache, fleet.db_catalog)
 
 
-def transaction_log_usage(spark: SparkSession, source: str) -> DataFrame:
+def transaction_log_usage(spark: SparkSession, source: Source) -> DataFrame:
     """The transaction log that each request or idle session has written, per database."""
     fleet = Telemetry.open(spark, source)
     return transactions.transaction_log_usage(fleet.captures, fleet.requests, fleet.db_catalog)

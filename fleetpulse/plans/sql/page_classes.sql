@@ -7,4 +7,5 @@ SELECT DISTINCT TRY_CAST(part AS BIGINT) AS page,
 FROM (SELECT unnest(string_split(description, ':')) AS part
       FROM (SELECT description FROM task_waits
             UNION SELECT waitresource FROM processes
+            UNION SELECT wait_resource FROM requests
             UNION SELECT resource_description FROM lock_requests))

@@ -9,7 +9,7 @@ from fleetpulse.models.slow_calls import flag_slow_calls
 from fleetpulse.operators import completions, errors, plan_cache
 from fleetpulse.operators.events import ACCEPTED, UNREADABLE_COLUMNS, count_unreadable
 from fleetpulse.sources.store import Store
-from fleetpulse.sources.telemetry import Telemetry, as_utc
+from fleetpulse.sources.telemetry import Source, Telemetry, as_utc
 
 COMPLETION_COLUMNS = [
     "event_id", "server", "event_name", "event_time", "cpu_time", "duration", "logical_reads", "object_name",
@@ -20,7 +20,7 @@ COMPLETION_COLUMNS = [
 TRAINING_CUTOFF = datetime(2024, 3, 25, tzinfo=UTC)
 
 
-def _completions(spark: SparkSession, source: str) -> DataFrame:
+def _completions(spark: SparkSession, source: Source) -> DataFrame:
     return completions.readable_completions(Telemetry.open(spark, source).event_log)
 
 
@@ -38,54 +38,54 @@ def run_duration_report(fleet: Telemetry, target: str) -> dict[str, DataFrame]:
     return {"summary": completions.duration_stats(detail), "unreadable": count_unreadable(unreadable), "detail": detail}
 
 
-def duration_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def duration_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Run-time statistics per server and called object."""
     return run_duration_report(Telemetry.open(spark, source), target or scratch_folder(spark, "durations"))["summary"]
 
 
-def completion_events(spark: SparkSession, source: str) -> DataFrame:
+def completion_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every readable completed call, batch and statement as a typed row."""
     return _completions(spark, source).selectExpr(*COMPLETION_COLUMNS)
 
 
-def user_completions(spark: SparkSession, source: str) -> DataFrame:
+def user_completions(spark: SparkSession, source: Source) -> DataFrame:
     """The completions of user sessions in user databases that took measurable time."""
     return completions.user_work(_completions(spark, source)).selectExpr(*COMPLETION_COLUMNS)
 
 
-def duration_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Median and tail run times per server and called object."""
     return completions.duration_percentiles(completions.user_work(_completions(spark, source)))
 
 
-def frequent_queries(spark: SparkSession, source: str, top: int = 100) -> DataFrame:
+def frequent_queries(spark: SparkSession, source: Source, top: int = 100) -> DataFrame:
     """The query shapes that the fleet executes most often."""
     return completions.frequent_queries(_completions(spark, source), top)
 
 
-def failed_call_traces(spark: SparkSession, source: str) -> DataFrame:
+def failed_call_traces(spark: SparkSession, source: Source) -> DataFrame:
     """Each call that failed, with how far it got before its first error."""
     log = Telemetry.open(spark, source).event_log
     return completions.failed_calls(errors.readable_errors(log), completions.readable_completions(log))
 
 
-def slow_call_detection(spark: SparkSession, source: str, since: datetime = TRAINING_CUTOFF) -> DataFrame:
+def slow_call_detection(spark: SparkSession, source: Source, since: datetime = TRAINING_CUTOFF) -> DataFrame:
     """The expected duration of each recent call, and whether it took more than ten times as long."""
     return flag_slow_calls(_completions(spark, source), as_utc(since))
 
 
-def execution_stats_report(spark: SparkSession, source: str) -> DataFrame:
+def execution_stats_report(spark: SparkSession, source: Source) -> DataFrame:
     """The cost per execution of every cached query, procedure, trigger and function."""
     fleet = Telemetry.open(spark, source)
     return plan_cache.execution_stats(fleet.plan_cache, fleet.db_catalog)
 
 
-def plan_regressions(spark: SparkSession, source: str) -> DataFrame:
+def plan_regressions(spark: SparkSession, source: Source) -> DataFrame:
     """Statements whose newest plan is slower than an earlier one, with the plan worth forcing."""
     return plan_cache.plan_regressions(Telemetry.open(spark, source).plan_cache)
 
 
-def plan_cache_triage(spark: SparkSession, source: str, top: int = 100, cost: str = "elapsed") -> DataFrame:
+def plan_cache_triage(spark: SparkSession, source: Source, top: int = 100, cost: str = "elapsed") -> DataFrame:
     """The fleet's costliest cached queries, the worst first, with what is wrong and what to do about it."""
     fleet = Telemetry.open(spark, source)
     return plan_cache.triage(fleet.plan_cache, fleet.db_catalog, top, cost).orderBy("rank").limit(top)

@@ -1,4 +1,4 @@
-"""Readers and writers for files in Parquet, ORC, JSON lines and CSV."""
+"""Readers and writers for files in Parquet, ORC, JSON lines and CSV, and a reader of bare XML event files."""
 
 from collections.abc import Sequence
 
@@ -33,6 +33,11 @@ BYTES_PER_BATCH = 256 * 1024**3
 # By default Spark passes over a file that was last changed a week before the newest one, such as a restored backup.
 OLDEST_FILE = "3650d"
 
+# How an event starts in an XML file, and what may surround the events: a declaration and enclosing elements.
+EVENT_OPENING = "<event "
+_BEFORE_FIRST_EVENT = r"\A\uFEFF?\s*(?:<|\z)"
+_AFTER_EVENT = r"</event>(?:\s*</[^<>]+>)*\s*\z"
+
 
 def _options(file_format: str) -> dict[str, str]:
     if file_format not in FORMAT_OPTIONS:
@@ -83,6 +88,29 @@ def stream_table(
     return reader.load(pattern, file_format, _schema(table), **_read_options(file_format))
 
 
+def stream_event_xml(spark: SparkSession, pattern: str) -> DataFrame:
+    """Files of ``<event ...>`` elements as a stream with the event log's columns, except for ``event_id``.
+
+    Files are cut at each opening tag, so a large one is read by many tasks and a cut-off event does not take the next
+    one with it. The server is the name of a file's folder, with or without ``server=`` before it.
+    """
+
+    def unescaped(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
+
+    folder = unescaped("split_part(_metadata.file_path, '/', -2)")
+    reader = spark.readStream.options(maxFileAge=OLDEST_FILE, maxBytesPerTrigger=BYTES_PER_BATCH)
+    pieces = reader.text(pattern, lineSep=EVENT_OPENING).where(~F.col("value").rlike(_BEFORE_FIRST_EVENT))
+    return pieces.select(
+        F.expr(f"IF(startswith({folder}, 'server='), {unescaped(f'substr({folder}, 8)')}, {folder}) AS server"),
+        F.regexp_extract("value", r"""\A[^>]*?\bname\s*=\s*["']([^"']*)["']""", 1).alias("event_name"),
+        F.concat(F.lit(EVENT_OPENING), F.regexp_replace("value", _AFTER_EVENT, "</event>")).alias("event_data"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("file_offset"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+
+
 def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Export ``rows`` to a new folder. An existing folder is an error and is left as it is."""
     rows.write.save(path, format=file_format, mode="errorifexists", **_options(file_format))

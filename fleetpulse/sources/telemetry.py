@@ -8,9 +8,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetpulse.sources.files import no_rows, read_table, table_path
 from fleetpulse.sources.schemas import SCHEMAS, VIEW_SCHEMAS
+from fleetpulse.sources.store import Store
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -22,6 +24,9 @@ LOAD_TIMES = {
     **dict.fromkeys(VIEW_SCHEMAS, "captured_at"),
 }
 
+# A landed table may be partitioned by the UTC date of its load time, in folders such as ``day=2024-03-10``.
+DAY_PARTITION = "day"
+
 
 class Telemetry:
     """The landed tables as DataFrames, repeated deliveries included.
@@ -46,7 +51,7 @@ class Telemetry:
         """``load`` returns a table by its name; ``spark.table`` will do for tables in a catalog."""
         self.spark = spark
         self._load = load
-        self._opened = cache(load)
+        self._opened = cache(lambda table: load(table).drop(DAY_PARTITION))
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
@@ -54,8 +59,10 @@ class Telemetry:
         return self._opened(table)
 
     @classmethod
-    def open(cls, spark: SparkSession, source: str, file_format: str = "parquet") -> Self:
-        """The tables in a landing folder, each at ``<source>/<table>.<file_format>``."""
+    def open(cls, spark: SparkSession, source: "Source", file_format: str = "parquet") -> "Telemetry":
+        """The tables in a landing folder, each at ``<source>/<table>.<file_format>``. Telemetry passes as it is."""
+        if isinstance(source, Telemetry):
+            return source
         return cls(spark, lambda table: read_table(spark, table, table_path(source, table, file_format), file_format))
 
     @classmethod
@@ -73,18 +80,41 @@ class Telemetry:
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
         return type(self)(self.spark, lambda table: tables[table] if table in tables else self._load(table))
 
+    def with_stored(self, target: str, since: datetime | None = None, until: datetime | None = None) -> Self:
+        """The same telemetry, but with the event log or views that a loading job keeps at ``target``.
+
+        Of these, only the days from ``since`` to ``until`` are opened.
+        """
+        store = Store(self.spark, target)
+        if SCHEMAS.keys().isdisjoint(store.current().tables):
+            raise ValueError(f"{target} holds no loaded event log or view")
+        first, last = _days(since, until)
+
+        def load(table: str) -> DataFrame:
+            version = store.current()
+            if table not in version.tables:
+                return self._load(table)
+            days = [day for day in version.partitions(table) if first <= day <= last]
+            return version.read(table, days).select(StructType.fromDDL(SCHEMAS[table]).names)
+
+        return type(self)(self.spark, load)
+
     def between(self, since: datetime | None = None, until: datetime | None = None) -> Self:
         """Only what was captured or landed from ``since`` up to, not including, ``until``.
 
-        Captures stay whole and the bounds reach the file scans. A time without a zone is UTC.
+        Captures stay whole, and the bounds reach the file scans and prune days. A time without a zone is UTC.
         """
 
         def load(table: str) -> DataFrame:
             rows = self._load(table)
-            if since and table in LOAD_TIMES:
+            if table not in LOAD_TIMES:
+                return rows
+            if since:
                 rows = rows.where(F.col(LOAD_TIMES[table]) >= as_utc(since))
-            if until and table in LOAD_TIMES:
+            if until:
                 rows = rows.where(F.col(LOAD_TIMES[table]) < as_utc(until))
+            if DAY_PARTITION in rows.columns:
+                rows = rows.where(F.col(DAY_PARTITION).between(*_days(since, until)))
             return rows
 
         return type(self)(self.spark, load)
@@ -104,6 +134,15 @@ class Telemetry:
         return [self.between(since, until) for since, until in pairwise([None, *cuts, None])]
 
 
+# What a report reads: a landing folder, or telemetry that has been opened and perhaps narrowed.
+Source = str | Telemetry
+
+
 def as_utc(time: datetime) -> datetime:
     """``time`` in UTC; a time without a zone is taken to be UTC already."""
     return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _days(since: datetime | None, until: datetime | None) -> tuple[str, str]:
+    """The first and last UTC date of a time span that may be open at either end."""
+    return as_utc(since or datetime.min).date().isoformat(), as_utc(until or datetime.max).date().isoformat()

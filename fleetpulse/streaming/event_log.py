@@ -11,7 +11,7 @@ from fleetpulse.sources.files import stream_table, table_pattern
 from fleetpulse.sources.store import Load, Store
 from fleetpulse.streaming.runner import run_stream
 
-EVENTS_TABLE = "events"
+EVENTS_TABLE = "event_log"
 QUARANTINE_TABLE = "event_quarantine"
 DELIVERIES_TABLE = "event_deliveries"
 
@@ -51,7 +51,7 @@ def ingest_event_files(
 ) -> Store:
     """Load the files matching ``pattern`` that no earlier run has loaded, optionally only events of one kind.
 
-    Each readable event is stored once in ``events``, and each other one with its reason and raw text in
+    Each readable event is stored once in ``event_log``, and each other one with its reason and raw text in
     ``event_quarantine``. ``event_deliveries`` counts what every file delivered, repeats included. Give each choice
     of ``event_name`` its own target.
     """

@@ -41,6 +41,7 @@ def test_list_describes_every_report(capsys):
         ("pressure {source} --focus memory", "grants"),
         ("health {source} --since 2024-03-10", "warn_unknown_architecture"),
         ("load-events {source}/event_log.parquet {target} --event-name rpc_completed", "accepted"),
+        ("import-xml {source}/*/*.xml {target}", "last_event_id"),
         ("load-view {source} {target} --view requests --paths {source}/requests.parquet", "requests_quarantine"),
     ],
 )
@@ -56,6 +57,14 @@ def test_results_are_exported_and_tables_can_be_inspected(source, tmp_path, caps
     assert "error_detail" in capsys.readouterr().out
 
 
+def test_a_report_reads_the_chosen_days_of_a_loaded_table(source, tmp_path, capsys):
+    main(["load-events", f"{source}/event_log.parquet", str(tmp_path)])
+    for since, has_rows in (("2024-03-10", True), ("2024-03-10T13:00", False), ("2024-03-11", False)):
+        capsys.readouterr()
+        main(["report", "error_totals", "nowhere", "--stored", str(tmp_path), "--since", since])
+        assert ("db1" in capsys.readouterr().out) == has_rows
+
+
 @pytest.mark.parametrize(
     "command",
     [
@@ -64,6 +73,8 @@ def test_results_are_exported_and_tables_can_be_inspected(source, tmp_path, caps
         "executing nowhere --filter colour red",
         "inventory nowhere --databases 0",
         "report error_totals nowhere --target somewhere",
+        "report error_totals nowhere --stored nowhere",
+        "report cpu_load_stream nowhere --since 2024-03-10",
         "report no_such_report nowhere",
     ],
 )

@@ -7,7 +7,7 @@ from fleetpulse.functions.pages import page_class
 from fleetpulse.keys import REQUEST
 from fleetpulse.operators import blocking, locks, usage, waits
 from fleetpulse.operators.captures import predecessors
-from fleetpulse.plans.contention import lock_tree
+from fleetpulse.plans.contention import lock_tree, waiter_blocker_report
 from tests import rows
 from tests.rows import at
 from tests.support import by_key, expected, frame, records, values
@@ -157,3 +157,32 @@ def test_deltas_ignore_resets_and_reused_ids(fleet_of):
     assert by_key(latest, "session_id", "interval_ms", "reads_delta", "cpu_delta", "tempdb_current_delta") == {
         51: (10_000, 15, 40, -5), 52: (10_000, None, 7, 0), 53: (None, None, None, None),
     }
+
+
+def test_wait_resources_lead_to_their_page_table_and_index(fleet_of):
+    targets = {
+        "KEY: 5:700 (8194443284a0)": ("KEY", "shop", None, "orders", "pk_orders"),
+        "ALLOCATION_UNIT: 5:902": ("ALLOCATION_UNIT", "shop", None, "orders", "pk_orders"),
+        "OBJECT: 5:10:0": ("OBJECT", "shop", None, "orders", None),
+        "RID: 5:1:10:0": ("RID", "shop", "*", None, None),
+        "2:1:8088": ("PAGE", None, "PFS", None, None),
+        "METADATA: database_id = 5": ("METADATA", None, None, None, None),
+        "5": (None, None, None, None, None),
+    }
+    waiting = [rows.request(n, wait_resource=resource) for n, resource in enumerate([*targets, "", " "])]
+    fleet = fleet_of(requests=waiting * 2, db_catalog=[rows.SHOP])
+    columns = ("resource_type", "database_name", "page_class", "object_name", "index_name")
+    assert by_key(locks.wait_targets(fleet.requests, fleet.db_catalog), "wait_resource", *columns) == targets
+
+
+def test_a_waiter_shows_its_page_on_request(spark, fleet_of):
+    tasks = [
+        rows.task("lock", 51, ("LCK_M_X", 5, "pagelock fileid=1 pageid=90 dbid=5 associatedObjectId=700")),
+        rows.task("latch", 51, ("PAGELATCH_UP", 5, "2:1:3")),
+        rows.task("other", 51, ("OLEDB", 5, "2:1:3")),
+    ]
+    fleet = fleet_of(sessions=[rows.session(51)], requests=[rows.request(51, blocking_session_id=52)], tasks=tasks)
+    report = waiter_blocker_report(spark, fleet, pages=True)
+    assert by_key(report, "task_address", "page_id", "page_class", "hobt_id") == {
+        "lock": (90, "*", 700), "latch": (3, "SGAM", None), "other": (None, None, None),
+    }

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetpulse import Store, Telemetry
@@ -63,6 +64,19 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample, sample_source)
     assert hashes.count("field(event_data") == 1
 
 
+def test_a_time_span_opens_only_its_days_of_a_partitioned_table(spark, tmp_path):
+    for day in range(3):
+        folder = tmp_path / "requests.parquet" / f"day={at(days=day).date()}"
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table("requests", [rows.request(day, captured_at=at(days=day))]), folder / "0.parquet")
+    fleet = Telemetry.open(spark, str(tmp_path))
+    assert (fleet.requests.count(), "day" in fleet.requests.columns) == (3, False)
+
+    # The damaged file is made up for the test: reading it would fail.
+    (folder / "1.parquet").write_text("not a table")
+    assert values(fleet.between(at(hours=1), at(hours=25)).requests, "session_id") == [1]
+
+
 def keyed(*pairs: tuple):
     return frame("day STRING, key BIGINT", list(pairs))
 

@@ -3,6 +3,7 @@
 import os
 import random
 import shutil
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from time import monotonic, sleep
@@ -10,14 +11,15 @@ from time import monotonic, sleep
 import pyarrow.parquet as pq
 import pytest
 
-from fleetpulse import Store
+from fleetpulse import Store, Telemetry
+from fleetpulse.plans.errors import error_totals
 from fleetpulse.reports import all_reports
 from fleetpulse.sources.files import stream_table
 from fleetpulse.sources.schemas import SCHEMAS
-from fleetpulse.streaming import cpu_load, deltas, event_log, schema_changes
+from fleetpulse.streaming import cpu_load, deltas, event_import, event_log, schema_changes
 from tests import rows
 from tests.rows import at
-from tests.support import assert_same_rows, by_key, expected, land, stopped, values
+from tests.support import assert_same_rows, by_key, expected, land, settings, stopped, values
 
 STREAMED_TABLES = {
     "event_log_ingest": "event_log",
@@ -73,6 +75,30 @@ def test_a_stream_starts_without_files_and_takes_up_ones_with_an_old_date(spark,
     assert events() == [2]
 
 
+def test_bare_xml_files_become_an_event_log_that_reports_can_read(spark, tmp_path):
+    def write(name: str, text: str) -> None:
+        (tmp_path / "xml" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "xml" / name).write_text(text, encoding="utf-8")
+
+    def run() -> Store:
+        return event_import.import_event_xml(spark, f"{tmp_path}/xml/*/*.xml", str(tmp_path / "target"))
+
+    # The cut-off event is made up for the test.
+    whole = rows.event_xml("error_reported", error_number=208, message="two\nlines 🚚")
+    cut_off = whole[:90]
+    write("db 1+a/0.xml", f'\ufeff<?xml version="1.0"?>\n<events>\n{whole}\n{cut_off}{whole}\n</events>\n')
+    with stopped(after_publishing=True):
+        run()
+    write("server=db%5C2/0.xml", whole * 300)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        fleet = Telemetry.empty(spark).with_stored(run().root)
+
+    events = by_key(fleet.event_log, "event_id", "server", "event_data")
+    assert Counter(events.values()) == {("db 1+a", whole): 2, ("db 1+a", cut_off): 1, ("db\\2", whole): 300}
+    totals = by_key(error_totals(spark, fleet), "server", "captured_errors", "readable_errors")
+    assert totals == {"db 1+a": (3, 2), "db\\2": (300, 300)}
+
+
 def test_the_audit_takes_the_host_of_the_login_that_was_active(spark, fleet_of, tmp_path):
     # The incomplete and cut-off notices are made up for the test.
     notices = [
