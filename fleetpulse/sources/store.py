@@ -55,6 +55,19 @@ class Version:
         """The table's rows. Partitions that are not asked for are not even listed."""
         return self._read_paths(table, self.paths(table, partitions))
 
+    def read_around(self, table: str, rows: DataFrame, partition_by: str, time: str | None = None) -> DataFrame:
+        """The partitions of the table that ``rows`` touch, each cut to the span of ``time`` that these have in it."""
+        if time is None:
+            return self.read(table, partitions_of(rows, partition_by))
+        by_partition = rows.groupBy(F.expr(_partition_name(partition_by)))
+        spans = by_partition.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).collect()
+        within = [
+            f"{time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+            for partition, first, last in spans
+            if first is not None and partition in self._folders(table)
+        ]
+        return self.read(table, [span[0] for span in spans]).where(" OR ".join([*within, f"{time} IS NULL"]))
+
     def _folders(self, table: str) -> dict[str, list[str]]:
         if table not in self.tables:
             raise LookupError(f"{self.root} has no table {table!r}")
@@ -114,19 +127,26 @@ class Load(Version):
                 self._folders(table)[_WHOLE_TABLE] = [written[table]]
 
     def insert_new(
-        self, table: str, rows: DataFrame, keys: list[str], partition_by: str, origin: DataFrame | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: list[str],
+        partition_by: str,
+        origin: DataFrame | None = None,
+        time: str | None = None,
     ) -> DataFrame:
         """Add the rows whose key is not stored yet, and return those.
 
-        Rows with one key must fall into one partition. Only the partitions that ``rows`` touch are searched, so
-        the cost follows the size of the load and not the length of the history. To learn which those are, ``rows``
-        are cached, unless an ``origin`` that is cheaper to scan covers the same partitions.
+        Rows with one key must fall into one partition, and agree in the column ``time`` if that is given. Only the
+        partitions and times that ``rows`` span are searched, so the cost follows the size of the load and not the
+        length of the history. To learn these, ``rows`` are cached, unless an ``origin`` that is cheaper to scan
+        covers the same.
         """
         self.create(table, rows.schema)
         if not self.partitions(table):
             return self.append(table, rows, partition_by)
         with cached(rows) if origin is None else nullcontext(origin) as probe:
-            stored = self.read(table, partitions_of(probe, partition_by))
+            stored = self.read_around(table, probe, partition_by, time)
             return self.append(table, absent_from(rows, stored, keys), partition_by)
 
     def merge(

@@ -38,8 +38,9 @@ def watch_cpu_load(ring_records: DataFrame, fleet: Telemetry, target: str, every
     """Keep ``cpu_windows`` current from a stream of the ring records of ``fleet``, counting each sample once."""
 
     def count_samples(load: Load, batch: DataFrame) -> None:
-        samples = ring.cpu_samples(batch, fleet.reopened().captures).selectExpr(*SAMPLE).distinct()
-        shares = load.insert_new(SAMPLES_TABLE, samples, SAMPLE, utc_date("event_time")).selectExpr(
+        samples = ring.cpu_samples(batch, fleet.reopened().captures, keep_repeats=True).selectExpr(*SAMPLE).distinct()
+        unseen = load.insert_new(SAMPLES_TABLE, samples, SAMPLE, utc_date("event_time"), time="event_time")
+        shares = unseen.selectExpr(
             "server",
             f"{period_start('event_time', ring.SLICE_MINUTES * MINUTE)} AS window_start",
             *(f"{share} AS {column}" for column, share in _SHARES.items()),

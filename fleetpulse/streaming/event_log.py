@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.cluster import cached, scratch_folder
-from fleetpulse.functions.times import DAY, period_start, utc_date
+from fleetpulse.functions.times import utc_date
 from fleetpulse.operators.events import ACCEPTED, classify_events
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.sources.files import stream_table, table_pattern
@@ -25,19 +25,20 @@ def _store_events(load: Load, batch: DataFrame) -> None:
     accepted = drop_repeats(classified, ["event_id"]).where(ACCEPTED).selectExpr(*_ORIGIN, "event_time", "event_data")
 
     # Validating the batch a second time into this small tally is cheaper than caching the text of all its events.
-    source = ["source_path", "landed_at", *_KIND, "file_name"]
-    reject = f"IF({ACCEPTED}, NULL, struct({', '.join(_ORIGIN)}, outcome, raw AS event_data))"
+    source = ["source_path", "landing_date", *_KIND, "file_name"]
+    reject = f"IF({ACCEPTED}, NULL, struct({', '.join(_ORIGIN)}, outcome, raw AS event_data)) AS reject"
     tally = (
-        classified.withColumns({"reject": F.expr(reject), "landed_at": F.expr(period_start("landed_at", DAY))})
+        classified.selectExpr("*", reject, f"{_LANDING_DATE} AS landing_date")
         .groupBy(*source, "reject")
-        .count()
+        .agg(F.expr("count(*) AS deliveries"), F.expr("array(min(landed_at), max(landed_at)) AS span"))
     )
     rejected = drop_repeats(tally.where("reject IS NOT NULL").selectExpr("reject.*"), ["event_id"])
-    deliveries = tally.groupBy(*source).agg(F.expr("sum(count) AS deliveries"))
+    deliveries = tally.groupBy(*source).agg(F.expr("sum(deliveries) AS deliveries"))
+    landings = tally.selectExpr("explode(span) AS landed_at")
     with cached(tally):
-        load.insert_new(EVENTS_TABLE, accepted, ["event_id"], _LANDING_DATE, origin=tally)
-        load.insert_new(QUARANTINE_TABLE, rejected, ["event_id"], _LANDING_DATE, origin=tally)
-        load.insert_new(DELIVERIES_TABLE, deliveries, ["source_path"], _LANDING_DATE, origin=tally)
+        load.insert_new(EVENTS_TABLE, accepted, ["event_id"], _LANDING_DATE, landings, "landed_at")
+        load.insert_new(QUARANTINE_TABLE, rejected, ["event_id"], _LANDING_DATE, landings, "landed_at")
+        load.insert_new(DELIVERIES_TABLE, deliveries, ["source_path"], "landing_date", tally)
 
 
 def ingest_event_files(

@@ -23,18 +23,23 @@ def _combine(summaries: DataFrame) -> DataFrame:
     return errors.combine_summaries(summaries, _PER, _EXAMPLES)
 
 
-def summarise_error_stream(log: DataFrame, fleet: Telemetry, target: str, every: str | None = None) -> Store:
+def summarise_error_stream(
+    log: DataFrame, fleet: Telemetry, target: str, every: str | None = None, period: int = HOUR
+) -> Store:
     """Keep ``hourly_errors`` current from a stream of the event log, with statements and names from ``fleet``.
 
-    Only errors that ``counted_errors`` has not seen are added to their hour, however long ago that was.
+    Only errors that ``counted_errors`` has not seen are added to their hour, however long ago that was. A summary
+    over another ``period``, in seconds, needs a target of its own.
     """
+    if period < 1:
+        raise ValueError("the period must be at least one second")
 
     def count_errors(load: Load, batch: DataFrame) -> None:
-        hour = f"{period_start('event_time', HOUR)} AS window_start"
+        window = f"{period_start('event_time', period)} AS window_start"
         lookups = fleet.reopened()
         resolved = errors.resolve_errors(errors.system_errors(batch), lookups.plan_cache, lookups.db_catalog)
-        detail = resolved.selectExpr("event_id", "event_time", hour, *errors.ERROR_KIND, *_EXAMPLES)
-        unseen = load.insert_new(COUNTED_TABLE, detail, ["event_id"], _DAY)
+        detail = resolved.selectExpr("event_id", "landed_at", "event_time", window, *errors.ERROR_KIND, *_EXAMPLES)
+        unseen = load.insert_new(COUNTED_TABLE, detail, ["event_id"], utc_date("landed_at"), time="landed_at")
         load.merge(SUMMARY_TABLE, errors.summarise_errors(unseen, _PER, _EXAMPLES), _combine, _DAY)
 
     return run_stream(log.where(F.col("event_name") == errors.ERROR_EVENT), SUMMARY_TABLE, target, count_errors, every)

@@ -41,7 +41,7 @@ def audit_schema_changes(messages: DataFrame, fleet: Telemetry, target: str, eve
                 (AUDIT_TABLE, audited.selectExpr(*AUDIT_COLUMNS, *_RAW)),
                 (QUARANTINE_TABLE, rejected.selectExpr("message_id", "server", "outcome", *_RAW)),
             ):
-                load.insert_new(table, rows, ["message_id"], _LANDING_DATE, origin=notices)
+                load.insert_new(table, rows, ["message_id"], _LANDING_DATE, notices, "landed_at")
 
     return run_stream(messages, AUDIT_TABLE, target, store_notices, every)
 
@@ -70,7 +70,7 @@ def merge_object_states(messages: DataFrame, target: str) -> DataFrame:
     store = Store(messages.sparkSession, target)
     changes = schema_changes.timed_changes(messages).drop("message_body", "outcome")
     with store.load() as load:
-        unseen = load.insert_new(CHANGES_TABLE, changes, ["message_id"], _LANDING_DATE, origin=messages)
+        unseen = load.insert_new(CHANGES_TABLE, changes, ["message_id"], _LANDING_DATE, messages, "landed_at")
         load.merge(STATE_TABLE, schema_changes.object_states(unseen), schema_changes.combine_states)
     return store.read(STATE_TABLE).drop("last_message_id")
 

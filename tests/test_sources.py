@@ -8,6 +8,7 @@ import pytest
 
 from fleetpulse import Store, Telemetry
 from fleetpulse.cluster import scratch_folder, shared_folder
+from fleetpulse.functions.times import utc_date
 from fleetpulse.plans.health import check_memory_pressure
 from fleetpulse.plans.workload import frequent_queries
 from fleetpulse.sources.files import FORMAT_OPTIONS, read_files, read_table, write_files
@@ -98,6 +99,17 @@ def test_only_unknown_keys_are_inserted(store):
     assert sorted(values(store.read("t", ["a", "z"]), "key")) == [1, 2, 3]
 
 
+def test_repeats_are_looked_for_only_within_the_times_of_the_load(store):
+    def timed(*hours: int | None):
+        return frame("key BIGINT, time TIMESTAMP", [(hour, hour and at(hours=hour)) for hour in hours])
+
+    day, arriving = utc_date("time"), timed(2, 3, 4, 26, 80, None)
+    with store.load() as load:
+        load.append("timed", timed(1, 2, 4, 5, 25, 26, 50, None), day)
+        assert set(values(load.read_around("timed", arriving, day, "time"), "key")) == {2, 4, 26, None}
+        assert sorted(values(load.insert_new("timed", arriving, ["key"], day, time="time"), "key")) == [3, 80]
+
+
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(store):
     untouched = store.current().paths("t", ["b"])
     with store.load() as load:
