@@ -39,9 +39,10 @@ def plain_timestamp(xml: str) -> Column:
 
 def plain_field(xml: str, name: str, child: str = "value") -> Column:
     """The ``value`` or ``text`` child of a plain event's first field of that name; null if absent or blank."""
-    pattern = f'="{name}"{_UP_TO_VALUE}(?P<value>(?:[^<]|</?frame)*)</value>'
+    # The layout is known to be plain, so one character decides every choice here. Such patterns match fastest.
+    pattern = f'name="{name}"[^</]*<(?:type[^<]*<)?value>(?P<value>[^<]*(?:</?frame[^<]*)*)'
     if child == "text":
-        pattern += f"(?:{_GAP}<text>(?P<text>[^<]*))?"
+        pattern += f"</value>(?:{_GAP}<text>(?P<text>[^<]*))?"
 
     @F.arrow_udf(StringType())
     def field(documents: pa.Array) -> pa.Array:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.facts import lookup
 from fleetpulse.functions.text import extract, integer
 from fleetpulse.keys import DATABASE, OBJECT
+from fleetpulse.operators.hot_keys import look_up
 
 # The hidden database of system objects, which no catalog lists.
 RESOURCE_DATABASE_ID = 32767
@@ -75,8 +76,8 @@ def with_agent_job(rows: DataFrame, catalog: DataFrame, program: str = "program_
     job, step = ["server", "job_id"], ["server", "job_id", "step_id"]
     return (
         rows.selectExpr("*", f"{job_id} AS job_id", f"{step_id} AS step_id")
-        .join(steps.groupBy(*job).agg(F.expr("min(job_name) AS job_name")), job, "left")
-        .join(steps.groupBy(*step).agg(F.expr("min(step_name) AS step_name")), step, "left")
+        .transform(look_up, steps.groupBy(*job).agg(F.expr("min(job_name) AS job_name")), job)
+        .transform(look_up, steps.groupBy(*step).agg(F.expr("min(step_name) AS step_name")), step)
         .selectExpr(
             "*",
             f"""CASE WHEN job_id IS NOT NULL THEN '{JOB_LABEL}' || job_name

@@ -92,6 +92,17 @@ def with_database_counts(profiles: DataFrame, eligible: DataFrame) -> DataFrame:
     return profiles.join(counts, CAPTURE, "left").fillna(0, ["database_count", "eligible_count"])
 
 
+def server_settings(captures: DataFrame) -> DataFrame:
+    """Every setting at each capture, as configured and as running; ``is_pending`` if it awaits a restart."""
+    return capture_entries(captures, "config").selectExpr(
+        *CAPTURE,
+        "name AS setting_name",
+        "value AS configured_value",
+        "value_in_use",
+        "(value != value_in_use) IS TRUE AS is_pending",
+    )
+
+
 def config_drift(captures: DataFrame) -> DataFrame:
     """The history of every setting: one row per stretch of captures in which it kept its values."""
     setting = ["server", "setting_name"]

@@ -46,15 +46,20 @@ def running_statements(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
     return with_statement(drop_repeats(requests, REQUEST), plan_cache).selectExpr(*REQUEST, "statement", "is_fallback")
 
 
-def with_plans(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
-    """Add ``statement_plan``, ``batch_plan`` and ``plan_source``.
+def with_cache_entries(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
+    """Add the ``plans`` and ``query_stats`` of each request's batch. A list that goes unused is never read."""
+    timings = only("stats", "kind", "plan_handle", *REQUEST_OFFSETS, "execution_count", "total_elapsed_time")
+    return with_batch(requests, plan_cache, "plans", f"filter({timings}, entry -> entry.kind = 'query') AS query_stats")
+
+
+def with_plans(requests: DataFrame) -> DataFrame:
+    """Add ``statement_plan``, ``batch_plan`` and ``plan_source`` to requests ``with_cache_entries``.
 
     Both plans are the live plan if that still belongs to the request's statement, and otherwise the cached ones.
     """
     is_current = " AND ".join(f"live_plan.{field} = {field}" for field in ("plan_handle", *REQUEST_OFFSETS))
     return (
         requests.selectExpr("*", f"IF({is_current}, live_plan.query_plan, NULL) AS live")
-        .transform(with_batch, plan_cache, "plans")
         .selectExpr("*", f"coalesce(live, {STATEMENT_PLAN}) AS statement_plan")
         .selectExpr(
             "* EXCEPT (live, plans)",
@@ -66,7 +71,7 @@ def with_plans(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
 
 def request_plans(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
     """The live or cached plans of each request."""
-    planned = with_plans(drop_repeats(requests, REQUEST), plan_cache)
+    planned = with_plans(with_cache_entries(drop_repeats(requests, REQUEST), plan_cache))
     return planned.selectExpr(*REQUEST, "plan_source", "statement_plan", "batch_plan")
 
 
@@ -83,24 +88,19 @@ def outer_commands(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     return with_outer_command(buffered).selectExpr(*REQUEST, "start_time", "outer_command")
 
 
-def with_average_time(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
-    """Add the ``execution_count`` and ``avg_elapsed_ms`` of earlier runs of each statement with the same plan."""
-    timings = only("stats", "kind", "plan_handle", *REQUEST_OFFSETS, "execution_count", "total_elapsed_time")
-    return (
-        with_batch(requests, plan_cache, f"filter({timings}, entry -> entry.kind = 'query') AS query_stats")
-        .selectExpr("*", f"{cached_entry('query_stats')} AS history")
-        .selectExpr(
-            "* EXCEPT (query_stats, history)",
-            "history.execution_count",
-            f"{quotient('history.total_elapsed_time', 'history.execution_count')} div 1000 AS avg_elapsed_ms",
-        )
+def with_average_time(requests: DataFrame) -> DataFrame:
+    """Add to requests ``with_cache_entries`` the ``execution_count`` and ``avg_elapsed_ms`` of their earlier runs."""
+    return requests.selectExpr("*", f"{cached_entry('query_stats')} AS history").selectExpr(
+        "* EXCEPT (query_stats, history)",
+        "history.execution_count",
+        f"{quotient('history.total_elapsed_time', 'history.execution_count')} div 1000 AS avg_elapsed_ms",
     )
 
 
 def request_vs_average(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
     """How long each request has run, against the mean of earlier runs."""
     return (
-        with_average_time(drop_repeats(requests, REQUEST), plan_cache)
+        with_average_time(with_cache_entries(drop_repeats(requests, REQUEST), plan_cache))
         .selectExpr(*REQUEST, f"{elapsed_ms('start_time')} AS elapsed_ms", "execution_count", "avg_elapsed_ms")
         .selectExpr("*", "elapsed_ms - avg_elapsed_ms AS excess_ms")
     )

@@ -32,6 +32,7 @@ def run_fleet_inventory(fleet: Telemetry, database_ids: Sequence[int] | None = N
         backups = backups.join(names, ["server", "database_name"], "left_semi").selectExpr(*backups.columns)
     return {
         "servers": _profiles(captures, eligible),
+        "settings": inventory.server_settings(captures),
         "databases": inventory.in_scope(storage.database_inventory(captures, catalog), scope),
         "files": inventory.in_scope(storage.database_files(captures, catalog), scope),
         "volumes": storage.volume_space(captures),
@@ -57,6 +58,11 @@ def server_profile(spark: SparkSession, source: Source) -> DataFrame:
     return inventory.server_profile(Telemetry.open(spark, source).captures)
 
 
+def server_settings(spark: SparkSession, source: Source) -> DataFrame:
+    """Every setting as configured and as running, which shows the changes that still wait for a restart."""
+    return inventory.server_settings(Telemetry.open(spark, source).captures)
+
+
 def config_drift(spark: SparkSession, source: Source) -> DataFrame:
     """When each setting of each server held which value."""
     return inventory.config_drift(Telemetry.open(spark, source).captures)

@@ -114,7 +114,8 @@ def cpu_slices(spark: SparkSession, source: Source) -> DataFrame:
 
 def cpu_forecast(spark: SparkSession, source: Source, since: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Each server's recent hourly CPU load beside what its learned daily rhythm predicts."""
-    return forecast_cpu(cpu_samples(spark, source), as_utc(since))
+    fleet = Telemetry.open(spark, source)
+    return forecast_cpu(ring.cpu_samples(fleet.ring_records, fleet.captures, keep_repeats=True), as_utc(since))
 
 
 def memory_notifications(spark: SparkSession, source: Source) -> DataFrame:

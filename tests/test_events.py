@@ -61,7 +61,8 @@ def random_event(rng: random.Random) -> str:
     body = ""
     for name in rng.choices("abcd", k=rng.randrange(5)):
         tag = rng.choice(["data", "action"])
-        unusual = [f"name='{name}' >", f'name="{name}" package="p">\n<type name="a"/>']
+        unusual = [f"name='{name}' >", f'name="{name}" package="b">\n<type name="a"/>']
+        unusual.append(f'name="{name}" package="c">')
         opening = rng.choice([f'name="{name}">'] * 8 + unusual)
         label = f"<text>{text()}</text>" if rng.random() < 0.3 else ""
         value = f"<value>{text()}</value>" if rng.random() < 0.95 else rng.choice(["", "<value/>"])

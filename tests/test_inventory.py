@@ -85,7 +85,7 @@ def test_the_inventory_shows_the_latest_full_capture_within_its_scope(fleet):
     assert set(values(sections.pop("backups"), "database_name")) == {"base1", "base7"}
     assert values(sections.pop("replicas"), "database_id") == [7]
     assert {name: section.count() for name, section in sections.items()} == dict.fromkeys(
-        ("databases", "volumes", "growth", "linked_servers", "pools", "triggers", "features"), 0
+        ("settings", "databases", "volumes", "growth", "linked_servers", "pools", "triggers", "features"), 0
     )
 
 
