@@ -9,7 +9,7 @@ from fleetpulse.functions.times import iso_time
 from fleetpulse.operators.catalog import with_agent_job, with_database_name, with_object_name
 from fleetpulse.operators.events import ACCEPTED, parse_events
 from fleetpulse.operators.graphs import components
-from fleetpulse.operators.hot_keys import look_up
+from fleetpulse.operators.hot_keys import is_crowded, look_up
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.statements import FRAME_OFFSETS, with_batch, with_statement
 
@@ -135,7 +135,8 @@ def object_groups(deadlocks: DataFrame) -> DataFrame:
         .groupBy("server", "source", "target")
         .agg(F.expr("count(*) AS deadlocks"))
     )
-    members = components(links.drop("deadlocks"), ["server"]).toDF("server", "object_name", "group_name")
+    connected = components(links.drop("deadlocks"), ["server"], is_crowded(links, ["server"]))
+    members = connected.toDF("server", "object_name", "group_name")
     sizes = members.groupBy("server", "group_name").agg(F.expr("count(*) AS group_size"))
     counts = links.groupBy("server", F.expr("source AS object_name")).agg(F.expr("sum(deadlocks) AS deadlocks"))
     return (

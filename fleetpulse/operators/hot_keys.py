@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 
 from fleetpulse.cluster import checkpoint
 
-# The session setting for the most rows of one group that a window may put into one task, and its default.
+# The session setting for the most rows of one group that may be put into one task, and its default. At that size
+# the costliest step, counting through a blocking graph, takes about 300 MB.
 GROUP_ROWS_SETTING = "spark.fleetpulse.groupRowsPerTask"
-GROUP_ROWS = 50_000
+GROUP_ROWS = 32_768
 
 
-def is_crowded(table: DataFrame, keys: list[str]) -> bool:
-    """Whether any group of ``table`` has too many rows for one task. This scans the key columns once."""
+def crowded_keys(table: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys of the groups that have too many rows for one task."""
     limit = int(table.sparkSession.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
-    return not table.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+    return table.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+
+
+def is_crowded(table: DataFrame, keys: list[str]) -> bool:
+    """Whether ``table`` has any ``crowded_keys``. This scans the key columns once."""
+    return not crowded_keys(table, keys).isEmpty()
 
 
 def look_up(rows: DataFrame, entries: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
