@@ -12,6 +12,7 @@ from fleetpulse.operators.sessions import SLEEPING_LEVELS, Selection, SessionFil
 from fleetpulse.plans import activity, deadlocks, errors, executing, health, inventory, pressure, snapshots, workload
 from fleetpulse.plans.enrichments import ENRICHMENTS
 from fleetpulse.reports import all_reports
+from fleetpulse.sources.buckets import BUCKETED_JOINS, save_bucketed
 from fleetpulse.sources.files import FORMAT_OPTIONS, write_files
 from fleetpulse.sources.schemas import VIEW_SCHEMAS
 from fleetpulse.sources.store import Store
@@ -29,6 +30,10 @@ def _fleet(args: argparse.Namespace) -> Telemetry:
     fleet = Telemetry.open(_spark(), args.source, args.input_format)
     for target in args.stored:
         fleet = fleet.with_stored(target, args.since, args.until)
+    if args.bucketed:
+        fleet = fleet.with_database(args.bucketed)
+        for setting, value in BUCKETED_JOINS.items():
+            fleet.spark.conf.set(setting, value)
     return fleet.between(args.since, args.until)
 
 
@@ -57,7 +62,7 @@ def _report(args: argparse.Namespace) -> Results:
         raise ValueError(f"{args.name} does not take --{unsupported[0]}")
     if parameters["source"].annotation == Source:
         return {args.name: report(_spark(), _fleet(args), **options)}
-    if args.since or args.until or args.stored or args.input_format != "parquet":
+    if args.since or args.until or args.stored or args.bucketed or args.input_format != "parquet":
         raise ValueError(f"{args.name} takes up all the Parquet files of its landing folder, and nothing else")
     return {args.name: report(_spark(), args.source, **options)}
 
@@ -145,6 +150,12 @@ def _load_view(args: argparse.Namespace) -> Results:
     return {table: store.read(table) for table in (args.view, snapshots.quarantine_table(args.view))}
 
 
+def _bucket_views(args: argparse.Namespace) -> Results:
+    """Append the session views to bucketed catalog tables, on which reports shuffle far less."""
+    save_bucketed(_fleet(args), args.database, args.buckets)
+    return {}
+
+
 def _tables(args: argparse.Namespace) -> Results:
     """Show or compact the tables at a target, or list its folders that are no longer in use."""
     store = Store(_spark(), args.target)
@@ -172,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--since", type=datetime.fromisoformat, help="leave out what was captured or landed earlier")
     source.add_argument("--until", type=datetime.fromisoformat, help="leave out what was captured or landed from then")
     source.add_argument("--stored", nargs="+", default=[], metavar="TARGET", help="prefer the tables loaded there")
+    source.add_argument("--bucketed", metavar="DATABASE", help="prefer the tables of this catalog database")
     target.add_argument("target", help="the folder of the stored tables")
     reads, stores = [source, formats, output], [source, target, formats, output]
     every = {"metavar": "INTERVAL", "help": "keep streaming, looking for new files this often, such as '1 minute'"}
@@ -232,6 +244,10 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(_load_view, stores)
     options.add_argument("--view", choices=VIEW_SCHEMAS, required=True)
     options.add_argument("--paths", nargs="+", required=True)
+
+    options = command(_bucket_views, [source, formats])
+    options.add_argument("database", help="an existing database of the Spark catalog")
+    options.add_argument("--buckets", type=int, required=True, help="about as many as the cluster has cores")
     return parser
 
 

@@ -7,9 +7,11 @@ within one server. Every join and grouping starts from one of these lists so tha
 CAPTURE = ["server", "captured_at"]
 SESSION = [*CAPTURE, "session_id"]
 REQUEST = [*SESSION, "request_id"]
-TASK = [*CAPTURE, "task_address"]
 TRANSACTION = [*CAPTURE, "transaction_id"]
 
+# The address alone is unique in a capture. Naming the request too, which may be null, keeps its tasks together.
+TASK = [*REQUEST, "task_address"]
+
 DATABASE = ["server", "database_id"]
 OBJECT = [*DATABASE, "object_id"]
 BATCH = ["server", "sql_handle"]

@@ -91,6 +91,7 @@ def with_template(shapes: DataFrame) -> DataFrame:
 def _add_up(groups: GroupedData, *of_commonest: str) -> DataFrame:
     """Merge counts of messages, keeping the given columns of the most frequent message."""
     return groups.agg(
+        F.expr("count(*) AS merged_rows"),
         F.expr("min(error_number) AS error_number"),
         F.expr("sum(errors) AS errors"),
         F.expr("sum(messages) AS messages"),
@@ -115,6 +116,9 @@ def count_by_template(errors: DataFrame) -> DataFrame:
         "*", f"{_shape('example')} AS shape", "bigint(example IS NOT NULL) AS messages", "-errors AS example_rank"
     )
     templated = with_template(_add_up(shaped.groupBy("shape"), "example"))
-    return _add_up(templated.groupBy(F.lower("template")), "example", "template").selectExpr(
+    merged = _add_up(templated.groupBy(F.lower("template")), "example", "template", "shape")
+    # A learned slot that brings no two shapes together has only hidden words.
+    proven = merged.withColumn("template", F.expr("IF(merged_rows > 1, template, shape)"))
+    return _add_up(proven.groupBy(F.lower("template")), "example", "template").selectExpr(
         "template", "error_number", "errors", "messages", "first_time", "last_time", "example"
     )

@@ -228,7 +228,7 @@ def partitions_of(rows: DataFrame, partition_by: str) -> list[str]:
 def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """The ``rows`` whose key ``stored`` lacks. Nulls in a key are equal."""
     same_key = " AND ".join(f"new.{key} <=> old.{key}" for key in keys)
-    return rows.alias("new").join(stored.alias("old"), F.expr(same_key), "left_anti")
+    return rows.alias("new").join(stored.select(*keys).distinct().alias("old"), F.expr(same_key), "left_anti")
 
 
 def _partition_name(partition_by: str) -> str:

@@ -80,6 +80,17 @@ class Telemetry:
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
         return type(self)(self.spark, lambda table: tables[table] if table in tables else self._load(table))
 
+    def with_database(self, database: str) -> Self:
+        """The same telemetry, but with those tables that the catalog ``database`` holds under their names."""
+        if not self.spark.catalog.databaseExists(database):
+            raise ValueError(f"the catalog has no database {database!r}")
+
+        def load(table: str) -> DataFrame:
+            name = f"{database}.{table}"
+            return self.spark.table(name) if self.spark.catalog.tableExists(name) else self._load(table)
+
+        return type(self)(self.spark, load)
+
     def with_stored(self, target: str, since: datetime | None = None, until: datetime | None = None) -> Self:
         """The same telemetry, but with the event log or views that a loading job keeps at ``target``.
 

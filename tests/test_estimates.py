@@ -144,10 +144,12 @@ def test_templates_recover_the_patterns_that_made_the_messages(spark):
     raised = [(50001, f"Table {a} was archived by job {b} today.") for a in names for b in names]
     raised += [(50001, "Sign-in was refused."), (50001, "sign-in was  refused. "), (50001, "Quota hit."), (1, None)]
     raised += [(n % 2 or None, f"Key ({n}) isn't in 'dbo.{name}' at 0x1F{n}.") for n, name in enumerate(names)]
+    raised += [(50001, "Table stock was archived by job zones today. Please call support.")]
     raised += [(9, "Retry: " + "step failed; " * n) for n in (5, 5000)]
     schema = "error_number BIGINT, message STRING, event_time TIMESTAMP"
     assert by_key(count_by_template(frame(schema, raised)), "template", "errors") == {
         "Table <*> was archived by job <*> today.": 49,
+        "Table stock was archived by job zones today. Please call support.": 1,
         "Sign-in was refused.": 2,
         "Quota hit.": 1,
         "Key (<*>) isn't in <*> at <*>.": 7,

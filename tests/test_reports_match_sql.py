@@ -34,7 +34,7 @@ NEVER_NULL = {
     "processes": rows.thread(0).keys(),
     "sessions": rows.session(0).keys() - {"host_name", "program_name", "last_request_end_time"},
     "requests": rows.request(0).keys(),
-    "tasks": TASK,
+    "tasks": [*CAPTURE, "task_address"],
     "lock_requests": rows.lock("").keys() - {"resource_associated_entity_id"},
     "ring_records": [*CAPTURE, "ring_buffer_type", "ticks"],
     "buffer_pages": CAPTURE,
