@@ -11,7 +11,7 @@ SELECT server, captured_at, database_id, name AS database_name, recovery_model,
        list_sum([f.size FOR f IN own IF f.type_desc = 'ROWS'])::BIGINT * 8 // 1024 AS data_mb,
        coalesce(list_sum([f.size FOR f IN own IF f.type_desc = 'FILESTREAM'])::BIGINT * 8 // 1024, 0) AS filestream_mb,
        size_kb // 1024 AS log_mb, used_kb // 1024 AS log_used_mb,
-       (200 * used_kb + size_kb) // (2 * size_kb) AS log_used_pct,
+       (200 * used_kb + sign(used_kb) * size_kb) // (2 * size_kb) AS log_used_pct,
        coalesce(version_kb // 1024, 0) AS version_store_mb,
        coalesce(target_recovery_time, 0) > 0 AS indirect_checkpoint
 FROM figures

@@ -8,9 +8,9 @@ WITH sized AS (
 )
 SELECT server, captured_at, os_reserve_mb, stacks_mb,
        CASE WHEN spare IS NULL OR ram_mb <= 32768 THEN spare
-            WHEN property['EditionID'] IN ('284895786', '1293598313') THEN least(trunc(spare), 65536)
-            WHEN property['EditionID'] = '-1534726760' THEN least(trunc(spare), 131072)
-            WHEN property['EngineEdition'] IN ('3', '8') THEN spare END AS recommended_mb,
+            WHEN edition_id IN (284895786, 1293598313) THEN least(trunc(spare), 65536)
+            WHEN edition_id = -1534726760 THEN least(trunc(spare), 131072)
+            WHEN engine_edition IN (3, 8) THEN spare END AS recommended_mb,
        configured['max server memory (MB)'] AS max_mb,
        CASE WHEN stacks_mb IS NULL THEN 'warn_unknown_architecture'
             WHEN max_mb > recommended_mb THEN 'warn_above_recommended'

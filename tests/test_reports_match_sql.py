@@ -2,12 +2,14 @@
 
 import random
 import re
+from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from fleetpulse import plain_sql
-from fleetpulse.keys import BATCH, CAPTURE, DATABASE, REQUEST, SESSION, TASK
+from fleetpulse.keys import BATCH, CAPTURE, DATABASE, REQUEST, SESSION
 from fleetpulse.operators.hot_keys import GROUP_ROWS_SETTING
 from fleetpulse.reports import all_reports
 from fleetpulse.sources.schemas import SCHEMAS
@@ -22,9 +24,13 @@ CHECKED_OTHERWISE = {
 # Rows with the same key are copies of each other. The two tables that are keyed by name hold no copies.
 KEYS = {
     "event_log": ["event_id"], "ddl_messages": ["message_id"], "captures": CAPTURE, "sessions": SESSION,
-    "requests": REQUEST, "tasks": TASK, "plan_cache": BATCH, "db_catalog": DATABASE,
+    "requests": REQUEST, "tasks": [*CAPTURE, "task_address"], "plan_cache": BATCH, "db_catalog": DATABASE,
 }
 WITHOUT_COPIES = ("plan_cache", "db_catalog")
+FLEET_WIDE_IDS = ("event_id", "message_id")
+
+# Plain SQL has no XML parser, so damage to these columns is tested elsewhere.
+XML_COLUMNS = ("event_data", "message_body", "record")
 
 # The columns that a collector always fills, and the key fields of the nested lists.
 NEVER_NULL = {
@@ -34,7 +40,7 @@ NEVER_NULL = {
     "processes": rows.thread(0).keys(),
     "sessions": rows.session(0).keys() - {"host_name", "program_name", "last_request_end_time"},
     "requests": rows.request(0).keys(),
-    "tasks": [*CAPTURE, "task_address"],
+    "tasks": KEYS["tasks"],
     "lock_requests": rows.lock("").keys() - {"resource_associated_entity_id"},
     "ring_records": [*CAPTURE, "ring_buffer_type", "ticks"],
     "buffer_pages": CAPTURE,
@@ -65,25 +71,59 @@ def with_gaps(record: dict, keep, rng: random.Random, share: float) -> dict:
     return {name: value(name, old) for name, old in record.items()}
 
 
-def twin_fleet(table: str, records: list[dict], share: float = 0.08) -> list[dict]:
-    """The same ids and times on other servers, with gaps and repeated deliveries."""
-    twins = []
+def with_surprises(record: dict, keep, rng: random.Random, seen: dict[tuple, list], share: float) -> dict:
+    """``record`` with a share of its values swapped for others ``seen`` under their name, or for edge cases."""
+
+    def nested(name: str, entry: dict) -> dict:
+        return with_surprises(entry, list(entry)[: KEY_FIELDS.get(name, 1)], rng, seen, share)
+
+    def edge_cases(old) -> list:
+        if type(old) is int:
+            return [0, 1, -1, -old, old + 1, 2**31 - 1]
+        if isinstance(old, str):
+            return ["", " ", f" {old}", f"{old}  ", old.upper(), old.lower(), old[: len(old) // 2], f"{old}🚚"]
+        return [old + timedelta(milliseconds=n) for n in (-1, 1, 10**9)] if isinstance(old, datetime) else [old]
+
+    def value(name: str, old):
+        if isinstance(old, list):
+            return [nested(name, entry) for entry in old]
+        if isinstance(old, dict):
+            return nested(name, old)
+        if old is None or name in keep or name in XML_COLUMNS:
+            return old
+        alike = seen[name, type(old)]
+        alike.append(old)
+        return rng.choice(rng.choice([alike, edge_cases(old)])) if rng.random() < share else old
+
+    return {name: value(name, old) for name, old in record.items()}
+
+
+def twin_fleet(table: str, records: list[dict], twin: int, surprises: float = 0, share: float = 0.08) -> list[dict]:
+    """The same ids and times on other servers, with gaps, repeated deliveries and a share of ``surprises``."""
+    keys, rng, seen = KEYS.get(table, []), random.Random(f"{table} {twin}"), defaultdict(list)
+    altered, twins = {}, []
     for number, record in enumerate(records):
-        rng = random.Random(str([record[key] for key in KEYS[table]]) if table in KEYS else number)
-        twin = with_gaps(record, NEVER_NULL[table], rng, share) | {"server": f"{record['server']}-twin"}
-        twin |= {key: -record[key] - 1 for key in ("event_id", "message_id") if key in record}
-        twins += [twin] * (1 if table in WITHOUT_COPIES or rng.random() > share else 3)
+        identity = tuple(record[key] for key in keys) or number
+        if identity not in altered:
+            changed = with_surprises(record, {*keys, *CAPTURE}, rng, seen, surprises)
+            changed = with_gaps(changed, NEVER_NULL[table], rng, share) | {"server": f"{record['server']}-twin{twin}"}
+            altered[identity] = changed | {key: record[key] - twin * 10**12 for key in FLEET_WIDE_IDS if key in record}
+        twins += [altered[identity]] * (1 if table in WITHOUT_COPIES or rng.random() > share else 3)
     return twins
 
 
 @pytest.fixture(scope="module")
 def source(spark, sample_source, tmp_path_factory):
-    """The sample fleet beside its twin, so that a join which forgets the server or trusts a value shows up."""
-    folder = tmp_path_factory.mktemp("two-fleets")
+    """The sample fleet beside two twins, so that a join which forgets the server or trusts a value shows up.
+
+    The twins' damaged values are made up for the test.
+    """
+    folder = tmp_path_factory.mktemp("three-fleets")
     for table in SCHEMAS:
         original = pq.read_table(f"{sample_source}/{table}.parquet")
         land(folder, table, original)
-        land(folder, table, twin_fleet(table, original.to_pylist()))
+        land(folder, table, twin_fleet(table, original.to_pylist(), 1))
+        land(folder, table, twin_fleet(table, original.to_pylist(), 2, surprises=0.15))
     return str(folder)
 
 
