@@ -52,11 +52,7 @@ def _records(ring: DataFrame, buffer_type: str, fields: str) -> DataFrame:
     return parse_xml(_buffer(ring, buffer_type).distinct(), "record", "Record", fields).where("is_well_formed")
 
 
-def cpu_samples(ring: DataFrame, captures: DataFrame, keep_repeats: bool = False) -> DataFrame:
-    """The once-a-minute CPU readings that each capture saw, placed in time by the capture's clock.
-
-    A caller to whom repeated deliveries make no difference saves a shuffle with ``keep_repeats``.
-    """
+def _cpu_readings(ring: DataFrame, keep_repeats: bool) -> DataFrame:
     health = "document.SchedulerMonitorEvent.SystemHealth"
     fields = """_id STRING,
         SchedulerMonitorEvent STRUCT<SystemHealth STRUCT<ProcessUtilization STRING, SystemIdle STRING>>"""
@@ -87,15 +83,24 @@ def cpu_samples(ring: DataFrame, captures: DataFrame, keep_repeats: bool = False
             number("server_pct", f"{health}.ProcessUtilization"),
             number("idle_pct", f"{health}.SystemIdle"),
         )
-        .transform(with_capture_facts, captures, "ms_ticks", how="inner")
-        .selectExpr(*CAPTURE, "record_id", _EVENT_TIME, "server_pct", "idle_pct", "100 - idle_pct AS total_pct")
+        .selectExpr("*", "100 - idle_pct AS total_pct")
     )
 
 
+def cpu_samples(ring: DataFrame, captures: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """The once-a-minute CPU readings that each capture saw, placed in time by the capture's clock.
+
+    A caller to whom repeated deliveries make no difference saves a shuffle with ``keep_repeats``.
+    """
+    clocked = with_capture_facts(_cpu_readings(ring, keep_repeats), captures, "ms_ticks", how="inner")
+    return clocked.selectExpr(*CAPTURE, "record_id", _EVENT_TIME, "server_pct", "idle_pct", "total_pct")
+
+
 def latest_cpu_sample(ring: DataFrame, captures: DataFrame) -> DataFrame:
     """The reading with the highest record id in each capture: the load at the moment of the capture."""
     latest = F.expr("max(struct(record_id, total_pct, server_pct)) AS latest")
-    return cpu_samples(ring, captures, keep_repeats=True).groupBy(*CAPTURE).agg(latest).select(*CAPTURE, "latest.*")
+    per_capture = _cpu_readings(ring, keep_repeats=True).groupBy(*CAPTURE).agg(latest)
+    return per_capture.join(capture_facts(captures), CAPTURE).select(*CAPTURE, "latest.*")
 
 
 def filled_cpu_slices(samples: DataFrame) -> DataFrame:

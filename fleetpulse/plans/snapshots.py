@@ -52,7 +52,7 @@ def ingest_snapshots(
             waiting = load.read(quarantine, days)
             pending = rows.unionByName(absent_from(waiting, rows, keys))
             load.drop_partitions(quarantine, days)
-        load.insert_new(view, by_capture_record(pending, "left_semi"), keys, CAPTURE_DATE, pending, "captured_at")
+        load.insert_new(view, by_capture_record(pending, "left_semi"), keys, time="captured_at", origin=pending)
         load.append(quarantine, by_capture_record(pending, "left_anti"), CAPTURE_DATE)
     return store
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetpulse.cluster import cached
+from fleetpulse.functions.times import utc_date
 from fleetpulse.sources.files import no_rows, read_files
 
 _PART = "part"
@@ -131,17 +132,21 @@ class Load(Version):
         table: str,
         rows: DataFrame,
         keys: list[str],
-        partition_by: str,
-        origin: DataFrame | None = None,
+        partition_by: str | None = None,
+        *,
         time: str | None = None,
+        origin: DataFrame | None = None,
     ) -> DataFrame:
         """Add the rows whose key is not stored yet, and return those.
 
-        Rows with one key must fall into one partition, and agree in the column ``time`` if that is given. Only the
-        partitions and times that ``rows`` span are searched, so the cost follows the size of the load and not the
-        length of the history. To learn these, ``rows`` are cached, unless an ``origin`` that is cheaper to scan
-        covers the same.
+        The table is partitioned by ``partition_by``, or else by the UTC date of the column ``time``. Rows with one key
+        must agree in both. Only the partitions and times that ``rows`` span are searched, so the cost follows the size
+        of the load and not the length of the history. To learn these, ``rows`` are cached, unless an ``origin`` that
+        is cheaper to scan covers the same.
         """
+        if not (partition_by or time):
+            raise ValueError("give partition_by or time, so that the search for stored keys is bounded")
+        partition_by = partition_by or utc_date(time)
         self.create(table, rows.schema)
         if not self.partitions(table):
             return self.append(table, rows, partition_by)

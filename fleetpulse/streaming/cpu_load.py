@@ -39,7 +39,7 @@ def watch_cpu_load(ring_records: DataFrame, fleet: Telemetry, target: str, every
 
     def count_samples(load: Load, batch: DataFrame) -> None:
         samples = ring.cpu_samples(batch, fleet.reopened().captures, keep_repeats=True).selectExpr(*SAMPLE).distinct()
-        unseen = load.insert_new(SAMPLES_TABLE, samples, SAMPLE, utc_date("event_time"), time="event_time")
+        unseen = load.insert_new(SAMPLES_TABLE, samples, SAMPLE, time="event_time")
         shares = unseen.selectExpr(
             "server",
             f"{period_start('event_time', ring.SLICE_MINUTES * MINUTE)} AS window_start",

@@ -30,13 +30,13 @@ def stream_request_deltas(requests: DataFrame, fleet: Telemetry, target: str, ev
     """
 
     def pair_samples(load: Load, batch: DataFrame) -> None:
-        unseen = load.insert_new(SAMPLES_TABLE, drop_repeats(batch, REQUEST), REQUEST, _DAY, batch, "captured_at")
+        unseen = load.insert_new(SAMPLES_TABLE, drop_repeats(batch, REQUEST), REQUEST, time="captured_at", origin=batch)
         arrived = unseen.selectExpr(*CAPTURE).distinct()
         touched = _both_ends(predecessors(fleet.reopened().captures)).join(arrived, CAPTURE)
         with cached(touched.selectExpr("link.*").distinct()) as links:
             ends = _both_ends(links)
             samples = load.read_around(SAMPLES_TABLE, ends, _DAY, "captured_at").join(ends, CAPTURE, "left_semi")
-            load.insert_new(DELTAS_TABLE, request_deltas(samples, links), REQUEST, _DAY, links, "captured_at")
+            load.insert_new(DELTAS_TABLE, request_deltas(samples, links), REQUEST, time="captured_at", origin=links)
 
     counters = requests.selectExpr(*REQUEST, "start_time", *REQUEST_DELTAS.values())
     return run_stream(counters, DELTAS_TABLE, target, pair_samples, every)

@@ -15,7 +15,6 @@ EVENTS_TABLE = "event_log"
 QUARANTINE_TABLE = "event_quarantine"
 DELIVERIES_TABLE = "event_deliveries"
 
-_LANDING_DATE = utc_date("landed_at")
 _ORIGIN = ["event_id", "server", "event_name", "file_name", "file_offset", "landed_at"]
 _KIND = ["server", "event_name", "outcome"]
 
@@ -28,7 +27,7 @@ def _store_events(load: Load, batch: DataFrame) -> None:
     source = ["source_path", "landing_date", *_KIND, "file_name"]
     reject = f"IF({ACCEPTED}, NULL, struct({', '.join(_ORIGIN)}, outcome, raw AS event_data)) AS reject"
     tally = (
-        classified.selectExpr("*", reject, f"{_LANDING_DATE} AS landing_date")
+        classified.selectExpr("*", reject, f"{utc_date('landed_at')} AS landing_date")
         .groupBy(*source, "reject")
         .agg(F.expr("count(*) AS deliveries"), F.expr("array(min(landed_at), max(landed_at)) AS span"))
     )
@@ -36,9 +35,9 @@ def _store_events(load: Load, batch: DataFrame) -> None:
     deliveries = tally.groupBy(*source).agg(F.expr("sum(deliveries) AS deliveries"))
     landings = tally.selectExpr("explode(span) AS landed_at")
     with cached(tally):
-        load.insert_new(EVENTS_TABLE, accepted, ["event_id"], _LANDING_DATE, landings, "landed_at")
-        load.insert_new(QUARANTINE_TABLE, rejected, ["event_id"], _LANDING_DATE, landings, "landed_at")
-        load.insert_new(DELIVERIES_TABLE, deliveries, ["source_path"], "landing_date", tally)
+        load.insert_new(EVENTS_TABLE, accepted, ["event_id"], time="landed_at", origin=landings)
+        load.insert_new(QUARANTINE_TABLE, rejected, ["event_id"], time="landed_at", origin=landings)
+        load.insert_new(DELIVERIES_TABLE, deliveries, ["source_path"], "landing_date", origin=tally)
 
 
 def ingest_event_files(

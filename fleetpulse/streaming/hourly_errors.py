@@ -39,7 +39,7 @@ def summarise_error_stream(
         lookups = fleet.reopened()
         resolved = errors.resolve_errors(errors.system_errors(batch), lookups.plan_cache, lookups.db_catalog)
         detail = resolved.selectExpr("event_id", "landed_at", "event_time", window, *errors.ERROR_KIND, *_EXAMPLES)
-        unseen = load.insert_new(COUNTED_TABLE, detail, ["event_id"], utc_date("landed_at"), time="landed_at")
+        unseen = load.insert_new(COUNTED_TABLE, detail, ["event_id"], time="landed_at")
         load.merge(SUMMARY_TABLE, errors.summarise_errors(unseen, _PER, _EXAMPLES), _combine, _DAY)
 
     return run_stream(log.where(F.col("event_name") == errors.ERROR_EVENT), SUMMARY_TABLE, target, count_errors, every)

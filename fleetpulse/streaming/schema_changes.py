@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.cluster import cached, scratch_folder
-from fleetpulse.functions.times import utc_date
 from fleetpulse.operators import schema_changes
 from fleetpulse.operators.events import ACCEPTED
 from fleetpulse.sources.files import stream_table, table_pattern
@@ -22,7 +21,6 @@ AUDIT_COLUMNS = [
     "object_type", "spid", "host_name",
 ]
 
-_LANDING_DATE = utc_date("landed_at")
 _RAW = ["landed_at", "message_body"]
 
 
@@ -41,7 +39,7 @@ def audit_schema_changes(messages: DataFrame, fleet: Telemetry, target: str, eve
                 (AUDIT_TABLE, audited.selectExpr(*AUDIT_COLUMNS, *_RAW)),
                 (QUARANTINE_TABLE, rejected.selectExpr("message_id", "server", "outcome", *_RAW)),
             ):
-                load.insert_new(table, rows, ["message_id"], _LANDING_DATE, notices, "landed_at")
+                load.insert_new(table, rows, ["message_id"], time="landed_at", origin=notices)
 
     return run_stream(messages, AUDIT_TABLE, target, store_notices, every)
 
@@ -70,7 +68,7 @@ def merge_object_states(messages: DataFrame, target: str) -> DataFrame:
     store = Store(messages.sparkSession, target)
     changes = schema_changes.timed_changes(messages).drop("message_body", "outcome")
     with store.load() as load:
-        unseen = load.insert_new(CHANGES_TABLE, changes, ["message_id"], _LANDING_DATE, messages, "landed_at")
+        unseen = load.insert_new(CHANGES_TABLE, changes, ["message_id"], time="landed_at", origin=messages)
         load.merge(STATE_TABLE, schema_changes.object_states(unseen), schema_changes.combine_states)
     return store.read(STATE_TABLE).drop("last_message_id")
 
