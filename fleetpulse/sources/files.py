@@ -1,5 +1,6 @@
 """Readers and writers for files in Parquet, ORC, JSON lines and CSV, and a reader of bare XML event files."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ FORMAT_OPTIONS = {
 
 # A stream works off a backlog in batches of at most this size, so a failure repeats little work.
 BYTES_PER_BATCH = 256 * 1024**3
+FILES_PER_BATCH = 5000
 
 # By default Spark passes over a file that was last changed a week before the newest one, such as a restored backup.
 OLDEST_FILE = "3650d"
@@ -88,8 +90,24 @@ def stream_table(
     return reader.load(pattern, file_format, _schema(table), **_read_options(file_format))
 
 
-def stream_event_xml(spark: SparkSession, pattern: str) -> DataFrame:
-    """Files of ``<event ...>`` elements as a stream with the event log's columns, except for ``event_id``.
+def stream_paths(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each new file that matches ``pattern``, as a stream that leaves reading them to its consumer.
+
+    Once a path in a micro-batch holds a glob character, such as the backslash in the name of a server instance, Spark
+    delivers that batch's files more than once. Jobs that count every row therefore read ``distinct_patterns``.
+    """
+    listing = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    reader = spark.readStream.options(maxFileAge=OLDEST_FILE, maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH)
+    return reader.load(pattern, "binaryFile", listing).select("path")
+
+
+def distinct_patterns(batch: DataFrame) -> list[str]:
+    """For each file in a micro-batch of ``stream_paths``, one glob pattern that matches nothing else."""
+    return sorted({re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()})
+
+
+def read_event_xml(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Files of ``<event ...>`` elements as rows with the event log's columns, except for ``event_id``.
 
     Files are cut at each opening tag, so a large one is read by many tasks and a cut-off event does not take the next
     one with it. The server is the name of a file's folder, with or without ``server=`` before it.
@@ -99,13 +117,12 @@ def stream_event_xml(spark: SparkSession, pattern: str) -> DataFrame:
         return f"url_decode(replace({text}, '+', '%2B'))"
 
     folder = unescaped("split_part(_metadata.file_path, '/', -2)")
-    reader = spark.readStream.options(maxFileAge=OLDEST_FILE, maxBytesPerTrigger=BYTES_PER_BATCH)
-    pieces = reader.text(pattern, lineSep=EVENT_OPENING).where(~F.col("value").rlike(_BEFORE_FIRST_EVENT))
+    pieces = spark.read.text(list(paths), lineSep=EVENT_OPENING).where(~F.col("value").rlike(_BEFORE_FIRST_EVENT))
     return pieces.select(
         F.expr(f"IF(startswith({folder}, 'server='), {unescaped(f'substr({folder}, 8)')}, {folder}) AS server"),
         F.regexp_extract("value", r"""\A[^>]*?\bname\s*=\s*["']([^"']*)["']""", 1).alias("event_name"),
         F.concat(F.lit(EVENT_OPENING), F.regexp_replace("value", _AFTER_EVENT, "</event>")).alias("event_data"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.expr(f"{unescaped('_metadata.file_path')} AS file_name"),
         F.col("_metadata.file_block_start").alias("file_offset"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetpulse.functions.times import utc_date
-from fleetpulse.sources.files import stream_event_xml
+from fleetpulse.sources.files import distinct_patterns, read_event_xml, stream_paths
 from fleetpulse.sources.store import Load, Store
 from fleetpulse.streaming.runner import run_stream
 
@@ -17,13 +18,13 @@ def _files(events: DataFrame) -> DataFrame:
 
 
 def _number_events(load: Load, batch: DataFrame) -> None:
-    # The numbers are drawn straight from the scan, so a task that is run again draws the same ones.
-    numbered = batch.select(F.monotonically_increasing_id().alias("event_id"), "*")
-    load.create(FILES_TABLE, _files(numbered).schema)
+    load.create(FILES_TABLE, StructType.fromDDL("file_name STRING, events BIGINT, last_event_id BIGINT"))
     imported = load.read(FILES_TABLE)
     (last_id,) = imported.selectExpr("coalesce(max(last_event_id), 0)").first()
-    unseen = numbered.join(imported, "file_name", "left_anti").withColumn("event_id", F.col("event_id") + last_id + 1)
-    stored = load.append(LOG_TABLE, unseen.select(numbered.columns), utc_date("landed_at"))
+    new_files = distinct_patterns(batch.join(imported, F.expr("path = file_name"), "left_anti"))
+    # The numbers are drawn straight from the scan, so a task that is run again draws the same ones.
+    event_id = (F.monotonically_increasing_id() + last_id + 1).alias("event_id")
+    stored = load.append(LOG_TABLE, read_event_xml(load.spark, new_files).select(event_id, "*"), utc_date("landed_at"))
     load.append(FILES_TABLE, _files(stored))
 
 
@@ -33,4 +34,4 @@ def import_event_xml(spark: SparkSession, pattern: str, target: str, every: str
     A file must be complete when it appears, in a folder named for its server. Such files give events no identity,
     so each gets a new id, and two equal events stay two. ``imported_files`` sees to it that a file is taken once.
     """
-    return run_stream(stream_event_xml(spark, pattern), LOG_TABLE, target, _number_events, every)
+    return run_stream(stream_paths(spark, pattern), LOG_TABLE, target, _number_events, every)

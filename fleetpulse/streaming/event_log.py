@@ -7,7 +7,7 @@ from fleetpulse.cluster import cached, scratch_folder
 from fleetpulse.functions.times import utc_date
 from fleetpulse.operators.events import ACCEPTED, classify_events
 from fleetpulse.operators.repeats import drop_repeats
-from fleetpulse.sources.files import stream_table, table_pattern
+from fleetpulse.sources.files import distinct_patterns, read_table, stream_paths, table_pattern
 from fleetpulse.sources.store import Load, Store
 from fleetpulse.streaming.runner import run_stream
 
@@ -55,11 +55,13 @@ def ingest_event_files(
     ``event_quarantine``. ``event_deliveries`` counts what every file delivered, repeats included. Give each choice
     of ``event_name`` its own target.
     """
-    stream = stream_table(spark, "event_log", pattern, file_format, files_per_batch)
-    stream = stream.selectExpr("*", "_metadata.file_path AS source_path")
-    if event_name is not None:
-        stream = stream.where(F.col("event_name") == event_name)
-    return run_stream(stream, EVENTS_TABLE, target, _store_events, every)
+
+    def store_files(load: Load, files: DataFrame) -> None:
+        rows = read_table(load.spark, "event_log", distinct_patterns(files), file_format)
+        rows = rows.selectExpr("*", "_metadata.file_path AS source_path")
+        _store_events(load, rows if event_name is None else rows.where(F.col("event_name") == event_name))
+
+    return run_stream(stream_paths(spark, pattern, files_per_batch), EVENTS_TABLE, target, store_files, every)
 
 
 def account_for_events(store: Store) -> DataFrame:

@@ -99,6 +99,19 @@ def test_bare_xml_files_become_an_event_log_that_reports_can_read(spark, tmp_pat
     assert totals == {"db 1+a": (3, 2), "db\\2": (300, 300)}
 
 
+def test_files_with_glob_characters_in_their_path_are_read_once(spark, tmp_path):
+    servers = ["db1", "db2\\SALES", "db[3]", "db{4}*"]
+    for number, server in enumerate(servers):
+        event = rows.error(number, server=server)
+        land(tmp_path / "in" / server, "event_log", [event])
+        (tmp_path / "in" / server / "0.xml").write_text(event["event_data"])
+
+    loaded = event_log.ingest_event_files(spark, f"{tmp_path}/in/*/*/*.parquet", str(tmp_path / "loaded"))
+    imported = event_import.import_event_xml(spark, f"{tmp_path}/in/*/*.xml", str(tmp_path / "imported"))
+    assert by_key(event_log.account_for_events(loaded), "server", "deliveries") == dict.fromkeys(servers, 1)
+    assert sorted(values(imported.read(event_import.LOG_TABLE), "server")) == servers
+
+
 def test_the_audit_takes_the_host_of_the_login_that_was_active(spark, fleet_of, tmp_path):
     # The incomplete and cut-off notices are made up for the test.
     notices = [
