@@ -169,6 +169,8 @@ class BytePairCodec:
         is_space = (data == ord(" ")) | (data == ord("\n"))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = is_space[:-1] & self.opens_word[data[1:]]
+        # What follows the last byte of a text belongs to the next one.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids = self.memo.lookup(cut_bytes(data, cuts), self._encode_stretches)
