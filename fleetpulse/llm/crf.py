@@ -16,33 +16,35 @@ _REMEMBERED_STEPS = 20
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """The weight of each feature for each state, and that of each transition from one state to the next."""
+    """The weight of each feature for each state, and for each kind of step that of going from one state to the next.
 
+    The first feature of a position names the kind of step that leads to it.
+    """
+
+    states: int
     weights: dict[str, np.ndarray]
-    transitions: np.ndarray
+    transitions: dict[str, np.ndarray]
 
     @classmethod
-    def fit(cls, chains: list[Chain], labels: list[list[int]], states: int, penalty: float = 0.3) -> Self:
+    def fit(cls, chains: list[Chain], labels: list[list[int]], states: int, penalty: float = 0.5) -> Self:
         """Maximise the likelihood of the labels, less an L2 penalty."""
         if not any(chains):
-            return cls({}, np.zeros((states, states)))
+            return cls(states, {}, {})
         data = _TrainingSet(chains, labels, states)
 
         def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, gradient = data.loss(flat.reshape(-1, states))
-            return loss + penalty * flat @ flat / 2, gradient.ravel() + penalty * flat
+            loss, gradient = data.loss(flat)
+            return loss + penalty * flat @ flat / 2, gradient + penalty * flat
 
-        fitted = _minimise(objective, np.zeros((len(data.names) + states) * states)).reshape(-1, states)
-        return cls(dict(zip(data.names, fitted)), fitted[-states:])
+        weights, transitions = data.unpack(_minimise(objective, np.zeros(data.size)))
+        return cls(states, dict(zip(data.names, weights)), dict(zip(data.step_names, transitions)))
 
     def decode(self, chain: Chain, scores: dict | None = None) -> list[int]:
         """The most probable states, by Viterbi. ``scores`` remembers the sums for feature sets from call to call."""
         scores = {} if scores is None else scores
-        incoming, zero = self.transitions.T.tolist(), np.zeros(len(self.transitions))
         best, pointers = None, []
         for features in chain:
-            if (own := scores.get(features)) is None:
-                own = scores[features] = sum((self.weights.get(name, zero) for name in features), zero).tolist()
+            own, incoming = scores.get(features) or scores.setdefault(features, self._scores(features))
             if best is not None:
                 ways = [list(map(add, best, weights)) for weights in incoming]
                 highest = list(map(max, ways))
@@ -54,6 +56,11 @@ class ChainCrf:
             path.append(pointer[path[-1]])
         return path[::-1]
 
+    def _scores(self, features: tuple[str, ...]) -> tuple[list, list]:
+        """For each state at a position, its own score and the scores of coming to it from every state."""
+        own = sum((self.weights[name] for name in features if name in self.weights), np.zeros(self.states))
+        return own.tolist(), self.transitions.get(features[0], np.zeros((self.states, self.states))).T.tolist()
+
 
 class _TrainingSet:
     """Chains laid out position by position, longest first, so that one step of a recursion serves them all."""
@@ -65,32 +72,45 @@ class _TrainingSet:
         self.kind_of = np.array([kinds.setdefault(features, len(kinds)) for step in steps for features, _ in step])
         self.names = sorted({name for features in kinds for name in features})
         self.design = np.array([[name in held for name in self.names] for held in map(set, kinds)], float)
-        self.truth = np.eye(states)[[label for step in steps for _, label in step]]
         starts = np.cumsum([0, *map(len, steps)])
         self.moves = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(starts, starts[1:], starts[2:])]
-        self.chain_count = len(steps[0])
-        self.true_moves = sum(self.truth[before].T @ self.truth[after] for before, after in self.moves)
+        self.step_names = sorted({features[0] for features in kinds})
+        self.step_of = np.array([self.step_names.index(features[0]) for features in kinds])[self.kind_of]
+        truth = np.eye(states)[[label for step in steps for _, label in step]]
+        moved = np.zeros((len(truth), states, states))
+        for before, after in self.moves:
+            moved[after] = truth[before, :, None] * truth[after, None]
+        self.seen, self.seen_moves = _sums(self.kind_of, truth), _sums(self.step_of, moved).ravel()
+        self.states, self.size = states, (len(self.names) + len(self.step_names) * states) * states
 
-    def loss(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    def unpack(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of the features and of the transitions in a vector of all parameters."""
+        weights, transitions = np.split(flat, [len(self.names) * self.states])
+        return weights.reshape(-1, self.states), transitions.reshape(-1, self.states, self.states)
+
+    def loss(self, flat: np.ndarray) -> tuple[float, np.ndarray]:
         """The negative log likelihood and its gradient, by the scaled forward-backward recursions."""
-        weights, transitions = parameters[: len(self.names)], parameters[len(self.names) :]
+        weights, transitions = self.unpack(flat)
         scores = self.design @ weights
-        scores = (scores - scores.max(axis=1, keepdims=True))[self.kind_of]
-        transitions = transitions - transitions.max()
-        potentials, passing = np.exp(scores), np.exp(transitions)
+        scores, transitions = scores - scores.max(axis=1, keepdims=True), transitions - transitions.max()
+        potentials, passing = np.exp(scores).take(self.kind_of, 0), np.exp(transitions).take(self.step_of, 0)
         scales = potentials.sum(axis=1, keepdims=True)
-        forward, backward, expected_moves = potentials / scales, np.ones_like(scores), np.zeros_like(passing)
+        forward, backward, moved = potentials / scales, np.ones_like(potentials), np.zeros_like(passing)
         for before, after in self.moves:
-            arriving = forward[before] @ passing * potentials[after]
+            arriving = np.einsum("ci,cij,cj->cj", forward[before], passing[after], potentials[after])
             scales[after] = arriving.sum(axis=1, keepdims=True)
             forward[after] = arriving / scales[after]
         for before, after in reversed(self.moves):
-            onward = potentials[after] * backward[after] / scales[after]
-            backward[before] = onward @ passing.T
-            expected_moves += passing * (forward[before].T @ onward)
-        errors = np.column_stack([np.bincount(self.kind_of, error) for error in (forward * backward - self.truth).T])
-        loss = np.log(scales).sum() - np.sum(scores * self.truth) - np.sum(transitions * self.true_moves)
-        return loss, np.vstack([self.design.T @ errors, expected_moves - self.true_moves])
+            onward = passing[after] * (potentials[after] * backward[after] / scales[after])[:, None]
+            backward[before], moved[after] = onward.sum(axis=2), forward[before, :, None] * onward
+        loss = np.log(scales).sum() - np.sum(scores * self.seen) - transitions.ravel() @ self.seen_moves
+        of_weights = self.design.T @ (_sums(self.kind_of, forward * backward) - self.seen)
+        return loss, np.concatenate([of_weights.ravel(), _sums(self.step_of, moved).ravel() - self.seen_moves])
+
+
+def _sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of the flattened rows of ``values`` in each group."""
+    return np.column_stack([np.bincount(groups, column) for column in values.reshape(len(groups), -1).T])
 
 
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from itertools import dropwhile, islice
 
 from fleetpulse.llm.page_blocks import BLOCK_TAGS, Block, Element, Page
 
@@ -15,7 +17,7 @@ PART_WORDS = {
     "notice": "cookie cookies consent gdpr notice banner alert popup modal overlay dialog disclaimer paywall".split(),
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion".split(),
     "tools": "newsletter subscribe subscription signup login search form share sharing social tags".split(),
-    "comment": "comment comments commentlist reply replies respond responses discussion disqus feedback".split(),
+    "comment": "comment comments reply replies respond responses discussion disqus feedback".split(),
 }
 # The elements that name a part by themselves.
 PART_TAGS = {
@@ -30,17 +32,54 @@ PART_TAGS = {
     "form": "tools",
     "search": "tools",
 }
+# Words that sites run together with those above, as in "topnav" and "adbox".
+_FILLERS = "top bottom left right sub page site user reader box bar area list block slot unit wrap wrapper".split()
+
 _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words}
 _ASIDES = frozenset(f"in:{part}" for part in PART_WORDS if part not in ("content", "head"))
+_CONTAINER_TAGS = frozenset("article body center div form html main section td".split()) | {""}
+_TELLING_TAGS = BLOCK_TAGS - {"html", "body"}
+_HEADING_TAGS = frozenset(f"h{level}" for level in range(1, 7))
+
+_KNOWN_WORD = "|".join([*_PART_OF_WORD, *_FILLERS, "container", "section"])
+_COMPOUND = re.compile(f"({_KNOWN_WORD})??({_KNOWN_WORD})")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAME = re.compile(r"(?<!\S)(?:tag|category|has|no|with|without)[-_]\S*")
-_STOCK_PHRASE = re.compile("©|copyright|rights reserved|cookie|privacy|subscribe|sign up|log in|advertis|sponsor|reply")
-_CONTAINER_TAGS = frozenset("article body center div form html main section td".split()) | {""}
-_STOCK_PHRASE_CHARACTERS = 240
+_STOCK_PHRASE = re.compile("©|copyright|rights reserved|cookie|privacy|subscri|sign up|log in|advert|sponsor|reply")
+_APPENDIX_HEADING = re.compile("comments|commentaires|comentarios|kommentare|responses|replies|related|also like")
+_PROSE_CHARACTERS, _SHORT_TEXT_CHARACTERS = 80, 240
 
 
 def block_features(page: Page) -> list[tuple[str, ...]]:
-    """The names of the features that hold for each block. They come from a closed set, whatever the page."""
+    """The names of the features that hold for each block. They come from a closed set, whatever the page.
+
+    The first describes the step from the block before: whether both lie in the same zone, and have the same parent.
+    """
+    inherited = _ancestor_cues(page)
+    candidates = [block for block, cues in zip(page.blocks, inherited) if "aside" not in cues]
+    headline = _headline(page, candidates)
+    landmarks = _core(page, candidates), *_story_and_article(headline, candidates)
+    core, story, article = (_inside(page, element) for element in landmarks)
+    marked = [("in:content" in cues or "wrapper:content" in cues) and "aside" not in cues for cues in inherited]
+    features, place, any_marked, previous = [], "before" if headline else "none", any(marked), None
+    for block, cues, is_marked in zip(page.blocks, inherited, marked):
+        element = block.element
+        if block is headline or place == "at":
+            place = "at" if block is headline else "after"
+        if place == "after" and element.block_tag in _HEADING_TAGS and _says(block, _APPENDIX_HEADING):
+            place = "appendix"
+        region, tag = f"region:{element in core}:{element in story if story else None}", f"tag:{element.block_tag}"
+        mark, in_article = f"marked:{any_marked}:{is_marked}", f"article:{element in article if article else None}"
+        zone = f"{mark}:{in_article}:{region}:{'aside' in cues}"
+        step = f"step:{zone == previous[0]}:{element.parent is previous[1]}" if previous else "step:first"
+        context = mark, in_article, f"{mark}:{in_article}", zone, f"headline:{place}", region, tag, f"{region}:{tag}"
+        features.append((step, *cues, *context, *_text_features(block)))
+        previous = zone, element.parent
+    return features
+
+
+def _ancestor_cues(page: Page) -> list[tuple[str, ...]]:
+    """For each block, the cues of all its ancestors, and ``aside`` if one of them names a part beside the main text."""
     wrappers = _wrappers(page)
     ancestry: dict[Element | None, tuple[str, ...]] = {None: ()}
     for element in page.elements:
@@ -48,24 +87,16 @@ def block_features(page: Page) -> list[tuple[str, ...]]:
         own = [f"{place}:{cue}" for cue in _cues(element)]
         own += ["aside"] if _ASIDES.intersection(own) else []
         ancestry[element] = inherited + tuple(cue for cue in own if cue not in inherited)
-    inherited = [ancestry[block.element] for block in page.blocks]
-    candidates = [block for block, cues in zip(page.blocks, inherited) if "aside" not in cues]
-    core, headline = _core(page, candidates), _headline(page, candidates)
-    marked = [("in:content" in cues or "wrapper:content" in cues) and "aside" not in cues for cues in inherited]
-    features, place, any_marked = [], "before" if headline else "none", any(marked)
-    for block, cues, is_marked in zip(page.blocks, inherited, marked):
-        place = "at" if block is headline else "after" if place == "at" else place
-        context = f"headline:{place}", f"core:{block.element in core}", f"marked:{any_marked}:{is_marked}"
-        features.append((*cues, *context, f"tag:{block.element.block_tag}", *_text_features(block)))
-    return features
+    return [ancestry[block.element] for block in page.blocks]
 
 
 def _cues(element: Element) -> list[str]:
     """The element's tag if it is block-level, and the parts of a page that its tag and names suggest."""
     parts = [PART_TAGS.get(element.tag)]
     if element.names:
-        parts += [_PART_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(_STATE_NAME.sub("", element.names))]
-    return [f"<{element.tag}>"] * (element.tag in BLOCK_TAGS) + [part for part in dict.fromkeys(parts) if part]
+        words = (_COMPOUND.fullmatch(word.lower()) for word in _NAME_WORD.findall(_STATE_NAME.sub("", element.names)))
+        parts += [_PART_OF_WORD.get(half) for word in words if word for half in word.groups()]
+    return [f"<{element.tag}>"] * (element.tag in _TELLING_TAGS) + [part for part in dict.fromkeys(parts) if part]
 
 
 def _wrappers(page: Page) -> set[Element]:
@@ -73,9 +104,10 @@ def _wrappers(page: Page) -> set[Element]:
     characters, around_headline = Counter(), set()
     for block in page.blocks:
         characters[block.element] += len(block.text)
+    anchors = ("h1" if any(element.tag == "h1" for element in page.elements) else "article", "main", "body")
     for element in reversed(page.elements):
         characters[element.parent] += characters[element]
-        if element.tag in ("h1", "article", "main", "body") or element in around_headline:
+        if element.tag in anchors or element in around_headline:
             around_headline.add(element.parent)
     total = characters.pop(None)
     return {
@@ -85,8 +117,23 @@ def _wrappers(page: Page) -> set[Element]:
     }
 
 
-def _core(page: Page, candidates: list[Block]) -> set[Element]:
-    """The container that directly holds the most unlinked text, with all that is inside it."""
+def _headline(page: Page, candidates: list[Block]) -> Block | None:
+    """The longest heading that the page's title repeats; else the first of the highest level, outside a site header."""
+    title = page.title if len(page.title) <= _SHORT_TEXT_CHARACTERS else ""
+
+    def merit(heading: Block) -> tuple:
+        cues = {cue for element in islice(_ancestors(heading.element), 4) for cue in _cues(element)}
+        is_site_name = "head" in cues and "content" not in cues
+        repeated = len(heading.text) * (heading.text in title)
+        return not is_site_name, repeated, not heading.linked, heading.element.block_tag == "h1"
+
+    # A second-level heading that is a link announces another page.
+    headings = (b for b in candidates if b.element.block_tag == "h1" or (b.element.block_tag == "h2" and not b.linked))
+    return max(headings, key=merit, default=None)
+
+
+def _core(page: Page, candidates: list[Block]) -> Element:
+    """The container that holds the most unlinked text, directly or one container down."""
     container: dict[Element | None, Element | None] = {None: None}
     for element in page.elements:
         container[element] = element if element.tag in _CONTAINER_TAGS else container[element.parent]
@@ -95,26 +142,47 @@ def _core(page: Page, candidates: list[Block]) -> set[Element]:
         own, unlinked = container[block.element], len(block.text) - block.linked
         weights[own] += 3 * unlinked
         weights[container[own.parent]] += 2 * unlinked
-    inside = {max(weights, key=weights.get)}
+    return max(weights, key=weights.get)
+
+
+def _opening(headline: Block | None, candidates: list[Block]) -> Block | None:
+    """The first running text after the headline, or the headline itself if none follows."""
+    later = islice(dropwhile(lambda block: block is not headline, candidates), 1, None)
+    return next((block for block in later if len(block.text) - block.linked > _PROSE_CHARACTERS), headline)
+
+
+def _story_and_article(headline: Block | None, candidates: list[Block]) -> tuple[Element | None, Element | None]:
+    """The smallest element that holds both the headline and the opening, and the ``article`` around the headline."""
+    if headline is None:
+        return None, None
+    first, second = (list(_ancestors(block.element)) for block in (headline, _opening(headline, candidates)))
+    story = next(filter(set(first).__contains__, second))
+    return story, next((element for element in first if element.tag == "article"), None)
+
+
+def _ancestors(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _inside(page: Page, outer: Element | None) -> set[Element]:
+    inside = {outer} - {None}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
     return inside
 
 
-def _headline(page: Page, candidates: list[Block]) -> Block | None:
-    """The longest heading that the page's title repeats, or else the first of the highest level."""
-    headings = [block for block in candidates if block.element.block_tag in ("h1", "h2")]
-    title = page.title[:_STOCK_PHRASE_CHARACTERS]
-    return max(headings, key=lambda h: (len(h.text) * (h.text in title), h.element.block_tag == "h1"), default=None)
+def _says(block: Block, phrases: re.Pattern) -> bool:
+    return len(block.text) <= _SHORT_TEXT_CHARACTERS and bool(phrases.search(block.text.lower()))
 
 
 def _text_features(block: Block) -> tuple[str, ...]:
     text = block.text
-    is_stock = len(text) <= _STOCK_PHRASE_CHARACTERS and bool(_STOCK_PHRASE.search(text.lower()))
     return (
         f"length:{min(len(text).bit_length(), 10)}",
         f"links:{-(-4 * block.linked // len(text))}",
         f"sentence:{text[-1] in '.!?…。”'}",
-        f"stock:{is_stock}",
+        f"stock:{_says(block, _STOCK_PHRASE)}",
     )

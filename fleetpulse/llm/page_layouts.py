@@ -13,6 +13,16 @@ from fleetpulse.llm.page_features import PART_TAGS, PART_WORDS
 
 _TAG_OF_PART = {part: tag for tag, part in reversed(PART_TAGS.items())}
 
+# What may wrap a whole page, and each of its three bands: the top, the columns and the bottom.
+_SHELLS = [
+    ("{}", "{}"),
+    ("{}", "{}"),
+    ("<div>{}</div>", "<div>{}</div>"),
+    ("<form>{}</form>", "{}"),
+    ('<div id="sidebar-grid">{}</div>', "{}"),
+    ("<table>{}</table>", "<tr><td>{}</td></tr>"),
+]
+
 
 def example_page(seed: int) -> tuple[str, str]:
     """The HTML and the main text of the page with this number."""
@@ -23,25 +33,29 @@ def example_page(seed: int) -> tuple[str, str]:
 class _PageWriter:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
-        self.style = self.random.choice(["semantic", "semantic", "named", "named", "mixed", "nameless"])
+        self.style = self.random.choice(["semantic", "semantic", "named", "named", "mixed", "mixed", "nameless"])
+        self.is_in_article = False
         self.main_lines: list[str] = []
 
     def page(self) -> str:
         headline = self.words(3, 10)
         article = self.maybe(0.96, lambda: self.article(headline))
-        columns = [article + self.maybe(0.5, self.comments), self.maybe(0.6, self.sidebar)]
-        columns[0] = self.random.choice(["{}", "<div>{}</div>", self.part("content", "{}", "main")]).format(columns[0])
+        before, after = self.maybe(0.15, self.notice), self.some((0.5, self.comments), (0.2, self.teasers))
+        columns = [article and before + article + after, self.maybe(0.6, self.sidebar)]
+        content = self.part("content", "{}", "main")
+        columns[0] = self.random.choice(["{}", "<div>{}</div>", "<main>{}</main>", content]).format(columns[0])
         self.random.shuffle(columns)
         grid = self.random.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>"])
         above = self.some((0.7, self.head), (0.7, self.menu), (0.3, self.notice), (0.4, self.advert))
         below = self.some((0.3, self.advert), (0.3, self.tools), (0.2, self.notice), (0.85, self.foot))
-        shell = self.random.choice(["{}", "{}", "<div>{}</div>", "<form>{}</form>", '<div id="sidebar-grid">{}</div>'])
-        body = article if self.chance(0.06) else shell.format(above + grid.format(*columns) + below)
+        shell, band = self.random.choice(_SHELLS)
+        body = shell.format("".join(map(band.format, (above, grid.format(*columns), below))))
+        body = article if self.chance(0.1) else body
         title = self.random.choice([headline, f"{headline} | {self.words(1, 2)}", self.words(1, 5)])
         return self.random.choice([f"<html><head><title>{title}</title></head><body>{body}</body></html>"] * 9 + [body])
 
     def article(self, headline: str) -> str:
-        level = self.random.choice(["h1", "h1", "h1", "h2"])
+        self.is_in_article, level = True, self.random.choice(["h1", "h1", "h1", "h2"])
         top = self.maybe(0.85, lambda: self.main(level, headline))
         top = self.part("head", top) if self.style != "nameless" and self.chance(0.25) else top
         tag = self.random.choice(["p"] * 6 + ["div"])
@@ -50,6 +64,8 @@ class _PageWriter:
         if self.style != "nameless":
             body += self.some((0.15, self.tools), (0.1, self.foot), (0.15, self.comments), (0.1, self.menu))
         wrapped = [self.part("content", top + body)] * 6 + [top + self.part("content", body), top + body]
+        wrapped += [f"<article>{top}{body}</article>"] * 2
+        self.is_in_article = False
         return self.random.choice([*wrapped, f"<div>{top}{body}</div>"])
 
     def section(self, tag: str) -> str:
@@ -61,6 +77,7 @@ class _PageWriter:
             lambda: self.main(tag, self.words(1, 12) + self.random.choice([".", ""])): 3,
             lambda: self.main(tag, f"Copyright {self.words(1, 20)}."): 0.7,
             lambda: self.main(self.random.choice(["h2", "h3", "h4"]), self.words(1, 7)): 2,
+            lambda: self.main("h2", f"Related {self.words(1, 3)}"): 0.05,
             lambda: self.random.choice(["<ul>{}</ul>", "<ol>{}</ol>"]).format(rows("li")): 1,
             lambda: f"<blockquote>{self.main('p', self.sentences(1, 2))}</blockquote>": 0.5,
             lambda: self.main(self.random.choice(["pre", "blockquote"]), self.words(3, 30)): 0.7,
@@ -106,6 +123,11 @@ class _PageWriter:
         teasers = self.repeat(0, 3, lambda: self.maybe(0.6, lambda: self.link(3, 9)) + f"<p>{self.sentences(1, 3)}</p>")
         return self.part("sidebar", self.heading() + teasers + self.maybe(0.7, lambda: self.links(2, 9)))
 
+    def teasers(self) -> str:
+        shape = self.random.choice(["<article>{}</article>", "<div>{}</div>"])
+        items = self.repeat(1, 4, lambda: shape.format(f"<h2>{self.link(3, 9)}</h2><p>{self.sentences(1, 2)}</p>"))
+        return self.part("sidebar", self.heading("Related") + items)
+
     def comments(self) -> str:
         shape = self.random.choice(["<article>{}</article>", "<li>{}</li>", "{}", self.part("comment", "{}")])
 
@@ -114,7 +136,7 @@ class _PageWriter:
             reply = self.maybe(0.4, lambda: "<a href=x>Reply</a>")
             return shape.format(f"{author}<p>{self.sentences(1, 4)}</p>{reply}")
 
-        return self.part("comment", self.heading() + self.repeat(1, 6, comment))
+        return self.part("comment", self.heading("Comments") + self.repeat(1, 6, comment))
 
     def foot(self) -> str:
         line = self.random.choice(["© ", ""]) + self.random.choice([self.words(2, 8), self.sentences(1, 3)])
@@ -122,18 +144,22 @@ class _PageWriter:
 
     def part(self, part: str, inner: str, tag: str | None = None) -> str:
         """Wrap a part of the page in the way that this page's style would."""
-        style = self.random.choice(["semantic", "named"]) if self.style == "mixed" else self.style
+        styles = ["semantic", "named"] + ["nameless"] * 2 * (not self.is_in_article)
+        style = self.random.choice(styles) if self.style == "mixed" else self.style
         if style == "semantic" and (tag := tag or _TAG_OF_PART.get(part)):
             return f"<{tag}>{inner}</{tag}>"
+        if style == "nameless" and self.chance(0.2):
+            return f"<table><tr><td>{inner}</td></tr></table>"
         tag = self.random.choice(["div", "div", "div", "section"])
         return f'<{tag} class="{"" if style == "nameless" else self.random.choice(PART_WORDS[part])}">{inner}</{tag}>'
 
-    def heading(self) -> str:
+    def heading(self, *usual: str) -> str:
         level = self.random.randint(2, 4)
-        return self.maybe(0.7, lambda: f"<h{level}>{self.words(1, 4)}</h{level}>")
+        return self.maybe(0.7, lambda: f"<h{level}>{self.random.choice([self.words(1, 4), *usual])}</h{level}>")
 
     def paragraph(self, text: str) -> str:
-        return self.random.choice(["<p>{}</p>", "<div>{}</div>", "{}"]).format(text)
+        link = self.maybe(0.25, lambda: f"{self.link(1, 4)} ")
+        return self.random.choice(["<p>{}</p>", "<div>{}</div>", "{}"]).format(link + text)
 
     def links(self, fewest: int, most: int) -> str:
         tag, item = self.random.choice([("ul", "<li>{}</li>"), ("div", "{} | "), ("p", "{} ")])
