@@ -30,6 +30,57 @@ MIN_QUALITY = 0.7
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 PRUNING_FACTOR = 5.0
 
+# Brute-force statements in DuckDB's dialect, for checking the queries on data that fits one machine.
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH usable AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM usable q JOIN usable c ON q.vec_id % 50 = 0 AND q.vec_id != c.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+      AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_distance(q.vector, c.vector) AS score
+    FROM usable q JOIN usable c ON q.vec_id % 100 = 0 AND q.vec_id != c.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+# All of ``document_likelihoods`` but the model's score. DuckDB has no CRC-32, so that is worked out bit by bit.
+WORD_COUNT_SCORES_SQL = r"""
+WITH folded AS (
+    SELECT doc_id, coalesce(text, '') AS text, xor(4294967295, list_reduce(
+        [4294967295]
+            || flatten([[ascii(digit) >> place FOR place IN range(8)] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+        lambda crc, bits: xor(crc >> 1, (xor(crc, bits) & 1) * 3988292384))) % 5 = 1 AS held_out
+    FROM documents
+), tokens AS (
+    SELECT doc_id, held_out, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') || ['']
+    ) AS token
+    FROM folded
+), counts AS (
+    SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+    sum(log10((coalesce(seen, 0) + 0.5) / (train_tokens + 0.5 * (kinds + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, train_tokens
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
