@@ -32,13 +32,19 @@ FORMAT_OPTIONS = {
 BYTES_PER_BATCH = 256 * 1024**3
 FILES_PER_BATCH = 5000
 
-# By default Spark passes over a file that was last changed a week before the newest one, such as a restored backup.
-OLDEST_FILE = "3650d"
+# Spark passes over files that are this much older than the newest it has seen. No difference of two dates is larger.
+ANY_AGE = f"{2**63 - 1}ms"
 
-# How an event starts in an XML file, and what may surround the events: a declaration and enclosing elements.
-EVENT_OPENING = "<event "
-_BEFORE_FIRST_EVENT = r"\A\uFEFF?\s*(?:<|\z)"
-_AFTER_EVENT = r"</event>(?:\s*</[^<>]+>)*\s*\z"
+# Files are split behind the bracket of each end tag. That bracket tells a whole event from one that the file cuts off.
+_END_OF_EVENT = "/event>"
+
+_OPENING, _CLOSING = r"<event(?=[\s/>])", r"</event\s*>"
+_QUOTED = r"<!\[CDATA\[(?:[^<\]]++|\](?!\]>)|<(?!!\[CDATA\[))*+\]\]>|<!--(?:[^-]++|-(?!-))*+-->"
+_CONTENT = rf"(?:[^<]++|{_QUOTED}|(?!{_OPENING}|{_CLOSING})<)*+"
+_EVENT_OR_LEFTOVER = rf"{_OPENING}[^<>]*+(?<=/)>|(?:{_OPENING})?{_CONTENT}(?:{_CLOSING})?"
+
+# What may surround events without being data: space, a declaration, comments and the tags of enclosing elements.
+_SURROUNDINGS = rf"\A(?:[\s\uFEFF]++|(?=<!--)(?:{_QUOTED})|(?!{_OPENING}|{_CLOSING}|<!\[)<[^<>]*+>)*+\z"
 
 
 def _options(file_format: str) -> dict[str, str]:
@@ -86,7 +92,7 @@ def stream_table(
 ) -> DataFrame:
     """Files of one landed table as a stream, which takes up each new file that matches ``pattern``."""
     size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    reader = spark.readStream.options(maxFileAge=OLDEST_FILE, **size)
+    reader = spark.readStream.options(maxFileAge=ANY_AGE, **size)
     return reader.load(pattern, file_format, _schema(table), **_read_options(file_format))
 
 
@@ -97,7 +103,7 @@ def stream_paths(spark: SparkSession, pattern: str, files_per_batch: int | None
     delivers that batch's files more than once. Jobs that count every row therefore read ``distinct_patterns``.
     """
     listing = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    reader = spark.readStream.options(maxFileAge=OLDEST_FILE, maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH)
+    reader = spark.readStream.options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH)
     return reader.load(pattern, "binaryFile", listing).select("path")
 
 
@@ -109,19 +115,26 @@ def distinct_patterns(batch: DataFrame) -> list[str]:
 def read_event_xml(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Files of ``<event ...>`` elements as rows with the event log's columns, except for ``event_id``.
 
-    Files are cut at each opening tag, so a large one is read by many tasks and a cut-off event does not take the next
-    one with it. The server is the name of a file's folder, with or without ``server=`` before it.
+    Files are split at each end tag, so a large one is read by many tasks. An event starts at every opening tag outside
+    CDATA and comments, so one that is cut off does not take the next with it. Any other text gets a row of its own,
+    which reads as malformed; so do the halves of an event that quotes an unescaped end tag. The server is the name of a
+    file's folder, with or without ``server=`` before it.
     """
 
     def unescaped(text: str) -> str:
         return f"url_decode(replace({text}, '+', '%2B'))"
 
     folder = unescaped("split_part(_metadata.file_path, '/', -2)")
-    pieces = spark.read.text(list(paths), lineSep=EVENT_OPENING).where(~F.col("value").rlike(_BEFORE_FIRST_EVENT))
+    stretch = F.expr(f"IF(endswith(value, '<'), value || '{_END_OF_EVENT}', value)")
+    pieces = (
+        spark.read.text(list(paths), lineSep=_END_OF_EVENT)
+        .select("_metadata", F.explode(F.regexp_extract_all(stretch, F.lit(_EVENT_OR_LEFTOVER), 0)).alias("event_data"))
+        .where(~F.col("event_data").rlike(_SURROUNDINGS))
+    )
     return pieces.select(
         F.expr(f"IF(startswith({folder}, 'server='), {unescaped(f'substr({folder}, 8)')}, {folder}) AS server"),
-        F.regexp_extract("value", r"""\A[^>]*?\bname\s*=\s*["']([^"']*)["']""", 1).alias("event_name"),
-        F.concat(F.lit(EVENT_OPENING), F.regexp_replace("value", _AFTER_EVENT, "</event>")).alias("event_data"),
+        F.regexp_extract("event_data", r"""\A<event[^>]*?\bname\s*=\s*["']([^"']*)["']""", 1).alias("event_name"),
+        "event_data",
         F.expr(f"{unescaped('_metadata.file_path')} AS file_name"),
         F.col("_metadata.file_block_start").alias("file_offset"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
