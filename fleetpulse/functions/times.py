@@ -7,15 +7,20 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_ISO_TIME = r"^\s*\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
-_WITH_ZONE = literal(_ISO_TIME + r"(Z|[+-]\d\d(:?\d\d)?)\s*$")
-_WITHOUT_ZONE = literal(_ISO_TIME + r"\s*$")
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
+_USUAL_TIME = literal(rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?{_ZONE}$")
+_ANY_TIME = literal(rf"^\s*(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?{_ZONE}?\s*$")
 
 
 def iso_time(text: str) -> str:
-    """An ISO 8601 date and time, taken as UTC if it names no zone; null for any other text."""
-    return f"""try_cast(CASE WHEN {text} RLIKE {_WITH_ZONE} THEN {text}
-                             WHEN {text} RLIKE {_WITHOUT_ZONE} THEN {text} || 'Z' END AS TIMESTAMP)"""
+    """An ISO 8601 calendar date and time, taken as UTC if it names no zone; null for any other text.
+
+    Separators may be left out, the time may end at the hour or minute, and a comma may precede the fraction.
+    """
+    spelled_out = rf"regexp_replace({text}, {_ANY_TIME}, r'$1-$2-$3T$4:$5:$6.$7\0')"
+    zone = f"coalesce(nullif(regexp_extract({text}, {_ANY_TIME}, 8), ''), 'Z')"
+    return f"""try_cast(CASE WHEN {text} RLIKE {_USUAL_TIME} THEN {text} WHEN {text} RLIKE {_ANY_TIME}
+        THEN replace(replace({spelled_out}, '::', ':00:'), ':.', ':00.') || {zone} END AS TIMESTAMP)"""
 
 
 def period_number(time: str, seconds: int) -> str:

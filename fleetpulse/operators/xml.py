@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.text import literal
+
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
+# What may stand only before a root element: a byte-order mark, a declaration and a document type.
+_REMARKS = r"(?:\s++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?!xml\s)[^>]*+>)*+"
+_DOCUMENT_TYPE = r"""<!DOCTYPE\s(?:[^>\["']++|"[^"]*+"|'[^']*+'|\[[^\]]*+\])++>"""
+_PROLOG = literal(rf"\A\uFEFF?(?:<\?xml\s[^>]*\?>)?(?:{_REMARKS}{_DOCUMENT_TYPE})?")
+
 
 def parse_xml(rows: DataFrame, xml: str, root: str, fields: str) -> DataFrame:
     """Parse the SQL expression ``xml``, adding ``is_well_formed`` and a ``document`` of the DDL ``fields``.
@@ -12,10 +19,12 @@ def parse_xml(rows: DataFrame, xml: str, root: str, fields: str) -> DataFrame:
     ``document`` is null unless the text is well-formed and its root is called ``root``. Declare values as
     strings and cast them afterwards, or one unreadable number makes its whole document malformed.
     """
-    # from_xml ignores the root's name and whatever follows its end tag. Inside an envelope both show up.
-    undeclared = f"IF(startswith({xml}, '<?xml '), substr({xml}, instr({xml}, '?>') + 2), {xml})"
+    # from_xml ignores the root's name and whatever follows its end tag. Inside an envelope both show up. The envelope
+    # is named after the text's hash, so that no text can close it.
+    body = f"IF(startswith({xml}, '<{root}'), {xml}, regexp_replace({xml}, {_PROLOG}, ''))"
+    name = f"'e' || hex(xxhash64({xml}))"
     envelope = F.from_xml(
-        F.expr(f"'<envelope>' || {undeclared} || '</envelope>'"),
+        F.expr(f"'<' || {name} || '>' || {body} || '</' || {name} || '>'"),
         f"{root} ARRAY<STRUCT<{fields}>>, xs_any ARRAY<STRING>, _VALUE STRING, _corrupt STRING",
         _OPTIONS,
     )
