@@ -48,7 +48,7 @@ def _grams(shapes: DataFrame) -> DataFrame:
     return (
         shapes.selectExpr("*", "coalesce(error_number, -1) AS family", "split(shape, ' ') AS words")
         .selectExpr("*", f"{stems} AS stems")
-        .selectExpr("*", f"{grams} AS grams", "sha2(shape, 256) AS shape_id")
+        .selectExpr("*", f"{grams} AS grams", "sha2(concat_ws(' ', error_number) || ' ' || shape, 256) AS shape_id")
     )
 
 
@@ -92,7 +92,6 @@ def _add_up(groups: GroupedData, *of_commonest: str) -> DataFrame:
     """Merge counts of messages, keeping the given columns of the most frequent message."""
     return groups.agg(
         F.expr("count(*) AS merged_rows"),
-        F.expr("min(error_number) AS error_number"),
         F.expr("sum(errors) AS errors"),
         F.expr("sum(messages) AS messages"),
         F.expr("min(first_time) AS first_time"),
@@ -102,12 +101,11 @@ def _add_up(groups: GroupedData, *of_commonest: str) -> DataFrame:
 
 
 def count_by_template(errors: DataFrame) -> DataFrame:
-    """Errors and distinct messages per template, with the most common message as an example.
+    """Errors and distinct messages per number and template, with the most common message as an example.
 
     Templates that differ only in case are one. Errors without a message have the null template.
     """
-    messages = errors.groupBy(F.expr("message AS example")).agg(
-        F.expr("min(error_number) AS error_number"),
+    messages = errors.groupBy("error_number", F.expr("message AS example")).agg(
         F.expr("count(*) AS errors"),
         F.expr("min(event_time) AS first_time"),
         F.expr("max(event_time) AS last_time"),
@@ -115,10 +113,10 @@ def count_by_template(errors: DataFrame) -> DataFrame:
     shaped = messages.selectExpr(
         "*", f"{_shape('example')} AS shape", "bigint(example IS NOT NULL) AS messages", "-errors AS example_rank"
     )
-    templated = with_template(_add_up(shaped.groupBy("shape"), "example"))
-    merged = _add_up(templated.groupBy(F.lower("template")), "example", "template", "shape")
+    templated = with_template(_add_up(shaped.groupBy("error_number", "shape"), "example"))
+    merged = _add_up(templated.groupBy("error_number", F.lower("template")), "example", "template", "shape")
     # A learned slot that brings no two shapes together has only hidden words.
     proven = merged.withColumn("template", F.expr("IF(merged_rows > 1, template, shape)"))
-    return _add_up(proven.groupBy(F.lower("template")), "example", "template").selectExpr(
+    return _add_up(proven.groupBy("error_number", F.lower("template")), "example", "template").selectExpr(
         "template", "error_number", "errors", "messages", "first_time", "last_time", "example"
     )

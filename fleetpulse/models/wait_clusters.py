@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fleetpulse.cluster import checkpoint
 
 RUNS = 48
-MAX_STEPS = 50
 
 # A run has settled when a step lowers its sum of squared distances by less than this share.
 TOLERANCE = 0.005
@@ -112,16 +111,15 @@ def _best_run(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.
     """The centres that gave the tightest grouping without an empty group, and the means of its groups."""
     best_cost, best = np.inf, None
     last_costs = np.full(len(centres), np.inf)
-    for _ in range(MAX_STEPS):
+    while True:
         means, costs = _group_means(profiles, centres)
         leader = costs.argmin()
         if costs[leader] < best_cost:
             best_cost, best = costs[leader], (centres[leader], means[leader])
         improving = costs < last_costs * (1 - TOLERANCE)
         if not improving.any():
-            break
+            return best
         centres, last_costs = means[improving], costs[improving]
-    return best
 
 
 def _group_means(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
