@@ -130,6 +130,16 @@ def _inventory(args: argparse.Namespace) -> Results:
     return inventory.run_fleet_inventory(_fleet(args), args.databases)
 
 
+def _clusters(args: argparse.Namespace) -> Results:
+    """Show cluster status, members, shared drives and networks."""
+    return inventory.run_cluster_report(_fleet(args))
+
+
+def _memory(args: argparse.Namespace) -> Results:
+    """Show the memory of every server and of its nodes."""
+    return inventory.run_memory_report(_fleet(args))
+
+
 def _load_events(args: argparse.Namespace) -> Results:
     """Load new event files into a validated table."""
     store = event_log.ingest_event_files(
@@ -202,6 +212,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_deadlocks, stores).add_argument("--count", type=int, default=50)
     command(_pressure, reads).add_argument("--focus", choices=pressure.FOCUSES, default="both")
     command(_health, reads)
+    command(_clusters, reads)
+    command(_memory, reads)
     command(_inventory, reads).add_argument("--databases", type=int, nargs="+", metavar="ID")
     command(_tables, [target, output], "--compact", "--unused")
 

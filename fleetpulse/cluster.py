@@ -7,12 +7,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark does not cut files into splits smaller than this, so a smaller share per core leaves cores idle.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
-# Parsing less compressed XML than this is not worth a task of its own.
-SMALLEST_SHARE_BYTES = 64 * 1024
-
 
 def session_builder(app_name: str = "fleetpulse") -> SparkSession.Builder:
     """A builder with the recommended settings. Results do not depend on any of them."""
@@ -67,17 +61,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def use_all_cores(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread an input that is too small to give each core a split; return any other input untouched.
-
-    Compressed XML is tiny next to the work of parsing it. Spreading by the key on which repeats are
-    dropped afterwards lets that step reuse this shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size >= cores * SMALLEST_SPLIT_BYTES:
-        return rows
-    # A single partition would keep every later step in that one task as well.
-    return rows.repartition(max(2, min(cores, size // SMALLEST_SHARE_BYTES)), *keys)

@@ -49,3 +49,8 @@ def handle(text: str) -> str:
 def printable(text: str) -> str:
     """``text`` without NUL, and with ``?`` for other control characters except tab and line breaks."""
     return rf"regexp_replace(replace({text}, chr(0)), r'[\x01-\x08\x0B\x0C\x0E-\x1F]', '?')"
+
+
+def xml_text(text: str) -> str:
+    """``printable`` text, with ``?`` also for the two other characters that XML forbids."""
+    return rf"regexp_replace({printable(text)}, r'[\uFFFE\uFFFF]', '?')"

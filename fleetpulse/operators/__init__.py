@@ -3,6 +3,6 @@
 Operators take the landed tables as they are and drop repeated deliveries themselves, at the point where the
 rows are narrowest. They read no paths and write no tables.
 
-An argument named ``crowded`` says whether one capture may be too large for a task, as ``hot_keys.is_crowded``
-measures it. True is always safe and False is faster; the rows are the same.
+An argument named ``hot`` lists the captures that are too large for a task, as ``hot_keys.hot_groups`` finds them.
+It decides how the work is spread, never what the result is.
 """

@@ -15,6 +15,7 @@ from fleetpulse.operators.hot_keys import look_up
 # The hidden database of system objects, which no catalog lists.
 RESOURCE_DATABASE_ID = 32767
 RESOURCE_DATABASE_NAME = "ResourceDB"
+TEMP_DATABASE_ID = 2
 LAST_SYSTEM_DATABASE_ID = 4
 
 # The program names under which the job scheduler and the tracing tool connect, and their labels.

@@ -16,8 +16,8 @@ IS_USER_WORK = f"{ACCEPTED} AND database_id > {LAST_SYSTEM_DATABASE_ID} AND dura
 PERCENTILE_ACCURACY = 2000
 
 
-def shred_completions(log: DataFrame) -> DataFrame:
-    """One typed row per completion event, readable or not. CPU time and duration are in microseconds."""
+def shred_completions(log: DataFrame, keep: str = "true") -> DataFrame:
+    """One typed row per completion event that meets ``keep``. CPU time and duration are in microseconds."""
     fields = [
         "cpu_time", "duration", "logical_reads", "object_name", "statement", "batch_text", "server_principal_name",
         "database_id", "database_name", "client_hostname", "is_system", "query_hash", ACTIVITY_FIELD,
@@ -34,17 +34,17 @@ def shred_completions(log: DataFrame) -> DataFrame:
         "query_hash",
         *ACTIVITY_COLUMNS,
     ]
-    return shred_events(log, COMPLETION_EVENTS, fields, columns)
+    return shred_events(log, COMPLETION_EVENTS, fields, columns, keep=keep)
 
 
 def readable_completions(log: DataFrame) -> DataFrame:
     """The shredded completions whose XML and time could be read."""
-    return shred_completions(log).where(ACCEPTED)
+    return shred_completions(log, ACCEPTED)
 
 
-def user_work(completions: DataFrame) -> DataFrame:
+def user_work(log: DataFrame) -> DataFrame:
     """The completions worth timing: measurable work of user sessions in user databases."""
-    return completions.where(IS_USER_WORK)
+    return shred_completions(log, IS_USER_WORK)
 
 
 def duration_stats(completions: DataFrame) -> DataFrame:

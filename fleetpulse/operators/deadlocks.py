@@ -9,11 +9,15 @@ from fleetpulse.functions.times import iso_time
 from fleetpulse.operators.catalog import with_agent_job, with_database_name, with_object_name
 from fleetpulse.operators.events import ACCEPTED, parse_events
 from fleetpulse.operators.graphs import components
-from fleetpulse.operators.hot_keys import is_crowded, look_up
+from fleetpulse.operators.hot_keys import hot_groups, look_up
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.statements import FRAME_OFFSETS, with_batch, with_statement
 
 DEADLOCK_EVENT = "xml_deadlock_report"
+_IS_DEADLOCK = f"event_name = '{DEADLOCK_EVENT}'"
+
+# The ids of the newest deadlocks are sent to every executor up to this number, and joined by a shuffle beyond it.
+MAX_BROADCAST_IDS = 2_000_000
 
 # The whole graph is declared, because nested markup that is read as text loses its escaping.
 _GRAPH = """data ARRAY<STRUCT<value STRUCT<deadlock STRUCT<
@@ -30,36 +34,43 @@ _GRAPH = """data ARRAY<STRUCT<value STRUCT<deadlock STRUCT<
 
 def shred_deadlocks(log: DataFrame) -> DataFrame:
     """One row per deadlock, readable or not, with lists of its victims, processes, page locks and key locks."""
-    return (
-        parse_events(log.where(F.col("event_name") == DEADLOCK_EVENT), [_GRAPH])
-        .selectExpr("*", "get(array_compact(document.data.value.deadlock), 0) AS graph")
-        .selectExpr(
-            "event_id",
-            "server",
-            "event_name",
-            "outcome",
-            "event_time",
-            "graph.`victim-list`.victimProcess._id AS victims",
-            "graph.`process-list`.process AS processes",
-            "graph.`resource-list`.pagelock AS page_locks",
-            "graph.`resource-list`.keylock AS key_locks",
-        )
-        .transform(drop_repeats, ["event_id"])
-    )
+    return drop_repeats(_graphs(log.where(_IS_DEADLOCK)), ["event_id"])
 
 
-def newest_deadlocks(deadlocks: DataFrame, count: int = 50) -> DataFrame:
-    """Each server's ``count`` newest readable deadlocks, with ``deadlock_no`` 1 for the newest.
+def deadlock_index(log: DataFrame) -> DataFrame:
+    """One narrow row per deadlock, readable or not: its id, server, outcome and time."""
+    validated = parse_events(log.where(_IS_DEADLOCK), [])
+    return validated.select("event_id", "server", "event_name", "outcome", "event_time").distinct()
 
-    Spark applies the limit within every task before the shuffle, so a busy server's history is never gathered.
+
+def newest_deadlocks(log: DataFrame, index: DataFrame, count: int = 50) -> DataFrame:
+    """``shred_deadlocks`` for each server's ``count`` newest readable ones, with ``deadlock_no`` 1 for the newest.
+
+    They are ranked on the ``deadlock_index``, within every task first. No other graph is shredded or shuffled.
     """
     if count < 1:
         raise ValueError("the number of deadlocks must be at least 1")
-    return (
-        deadlocks.where(ACCEPTED)
+    newest = checkpoint(
+        index.where(ACCEPTED)
         .selectExpr("*", "row_number() OVER (PARTITION BY server ORDER BY event_time DESC, event_id DESC) AS place")
         .where(F.col("place") <= count)
-        .selectExpr("* EXCEPT (place)", "bigint(place) AS deadlock_no")
+        .selectExpr("event_id", "bigint(place) AS deadlock_no")
+    )
+    chosen = F.broadcast(newest) if newest.count() <= MAX_BROADCAST_IDS else newest
+    return _graphs(drop_repeats(log.where(_IS_DEADLOCK).join(chosen, "event_id"), ["event_id"]))
+
+
+def _graphs(events: DataFrame) -> DataFrame:
+    return (
+        parse_events(events, [_GRAPH])
+        .selectExpr("*", "get(array_compact(document.data.value.deadlock), 0) AS graph")
+        .selectExpr(
+            "* EXCEPT (event_data, document, graph)",
+            "graph.`victim-list`.victimProcess._id AS victims",
+            "graph.`process-list`.process AS processes",
+            "graph.`resource-list`.pagelock AS page_locks",
+            "graph.`resource-list`.keylock AS key_locks",
+        )
     )
 
 
@@ -135,7 +146,7 @@ def object_groups(deadlocks: DataFrame) -> DataFrame:
         .groupBy("server", "source", "target")
         .agg(F.expr("count(*) AS deadlocks"))
     )
-    connected = components(links.drop("deadlocks"), ["server"], is_crowded(links, ["server"]))
+    connected = components(links.drop("deadlocks"), ["server"], hot_groups(links, ["server"]))
     members = connected.toDF("server", "object_name", "group_name")
     sizes = members.groupBy("server", "group_name").agg(F.expr("count(*) AS group_size"))
     counts = links.groupBy("server", F.expr("source AS object_name")).agg(F.expr("sum(deadlocks) AS deadlocks"))

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.text import extract, handle, integer
+from fleetpulse.functions.text import extract, handle, integer, one_of
 from fleetpulse.functions.times import utc_date
 from fleetpulse.operators.catalog import with_database_name, with_object_name
 from fleetpulse.operators.events import ACCEPTED, ACTIVITY_COLUMNS, ACTIVITY_FIELD, shred_events
@@ -37,8 +37,8 @@ def _innermost_frame(attribute: str) -> str:
     return extract("tsql_stack", rf'\A\s*<frames[^>]*>\s*<frame(?: [^ =>]+="[^"]*")*? {attribute}="([^"]*)')
 
 
-def shred_errors(log: DataFrame) -> DataFrame:
-    """One typed row per error event, readable or not. The innermost stack frame gives handle and offsets."""
+def shred_errors(log: DataFrame, keep: str = "true") -> DataFrame:
+    """One typed row per error event that meets ``keep``. The innermost stack frame gives handle and offsets."""
     fields = [
         "error_number", "severity", "message", "category", "destination", "database_id", "username",
         "client_app_name", "client_hostname", "sql_text", "tsql_stack", ACTIVITY_FIELD,
@@ -61,23 +61,24 @@ def shred_errors(log: DataFrame) -> DataFrame:
         f"{integer(_innermost_frame('offsetStart'))} AS offset_start",
         f"{integer(_innermost_frame('offsetEnd'))} AS offset_end",
     ]
-    return shred_events(log, [ERROR_EVENT], fields, columns, texts=["category", "destination"])
+    return shred_events(log, [ERROR_EVENT], fields, columns, texts=["category", "destination"], keep=keep)
 
 
 def readable_errors(log: DataFrame) -> DataFrame:
     """The shredded errors whose XML and time could be read."""
-    return shred_errors(log).where(ACCEPTED)
+    return shred_errors(log, ACCEPTED)
 
 
 def system_errors(log: DataFrame) -> DataFrame:
     """The readable errors that the servers themselves raised."""
-    return shred_errors(log).where(IS_SYSTEM_ERROR)
+    return shred_errors(log, IS_SYSTEM_ERROR)
 
 
-def without_noise(errors: DataFrame, ignore: Iterable[int] = NOISE_NUMBERS) -> DataFrame:
-    """Drop the numbers to ``ignore`` and messages that applications defined. Ad hoc application errors stay."""
-    number = F.col("error_number")
-    return errors.where((number <= FIRST_APPLICATION_ERROR) & ~number.isin(list(ignore)))
+def without_noise(log: DataFrame, ignore: Iterable[int] = NOISE_NUMBERS) -> DataFrame:
+    """The readable errors, less the numbers to ``ignore`` and those that applications defined. Ad hoc ones stay."""
+    wanted = f"{ACCEPTED} AND error_number <= {FIRST_APPLICATION_ERROR}"
+    ignored = list(ignore)
+    return shred_errors(log, f"{wanted} AND NOT {one_of('error_number', ignored)}" if ignored else wanted)
 
 
 def resolve_errors(errors: DataFrame, plan_cache: DataFrame, catalog: DataFrame) -> DataFrame:

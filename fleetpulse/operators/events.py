@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.cluster import use_all_cores
 from fleetpulse.functions.plain_events import plain_field, plain_timestamp
 from fleetpulse.functions.text import integer, literal, nonblank, one_of
 from fleetpulse.functions.times import iso_time
@@ -42,13 +41,18 @@ def parse_events(log: DataFrame, body: Sequence[str]) -> DataFrame:
 
 
 def shred_events(
-    log: DataFrame, event_names: Sequence[str], fields: Sequence[str], columns: Sequence[str], texts: Sequence[str] = ()
+    log: DataFrame,
+    event_names: Sequence[str],
+    fields: Sequence[str],
+    columns: Sequence[str],
+    texts: Sequence[str] = (),
+    keep: str = "true",
 ) -> DataFrame:
     """One row per event of those kinds, readable or not, with its envelope and the SQL expressions ``columns``.
 
     The expressions can use the value of each of ``fields`` by its name, and the text child of each of ``texts`` as
     ``<name>_text``. The first field of a name counts; absent and blank ones are null. Repeats are dropped last, so
-    the shuffle carries only the columns that the caller goes on to use.
+    the shuffle carries only the rows that meet ``keep`` and the columns that the caller goes on to use.
     """
     wanted = {name: (name, "value") for name in fields} | {f"{name}_text": (name, "text") for name in texts}
     envelope = ["event_id", "server", "event_name", "landed_at", "outcome", "event_time"]
@@ -63,6 +67,7 @@ def shred_events(
         .selectExpr("*", f"{_parsed_fields([*fields, *texts])} AS _fields")
         .selectExpr(*envelope, *values)
         .selectExpr(*envelope, *columns)
+        .transform(_where_shredded, keep)
         .transform(drop_repeats, ["event_id"])
     )
 
@@ -85,6 +90,11 @@ def count_outcomes(log: DataFrame) -> DataFrame:
     )
 
 
+def _where_shredded(events: DataFrame, condition: str) -> DataFrame:
+    """Filter without letting Spark push the condition below the shredding, which would read its fields twice."""
+    return events.selectExpr("*", f"explode(IF({condition}, array(0), array())) AS _kept").drop("_kept")
+
+
 def _parsed_fields(names: Sequence[str]) -> str:
     """A parsed event's data and actions as one list, in which the first field of each of ``names`` comes first.
 
@@ -100,8 +110,7 @@ def _parsed_fields(names: Sequence[str]) -> str:
 def _classify(log: DataFrame, body: Sequence[str], known_time: Column, *plain_fields: Column) -> DataFrame:
     """Classify events, sending only those without a ``known_time`` through the XML parser."""
     repaired = (
-        use_all_cores(log, ["event_id"])
-        .select("*", known_time.alias("_time"), *plain_fields)
+        log.select("*", known_time.alias("_time"), *plain_fields)
         .selectExpr("*", "_time IS NOT NULL AS is_plain")
         .withColumn("event_data", F.expr("IF(is_plain, event_data, replace(event_data, chr(3), '?'))"))
     )

@@ -74,6 +74,7 @@ def server_facts(captures: DataFrame) -> DataFrame:
         f"{kb_to_mb('available_physical_memory_kb')} AS free_mb",
         "committed_kb",
         "committed_target_kb",
+        "locked_page_allocations_kb",
         "max_workers_count",
         f"IF({fact.version_at_least(13, 4000)}, sql_memory_model = 2, locked_page_allocations_kb > 0) AS pages_locked",
         f"{fact.configured(fact.MAX_PARALLELISM)} AS parallelism",

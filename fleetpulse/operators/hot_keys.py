@@ -1,32 +1,44 @@
-"""Lookups, totals and ordering within groups, where one group may be too large for a task.
+"""Lookups, totals and numbering within groups, where one group may be too large for a task.
 
 A window is the cheapest way to number or total the rows of a group, but it hands the whole group to one task. Jobs
-therefore measure their input with ``is_crowded``, and for a crowded input these operators give the same result in a
-way that spreads every group.
+therefore find their input's ``hot_groups`` first. Those alone take a way that spreads them over many tasks, with the
+same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.cluster import checkpoint
+from fleetpulse.cluster import checkpoint, shared_folder
 
 # The session setting for the most rows of one group that may be put into one task, and its default. At that size
 # the costliest step, counting through a blocking graph, takes about 300 MB.
 GROUP_ROWS_SETTING = "spark.fleetpulse.groupRowsPerTask"
 GROUP_ROWS = 32_768
 
+# The keys of the groups that are too large for a task, or None if there are none.
+HotGroups = DataFrame | None
+Step = Callable[[DataFrame], DataFrame]
 
-def crowded_keys(table: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys of the groups that have too many rows for one task."""
+
+def hot_groups(table: DataFrame, keys: list[str]) -> HotGroups:
+    """Measure the groups of ``table`` by a scan of its key columns.
+
+    Hot groups need the shared folder. It is asked for here, so that a missing setting shows before the first one does.
+    """
+    shared_folder(table.sparkSession)
     limit = int(table.sparkSession.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
-    return table.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    found = table.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    return None if found.isEmpty() else checkpoint(found)
 
 
-def is_crowded(table: DataFrame, keys: list[str]) -> bool:
-    """Whether ``table`` has any ``crowded_keys``. This scans the key columns once."""
-    return not crowded_keys(table, keys).isEmpty()
+def split_hot(rows: DataFrame, hot: HotGroups, in_one_task: Step, spread: Step) -> DataFrame:
+    """Apply ``spread`` to the rows of hot groups, and ``in_one_task`` to all others."""
+    if hot is None:
+        return in_one_task(rows)
+    usual, large = (rows.join(hot, hot.columns, how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return in_one_task(usual).unionByName(spread(large))
 
 
 def look_up(rows: DataFrame, entries: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -38,37 +50,39 @@ def look_up(rows: DataFrame, entries: DataFrame, keys: list[str], how: str = "le
     return rows.join(entries.withColumn(keys[0], F.concat(keys[0], F.lit(""))), keys, how)
 
 
-def with_totals(rows: DataFrame, keys: list[str], totals: dict[str, str], crowded: bool) -> DataFrame:
+def with_totals(rows: DataFrame, keys: list[str], totals: dict[str, str], hot: HotGroups) -> DataFrame:
     """Add to each row the SQL aggregates ``totals`` over its group, by name. No key may be null."""
-    if not crowded:
-        return rows.withColumns({name: F.expr(total).over(Window.partitionBy(*keys)) for name, total in totals.items()})
-    rows = checkpoint(rows)
-    groups = rows.groupBy(*keys).agg(*(F.expr(total).alias(name) for name, total in totals.items()))
-    return look_up(rows, groups, keys).select(*rows.columns, *totals)
 
+    def by_window(usual: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        return usual.withColumns({name: F.expr(total).over(group) for name, total in totals.items()})
 
-def with_position(rows: DataFrame, keys: list[str], order: Sequence[Column | str], crowded: bool) -> DataFrame:
-    """Add ``sort_position``, which numbers each group's rows from 1 in ``order``. No key may be null.
+    def by_lookup(large: DataFrame) -> DataFrame:
+        large = checkpoint(large)
+        groups = large.groupBy(*keys).agg(*(F.expr(total).alias(name) for name, total in totals.items()))
+        return look_up(large, groups, keys)
 
-    A global sort lays a crowded group across consecutive tasks. Each task numbers its own share, and only the sizes
-    of the shares are then added up in order.
-    """
-    if not crowded:
-        in_order = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumn("sort_position", F.row_number().over(in_order).cast("bigint"))
-    share = [*keys, "_task"]
-    place = {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    placed = checkpoint(rows.orderBy(*keys, *order).withColumns(place))
-    shares = placed.groupBy(*share).agg(F.expr("count(*) AS size"), F.expr("max(_row) AS last_row"))
-    last_position = F.sum("size").over(Window.partitionBy(*keys).orderBy("_task"))
-    shifts = shares.select(*share, (last_position - F.col("last_row")).alias("_shift"))
-    return placed.join(shifts, share).select(*rows.columns, F.expr("_row + _shift AS sort_position"))
+    return split_hot(rows, hot, by_window, by_lookup)
 
 
-def sort_groups(rows: DataFrame, keys: list[str], order: Sequence[Column | str], crowded: bool) -> DataFrame:
-    """``rows`` with each group together and in ``order``.
+def with_position(rows: DataFrame, keys: list[str], order: Sequence[Column | str], hot: HotGroups) -> DataFrame:
+    """Add ``sort_position``, which numbers each group's rows from 1 in ``order``. No key may be null.
 
-    Unless one is crowded, the groups themselves come in no particular order, which saves the sampling pass of a
-    global sort.
+    A global sort lays a hot group across consecutive tasks. Each task numbers its own share, and only the sizes of
+    the shares are then added up in order.
     """
-    return rows.orderBy(*keys, *order) if crowded else rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+    def by_window(usual: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        return usual.withColumn("sort_position", F.row_number().over(in_order).cast("bigint"))
+
+    def by_shares(large: DataFrame) -> DataFrame:
+        share = [*keys, "_task"]
+        place = {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+        placed = checkpoint(large.orderBy(*keys, *order).withColumns(place))
+        shares = placed.groupBy(*share).agg(F.expr("count(*) AS size"), F.expr("max(_row) AS last_row"))
+        last_position = F.sum("size").over(Window.partitionBy(*keys).orderBy("_task"))
+        shifts = shares.select(*share, (last_position - F.col("last_row")).alias("_shift"))
+        return placed.join(shifts, share).select(*rows.columns, F.expr("_row + _shift AS sort_position"))
+
+    return split_hot(rows, hot, by_window, by_shares)

@@ -8,10 +8,10 @@ from fleetpulse.functions.text import literal
 from fleetpulse.functions.units import quotient
 from fleetpulse.keys import BATCH
 from fleetpulse.operators.catalog import RESOURCE_DATABASE_ID, with_database_name, with_object_name
-from fleetpulse.operators.statements import BATCH_PLAN, REQUEST_OFFSETS, STATEMENT_PLAN, cut_statement
+from fleetpulse.operators.query_plans import latest_plans, number, with_plan
+from fleetpulse.operators.statements import BATCH_PLAN, CODE, REQUEST_OFFSETS, cut_statement
 
 _STATEMENT = [*BATCH, *REQUEST_OFFSETS]
-_QUERY = [*BATCH, "plan_handle", *REQUEST_OFFSETS]
 _TOTALS = ("elapsed_time", "worker_time", "logical_reads", "physical_reads", "logical_writes")
 
 # What "worst" can mean in a triage.
@@ -31,15 +31,15 @@ DIAGNOSES = {
         "An earlier plan of this statement was clearly faster; force it.",
     ),
     "missing_join_predicate": (
-        """query_plan RLIKE 'NoJoinPredicate="(1|true)"'""",
+        "arrays_overlap(plan.Warnings.NoJoinPredicate, array('1', 'true'))",
         "A join has no condition and pairs all rows; add the missing predicate.",
     ),
     "implicit_conversion": (
-        "contains(query_plan, '<PlanAffectingConvert')",
+        "array_size(plan.PlanAffectingConvert) > 0",
         "A type conversion keeps an index from being used; align parameter and column types.",
     ),
     "missing_index": (
-        "contains(query_plan, '<MissingIndex')",
+        "array_size(plan.MissingIndex) > 0",
         "The optimiser asked for an index; review its proposal.",
     ),
     "table_scan": (
@@ -79,13 +79,18 @@ DIAGNOSES = {
         "Every run reads many pages; a covering index or a tighter filter would cut them.",
     ),
     "very_frequent": (
-        "execution_count >= 10000",
-        "The cost comes from the number of runs; batch or cache the calls.",
+        """execution_count >= 10 * greatest(unix_seconds(last_execution_time) - unix_seconds(cached_time), 60)
+           AND cached_time <= last_execution_time AND total_elapsed_time / execution_count < 10000""",
+        "It takes under 10 ms but runs ten times a second or more; batch or cache the calls.",
     ),
     "plan_not_cached": (
-        "query_plan IS NULL",
+        "plan_xml IS NULL",
         "The plan was not captured; capture it while the statement runs.",
     ),
+    "plan_unreadable": (
+        "plan_xml IS NOT NULL AND plan IS NULL",
+        "The captured plan is damaged; capture it again.",
+    ),
 }
 NO_DIAGNOSIS = "Neither plan nor statistics show a known fault; review what the statement has to do."
 
@@ -122,7 +127,8 @@ def execution_stats(plan_cache: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _executed_queries(plan_cache: DataFrame, stats: str = "stats") -> DataFrame:
+def executed_queries(plan_cache: DataFrame, stats: str = "stats") -> DataFrame:
+    """The statistics of every cached statement that has run, one row for each of its plans."""
     return plan_cache.selectExpr(*BATCH, f"inline({stats})").where("kind = 'query' AND execution_count > 0")
 
 
@@ -130,7 +136,7 @@ def plan_regressions(plan_cache: DataFrame) -> DataFrame:
     """Statements whose newest plan is slower than their best one, and the time lost by not forcing that."""
     fields = ("kind", "plan_handle", *REQUEST_OFFSETS, "cached_time", "execution_count", "total_elapsed_time")
     return (
-        _executed_queries(plan_cache, only("stats", *fields))
+        executed_queries(plan_cache, only("stats", *fields))
         .where("cached_time IS NOT NULL AND total_elapsed_time IS NOT NULL")
         .selectExpr("*", "total_elapsed_time div execution_count AS mean")
         .groupBy(*_STATEMENT)
@@ -150,36 +156,33 @@ def plan_regressions(plan_cache: DataFrame) -> DataFrame:
     )
 
 
-def triage(plan_cache: DataFrame, catalog: DataFrame, top: int = 100, cost: str = "elapsed") -> DataFrame:
+def triage(
+    plan_cache: DataFrame, query_plans: DataFrame, catalog: DataFrame, top: int = 100, cost: str = "elapsed"
+) -> DataFrame:
     """The fleet's ``top`` cached queries by one of ``COSTS``, with ``findings`` and advice on the first of them.
 
-    Queries are ranked on their statistics alone; only the winners' texts and plans are looked at.
+    Queries are ranked on their statistics alone; only the winners' texts and latest full plans are looked at.
     """
     if cost not in COSTS or top < 1:
         raise ValueError(f"a triage needs a positive number of queries and a cost out of {', '.join(COSTS)}")
     worst = (
-        _executed_queries(plan_cache)
+        executed_queries(plan_cache)
         .selectExpr("*", f"{COSTS[cost]} AS cost")
         .where("cost IS NOT NULL")
-        .orderBy(F.desc("cost"), *_QUERY)
+        .orderBy(F.desc("cost"), *CODE)
         .limit(top)
-        .selectExpr("*", f"bigint(row_number() OVER (ORDER BY cost DESC, {', '.join(_QUERY)})) AS rank")
+        .selectExpr("*", f"bigint(row_number() OVER (ORDER BY cost DESC, {', '.join(CODE)})) AS rank")
     )
     batches = plan_cache.join(worst, BATCH, "left_semi")
     regressions = plan_regressions(batches).withColumnRenamed("current_plan", "plan_handle")
-    name = """regexp_extract(tag, 'PhysicalOp="([^"]*)"')"""
-    rows = """try_cast(regexp_extract(tag, ' EstimateRows="([^"]*)"') AS DOUBLE)"""
+    large = f"filter(plan.RelOp, op -> {number('op.EstimateRows')} >= {LARGE_OPERATOR_ROWS})"
     examined = (
-        plan_cache.selectExpr(*BATCH, "text", "object_id", "plans")
+        plan_cache.selectExpr(*BATCH, "text", "object_id")
         .join(worst, BATCH)
-        .join(regressions, _QUERY, "left")
-        .selectExpr("*", f"coalesce({STATEMENT_PLAN}, {BATCH_PLAN}) AS query_plan")
-        .selectExpr("*", "regexp_extract_all(query_plan, '<RelOp [^>]*>', 0) AS tags")
-        .selectExpr(
-            "*",
-            f"array_distinct(transform(tags, tag -> {name})) AS operators",
-            f"transform(filter(tags, tag -> {rows} >= {LARGE_OPERATOR_ROWS}), tag -> {name}) AS large_operators",
-        )
+        .join(regressions, CODE, "left")
+        .join(latest_plans(query_plans.join(worst, CODE, "left_semi")), CODE, "left")
+        .transform(with_plan)
+        .selectExpr("*", "array_distinct(plan.RelOp.PhysicalOp) AS operators", f"{large}.PhysicalOp AS large_operators")
     )
     diagnoses = ", ".join(
         f"IF({test}, struct('{finding}' AS finding, {literal(advice)} AS advice), NULL)"
@@ -188,7 +191,7 @@ def triage(plan_cache: DataFrame, catalog: DataFrame, top: int = 100, cost: str
     named = _with_names(cut_statement(examined, "text"), catalog)
     return named.selectExpr("*", f"array_compact(array({diagnoses})) AS found").selectExpr(
         "rank",
-        *_QUERY,
+        *CODE,
         "database_name",
         "object_name",
         "statement",

@@ -10,7 +10,7 @@ from fleetpulse.functions.text import translate
 from fleetpulse.functions.units import KB_PER_MB
 from fleetpulse.keys import CAPTURE, REQUEST, SESSION
 from fleetpulse.operators.captures import capture_entries, capture_facts, without_collector
-from fleetpulse.operators.hot_keys import is_crowded, with_position
+from fleetpulse.operators.hot_keys import hot_groups, with_position
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.requests import ISOLATION_LEVELS
 from fleetpulse.operators.statements import REQUEST_OFFSETS
@@ -128,7 +128,7 @@ def rank_by_cpu(requests: DataFrame, captures: DataFrame) -> DataFrame:
         )
     )
     order = [F.desc("parallel_worker_count"), F.desc("cpu_time"), "session_id", "request_id"]
-    return with_position(labelled, CAPTURE, order, is_crowded(requests, CAPTURE))
+    return with_position(labelled, CAPTURE, order, hot_groups(requests, CAPTURE))
 
 
 def admin_connection_users(sessions: DataFrame, captures: DataFrame) -> DataFrame:

@@ -14,15 +14,21 @@ from fleetpulse.operators.hot_keys import look_up
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.operators.statements import (
     BATCH_PLAN,
+    CODE,
     REQUEST_OFFSETS,
     STATEMENT_PLAN,
     cached_entry,
+    resolve_once,
     with_batch,
     with_statement,
 )
 from fleetpulse.operators.usage import task_totals
 from fleetpulse.operators.waits import longest_wait_per_task
 
+# The columns that lead to the statement of a request, and to that of its blocker.
+OWN_CODE = ["sql_handle", *REQUEST_OFFSETS]
+BLOCKER_CODE = [f"blocker_{column}" for column in OWN_CODE]
+
 EXECUTING_STATES = ("running", "runnable", "suspended", "rollback")
 
 # Waits of requests that idle by design, such as timers and listeners.
@@ -46,32 +52,48 @@ def running_statements(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
     return with_statement(drop_repeats(requests, REQUEST), plan_cache).selectExpr(*REQUEST, "statement", "is_fallback")
 
 
-def with_cache_entries(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
-    """Add the ``plans`` and ``query_stats`` of each request's batch. A list that goes unused is never read."""
+def with_cache_entries(code: DataFrame, plan_cache: DataFrame) -> DataFrame:
+    """Add to distinct ``CODE`` keys their two cached plans, ``execution_count`` and ``avg_elapsed_ms``.
+
+    A list of the cache that goes unused is never read.
+    """
     timings = only("stats", "kind", "plan_handle", *REQUEST_OFFSETS, "execution_count", "total_elapsed_time")
-    return with_batch(requests, plan_cache, "plans", f"filter({timings}, entry -> entry.kind = 'query') AS query_stats")
+    return (
+        with_batch(code, plan_cache, "plans", f"filter({timings}, entry -> entry.kind = 'query') AS query_stats")
+        .selectExpr("*", f"{cached_entry('query_stats')} AS history")
+        .selectExpr(
+            "* EXCEPT (plans, query_stats, history)",
+            f"{STATEMENT_PLAN} AS cached_statement_plan",
+            f"{BATCH_PLAN} AS cached_batch_plan",
+            "history.execution_count",
+            f"{quotient('history.total_elapsed_time', 'history.execution_count')} div 1000 AS avg_elapsed_ms",
+        )
+    )
 
 
 def with_plans(requests: DataFrame) -> DataFrame:
-    """Add ``statement_plan``, ``batch_plan`` and ``plan_source`` to requests ``with_cache_entries``.
+    """Add ``statement_plan``, ``batch_plan`` and ``plan_source`` to requests that have their cache entries.
 
     Both plans are the live plan if that still belongs to the request's statement, and otherwise the cached ones.
     """
     is_current = " AND ".join(f"live_plan.{field} = {field}" for field in ("plan_handle", *REQUEST_OFFSETS))
-    return (
-        requests.selectExpr("*", f"IF({is_current}, live_plan.query_plan, NULL) AS live")
-        .selectExpr("*", f"coalesce(live, {STATEMENT_PLAN}) AS statement_plan")
-        .selectExpr(
-            "* EXCEPT (live, plans)",
-            "CASE WHEN live IS NOT NULL THEN 'live' WHEN statement_plan IS NOT NULL THEN 'cached' END AS plan_source",
-            f"coalesce(live, {BATCH_PLAN}) AS batch_plan",
-        )
+    live = f"IF({is_current}, live_plan.query_plan, NULL)"
+    return requests.selectExpr(
+        "*",
+        f"coalesce({live}, cached_statement_plan) AS statement_plan",
+        f"coalesce({live}, cached_batch_plan) AS batch_plan",
+        f"nvl2({live}, 'live', nvl2(cached_statement_plan, 'cached', NULL)) AS plan_source",
     )
 
 
+def _with_own_entries(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
+    distinct = drop_repeats(requests, REQUEST)
+    return resolve_once(distinct, CODE, lambda code: with_cache_entries(code, plan_cache), requests)
+
+
 def request_plans(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
     """The live or cached plans of each request."""
-    planned = with_plans(with_cache_entries(drop_repeats(requests, REQUEST), plan_cache))
+    planned = with_plans(_with_own_entries(requests, plan_cache))
     return planned.selectExpr(*REQUEST, "plan_source", "statement_plan", "batch_plan")
 
 
@@ -88,19 +110,10 @@ def outer_commands(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     return with_outer_command(buffered).selectExpr(*REQUEST, "start_time", "outer_command")
 
 
-def with_average_time(requests: DataFrame) -> DataFrame:
-    """Add to requests ``with_cache_entries`` the ``execution_count`` and ``avg_elapsed_ms`` of their earlier runs."""
-    return requests.selectExpr("*", f"{cached_entry('query_stats')} AS history").selectExpr(
-        "* EXCEPT (query_stats, history)",
-        "history.execution_count",
-        f"{quotient('history.total_elapsed_time', 'history.execution_count')} div 1000 AS avg_elapsed_ms",
-    )
-
-
 def request_vs_average(requests: DataFrame, plan_cache: DataFrame) -> DataFrame:
     """How long each request has run, against the mean of earlier runs."""
     return (
-        with_average_time(with_cache_entries(drop_repeats(requests, REQUEST), plan_cache))
+        _with_own_entries(requests, plan_cache)
         .selectExpr(*REQUEST, f"{elapsed_ms('start_time')} AS elapsed_ms", "execution_count", "avg_elapsed_ms")
         .selectExpr("*", "elapsed_ms - avg_elapsed_ms AS excess_ms")
     )
@@ -145,12 +158,10 @@ def with_workload_group(rows: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def with_running_code(requests: DataFrame, plan_cache: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``statement``, and as ``object_name`` the ``schema.name`` of the procedure that it is part of.
-
-    The request's ``database_id`` gives way to that of the batch, in which the procedure is looked up.
-    """
-    traced = with_statement(requests.drop("database_id"), plan_cache, also=["database_id", "object_id"])
-    return with_object_name(traced, catalog).withColumn("object_name", F.expr("schema_name || '.' || object_name"))
+    """Add ``statement``, and as ``object_name`` the ``schema.name`` of the procedure that it is part of."""
+    traced = with_statement(requests, plan_cache, also=["database_id", "object_id"])
+    named = with_object_name(traced, catalog)
+    return named.selectExpr(*requests.columns, "statement", "schema_name || '.' || object_name AS object_name")
 
 
 def _blocking_sessions(requests: DataFrame) -> DataFrame:
@@ -165,15 +176,22 @@ def _first_requests(requests: DataFrame) -> DataFrame:
     return requests.groupBy(*SESSION).agg(first).selectExpr(*SESSION, "first.*")
 
 
-def blocker_code(requests: DataFrame, plan_cache: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per ``blocking_session_id``: the statement and object that this session's first request is running."""
+def with_blocker_handles(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add ``BLOCKER_CODE``: the handle and offsets of the first request of each row's ``blocking_session_id``."""
     first = _first_requests(requests).join(_blocking_sessions(requests), SESSION, "left_semi")
-    return with_running_code(first, plan_cache, catalog).selectExpr(
-        *CAPTURE,
-        "session_id AS blocking_session_id",
-        "statement AS blocker_statement",
-        "object_name AS blocker_object_name",
-    )
+    blocker = [*CAPTURE, "blocking_session_id"]
+    return look_up(rows, first.select(*SESSION, *OWN_CODE).toDF(*blocker, *BLOCKER_CODE), blocker)
+
+
+def with_code_of_both(pairs: DataFrame, plan_cache: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``with_running_code`` for ``OWN_CODE``, and for ``BLOCKER_CODE`` in columns that start with ``blocker_``."""
+    own, other = [*OWN_CODE, "statement", "object_name"], [*BLOCKER_CODE, "blocker_statement", "blocker_object_name"]
+    swap = dict(zip(own + other, other + own))
+
+    def swapped(rows: DataFrame) -> DataFrame:
+        return rows.toDF(*(swap.get(column, column) for column in rows.columns))
+
+    return with_running_code(swapped(with_running_code(swapped(pairs), plan_cache, catalog)), plan_cache, catalog)
 
 
 def request_diagnostics(requests: DataFrame, sessions: DataFrame, tasks: DataFrame, captures: DataFrame) -> DataFrame:

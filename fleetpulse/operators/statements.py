@@ -1,8 +1,9 @@
-"""From a handle and two offsets to the statement that was running."""
+"""From a handle and two offsets to the statement that was running, and to its plan."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetpulse.functions.text import printable
 from fleetpulse.keys import BATCH
@@ -11,6 +12,14 @@ REQUEST_OFFSETS = ("statement_start_offset", "statement_end_offset")
 FRAME_OFFSETS = ("offset_start", "offset_end")
 WHOLE_BATCH = ("0", "-1")
 
+# What identifies the code that a request runs: a statement of a batch, under one plan.
+CODE = [*BATCH, "plan_handle", *REQUEST_OFFSETS]
+
+# A batch is cut once into blocks of this many characters. A row then reads only the blocks under its statement.
+BLOCK = 256
+
+_BEYOND_16_BITS = r"[\x{10000}-\x{10FFFF}]"
+
 
 def cached_entry(entries: str, offsets: Sequence[str] = REQUEST_OFFSETS) -> str:
     """SQL for the entry with a row's ``plan_handle`` and these offsets, in a batch's list of plans or statistics."""
@@ -23,6 +32,18 @@ STATEMENT_PLAN = f"{cached_entry('plans')}.query_plan"
 BATCH_PLAN = f"{cached_entry('plans', WHOLE_BATCH)}.query_plan"
 
 
+def resolve_once(
+    rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame], origin: DataFrame
+) -> DataFrame:
+    """Add the columns that ``resolve`` derives from ``keys``, working them out once for each distinct key.
+
+    The keys are drawn from ``origin``, which holds all those of ``rows`` and is cheap to read. Nulls are equal.
+    """
+    key = F.struct(*keys)
+    answers = resolve(origin.select(*keys).distinct().withColumn("_key", key)).drop(*keys)
+    return rows.withColumn("_key", key).join(answers, "_key", "left").drop("_key")
+
+
 def with_batch(rows: DataFrame, plan_cache: DataFrame, *columns: str) -> DataFrame:
     """Add SQL expressions over the cached batch of each row's ``sql_handle``; null if it was evicted.
 
@@ -32,6 +53,16 @@ def with_batch(rows: DataFrame, plan_cache: DataFrame, *columns: str) -> DataFra
     return rows.join(plan_cache.selectExpr(*BATCH, *columns), BATCH, "left")
 
 
+def with_statement(
+    rows: DataFrame, plan_cache: DataFrame, offsets: Sequence[str] = REQUEST_OFFSETS, also: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``statement`` and ``is_fallback`` by ``sql_handle`` and offsets, and the batch's ``also`` columns.
+
+    A row costs as much as its statement is long, however long its batch is.
+    """
+    return _cut(with_batch(rows, plan_cache, *_as_blocks("text"), *also), offsets)
+
+
 def cut_statement(rows: DataFrame, text: str, offsets: Sequence[str] = REQUEST_OFFSETS) -> DataFrame:
     """Replace the batch in column ``text`` by the ``statement`` between two offsets, and add ``is_fallback``.
 
@@ -39,27 +70,34 @@ def cut_statement(rows: DataFrame, text: str, offsets: Sequence[str] = REQUEST_O
     They are read a moment apart from the text and can belong to another batch. If they lie outside it, split a
     surrogate pair or start in the middle of a word, the whole batch is shown and ``is_fallback`` is true.
     """
+    return _cut(rows.selectExpr(f"* EXCEPT ({text})", *_as_blocks(text)), offsets)
+
+
+def _as_blocks(text: str) -> tuple[str, str]:
+    """A batch as ``_blocks`` with one character for each of its UTF-16 ``_units``.
+
+    A NUL stands in for the second half of a surrogate pair. Like every NUL, it is dropped from the statement.
+    """
+    padded = f"regexp_replace({text}, r'{_BEYOND_16_BITS}', '$0' || chr(0))"
+    units = f"IF(length({text}) = octet_length({text}), {text}, {padded})"
+    blocks = f"regexp_extract_all({units}, '(?s).{{1,{BLOCK}}}+', 0)"
+    return f"IF(octet_length({text}) <= {BLOCK}, array({units}), {blocks}) AS _blocks", f"length({units}) AS _units"
+
+
+def _cut(rows: DataFrame, offsets: Sequence[str]) -> DataFrame:
     start, end = offsets
-    length = "length(_utf16) div 2"
-    misfit = rf"""CASE WHEN {text} IS NULL THEN NULL
-        WHEN _last >= {length} OR _first > _last THEN true
-        WHEN substr(_utf16, 2 * _first + 1, 1) BETWEEN X'DC' AND X'DF' THEN true
-        WHEN substr(_utf16, 2 * _last + 1, 1) BETWEEN X'D8' AND X'DB' THEN true
-        ELSE _first > 0 AND decode(substr(_utf16, 2 * _first - 1, 4), 'ISO-8859-1') RLIKE r'(\x00[0-9A-Za-z]){{2}}'
-        END"""
-    cut = "decode(substr(_utf16, 2 * _first + 1, 2 * (_last - _first + 1)), 'UTF-16BE')"
+    # The span is the statement together with the character before it.
+    lead = "greatest(_first - 1, 0)"
+    blocks = f"slice(_blocks, int({lead} div {BLOCK} + 1), int(_last div {BLOCK} - {lead} div {BLOCK} + 1))"
+    span = f"substr(concat_ws('', {blocks}), int({lead} % {BLOCK} + 1), int(_last - {lead} + 1))"
+    misfit = f"""CASE WHEN _units IS NULL THEN NULL
+        WHEN _span IS NULL OR octet_length(right(_span, 1)) = 4 THEN true
+        ELSE _first > 0 AND left(_span, 2) RLIKE r'^(?:{_BEYOND_16_BITS}|[0-9A-Za-z]{{2}})' END"""
+    shown = printable("IF(is_fallback, concat_ws('', _blocks), substr(_span, IF(_first > 0, 2, 1)))")
     return (
-        rows.selectExpr("*", f"encode({text}, 'UTF-16BE') AS _utf16")
-        .selectExpr("*", f"greatest({start}, 0) div 2 AS _first", f"IF({end} > 0, {end} div 2, {length} - 1) AS _last")
+        rows.selectExpr("*", f"greatest({start}, 0) div 2 AS _first")
+        .selectExpr("*", f"IF({end} > 0, {end} div 2, _units - 1) AS _last")
+        .selectExpr("*", f"IF(_first <= _last AND _last < _units, {span}, NULL) AS _span")
         .selectExpr("*", f"{misfit} AS is_fallback")
-        .selectExpr(
-            f"* EXCEPT ({text}, _utf16, _first, _last)", f"{printable(f'IF(is_fallback, {text}, {cut})')} AS statement"
-        )
+        .selectExpr("* EXCEPT (_blocks, _units, _first, _last, _span)", f"{shown} AS statement")
     )
-
-
-def with_statement(
-    rows: DataFrame, plan_cache: DataFrame, offsets: Sequence[str] = REQUEST_OFFSETS, also: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``statement`` and ``is_fallback`` by ``sql_handle`` and offsets, and the batch's ``also`` columns."""
-    return cut_statement(with_batch(rows, plan_cache, "text AS _batch", *also), "_batch", offsets)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.facts import only
 from fleetpulse.functions.text import translate
-from fleetpulse.functions.times import HOUR, boundaries_crossed
+from fleetpulse.functions.times import HOUR, boundaries_crossed, millis_between
 from fleetpulse.functions.units import BYTES_PER_MB, KB_PER_PAGE, bytes_to_mb, kb_to_mb, pages_to_mb
 from fleetpulse.keys import CAPTURE
 from fleetpulse.operators.captures import capture_entries
-from fleetpulse.operators.catalog import with_database_name
-from fleetpulse.operators.hot_keys import with_position
+from fleetpulse.operators.catalog import TEMP_DATABASE_ID, with_database_name
+from fleetpulse.operators.hot_keys import look_up, with_position
+from fleetpulse.operators.timeline import last_before
 
 # The performance counters that give the size of a database's log and the part of it in use.
 LOG_SIZE_COUNTER = "Log File(s) Size (KB)"
@@ -104,7 +105,7 @@ def volume_space(captures: DataFrame) -> DataFrame:
         .distinct()
     )
     # All volumes of a capture come out of its one record, so they fit a task.
-    numbered = with_position(volumes, CAPTURE, ["free_mb", "volume_mount_point", "total_mb"], crowded=False)
+    numbered = with_position(volumes, CAPTURE, ["free_mb", "volume_mount_point", "total_mb"], hot=None)
     return numbered.selectExpr(*CAPTURE, "sort_position", "volume_mount_point", "total_mb", "free_mb")
 
 
@@ -164,3 +165,44 @@ def backups_since_full(captures: DataFrame) -> DataFrame:
             f"{megabytes('compressed_backup_size')} AS compressed_mb",
         )
     )
+
+
+def backup_exposure(captures: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How much work each database could lose as of its server's latest full capture, and could have lost at worst.
+
+    Captures list only recent backups, so the history is merged from all of them; the latest word on a backup counts.
+    The temporary database and snapshots need no backups.
+    """
+    database = ["server", "database_name"]
+    fields = ("database_name", "type", "is_copy_only", "backup_finish_date")
+    as_of = captures.where("is_full").groupBy("server").agg(F.expr("max(captured_at) AS as_of"))
+    known = (
+        captures.selectExpr(*CAPTURE, f"inline({only('backups', 'backup_set_id', *fields)})")
+        .groupBy("server", "backup_set_id")
+        .agg(F.expr(f"max_by(struct({', '.join(fields)}), captured_at) AS backup"))
+        .selectExpr("server", "backup_set_id", "backup.*", "backup.backup_finish_date AS finished")
+    )
+    usable = look_up(known, as_of, ["server"], "inner").where("NOT is_copy_only AND finished <= as_of")
+    history = (
+        last_before(usable, database, ["finished", "backup_set_id"], "backup_finish_date", "previous")
+        .groupBy(*database)
+        .agg(
+            F.expr("count(*) AS backups"),
+            F.expr("max(finished) AS last_backup"),
+            F.expr(f"max(finished) FILTER (WHERE type IN {BASE_BACKUP_TYPES}) AS last_full"),
+            F.expr("max(finished) FILTER (WHERE type = 'L') AS last_log"),
+            F.expr(f"max({millis_between('previous', 'finished')}) div 1000 AS longest_gap_seconds"),
+        )
+    )
+    databases = catalog.where(f"database_id != {TEMP_DATABASE_ID} AND source_database_id IS NULL")
+    return (
+        look_up(databases.withColumnRenamed("name", "database_name"), as_of, ["server"], "inner")
+        .join(history, database, "left")
+        .selectExpr(
+            *("server", "database_id", "database_name", "recovery_model", "as_of"),
+            "coalesce(backups, 0) AS backups",
+            *("last_backup", "last_full", "last_log"),
+            f"{millis_between('last_backup', 'as_of')} div 1000 AS exposure_seconds",
+            "longest_gap_seconds",
+        )
+    )

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.keys import REQUEST
+from fleetpulse.keys import CAPTURE, REQUEST
 from fleetpulse.models.wait_clusters import cluster_servers, wait_profiles
 from fleetpulse.operators import blocking, locks, requests, waits
+from fleetpulse.operators.hot_keys import hot_groups
 from fleetpulse.sources.telemetry import Source, Telemetry
 
 
@@ -80,11 +81,13 @@ def resolved_locks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def lock_tree(spark: SparkSession, source: Source) -> DataFrame:
-    """Each request's locks as one XML document, nested by database and object."""
+    """Each request's locks as an XML document, nested by database and object, in numbered parts if they are many."""
     fleet = Telemetry.open(spark, source)
-    tree = locks.lock_tree(locks.lock_summary(fleet.lock_requests), fleet.db_catalog)
+    hot = hot_groups(fleet.lock_requests, CAPTURE)
+    tree = locks.lock_tree(locks.lock_summary(fleet.lock_requests), fleet.db_catalog, hot)
     return tree.selectExpr(
         *REQUEST,
+        "part",
         "bigint(array_size(databases)) AS locked_databases",
         "to_xml(struct(databases AS database), map('rowTag', 'request', 'indent', '')) AS lock_tree",
     )

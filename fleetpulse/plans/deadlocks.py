@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.cluster import cached, scratch_folder
+from fleetpulse.cluster import checkpoint, scratch_folder
 from fleetpulse.operators import deadlocks
 from fleetpulse.operators.events import count_unreadable
 from fleetpulse.sources.store import Store
@@ -22,12 +22,12 @@ def run_deadlock_report(fleet: Telemetry, target: str, count: int = 50) -> dict[
     Returns those ``frames``; their number ``by_object`` and victim flag, largest first; and counts of
     ``unreadable`` graphs.
     """
-    graphs = deadlocks.shred_deadlocks(fleet.event_log)
-    newest = deadlocks.deadlock_frames(deadlocks.newest_deadlocks(graphs, count), "deadlock_no")
+    index = checkpoint(deadlocks.deadlock_index(fleet.event_log))
+    newest = deadlocks.deadlock_frames(deadlocks.newest_deadlocks(fleet.event_log, index, count), "deadlock_no")
     resolved = deadlocks.resolve_frames(newest, fleet.plan_cache, fleet.db_catalog)
-    with cached(graphs), Store(fleet.spark, target).load() as load:
+    with Store(fleet.spark, target).load() as load:
         frames = load.overwrite("deadlock_summary", resolved.selectExpr(*REPORT_COLUMNS))
-        unreadable = load.overwrite("unreadable_deadlocks", count_unreadable(graphs))
+        unreadable = load.overwrite("unreadable_deadlocks", count_unreadable(index))
     by_object = deadlocks.deadlock_hotspots(frames).orderBy(F.desc("frames"), "server", "object_name", "is_victim")
     return {"frames": frames, "by_object": by_object, "unreadable": unreadable}
 
@@ -40,8 +40,8 @@ def deadlock_report(spark: SparkSession, source: Source, target: str | None = No
 
 def latest_deadlocks(spark: SparkSession, source: Source, count: int = 50) -> DataFrame:
     """Each server's newest deadlocks, one row each, with how many processes took part and were sacrificed."""
-    graphs = deadlocks.shred_deadlocks(Telemetry.open(spark, source).event_log)
-    return deadlocks.newest_deadlocks(graphs, count).selectExpr(
+    log = Telemetry.open(spark, source).event_log
+    return deadlocks.newest_deadlocks(log, deadlocks.deadlock_index(log), count).selectExpr(
         "server",
         "deadlock_no",
         "event_id",

@@ -104,7 +104,7 @@ def error_detail(spark: SparkSession, source: Source) -> DataFrame:
 
 def error_noise_filter(spark: SparkSession, source: Source) -> DataFrame:
     """The error events that remain without informational and application-defined messages."""
-    kept = errors.without_noise(errors.readable_errors(Telemetry.open(spark, source).event_log))
+    kept = errors.without_noise(Telemetry.open(spark, source).event_log)
     return kept.selectExpr("event_id", "server", "event_time", "error_number", "severity", "message", "app_name")
 
 
@@ -119,9 +119,9 @@ def error_reach(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def error_message_templates(spark: SparkSession, source: Source) -> DataFrame:
-    """Errors counted by the learned template of their message, most frequent first."""
+    """Errors counted by number and by the learned template of their message, most frequent first."""
     templates = count_by_template(errors.readable_errors(Telemetry.open(spark, source).event_log))
-    return templates.orderBy(F.desc("errors"), "template")
+    return templates.orderBy(F.desc("errors"), "template", "error_number")
 
 
 def schema_change_events(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,16 +1,18 @@
 """What is executing at each capture, beside the server's CPU load, log use and the blocker's statement."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.cluster import scratch_folder
+from fleetpulse.cluster import checkpoint, scratch_folder
 from fleetpulse.keys import CAPTURE, REQUEST
 from fleetpulse.operators import blocking, inventory, requests, ring, transactions
 from fleetpulse.operators.catalog import with_agent_job, with_database_name
-from fleetpulse.operators.hot_keys import is_crowded, look_up
+from fleetpulse.operators.hot_keys import hot_groups
 from fleetpulse.operators.presentation import sort_captures, spreadsheet_rows
+from fleetpulse.operators.statements import resolve_once, with_statement
 from fleetpulse.sources.files import read_files, write_files
 from fleetpulse.sources.telemetry import Source, Telemetry
 
@@ -70,38 +72,41 @@ def _executing(fleet: Telemetry, benign_waits: bool = False) -> DataFrame:
 
 
 def _with_context(rows: DataFrame, fleet: Telemetry) -> DataFrame:
-    """Add database, statement and object, and the server's CPU load and log use."""
-    traced = requests.with_running_code(with_database_name(rows, fleet.db_catalog), fleet.plan_cache, fleet.db_catalog)
+    """Add the database, and the server's CPU load and log use."""
     cpu = ring.latest_cpu_sample(fleet.ring_records, fleet.captures)
-    return requests.with_server_state(traced, fleet.captures, cpu)
+    return requests.with_server_state(with_database_name(rows, fleet.db_catalog), fleet.captures, cpu)
 
 
 def executing_detail(fleet: Telemetry, options: ExecutingOptions = ExecutingOptions()) -> DataFrame:
-    """The executing requests that pass the filter, capture by capture in the order asked for."""
-    executing, crowded = _executing(fleet, options.benign_waits), is_crowded(fleet.requests, CAPTURE)
+    """The executing requests that pass the filter, capture by capture in the order asked for.
+
+    All narrow columns are gathered first. Both statements then arrive in one last join.
+    """
+    rows = _executing(fleet, options.benign_waits)
     if options.blocking_only:
-        executing = blocking.involved_in_blocking(executing, crowded)
-    blockers = requests.blocker_code(fleet.requests, fleet.plan_cache, fleet.db_catalog)
-    rows = _with_context(look_up(executing, blockers, [*CAPTURE, "blocking_session_id"]), fleet)
-    rows = with_agent_job(rows, fleet.db_catalog).selectExpr(*REPORT_COLUMNS, "blocker_object_name")
+        rows = blocking.involved_in_blocking(rows, hot_groups(fleet.requests, CAPTURE))
+    rows = with_agent_job(_with_context(requests.with_blocker_handles(rows, fleet.requests), fleet), fleet.db_catalog)
+    handles = [*requests.OWN_CODE, *requests.BLOCKER_CODE]
+    narrow = checkpoint(rows.select(*(column for column in rows.columns if column in (*REPORT_COLUMNS, *handles))))
+    statements = partial(requests.with_code_of_both, plan_cache=fleet.plan_cache, catalog=fleet.db_catalog)
+    rows = resolve_once(narrow, ["server", *handles], statements, narrow).select(*REPORT_COLUMNS, "blocker_object_name")
     if options.filter_value:
         text = F.expr(f"lower(string({FILTER_COLUMNS[options.filter_name]}))")
         rows = rows.where(text.contains(str(options.filter_value).lower()))
     order = [f"{options.sort_by} {SORT_DIRECTIONS[options.sort_by]}", "session_id", "request_id"]
-    return sort_captures(rows, order, crowded)
+    return sort_captures(rows, order)
 
 
 def run_executing_report(fleet: Telemetry, options: ExecutingOptions = ExecutingOptions()) -> dict[str, DataFrame]:
     """The ``requests`` and the ``blocking`` among them; on request also ``open_transactions`` and ``servers``."""
-    crowded = is_crowded(fleet.requests, CAPTURE)
-    blocked = blocking.direct_blockers(_executing(fleet, options.benign_waits), crowded)
+    blocked = blocking.direct_blockers(_executing(fleet, options.benign_waits), hot_groups(fleet.requests, CAPTURE))
     sections = {
         "requests": executing_detail(fleet, options),
-        "blocking": sort_captures(blocked, ["sort_position"], crowded),
+        "blocking": sort_captures(blocked, ["sort_position"]),
     }
     if options.open_transactions:
         still_open = transactions.open_transactions(fleet.captures, fleet.requests, fleet.plan_cache, fleet.db_catalog)
-        sections["open_transactions"] = sort_captures(still_open, ["age_seconds desc", "transaction_id"], crowded)
+        sections["open_transactions"] = sort_captures(still_open, ["age_seconds desc", "transaction_id"])
     if options.server_info:
         sections["servers"] = inventory.server_profile(fleet.captures)
     return sections
@@ -117,13 +122,13 @@ def executing_requests_report(
 def direct_blockers(spark: SparkSession, source: Source) -> DataFrame:
     """The executing requests that block or are blocked, with their number of direct waiters."""
     fleet = Telemetry.open(spark, source)
-    return blocking.direct_blockers(_executing(fleet), is_crowded(fleet.requests, CAPTURE))
+    return blocking.direct_blockers(_executing(fleet), hot_groups(fleet.requests, CAPTURE))
 
 
 def requests_spreadsheet_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Export the executing requests as CSV for a spreadsheet, into a new folder, and return them as read back."""
     fleet, target = Telemetry.open(spark, source), target or scratch_folder(spark, "spreadsheet")
-    executing = blocking.with_direct_waiters(_executing(fleet), is_crowded(fleet.requests, CAPTURE))
-    rows = spreadsheet_rows(_with_context(executing, fleet))
+    executing = blocking.with_direct_waiters(_executing(fleet), hot_groups(fleet.requests, CAPTURE))
+    rows = spreadsheet_rows(with_statement(_with_context(executing, fleet), fleet.plan_cache))
     write_files(rows, target, "csv")
     return read_files(spark, rows.schema, target, "csv")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.keys import CAPTURE
-from fleetpulse.operators import health, ring
+from fleetpulse.operators import advice, health, ring
 from fleetpulse.operators.captures import capture_facts
 from fleetpulse.sources.telemetry import Source, Telemetry
 
@@ -17,16 +17,21 @@ def _slices(fleet: Telemetry) -> DataFrame:
 
 
 def run_health_checks(fleet: Telemetry) -> DataFrame:
-    """Run every rule on every capture: one finding each, with its observed and recommended figure."""
-    return health.health_findings(health.server_facts(fleet.captures), _slices(fleet))
+    """Run every rule on every capture: one finding each, with its figures, what is wrong and what to do."""
+    return advice.with_advice(health.health_findings(health.server_facts(fleet.captures), _slices(fleet)))
 
 
 def health_report(spark: SparkSession, source: Source, figures: bool = False) -> DataFrame:
     """The severity and verdict of every check at every capture; with ``figures``, also what they rest on."""
-    findings = run_health_checks(Telemetry.open(spark, source))
+    findings = run_health_checks(Telemetry.open(spark, source)).drop("problem", "advice")
     return findings if figures else findings.drop("observed", "recommended")
 
 
+def open_health_findings(spark: SparkSession, source: Source) -> DataFrame:
+    """The fleet's to-do list: each server's open findings, since when they stand, what is wrong and what to do."""
+    return advice.open_findings(health_report(spark, source))
+
+
 def processor_topology(spark: SparkSession, source: Source) -> DataFrame:
     """Each server's processors, memory nodes and affinity."""
     described = health.with_affinity(_facts(spark, source))

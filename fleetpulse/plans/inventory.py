@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import inventory, storage
+from fleetpulse.keys import CAPTURE
+from fleetpulse.operators import inventory, server_details, storage
 from fleetpulse.operators.captures import latest_full_captures
 from fleetpulse.operators.catalog import database_names
 from fleetpulse.sources.telemetry import Source, Telemetry
@@ -101,6 +102,45 @@ def backups_since_full(spark: SparkSession, source: Source) -> DataFrame:
     return storage.backups_since_full(Telemetry.open(spark, source).captures)
 
 
+def backup_exposure_report(spark: SparkSession, source: Source) -> DataFrame:
+    """How much work each database could lose now, and could have lost at worst, by the backups of all captures."""
+    fleet = Telemetry.open(spark, source)
+    return storage.backup_exposure(fleet.captures, fleet.db_catalog)
+
+
+def database_options(spark: SparkSession, source: Source, database_ids: Sequence[int] | None = None) -> DataFrame:
+    """Every database's options, with what holds up the reuse of its log and since when."""
+    fleet = Telemetry.open(spark, source)
+    return server_details.database_options(fleet.server_details, fleet.db_catalog, database_ids)
+
+
+def run_cluster_report(fleet: Telemetry) -> dict[str, DataFrame]:
+    """Each capture's cluster ``status``, its nodes and ``members``, its ``shared_drives`` and all ``networks``."""
+    facts = server_details.cluster_facts(fleet.server_details, fleet.captures)
+    return {
+        "status": server_details.cluster_status(facts),
+        "members": server_details.cluster_members(facts),
+        "shared_drives": facts.where("is_clustered").selectExpr(*CAPTURE, "inline(shared_drives)"),
+        "networks": facts.selectExpr(*CAPTURE, "inline(array_distinct(cluster_networks))"),
+    }
+
+
+def cluster_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Each server's failover-cluster nodes and availability-group members, with state, quorum votes and networks."""
+    return run_cluster_report(Telemetry.open(spark, source))["members"]
+
+
+def run_memory_report(fleet: Telemetry) -> dict[str, DataFrame]:
+    """The memory of the ``servers`` at every full capture, and that of their ``nodes`` where they have several."""
+    tables = fleet.server_details, fleet.captures
+    return {"servers": server_details.server_memory(*tables), "nodes": server_details.memory_nodes(*tables)}
+
+
+def server_memory_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Each server's memory: its limits, what the process holds, and how that is spread over the memory nodes."""
+    return run_memory_report(Telemetry.open(spark, source))["servers"]
+
+
 def replica_health(spark: SparkSession, source: Source, local_only: bool = False) -> DataFrame:
     """Each database replica's synchronisation, queues, lag and readiness for failover."""
     fleet = Telemetry.open(spark, source)

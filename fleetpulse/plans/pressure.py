@@ -4,11 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.keys import CAPTURE, REQUEST
+from fleetpulse.keys import REQUEST
 from fleetpulse.models.cpu_rhythm import forecast_cpu
 from fleetpulse.operators import inventory, memory, pressure, ring, waits
 from fleetpulse.operators.catalog import with_database_name
-from fleetpulse.operators.hot_keys import is_crowded
 from fleetpulse.operators.presentation import sort_captures
 from fleetpulse.operators.statements import with_statement
 from fleetpulse.plans.workload import TRAINING_CUTOFF
@@ -48,12 +47,11 @@ def run_pressure_report(fleet: Telemetry, focus: str = "both") -> dict[str, Data
     if focus != "cpu":
         sections["semaphores"] = pressure.semaphore_pressure(fleet.captures)
         grants = pressure.memory_grants(fleet.captures, fleet.tasks)
-        sections["grants"] = sort_captures(grants, ["request_time"], crowded=False)
+        sections["grants"] = sort_captures(grants, ["request_time"])
     if focus != "memory":
-        crowded = is_crowded(fleet.tasks, CAPTURE) or is_crowded(fleet.requests, CAPTURE)
         sections["threads"] = pressure.thread_pressure(fleet.captures)
-        sections["threadpool_waits"] = sort_captures(waits.threadpool_waits(fleet.tasks), ["sort_position"], crowded)
-        sections["requests"] = sort_captures(_cpu_requests(fleet), ["sort_position"], crowded)
+        sections["threadpool_waits"] = sort_captures(waits.threadpool_waits(fleet.tasks), ["sort_position"])
+        sections["requests"] = sort_captures(_cpu_requests(fleet), ["sort_position"])
     return sections
 
 

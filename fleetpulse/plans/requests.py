@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.keys import CAPTURE, REQUEST
+from fleetpulse.keys import REQUEST
 from fleetpulse.operators import requests, transactions, usage
 from fleetpulse.operators.captures import predecessors
 from fleetpulse.operators.catalog import with_database_name
-from fleetpulse.operators.hot_keys import is_crowded
 from fleetpulse.operators.presentation import sort_captures
-from fleetpulse.operators.statements import BATCH_PLAN, with_statement
+from fleetpulse.operators.statements import BATCH_PLAN, CODE, resolve_once, with_statement
 from fleetpulse.sources.telemetry import Source, Telemetry
 
 DIAGNOSTIC_COLUMNS = [
@@ -21,12 +20,15 @@ DIAGNOSTIC_COLUMNS = [
 def request_diagnostics_report(spark: SparkSession, source: Source) -> DataFrame:
     """Every user request with memory grant, temp space, expected finish, statement and plan, longest-running first."""
     fleet = Telemetry.open(spark, source)
+
+    def with_texts(code: DataFrame) -> DataFrame:
+        traced = with_statement(code, fleet.plan_cache, also=["plans"])
+        return traced.selectExpr(*code.columns, "statement", f"{BATCH_PLAN} AS query_plan")
+
     rows = requests.request_diagnostics(fleet.requests, fleet.sessions, fleet.tasks, fleet.captures)
-    rows = with_database_name(rows, fleet.db_catalog)
-    rows = with_statement(rows, fleet.plan_cache, also=["plans"]).selectExpr("*", f"{BATCH_PLAN} AS query_plan")
-    rows = requests.with_workload_group(rows, fleet.captures)
+    rows = requests.with_workload_group(with_database_name(rows, fleet.db_catalog), fleet.captures)
     order = ["total_elapsed_time desc", "logical_reads desc", "session_id", "request_id"]
-    return sort_captures(rows, order, is_crowded(fleet.requests, CAPTURE)).selectExpr(*DIAGNOSTIC_COLUMNS)
+    return sort_captures(resolve_once(rows, CODE, with_texts, fleet.requests), order).selectExpr(*DIAGNOSTIC_COLUMNS)
 
 
 def running_statements(spark: SparkSession, source: Source) -> DataFrame:

@@ -32,8 +32,9 @@ def run_duration_report(fleet: Telemetry, target: str) -> dict[str, DataFrame]:
     tables = {"completion_detail": COMPLETION_COLUMNS, "unreadable_completions": UNREADABLE_COLUMNS}
     table_of = f"""CASE WHEN {completions.IS_USER_WORK} THEN 'completion_detail'
                         WHEN NOT {ACCEPTED} THEN 'unreadable_completions' END"""
+    stored = completions.shred_completions(fleet.event_log, keep=f"{table_of} IS NOT NULL")
     with Store(fleet.spark, target).load() as load:
-        load.overwrite_each(tables, completions.shred_completions(fleet.event_log), table_of)
+        load.overwrite_each(tables, stored, table_of)
     detail, unreadable = map(load.read, tables)
     return {"summary": completions.duration_stats(detail), "unreadable": count_unreadable(unreadable), "detail": detail}
 
@@ -50,12 +51,12 @@ def completion_events(spark: SparkSession, source: Source) -> DataFrame:
 
 def user_completions(spark: SparkSession, source: Source) -> DataFrame:
     """The completions of user sessions in user databases that took measurable time."""
-    return completions.user_work(_completions(spark, source)).selectExpr(*COMPLETION_COLUMNS)
+    return completions.user_work(Telemetry.open(spark, source).event_log).selectExpr(*COMPLETION_COLUMNS)
 
 
 def duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Median and tail run times per server and called object."""
-    return completions.duration_percentiles(completions.user_work(_completions(spark, source)))
+    return completions.duration_percentiles(completions.user_work(Telemetry.open(spark, source).event_log))
 
 
 def frequent_queries(spark: SparkSession, source: Source, top: int = 100) -> DataFrame:
@@ -88,4 +89,5 @@ def plan_regressions(spark: SparkSession, source: Source) -> DataFrame:
 def plan_cache_triage(spark: SparkSession, source: Source, top: int = 100, cost: str = "elapsed") -> DataFrame:
     """The fleet's costliest cached queries, the worst first, with what is wrong and what to do about it."""
     fleet = Telemetry.open(spark, source)
-    return plan_cache.triage(fleet.plan_cache, fleet.db_catalog, top, cost).orderBy("rank").limit(top)
+    worst = plan_cache.triage(fleet.plan_cache, fleet.query_plans, fleet.db_catalog, top, cost)
+    return worst.orderBy("rank").limit(top)

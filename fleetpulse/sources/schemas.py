@@ -151,6 +151,31 @@ DB_CATALOG = """
     db_principals ARRAY<STRUCT<principal_id BIGINT, name STRING>>,
     job_steps ARRAY<STRUCT<job_id STRING, step_id BIGINT, job_name STRING, step_name STRING>>"""
 
+QUERY_PLANS = f"plan_id BIGINT, server STRING, sql_handle STRING, plan_handle STRING, {_OFFSETS}, plan_xml STRING"
+
+SERVER_DETAILS = f"""
+    {_CAPTURE}, hadr_manager_status BIGINT,
+    process_memory STRUCT<
+        physical_in_use_kb BIGINT, large_pages_kb BIGINT, vas_total_kb BIGINT, vas_reserved_kb BIGINT,
+        vas_committed_kb BIGINT, vas_available_kb BIGINT, page_fault_count BIGINT, memory_utilization_pct BIGINT,
+        is_physical_memory_low BOOLEAN, is_virtual_memory_low BOOLEAN>,
+    memory_nodes ARRAY<STRUCT<
+        memory_node_id BIGINT, processor_group BIGINT, vas_reserved_kb BIGINT, vas_committed_kb BIGINT,
+        locked_pages_kb BIGINT, pages_kb BIGINT, foreign_committed_kb BIGINT, shared_reserved_kb BIGINT,
+        shared_committed_kb BIGINT>>,
+    cluster_nodes ARRAY<STRUCT<node_name STRING, state STRING, is_current_owner BOOLEAN>>,
+    shared_drives ARRAY<STRUCT<drive_name STRING>>,
+    hadr_cluster STRUCT<cluster_name STRING, quorum_type STRING, quorum_state STRING>,
+    cluster_members ARRAY<STRUCT<member_name STRING, member_type STRING, state STRING, quorum_votes BIGINT>>,
+    cluster_networks ARRAY<STRUCT<
+        member_name STRING, subnet_ip STRING, subnet_mask STRING, is_public BOOLEAN, is_ipv4 BOOLEAN>>,
+    database_options ARRAY<STRUCT<
+        database_id BIGINT, owner_name STRING, create_date TIMESTAMP, log_reuse_wait STRING,
+        compatibility_level BIGINT, collation_name STRING, page_verify STRING, snapshot_isolation STRING,
+        delayed_durability STRING, is_auto_close_on BOOLEAN, is_auto_shrink_on BOOLEAN,
+        is_auto_create_stats_on BOOLEAN, is_auto_update_stats_on BOOLEAN, is_read_committed_snapshot_on BOOLEAN,
+        is_encrypted BOOLEAN, is_trustworthy_on BOOLEAN, is_read_only BOOLEAN, is_query_store_on BOOLEAN>>"""
+
 # The system views that a capture reads. Their rows carry the capture's server and time.
 VIEW_SCHEMAS = {
     "processes": PROCESSES,
@@ -160,6 +185,7 @@ VIEW_SCHEMAS = {
     "lock_requests": LOCK_REQUESTS,
     "ring_records": RING_RECORDS,
     "buffer_pages": BUFFER_PAGES,
+    "server_details": SERVER_DETAILS,
 }
 
 SCHEMAS = {
@@ -168,5 +194,6 @@ SCHEMAS = {
     "captures": CAPTURES,
     **VIEW_SCHEMAS,
     "plan_cache": PLAN_CACHE,
+    "query_plans": QUERY_PLANS,
     "db_catalog": DB_CATALOG,
 }

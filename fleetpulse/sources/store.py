@@ -8,12 +8,13 @@ into place::
     <root>/manifests/<version>.json
 
 Files are never changed or deleted, so readers of an earlier version are not disturbed. Replaced and expired
-folders are reported by ``Store.unused_folders`` for the storage owner to reclaim. A store takes one writer
-at a time.
+folders are reported by ``Store.unused_folders`` for the storage owner to reclaim; manifests must stay. A store
+takes one writer at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager, nullcontext
 
@@ -113,19 +114,26 @@ class Load(Version):
         self.tables.pop(table, None)
         return self.append(table, rows, partition_by)
 
-    def overwrite_each(self, tables: dict[str, list[str]], rows: DataFrame, table_of: str) -> None:
-        """Replace several ``tables``, given with their columns, in one pass over ``rows``.
+    def append_each(
+        self, tables: dict[str, list[str]], rows: DataFrame, table_of: str, partition_by: str = f"'{_WHOLE_TABLE}'"
+    ) -> None:
+        """Add to several ``tables``, given with their columns, in one pass over ``rows`` and without a shuffle.
 
         The SQL expression ``table_of`` names the table to which a row goes; null drops the row.
         """
-        columns = list(dict.fromkeys(column for names in tables.values() for column in names))
-        routed = rows.selectExpr(*columns, f"{table_of} AS {_PART}").where(f"{_PART} IS NOT NULL")
-        written = self._write(next(iter(tables)), routed)
         for table, names in tables.items():
-            self.tables.pop(table, None)
             self.create(table, StructType([rows.schema[name] for name in names]))
-            if table in written:
-                self._folders(table)[_WHOLE_TABLE] = [written[table]]
+        columns = dict.fromkeys(column for names in tables.values() for column in names)
+        routed = rows.selectExpr(*columns, f"{table_of} || '.' || {_partition_name(partition_by)} AS {_PART}")
+        for label, folder in self._write(next(iter(tables)), routed.where(f"{_PART} IS NOT NULL")).items():
+            table, _, partition = label.partition(".")
+            self._folders(table).setdefault(partition, []).append(folder)
+
+    def overwrite_each(self, tables: dict[str, list[str]], rows: DataFrame, table_of: str) -> None:
+        """``append_each`` in place of what the tables hold."""
+        for table in tables:
+            self.tables.pop(table, None)
+        self.append_each(tables, rows, table_of)
 
     def insert_new(
         self,
@@ -190,13 +198,13 @@ class Store:
         self._files = _Files(spark, self.root)
 
     def current(self) -> Version:
-        """The latest published version; version 0 has no tables."""
-        manifests = self._files.glob("manifests/*.json")
-        if not len(manifests):
-            return Version(self.spark, self.root, 0, {})
-        name = manifests[len(manifests) - 1].getPath().getName()
-        tables = json.loads(self._files.read_text(f"manifests/{name}"))
-        return Version(self.spark, self.root, int(name.removesuffix(".json")), tables)
+        """The latest published version; version 0 has no tables. Versions have no gaps, so nothing is listed."""
+        beyond = 1
+        while self._files.exists(_manifest(beyond)):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda tried: not self._files.exists(_manifest(tried)))
+        tables = json.loads(self._files.read_text(_manifest(number))) if number else {}
+        return Version(self.spark, self.root, number, tables)
 
     def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """The published rows of a table, or of some partitions of it."""
@@ -208,7 +216,7 @@ class Store:
         base = self.current()
         load = Load(self.spark, self.root, base.number + 1, base.tables)
         yield load
-        if not self._files.publish(f"manifests/{load.number:012d}.json", json.dumps(load.tables)):
+        if not self._files.publish(_manifest(load.number), json.dumps(load.tables)):
             raise ConcurrentWriteError(f"version {load.number} of {self.root} was published by another writer")
 
     def unused_folders(self) -> list[str]:
@@ -236,6 +244,10 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFram
     return rows.alias("new").join(stored.select(*keys).distinct().alias("old"), F.expr(same_key), "left_anti")
 
 
+def _manifest(number: int) -> str:
+    return f"manifests/{number:012d}.json"
+
+
 def _partition_name(partition_by: str) -> str:
     return f"coalesce(string({partition_by}), 'none')"
 
@@ -252,13 +264,12 @@ class _Files:
     def _path(self, relative: str):
         return self._new_path(f"{self._root}/{relative}")
 
-    def glob(self, pattern: str):
-        """The matching file statuses, sorted by path."""
-        return self._system.globStatus(self._path(pattern))
+    def exists(self, relative: str) -> bool:
+        return self._system.exists(self._path(relative))
 
     def names(self, pattern: str) -> list[str]:
-        depth = pattern.count("/") + 1
-        return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in self.glob(pattern)]
+        depth, matches = pattern.count("/") + 1, self._system.globStatus(self._path(pattern))
+        return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in matches]
 
     def read_text(self, relative: str) -> str:
         with closing(self._system.open(self._path(relative))) as stream:

@@ -1,6 +1,6 @@
 """One handle on all the landed tables of a fleet."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from itertools import pairwise
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetpulse.functions.times import utc_date
 from fleetpulse.sources.files import no_rows, read_table, table_path
 from fleetpulse.sources.schemas import SCHEMAS, VIEW_SCHEMAS
 from fleetpulse.sources.store import Store
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# The column by which each growing table is loaded; the plan cache and the catalog have none.
+# The column by which each growing table is loaded; the plan cache, its plans and the catalog have none.
 LOAD_TIMES = {
     "event_log": "landed_at",
     "ddl_messages": "landed_at",
@@ -46,6 +47,8 @@ class Telemetry:
     buffer_pages: DataFrame
     plan_cache: DataFrame
     db_catalog: DataFrame
+    query_plans: DataFrame
+    server_details: DataFrame
 
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
         """``load`` returns a table by its name; ``spark.table`` will do for tables in a catalog."""
@@ -130,6 +133,19 @@ class Telemetry:
 
         return type(self)(self.spark, load)
 
+    def during(self, table: str, spans: DataFrame) -> DataFrame:
+        """``table`` cut down to about the ``spans`` (``server``, ``first``, ``last``), by filters that reach its scan.
+
+        Spans that start on one day are merged, so one row per day is gathered, and more may be returned than was asked.
+        """
+        merged = F.unix_micros(F.min("first")), F.unix_micros(F.max("last")), F.collect_set("server")
+        days = spans.groupBy(F.expr(utc_date("first"))).agg(*merged).collect()
+        bounds = [(f"timestamp_micros({first})", f"timestamp_micros({last})") for day, first, last, _ in days if day]
+        rows = self._load(table).where(F.col("server").isin(sorted({server for day in days for server in day[-1]})))
+        if DAY_PARTITION in rows.columns:
+            rows = rows.where(_within(DAY_PARTITION, [map(utc_date, pair) for pair in bounds])).drop(DAY_PARTITION)
+        return rows.where(_within(LOAD_TIMES[table], bounds))
+
     def time_span(self, table: str) -> tuple[datetime, datetime]:
         """The first and last load time of a table; both are the epoch if it is empty."""
         time = LOAD_TIMES[table]
@@ -154,6 +170,10 @@ def as_utc(time: datetime) -> datetime:
     return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _within(column: str, bounds: list[Iterable[str]]) -> str:
+    return " OR ".join(f"{column} BETWEEN {first} AND {last}" for first, last in bounds) or "false"
+
+
 def _days(since: datetime | None, until: datetime | None) -> tuple[str, str]:
     """The first and last UTC date of a time span that may be open at either end."""
     return as_utc(since or datetime.min).date().isoformat(), as_utc(until or datetime.max).date().isoformat()

@@ -4,6 +4,6 @@ Telemetry can be days late, and a watermark would drop it. These jobs therefore
 tables partitioned by day, not in Spark's state store. A micro-batch looks only at the days that it touches and is
 published in one step, so replaying it after a stop changes nothing.
 
-The tables in which a job looks things up are opened afresh for each micro-batch. A streamed row is joined with what
-they hold at that moment, so land a capture's record before its views.
+The tables in which a job looks things up are opened afresh for each micro-batch, and read only where the batch
+points. A streamed row is joined with what they hold at that moment, so land a capture's record before its views.
 """

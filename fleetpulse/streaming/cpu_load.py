@@ -38,7 +38,9 @@ def watch_cpu_load(ring_records: DataFrame, fleet: Telemetry, target: str, every
     """Keep ``cpu_windows`` current from a stream of the ring records of ``fleet``, counting each sample once."""
 
     def count_samples(load: Load, batch: DataFrame) -> None:
-        samples = ring.cpu_samples(batch, fleet.reopened().captures, keep_repeats=True).selectExpr(*SAMPLE).distinct()
+        times = batch.selectExpr("server", "captured_at AS first", "captured_at AS last")
+        captures = fleet.reopened().during("captures", times)
+        samples = ring.cpu_samples(batch, captures, keep_repeats=True).selectExpr(*SAMPLE).distinct()
         unseen = load.insert_new(SAMPLES_TABLE, samples, SAMPLE, time="event_time")
         shares = unseen.selectExpr(
             "server",

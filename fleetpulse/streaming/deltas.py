@@ -1,6 +1,7 @@
 """Each request's consumption between consecutive captures, written as the captures arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.cluster import cached, scratch_folder
 from fleetpulse.functions.times import utc_date
@@ -17,12 +18,25 @@ SAMPLES_TABLE = "request_samples"
 DELTAS_TABLE = "request_deltas"
 
 _DAY = utc_date("captured_at")
+_ADJACENT_TICKS = "array(capture_seq - 1, capture_seq + 1)"
 
 
 def _both_ends(links: DataFrame) -> DataFrame:
     return links.selectExpr("server", "struct(*) AS link", "explode(array(previous_at, captured_at)) AS captured_at")
 
 
+def _neighbourhood(fleet: Telemetry, arrived: DataFrame) -> DataFrame:
+    """The captures from one tick before each ``arrived`` capture to one tick after it, however far apart in time."""
+    own = fleet.during("captures", arrived.selectExpr("server", "captured_at AS first", "captured_at AS last"))
+    ticks = own.groupBy(F.expr(_DAY)).agg(F.min("capture_seq") - 1, F.max("capture_seq") + 1).dropna().collect()
+    near = " OR ".join(f"capture_seq BETWEEN {low} AND {high}" for _, low, high in ticks) or "false"
+    sought = own.selectExpr("server", "captured_at AS own", f"explode({_ADJACENT_TICKS}) AS capture_seq")
+    candidates = fleet.captures.where(near).selectExpr("server", "capture_seq", "captured_at AS other").distinct()
+    pairs = sought.join(candidates, ["server", "capture_seq"])
+    spans = pairs.selectExpr("server", "least(own, other) AS first", "greatest(own, other) AS last")
+    return fleet.during("captures", spans)
+
+
 def stream_request_deltas(requests: DataFrame, fleet: Telemetry, target: str, every: str | None = None) -> Store:
     """Write one row to ``request_deltas`` for every pair of streamed samples in adjacent captures of ``fleet``.
 
@@ -32,7 +46,7 @@ def stream_request_deltas(requests: DataFrame, fleet: Telemetry, target: str, ev
     def pair_samples(load: Load, batch: DataFrame) -> None:
         unseen = load.insert_new(SAMPLES_TABLE, drop_repeats(batch, REQUEST), REQUEST, time="captured_at", origin=batch)
         arrived = unseen.selectExpr(*CAPTURE).distinct()
-        touched = _both_ends(predecessors(fleet.reopened().captures)).join(arrived, CAPTURE)
+        touched = _both_ends(predecessors(_neighbourhood(fleet.reopened(), arrived))).join(arrived, CAPTURE)
         with cached(touched.selectExpr("link.*").distinct()) as links:
             ends = _both_ends(links)
             samples = load.read_around(SAMPLES_TABLE, ends, _DAY, "captured_at").join(ends, CAPTURE, "left_semi")

@@ -1,11 +1,14 @@
 """Loading the fleet's rolling event files into one validated table that accounts for every delivery."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.cluster import cached, scratch_folder
+from fleetpulse.cluster import scratch_folder
 from fleetpulse.functions.times import utc_date
 from fleetpulse.operators.events import ACCEPTED, classify_events
+from fleetpulse.operators.hot_keys import hot_groups, split_hot
 from fleetpulse.operators.repeats import drop_repeats
 from fleetpulse.sources.files import distinct_patterns, read_table, stream_paths, table_pattern
 from fleetpulse.sources.store import Load, Store
@@ -17,27 +20,52 @@ DELIVERIES_TABLE = "event_deliveries"
 
 _ORIGIN = ["event_id", "server", "event_name", "file_name", "file_offset", "landed_at"]
 _KIND = ["server", "event_name", "outcome"]
+_TABLES = {EVENTS_TABLE: [*_ORIGIN, "event_time", "event_data"], QUARANTINE_TABLE: [*_ORIGIN, "outcome", "event_data"]}
+_DAY = utc_date("landed_at")
+
+# A day's events go to one task for each range of so many ids, so a quiet day is one file and a busy one many.
+_IDS_PER_BLOCK = 2**16
 
 
 def _store_events(load: Load, batch: DataFrame) -> None:
-    classified = classify_events(batch.selectExpr("*", "event_data AS raw"))
-    accepted = drop_repeats(classified, ["event_id"]).where(ACCEPTED).selectExpr(*_ORIGIN, "event_time", "event_data")
-
-    # Validating the batch a second time into this small tally is cheaper than caching the text of all its events.
-    source = ["source_path", "landing_date", *_KIND, "file_name"]
-    reject = f"IF({ACCEPTED}, NULL, struct({', '.join(_ORIGIN)}, outcome, raw AS event_data)) AS reject"
-    tally = (
-        classified.selectExpr("*", reject, f"{utc_date('landed_at')} AS landing_date")
-        .groupBy(*source, "reject")
-        .agg(F.expr("count(*) AS deliveries"), F.expr("array(min(landed_at), max(landed_at)) AS span"))
+    """Read, shuffle and validate each event's text once. Deliveries are counted from the narrow columns."""
+    shape = classify_events(batch)
+    for table, columns in _TABLES.items():
+        load.create(table, shape.select(columns).schema)
+    flooding = hot_groups(batch, ["event_id"])
+    single = split_hot(batch, flooding, lambda rows: rows, partial(drop_repeats, keys=["event_id"]))
+    unseen = _without_repeats(single.drop("source_path"), [_stored_around(load, table, batch) for table in _TABLES])
+    events = classify_events(unseen.selectExpr("*", "event_data AS raw"))
+    events = events.withColumn("event_data", F.expr(f"IF({ACCEPTED}, event_data, raw)"))
+    load.append_each(_TABLES, events, f"IF({ACCEPTED}, '{EVENTS_TABLE}', '{QUARANTINE_TABLE}')", _DAY)
+
+    rejected = _stored_around(load, QUARANTINE_TABLE, batch).select("event_id", "outcome")
+    deliveries = (
+        batch.join(rejected, "event_id", "left")
+        .fillna("accepted", ["outcome"])
+        .groupBy("source_path", F.expr(f"{_DAY} AS landing_date"), *_KIND, "file_name")
+        .agg(F.expr("count(*) AS deliveries"))
+    )
+    landings = batch.selectExpr(f"{_DAY} AS landing_date")
+    load.insert_new(DELIVERIES_TABLE, deliveries, ["source_path"], "landing_date", origin=landings)
+
+
+def _stored_around(load: Load, table: str, batch: DataFrame) -> DataFrame:
+    return load.read_around(table, batch, _DAY, "landed_at") if load.partitions(table) else load.read(table)
+
+
+def _without_repeats(deliveries: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    """One delivery of each event that is not ``stored``, in a shuffle that also gathers a day's events for writing."""
+    known = (table.selectExpr("event_id", "landed_at", "true AS is_stored") for table in stored)
+    both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), known, deliveries)
+    copy = "row_number() OVER (PARTITION BY day, block, event_id ORDER BY is_stored DESC) AS copy"
+    return (
+        both.selectExpr("*", f"{_DAY} AS day", f"event_id div {_IDS_PER_BLOCK} AS block")
+        .repartition("day", "block")
+        .selectExpr("*", copy)
+        .where("copy = 1 AND is_stored IS NULL")
+        .select(deliveries.columns)
     )
-    rejected = drop_repeats(tally.where("reject IS NOT NULL").selectExpr("reject.*"), ["event_id"])
-    deliveries = tally.groupBy(*source).agg(F.expr("sum(deliveries) AS deliveries"))
-    landings = tally.selectExpr("explode(span) AS landed_at")
-    with cached(tally):
-        load.insert_new(EVENTS_TABLE, accepted, ["event_id"], time="landed_at", origin=landings)
-        load.insert_new(QUARANTINE_TABLE, rejected, ["event_id"], time="landed_at", origin=landings)
-        load.insert_new(DELIVERIES_TABLE, deliveries, ["source_path"], "landing_date", origin=tally)
 
 
 def ingest_event_files(

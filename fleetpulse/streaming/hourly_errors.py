@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.cluster import scratch_folder
+from fleetpulse.functions.text import one_of
 from fleetpulse.functions.times import HOUR, period_start, utc_date
+from fleetpulse.keys import BATCH
 from fleetpulse.operators import errors
+from fleetpulse.operators.statements import FRAME_OFFSETS
 from fleetpulse.sources.files import stream_table, table_pattern
 from fleetpulse.sources.store import Load, Store
 from fleetpulse.sources.telemetry import Telemetry
@@ -14,6 +17,10 @@ from fleetpulse.streaming.runner import run_stream
 COUNTED_TABLE = "counted_errors"
 SUMMARY_TABLE = "hourly_errors"
 
+# A batch's handles become a filter on the plan cache's scan up to this number. Beyond it, the join alone filters.
+MAX_PUSHED_HANDLES = 1000
+
+_AS_RAISED = [*BATCH, *FRAME_OFFSETS, "event_time", "database_id", "error_number", "message", "app_name", "host_name"]
 _PER = ["window_start"]
 _EXAMPLES = ["statement", "host_name"]
 _DAY = utc_date("window_start")
@@ -23,6 +30,15 @@ def _combine(summaries: DataFrame) -> DataFrame:
     return errors.combine_summaries(summaries, _PER, _EXAMPLES)
 
 
+def _batches_of(raised: DataFrame, plan_cache: DataFrame) -> DataFrame:
+    """The part of the cache that the errors can refer to, by filters with which its scan skips the rest."""
+    for column in BATCH:
+        found = [value for (value,) in raised.select(column).dropna().distinct().take(MAX_PUSHED_HANDLES + 1)]
+        if len(found) <= MAX_PUSHED_HANDLES:
+            plan_cache = plan_cache.where(one_of(column, found) if found else "false")
+    return plan_cache
+
+
 def summarise_error_stream(
     log: DataFrame, fleet: Telemetry, target: str, every: str | None = None, period: int = HOUR
 ) -> Store:
@@ -35,12 +51,12 @@ def summarise_error_stream(
         raise ValueError("the period must be at least one second")
 
     def count_errors(load: Load, batch: DataFrame) -> None:
-        window = f"{period_start('event_time', period)} AS window_start"
+        raised = errors.system_errors(batch).select("event_id", "landed_at", *_AS_RAISED)
+        unseen = load.insert_new(COUNTED_TABLE, raised, ["event_id"], time="landed_at", origin=batch)
         lookups = fleet.reopened()
-        resolved = errors.resolve_errors(errors.system_errors(batch), lookups.plan_cache, lookups.db_catalog)
-        detail = resolved.selectExpr("event_id", "landed_at", "event_time", window, *errors.ERROR_KIND, *_EXAMPLES)
-        unseen = load.insert_new(COUNTED_TABLE, detail, ["event_id"], time="landed_at")
-        load.merge(SUMMARY_TABLE, errors.summarise_errors(unseen, _PER, _EXAMPLES), _combine, _DAY)
+        resolved = errors.resolve_errors(unseen, _batches_of(unseen, lookups.plan_cache), lookups.db_catalog)
+        detail = resolved.selectExpr("*", f"{period_start('event_time', period)} AS window_start")
+        load.merge(SUMMARY_TABLE, errors.summarise_errors(detail, _PER, _EXAMPLES), _combine, _DAY)
 
     return run_stream(log.where(F.col("event_name") == errors.ERROR_EVENT), SUMMARY_TABLE, target, count_errors, every)
 

@@ -9,6 +9,7 @@ from fleetpulse.operators.events import ACCEPTED
 from fleetpulse.sources.files import stream_table, table_pattern
 from fleetpulse.sources.store import Load, Store
 from fleetpulse.sources.telemetry import Telemetry
+from fleetpulse.streaming.logins import logins_before, take_up_sessions
 from fleetpulse.streaming.runner import run_stream
 
 AUDIT_TABLE = "ddl_audit"
@@ -32,8 +33,10 @@ def audit_schema_changes(messages: DataFrame, fleet: Telemetry, target: str, eve
     """
 
     def store_notices(load: Load, batch: DataFrame) -> None:
+        take_up_sessions(load, fleet.reopened().sessions)
         with cached(schema_changes.shred_notices(batch)) as notices:
-            audited = schema_changes.with_host(notices.where(ACCEPTED), fleet.reopened().sessions)
+            accepted = notices.where(ACCEPTED)
+            audited = schema_changes.with_host(accepted, logins_before(load, accepted))
             rejected = notices.where("outcome IN ('malformed', 'incomplete')")
             for table, rows in (
                 (AUDIT_TABLE, audited.selectExpr(*AUDIT_COLUMNS, *_RAW)),

@@ -122,10 +122,22 @@ def cpu_record(record_id: int, age_ms: int, server_pct=50, idle_pct=40, **column
     } | columns
 
 
+def entries(fields: str, *values: tuple) -> list[dict]:
+    """A nested list, from the names of its fields and one tuple for each entry. Fields that a tuple lacks are null."""
+    return [dict(zip(fields.split(), entry)) for entry in values]
+
+
 def batch(handle: str, text: str | None, **columns) -> dict:
     return {"server": "db1", "sql_handle": handle, "text": text} | columns
 
 
+def full_plan(plan_id: int, xml: str | None, handle: str = "0a", plan_handle: str = "p0") -> dict:
+    return {
+        "plan_id": plan_id, "server": "db1", "sql_handle": handle, "plan_handle": plan_handle,
+        "statement_start_offset": 0, "statement_end_offset": -1, "plan_xml": xml,
+    }
+
+
 SHOP = {
     "server": "db1", "database_id": 5, "name": "shop", "state": 0,
     "db_schemas": [{"schema_id": 1, "name": "dbo"}],

@@ -84,6 +84,33 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     assert not surplus and not missing, f"surplus: {str(surplus[:2])[:900]}\nmissing: {str(missing[:2])[:900]}"
 
 
+def plan_tree(rows: DataFrame):
+    """The physical plan of ``rows`` before adaptive execution has changed it."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    return plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+
+
+def shuffled_columns(plan) -> list[set[str]]:
+    """The columns that each shuffle of a ``plan_tree`` carries, from the last shuffle down."""
+    children = plan.children()
+    below = [columns for n in range(children.size()) for columns in shuffled_columns(children.apply(n))]
+    return [set(plan.schema().fieldNames())] * (plan.nodeName() == "Exchange") + below
+
+
+@contextmanager
+def executed_plans() -> Iterator[list]:
+    """Gathers the ``plan_tree`` of everything that the block checkpoints."""
+    plans, kind = [], type(SparkSession.active().range(0))
+    checkpoint = kind.checkpoint
+
+    def noting(rows: DataFrame) -> DataFrame:
+        plans.append(plan_tree(rows))
+        return checkpoint(rows)
+
+    with mock.patch.object(kind, "checkpoint", noting):
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     """Change session settings that are otherwise at their default, for one block."""

@@ -55,7 +55,7 @@ def test_selection_picks_sessions_and_always_adds_their_blockers(fleet_of, selec
         rows.thread(99),
     ]
     fleet = fleet_of(processes=threads, captures=[rows.capture()] * 2, db_catalog=[rows.SHOP])
-    assert by_key(selected_sessions(fleet, selection), "session_id", "hops") == hops
+    assert by_key(selected_sessions(fleet, selection, None), "session_id", "hops") == hops
 
 
 def test_a_request_counts_only_if_the_views_agree_on_it(fleet_of):

@@ -1,11 +1,13 @@
 """Blocking, waits, locks and counter deltas on hand-made captures."""
 
 from collections import Counter
+from unittest import mock
 from xml.etree import ElementTree
 
+from fleetpulse.cluster import checkpoint
 from fleetpulse.functions.pages import page_class
 from fleetpulse.keys import REQUEST
-from fleetpulse.operators import blocking, locks, usage, waits
+from fleetpulse.operators import blocking, large_graphs, locks, usage, waits
 from fleetpulse.operators.captures import predecessors
 from fleetpulse.plans.contention import lock_tree, waiter_blocker_report
 from tests import rows
@@ -137,6 +139,31 @@ def test_lock_trees_unfold_to_the_resolved_locks(spark, sample_source):
     assert unfolded == wanted
 
 
+def test_very_many_locks_come_in_bounded_parts_of_well_formed_xml(spark, fleet_of):
+    # The control characters are made up for the test.
+    fleet = fleet_of(lock_requests=[rows.lock("APPLICATION", f"job\x03\uffff<{n}>") for n in range(50_000)])
+    parts = by_key(lock_tree(spark, fleet), "part", "lock_tree")
+    assert sorted(parts) == list(range(1, 51)) and max(map(len, parts.values())) < 250_000
+    found = [lock.text for xml in parts.values() for lock in ElementTree.fromstring(xml).iter("resource_description")]
+    assert sorted(found) == sorted(f"job??<{n}>" for n in range(50_000))
+
+
+def test_a_long_chain_into_a_cycle_is_counted_without_forming_its_pairs(spark):
+    sessions, cycle = 40_000, 3
+    threads = frame("processes", [rows.thread(n, n - 1 or cycle) for n in range(1, sessions + 1)])
+    sizes = []
+
+    def measured(table):
+        stored = checkpoint(table)
+        sizes.append(stored.count())
+        return stored
+
+    with mock.patch.object(large_graphs, "checkpoint", measured):
+        counts = by_key(blocking.block_leaders(threads), "session_id", "blocked_session_count")
+    assert counts == {n: sessions - (1 if n <= cycle else n) for n in range(1, sessions + 1)}
+    assert max(sizes) <= sessions
+
+
 def test_deltas_ignore_resets_and_reused_ids(fleet_of):
     later = {"captured_at": at(seconds=10)}
     fleet = fleet_of(

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from statistics import fmean, median
 
 import numpy as np
@@ -147,52 +148,64 @@ def test_templates_recover_the_patterns_that_made_the_messages(spark):
     raised += [(50001, "Table stock was archived by job zones today. Please call support.")]
     raised += [(9, "Retry: " + "step failed; " * n) for n in (5, 5000)]
     schema = "error_number BIGINT, message STRING, event_time TIMESTAMP"
-    assert by_key(count_by_template(frame(schema, raised)), "template", "errors") == {
-        "Table <*> was archived by job <*> today.": 49,
-        "Table stock was archived by job zones today. Please call support.": 1,
-        "Sign-in was refused.": 2,
-        "Quota hit.": 1,
-        "Key (<*>) isn't in <*> at <*>.": 7,
-        "Retry: step failed; ...": 2,
-        None: 1,
+    assert set(values(count_by_template(frame(schema, raised)), "error_number", "template", "errors")) == {
+        (50001, "Table <*> was archived by job <*> today.", 49),
+        (50001, "Table stock was archived by job zones today. Please call support.", 1),
+        (50001, "Sign-in was refused.", 2),
+        (50001, "Quota hit.", 1),
+        (1, "Key (<*>) isn't in <*> at <*>.", 3),
+        (None, "Key (<*>) isn't in <*> at <*>.", 4),
+        (9, "Retry: step failed; ...", 2),
+        (1, None, 1),
     }
 
 
 def test_templates_account_for_every_error(spark, sample_source):
     raised = expected(sample_source, "error_events")
     found = records(errors.error_message_templates(spark, sample_source))
-    assert sum(row["errors"] for row in found) == raised.num_rows
-    assert len(found) < len(raised["message"].unique()) / 10
+    per_number = sum((Counter({row["error_number"]: row["errors"]}) for row in found), Counter())
+    assert per_number == Counter(raised["error_number"].to_pylist())
+    assert len({row["template"] for row in found}) < len(raised["message"].unique()) / 10
 
 
 def test_triage_ranks_by_cost_and_names_the_fault(fleet_of):
-    def cached(handle: str, operator: str | None, *runs: tuple[int, int], kind: str = "query") -> dict:
-        plan = operator and f'<RelOp PhysicalOp="{operator}" EstimateRows="5e4"/>'
+    plans = []
+
+    def cached(handle: str, operator: str | None, *runs: tuple[int, int], kind: str = "query", inner: str = "") -> dict:
+        plan = f'<ShowPlanXML><RelOp PhysicalOp="{operator}" EstimateRows="5e4">{inner}</RelOp></ShowPlanXML>'
         entries = [
             {
                 "plan_handle": f"p{n}", "statement_start_offset": 0, "statement_end_offset": -1, "kind": kind,
                 "cached_time": at(hours=n), "execution_count": count, "total_elapsed_time": elapsed,
-                "total_worker_time": elapsed, "query_plan": plan,
+                "total_worker_time": elapsed, "last_execution_time": at(hours=n, minutes=1),
             }
             for n, (count, elapsed) in enumerate(runs)
         ]
-        return rows.batch(handle, f"SELECT {handle}", plans=entries, stats=entries)
+        plans.extend(rows.full_plan(len(plans), plan, handle, entry["plan_handle"]) for entry in entries if operator)
+        return rows.batch(handle, f"SELECT {handle}", stats=entries)
 
     fleet = fleet_of(
         plan_cache=[
             cached("scan", "Table Scan", (2, 900)),
             cached("worse", "Nested Loops", (1, 10), (1, 800)),
-            cached("fine", "Index Seek", (5, 700)),
+            cached("fine", "Index Seek", (5, 700), inner='<Warnings NoJoinPredicate="0" Text="&lt;MissingIndex"/>'),
             cached("lost", None, (3, 600)),
             cached("unused", "Sort", (0, 5000)),
             cached("whole", "Sort", (1, 5000), kind="procedure"),
-        ]
+            cached("often", "Index Seek", (600, 500), inner='<Warnings NoJoinPredicate="true"/><MissingIndex/>'),
+            cached("torn", "Sort", (599, 400), inner="<"),
+            cached("cheap", "Sort", (1, 300)),
+        ],
+        query_plans=plans,
     )
-    worst = triage(fleet.plan_cache, fleet.db_catalog, top=4).orderBy("rank")
+    tables = fleet.plan_cache, fleet.query_plans, fleet.db_catalog
+    worst = triage(*tables, top=6).orderBy("rank")
     assert values(worst, "statement", "findings", "faster_plan_handle") == [
         ("SELECT scan", "table_scan", None),
         ("SELECT worse", "regressed_plan, large_loop_join", "p0"),
         ("SELECT fine", "none", None),
         ("SELECT lost", "plan_not_cached", None),
+        ("SELECT often", "missing_join_predicate, missing_index, very_frequent", None),
+        ("SELECT torn", "plan_unreadable", None),
     ]
-    assert values(triage(fleet.plan_cache, fleet.db_catalog, top=1, cost="executions"), "sql_handle") == ["fine"]
+    assert values(triage(*tables, top=1, cost="executions"), "sql_handle") == ["often"]

@@ -1,6 +1,7 @@
 """Validating and shredding event XML. The damaged documents in here are made up for the tests."""
 
 import random
+import re
 from datetime import UTC, datetime
 from xml.etree import ElementTree
 
@@ -11,7 +12,7 @@ from fleetpulse.operators import completions, deadlocks, errors
 from fleetpulse.operators.events import classify_events, shred_events
 from tests import rows
 from tests.rows import NOON, at
-from tests.support import by_key, frame, records, values
+from tests.support import by_key, executed_plans, frame, plan_tree, records, shuffled_columns, values
 
 TIME = 'timestamp="2024-03-10T12:00:00Z"'
 OUTCOMES = [
@@ -21,6 +22,14 @@ OUTCOMES = [
     ('<event timestamp="2024-03-10T14:30:00+02:30"/>', "accepted"),
     ('<event timestamp="2024-03-10T12:00:00.000"/>', "accepted"),
     (f'<event {TIME}><data name="a"><value>\x03</value></data></event>', "accepted"),
+    ('<event timestamp="2024-03-10T12:00Z"/>', "accepted"),
+    ('<event timestamp="2024-03-10T12"/>', "accepted"),
+    ('<event name="e" timestamp="20240310T120000Z"></event>', "accepted"),
+    ('<event timestamp="20240310T0630-0530"/>', "accepted"),
+    ('<event timestamp=" 2024-03-10T13:00:00,0+01 "/>', "accepted"),
+    (f"\ufeff<event {TIME}/>", "accepted"),
+    (f"<!DOCTYPE event><event {TIME}/>", "accepted"),
+    (f'\ufeff<?xml version="1.0"?><!-- c -->\n<!DOCTYPE event [<!ELEMENT event ANY>]>\n<event {TIME}/>', "accepted"),
     (None, "empty"),
     ("", "empty"),
     (" \r\n\t", "empty"),
@@ -32,6 +41,9 @@ OUTCOMES = [
     (f'<event name="e" {TIME}><data name="a"><value>\x01</value></data></event>', "malformed"),
     (f'<event name="e" {TIME}><data name="a"><value>1</value></action></event>', "malformed"),
     (f"<other {TIME}/>", "malformed"),
+    (f"<event {TIME}></event></envelope><x>", "malformed"),
+    (f"<event {TIME}/><!DOCTYPE event>", "malformed"),
+    ('<event name="e" timestamp="2024-03-10T12:0Z"></event>', "no_time"),
     ('<event name="e"></event>', "no_time"),
     ('<event name="e" timestamp="unknown"></event>', "no_time"),
     ('<event name="e" timestamp="2024"></event>', "no_time"),
@@ -50,6 +62,11 @@ def test_every_document_gets_its_outcome(spark):
     ]
 
 
+def test_a_comma_may_precede_the_fraction_of_a_second(spark):
+    log = log_of('<event timestamp="2024-03-10T12:00:00,5Z"/>')
+    assert values(classify_events(log), "event_time") == [at(milliseconds=500)]
+
+
 def random_event(rng: random.Random) -> str:
     """An event that is mostly in the plain layout, at times in another well-formed one, and at times damaged."""
     plain = ["x", "7", " ", "\n", "é🚚", "&lt;", "&amp;lt;", "&#x0D;", "&quot;", '="b"&gt;&lt;value&gt;', "'", "null"]
@@ -124,7 +141,7 @@ def test_only_the_innermost_frame_counts(spark, extra):
 
 def test_noise_filter_and_system_errors_differ_at_the_edges(spark):
     log = frame("event_log", [rows.error(n, number) for n, number in enumerate([49999, 50000, 50001, 5701, "n/a"])])
-    assert set(values(errors.without_noise(errors.readable_errors(log)), "error_number")) == {49999, 50000}
+    assert set(values(errors.without_noise(log), "error_number")) == {49999, 50000}
     assert set(values(errors.system_errors(log), "error_number")) == {49999, 5701, None}
     assert len(set(errors.NOISE_NUMBERS)) == 32
 
@@ -159,7 +176,7 @@ def test_durations_cover_user_work_and_truncate_the_mean(spark):
         rows.completion(6, 50, is_system="maybe"),
         *(rows.completion(number, 2**63 - 1, object_name="endless") for number in (7, 8)),
     ]
-    stats = completions.duration_stats(completions.user_work(completions.shred_completions(frame("event_log", log))))
+    stats = completions.duration_stats(completions.user_work(frame("event_log", log)))
     assert by_key(stats, "object_name", "executions", "avg_duration_us") == {None: (2, 1), "endless": (2, 2**63 - 1)}
 
 
@@ -213,6 +230,17 @@ def test_a_deadlock_gives_one_row_per_frame_and_flags_every_victim(spark):
 def test_newest_deadlocks_are_limited_per_server_before_the_shuffle(spark):
     log = [rows.deadlock(number, "", at(minutes=min(number, 3))) for number in range(5)]
     log += [rows.deadlock(9, "", at(days=-9), "db2"), rows.delivery(10, "<event", "xml_deadlock_report")]
-    newest = deadlocks.newest_deadlocks(deadlocks.shred_deadlocks(frame("event_log", log)), count=3)
+    log = frame("event_log", log * 2)
+    with executed_plans() as plans:
+        newest = deadlocks.newest_deadlocks(log, deadlocks.deadlock_index(log), count=3)
     assert by_key(newest, "event_id", "deadlock_no") == {4: 1, 3: 2, 2: 3, 9: 1}
-    assert "row_number(), 3, Partial" in newest._jdf.queryExecution().executedPlan().toString()
+    assert "row_number(), 3, Partial" in plans[0].toString()
+    assert not any("event_data" in columns or "processes" in columns for columns in shuffled_columns(plans[0]))
+    from_the_top = re.findall("from_xml|Exchange hash|BroadcastHashJoin", plan_tree(newest).toString())
+    assert from_the_top == ["from_xml", "Exchange hash", "BroadcastHashJoin"]
+
+
+def test_events_are_filtered_before_their_shuffle_and_read_once(sample):
+    plan = plan_tree(completions.user_work(sample.event_log).select("event_id", "duration")).toString()
+    assert re.findall("Exchange|is_user#\\d+\\)|ArrowEvalPython", plan)[0] == "Exchange"
+    assert plan.count("ArrowEvalPython") == 1

@@ -143,7 +143,9 @@ def test_findings_carry_severity_and_figures(fleet_of, idle, verdict):
         ring_records=[rows.cpu_record(1, 0, 5, 90), rows.cpu_record(2, 700_000, 5, idle)],
         captures=[rows.capture(config={REMOTE_ADMIN: 0, MAX_MEMORY: 15000}, properties=X64)],
     )
-    findings = {name: rest for name, *rest in values(run_health_checks(fleet).drop("server", "captured_at"))}
+    checked = values(run_health_checks(fleet).drop("server", "captured_at"))
+    assert all((severity == "ok") == (advice is None) for _, severity, *_, advice in checked)
+    findings = {name: rest for name, *rest, _problem, _advice in checked}
     assert len(findings) == 11
     assert findings["cpu_load"][1:] == [verdict, 100 - idle, 70]
     assert findings["memory_sizing"] == ["warning", "warn_above_recommended", 15000, 12800]

@@ -3,18 +3,13 @@
 import random
 from collections import Counter
 from itertools import groupby
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.hot_keys import (
-    GROUP_ROWS_SETTING,
-    is_crowded,
-    look_up,
-    sort_groups,
-    with_position,
-    with_totals,
-)
+from fleetpulse.operators import hot_keys
+from fleetpulse.operators.hot_keys import GROUP_ROWS_SETTING, hot_groups, look_up, with_position, with_totals
 from tests.support import by_key, frame, settings, values
 
 ORDER = ["score", "n"]
@@ -52,35 +47,43 @@ def largest_share_of_hot_rows(rows) -> float:
     return max(tasks.values()) / tasks.total()
 
 
-def test_a_table_is_crowded_beyond_the_configured_size(spark, table):
-    assert not is_crowded(table, ["server"])
-    for limit, crowded in ((3000, False), (2999, True)):
-        with settings(spark, {GROUP_ROWS_SETTING: str(limit)}):
-            assert is_crowded(table, ["server"]) == crowded
+def hot_servers(table, limit: int):
+    with settings(table.sparkSession, {GROUP_ROWS_SETTING: str(limit)}):
+        return hot_groups(table, ["server"])
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_positions_count_through_each_group(table, scores, crowded):
-    assert by_key(with_position(table, ["server"], ORDER, crowded), "n", "sort_position") == {
+def test_a_group_is_hot_beyond_the_configured_size(table):
+    assert hot_groups(table, ["server"]) is None and hot_servers(table, 3000) is None
+    assert values(hot_servers(table, 2999)) == [("hot",)]
+
+
+def test_the_shared_folder_is_required_before_any_group_is_hot(table):
+    with mock.patch.object(hot_keys, "shared_folder", side_effect=RuntimeError), pytest.raises(RuntimeError):
+        hot_groups(table, ["server"])
+
+
+@pytest.mark.parametrize("limit", [3000, 100, 0])
+def test_positions_count_through_each_group(table, scores, limit):
+    hot = hot_servers(table, limit)
+    assert by_key(with_position(table, ["server"], ORDER, hot), "n", "sort_position") == {
         n: position for group in in_order(scores).values() for position, n in enumerate(group, 1)
     }
-    assert with_position(table.where("n < 0"), ["server"], ORDER, crowded).count() == 0
+    assert with_position(table.where("n < 0"), ["server"], ORDER, hot).count() == 0
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_totals_cover_the_whole_group(table, scores, crowded):
+@pytest.mark.parametrize("limit", [3000, 100, 0])
+def test_totals_cover_the_whole_group(table, scores, limit):
     scored = Counter(server for server, score, _ in scores if score is not None)
-    totalled = with_totals(table, ["server"], {"scored": "count(score)"}, crowded)
+    totalled = with_totals(table, ["server"], {"scored": "count(score)"}, hot_servers(table, limit))
     assert by_key(totalled, "n", "scored") == {n: scored[server] for server, _, n in scores}
-    assert (largest_share_of_hot_rows(totalled) < 0.5) == crowded
+    assert (largest_share_of_hot_rows(totalled) < 0.5) == (limit < 3000)
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_sorted_groups_stay_together(table, scores, crowded):
-    ordered = sort_groups(table, ["server"], ORDER, crowded)
-    stretches = [(server, [n for _, _, n in group]) for server, group in groupby(values(ordered), lambda row: row[0])]
-    assert sorted(stretches) == sorted(in_order(scores).items())
-    assert (largest_share_of_hot_rows(ordered) < 0.5) == crowded
+def test_only_the_rows_of_hot_groups_are_checkpointed(table):
+    hot = hot_servers(table, 100)
+    with mock.patch.object(hot_keys, "checkpoint", wraps=hot_keys.checkpoint) as checkpoint:
+        with_position(table, ["server"], ORDER, hot)
+    assert set(values(checkpoint.call_args.args[0], "server")) == {"hot"}
 
 
 def test_a_lookup_in_an_aggregate_splits_the_hot_key_where_a_plain_join_does_not(table):

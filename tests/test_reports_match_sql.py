@@ -10,27 +10,30 @@ import pytest
 
 from fleetpulse import plain_sql
 from fleetpulse.keys import BATCH, CAPTURE, DATABASE, REQUEST, SESSION
-from fleetpulse.operators.hot_keys import GROUP_ROWS_SETTING
+from fleetpulse.operators.hot_keys import GROUP_ROWS, GROUP_ROWS_SETTING
+from fleetpulse.operators.statements import CODE
 from fleetpulse.reports import all_reports
 from fleetpulse.sources.schemas import SCHEMAS
 from tests import rows
-from tests.support import assert_same_rows, expected, land, settings
+from tests.support import assert_same_rows, expected, land, records, settings
 
 CHECKED_OTHERWISE = {
     "cpu_forecast", "duration_percentiles", "error_message_templates", "error_reach", "lock_tree",
-    "plan_cache_triage", "server_wait_clusters", "slow_call_detection",
+    "plan_cache_triage", "server_wait_clusters", "slow_call_detection", "plan_operators", "missing_index_report",
+    "index_usage_report", "open_health_findings",
 }
 
 # Rows with the same key are copies of each other. The two tables that are keyed by name hold no copies.
 KEYS = {
     "event_log": ["event_id"], "ddl_messages": ["message_id"], "captures": CAPTURE, "sessions": SESSION,
     "requests": REQUEST, "tasks": [*CAPTURE, "task_address"], "plan_cache": BATCH, "db_catalog": DATABASE,
+    "query_plans": ["plan_id"], "server_details": CAPTURE,
 }
 WITHOUT_COPIES = ("plan_cache", "db_catalog")
-FLEET_WIDE_IDS = ("event_id", "message_id")
+FLEET_WIDE_IDS = ("event_id", "message_id", "plan_id")
 
 # Plain SQL has no XML parser, so damage to these columns is tested elsewhere.
-XML_COLUMNS = ("event_data", "message_body", "record")
+XML_COLUMNS = ("event_data", "message_body", "record", "plan_xml")
 
 # The columns that a collector always fills, and the key fields of the nested lists.
 NEVER_NULL = {
@@ -45,12 +48,15 @@ NEVER_NULL = {
     "ring_records": [*CAPTURE, "ring_buffer_type", "ticks"],
     "buffer_pages": CAPTURE,
     "plan_cache": BATCH,
+    "query_plans": ["plan_id", *CODE],
+    "server_details": CAPTURE,
     "db_catalog": [*DATABASE, "name"],
 }
 KEY_FIELDS = {
     **dict.fromkeys(("grants", "trace", "clerks", "features", "waits", "settings", "live_plan", "input_buffer"), 0),
     **dict.fromkeys(("counters", "semaphores", "database_transactions", "session_transactions", "files"), 2),
     **dict.fromkeys(("table_memory", "replicas", "linked_logins", "triggers", "db_indexes", "db_partitions"), 2),
+    **dict.fromkeys(("process_memory", "hadr_cluster", "cluster_networks"), 0),
     "job_steps": 2, "plans": 3, "stats": 4,
 }
 
@@ -147,3 +153,15 @@ def test_report_matches_its_statement(spark, source, name):
 def test_report_is_the_same_when_captures_are_too_large_for_a_task(spark, source, name):
     with settings(spark, {GROUP_ROWS_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(all_reports()[name](spark, source), expected(source, name))
+
+
+@pytest.mark.parametrize("name", ["session_activity_report", "executing_requests_report", "request_diagnostics_report"])
+def test_sorted_reports_have_one_order_whatever_the_size_of_a_capture(spark, sample_source, name):
+    def in_order(limit: int) -> list[dict]:
+        with settings(
+            spark, {GROUP_ROWS_SETTING: str(limit), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        ):
+            return records(all_reports()[name](spark, sample_source))
+
+    usual = in_order(GROUP_ROWS)
+    assert in_order(1) == usual == sorted(usual, key=lambda row: (row["server"], row["captured_at"]))

@@ -4,7 +4,7 @@ import random
 import re
 
 from fleetpulse.operators.catalog import with_agent_job, with_object_name
-from fleetpulse.operators.statements import cut_statement
+from fleetpulse.operators.statements import BLOCK, cut_statement
 from tests.support import by_key, frame
 
 BATCH = "SELECT 1; SELECT 1/0;"
@@ -55,6 +55,14 @@ def test_random_cuts_match_slicing_the_encoded_text(spark):
     assert cut_all(cases) == [cut_by_hand(*case) for case in cases]
 
 
+def test_cuts_across_the_blocks_of_long_batches(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(letters, k=n)) for letters in ("a ;", "a \r\né🚚") for n in (255, 256, 257, 512, 900)]
+    offsets = [-1, *(2 * (BLOCK * block + step) for block in range(4) for step in range(-2, 3))]
+    cases = [(text, start, end) for text in texts for start in offsets for end in offsets]
+    assert cut_all(cases) == [cut_by_hand(*case) for case in cases]
+
+
 def test_an_object_with_a_negative_id_goes_before_its_positive_twin(spark):
     objects = [{"object_id": object_id, "name": name} for object_id, name in ((7, "plus"), (-7, "minus"), (8, "only"))]
     catalog = frame("db_catalog", [{"server": "db1", "database_id": 5, "name": "shop", "objects": objects}])

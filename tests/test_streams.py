@@ -5,16 +5,16 @@ import random
 import shutil
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
 from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
 
 from fleetpulse import Store, Telemetry
+from fleetpulse.operators.events import classify_events
 from fleetpulse.plans.errors import error_totals
 from fleetpulse.reports import all_reports
-from fleetpulse.sources.files import stream_table
+from fleetpulse.sources.files import read_event_xml, stream_table
 from fleetpulse.sources.schemas import SCHEMAS
 from fleetpulse.streaming import cpu_load, deltas, event_import, event_log, schema_changes
 from tests import rows
@@ -31,7 +31,7 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
-def test_shuffled_and_repeated_arrival_with_stops_changes_nothing(spark, sample_source, tmp_path, name, table):
+def test_shuffled_repeated_and_backdated_arrival_changes_nothing(spark, sample_source, tmp_path, name, table):
     for static in SCHEMAS.keys() - {table}:
         shutil.copy(f"{sample_source}/{static}.parquet", tmp_path)
     everything = pq.read_table(f"{sample_source}/{table}.parquet")
@@ -44,7 +44,7 @@ def test_shuffled_and_repeated_arrival_with_stops_changes_nothing(spark, sample_
     land(tmp_path, table, everything.take(order[:half]))
     with stopped(after_publishing=True):
         run()
-    land(tmp_path, table, everything.take(order[half - 100 :]))
+    os.utime(land(tmp_path, table, everything.take(order[half - 100 :])), (0, 0))
     assert_same_rows(run(), expected(tmp_path, name))
 
 
@@ -70,8 +70,7 @@ def test_a_stream_starts_without_files_and_takes_up_ones_with_an_old_date(spark,
     assert events() == []
     land(tmp_path, "event_log", [rows.error(1)])
     assert events() == [1]
-    a_year_ago = (datetime.now() - timedelta(days=365)).timestamp()
-    os.utime(land(tmp_path, "event_log", [rows.error(2)]), (a_year_ago, a_year_ago))
+    os.utime(land(tmp_path, "event_log", [rows.error(2)]), (0, 0))
     assert events() == [2]
 
 
@@ -90,6 +89,7 @@ def test_bare_xml_files_become_an_event_log_that_reports_can_read(spark, tmp_pat
     with stopped(after_publishing=True):
         run()
     write("server=db%5C2/0.xml", whole * 300)
+    os.utime(tmp_path / "xml/server=db%5C2/0.xml", (0, 0))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         fleet = Telemetry.empty(spark).with_stored(run().root)
 
@@ -99,6 +99,26 @@ def test_bare_xml_files_become_an_event_log_that_reports_can_read(spark, tmp_pat
     assert totals == {"db 1+a": (3, 2), "db\\2": (300, 300)}
 
 
+def test_good_events_survive_whatever_surrounds_them_and_no_other_text_is_lost(spark, tmp_path):
+    # The damaged pieces are made up for the test.
+    whole = rows.event_xml("error_reported", message="TEXT")
+    good = [
+        whole,
+        whole.replace("<event ", "<event\n"),
+        whole.replace("<event ", "<event\t").replace("</event>", "</event\n>"),
+        whole.replace("TEXT", "<![CDATA[<event x> ]] <]]>"),
+        whole.replace("TEXT", "<!-- <event y> --><event_part>1</event_part>"),
+        whole[: whole.index(">")] + "/>",
+    ]
+    damaged = ["<eve", "stray text", "</value></data></event>", good[3][: good[3].index("<event x")], whole[:-8]]
+    pieces = [piece for event in good for broken in damaged for piece in (event, broken)]
+    (tmp_path / "0.xml").write_text("<!-- <event z> --><events>" + "\n".join(good) + "".join(pieces))
+    for split_size in ("1m", "300b"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+            found = values(classify_events(read_event_xml(spark, [str(tmp_path)])), "event_data", "outcome")
+        assert Counter(found) == Counter((text, "accepted" if text in good else "malformed") for text in good + pieces)
+
+
 def test_files_with_glob_characters_in_their_path_are_read_once(spark, tmp_path):
     servers = ["db1", "db2\\SALES", "db[3]", "db{4}*"]
     for number, server in enumerate(servers):
