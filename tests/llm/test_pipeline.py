@@ -80,4 +80,5 @@ def test_the_word_memo_stays_within_its_size_and_right_beyond_it():
 
     for words in (["a", "b", "a"], ["c", "b"], [], [*string.ascii_lowercase[::-1]], ["z", "a"]):
         assert memo.lookup(pa.array(words, pa.string()), compute).to_pylist() == [w.upper().encode() for w in words]
-    assert asked[:2] == [["a", "b"], ["c"]] and asked[-1] == ["z"] and len(memo.words) == 3
+    assert asked[:2] == [["a", "b"], ["c"]] and asked[-1] == ["z"]
+    assert memo.words.to_pylist() == [b"a", b"b", b"c", b"z"] and memo.words.nbytes + memo.results.nbytes <= 200
