@@ -83,10 +83,12 @@ def format_conversations(
     part = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(0))
     entries = turns.select("conv_id", part.alias("part"), entry.alias("entry"))
     continued = entries.where("part != 0").select("conv_id", F.lit(0).alias("part"), F.lit(True).alias("continues"))
+    # As an aggregate, a filter on it stays above the shuffle, so that whole and split conversations can share that.
+    is_whole = F.expr("every(part = 0 AND continues IS NULL) AS is_whole")
     parts = (
         entries.unionByName(continued.distinct(), allowMissingColumns=True)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"), F.count("continues").alias("continues"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"), is_whole)
         .where(F.size("entries") > 0)
     )
 
@@ -96,8 +98,7 @@ def format_conversations(
         return F.coalesce(*attempts, F.raise_error("the template's own markers run into each other"))
 
     source = F.transform("entries", lambda entry: entry.dropFields("turn"))
-    is_whole = F.expr("part = 0 AND continues = 0 AS is_whole")
-    return parts.select("conv_id", "part", is_whole, F.inline(F.array(let(source, first_faithful))))
+    return parts.select("conv_id", "part", "is_whole", F.inline(F.array(let(source, first_faithful))))
 
 
 def parse(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
