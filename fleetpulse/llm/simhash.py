@@ -89,17 +89,19 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distanc
 
     Of several rows with that id, one stays, chosen by a hash of the row. All columns are kept as they are.
     """
+
+    def key(text_hash: Column) -> Column:
+        # One text that is never null lets the choice among repeated rows and the join share a single shuffle.
+        return F.concat_ws(":", "doc_id", text_hash).alias("key")
+
     members = _members(docs, shingle_words)
     keepers = (
         members.join(_groups(members, max_distance), "fingerprint")
         .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("leader", "doc_id")
-        .agg(F.min("text_hash").alias("text_hash"))
-        .select(F.struct("doc_id", "text_hash").alias("key"))
+        .agg(key(F.min("text_hash")))
     )
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    # Both the choice among repeated rows and the join use the one shuffle by key.
+    rows = docs.select(key(F.xxhash64("text")), F.struct("*").alias("row"))
     single = rows.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
     return single.join(keepers, "key", "left_semi").select("row.*")
 
