@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A task's working arrays are some twenty times its batch, so this keeps a Python worker within a few hundred MB.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 MAX_BROADCAST_BYTES = 128 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
