@@ -1,5 +1,6 @@
 """An interpolated Kneser-Ney character model, stored as sorted arrays of 64-bit hashes."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
 
@@ -67,10 +68,17 @@ class KneserNey:
             grams = grams[first, 1:]
         return cls(HashTable.of(discounted), HashTable.of(left_over))
 
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The surprise at the last character of each n-gram, given those before it."""
-        probability = 1 / ALPHABET_SIZE
-        for start in reversed(range(grams.shape[1])):
-            probability *= self.left_over.get(gram_hashes(grams[:, start:-1]), 1.0)
-            probability += self.discounted.get(gram_hashes(grams[:, start:]), 0.0)
-        return -np.log2(probability)
+
+def surprises(models: Collection[KneserNey], grams: np.ndarray) -> np.ndarray:
+    """For each model, the bits of surprise at the last character of each n-gram, given those before it.
+
+    Every distinct hash is searched for once and in ascending order, which keeps the searches in the cache.
+    """
+    probabilities = np.full((len(models), len(grams)), 1 / ALPHABET_SIZE)
+    for start in reversed(range(grams.shape[1])):
+        contexts, context_of = np.unique(gram_hashes(grams[:, start:-1]), return_inverse=True)
+        endings, ending_of = np.unique(gram_hashes(grams[:, start:]), return_inverse=True)
+        for probability, model in zip(probabilities, models):
+            probability *= model.left_over.get(contexts, 1.0)[context_of]
+            probability += model.discounted.get(endings, 0.0)[ending_of]
+    return -np.log2(probabilities)

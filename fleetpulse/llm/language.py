@@ -21,7 +21,7 @@ from fleetpulse.cluster import checkpoint
 from fleetpulse.llm.batches import map_batches, with_results
 from fleetpulse.llm.calibration import Logistic
 from fleetpulse.llm.columns import text_or_empty
-from fleetpulse.llm.kneser_ney import KneserNey, gram_hashes
+from fleetpulse.llm.kneser_ney import KneserNey, gram_hashes, surprises
 from fleetpulse.llm.strings import bounds_of, cut_bytes, flat_bytes
 
 UNDETERMINED = "und"
@@ -34,7 +34,7 @@ CALIBRATION_STRIDE, CALIBRATION_TEXTS = 5, 5000
 SHORT_TEXT_CHARACTERS = 100
 
 _BLANK = ord(" ")
-_BLOCK_CHARACTERS = 2**20
+_BLOCK_CHARACTERS = 2**19
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class GramReader:
             encoded = pa.array(gram_hashes(grams)[places]).dictionary_encode()
             gram_of, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
             example[gram_of] = places
-            yield grams[example], gram_of.astype(np.int64), owners[block][places].astype(np.int64)
+            yield grams[example], gram_of.astype(np.int64), owners[block][places]
 
 
 @dataclass(frozen=True)
@@ -77,9 +77,11 @@ class CharacterModels:
         """Bits per character, with a row for each text and a column for each language."""
         bits, characters = np.zeros((len(texts), len(self.by_language))), np.zeros(len(texts))
         for grams, gram_of, owners in self.reader.blocks(texts):
-            characters += np.bincount(owners, minlength=len(texts))
-            for column, model in enumerate(self.by_language.values()):
-                bits[:, column] += np.bincount(owners, model.bits(grams)[gram_of], len(texts))
+            bounds = np.searchsorted(owners, np.arange(len(texts) + 1, dtype=owners.dtype))
+            present = np.flatnonzero(np.diff(bounds))
+            characters += np.diff(bounds)
+            for column, of_gram in enumerate(surprises(self.by_language.values(), grams)):
+                bits[present, column] += np.add.reduceat(of_gram[gram_of], bounds[present])
         return bits / np.maximum(characters, 1)[:, None]
 
 

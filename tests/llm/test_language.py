@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from fleetpulse.llm import language, queries
-from fleetpulse.llm.kneser_ney import ALPHABET_SIZE, KneserNey
+from fleetpulse.llm.kneser_ney import ALPHABET_SIZE, KneserNey, surprises
 from tests.llm.corpus import ODD_TEXTS, corpus_folder, docs_of, fold_of
 from tests.support import by_key, frame, records, values
 
@@ -42,7 +42,7 @@ def test_kneser_ney_follows_the_recursion_and_sums_to_one():
     fitted = KneserNey.fit(codes(counts), np.array(list(counts.values())))
     for context in ("aa", "cb", "dd", "za", "zz"):
         grams = [context + last for last in "abcdz"]
-        found = 2 ** -fitted.bits(codes(grams))
+        found = 2 ** -surprises([fitted], codes(grams))[0]
         assert found == pytest.approx([textbook_probability(gram, counts) for gram in grams])
         assert found[:4].sum() + (ALPHABET_SIZE - 4) * found[4] == pytest.approx(1)
 
