@@ -65,7 +65,7 @@ class PrefixEncoder:
         self.stride = max(vocabulary.values()) + 1
         self.merge_ranks: dict[int, int] = {}
         self.origins = [(-1, -1, -1)] * self.stride
-        self.verdicts: dict[int, bool] = {}
+        self.tested: dict[int, bool] = {}
         self.automaton = ahocorasick.Automaton()
         for text, token in vocabulary.items():
             if len(text) == 1:
@@ -100,23 +100,23 @@ class PrefixEncoder:
 
     def encode(self, word: str) -> list[int]:
         """The ids of a word whose characters are all in the vocabulary."""
-        verdicts, stride = self.verdicts, self.stride
+        tested, stride = self.tested, self.stride
         last_token, previous, done = [-1], [-1], -1
         for end, (token, length) in self.automaton.iter(word):
             if end == done:
                 continue
             if start := end + 1 - length:
                 pair = last_token[start] * stride + token
-                fits = verdicts.get(pair)
+                fits = tested.get(pair)
                 if fits is None:
-                    fits = verdicts[pair] = self.compatible(last_token[start], token)
+                    fits = tested[pair] = self.compatible(last_token[start], token)
                 if not fits:
                     continue
             last_token.append(token)
             previous.append(start)
             done = end
-        if len(verdicts) > _MAX_REMEMBERED_PAIRS:
-            verdicts.clear()
+        if len(tested) > _MAX_REMEMBERED_PAIRS:
+            tested.clear()
         ids, position = [], len(word)
         while position:
             ids.append(last_token[position])
