@@ -21,6 +21,13 @@ def session_builder(app_name: str = "fleetpulse") -> SparkSession.Builder:
         # Wide reports and every micro-batch of a stream reuse their generated code instead of compiling it again.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
+        # Compressed XML and writes to many day folders are much work per byte, so small inputs are worth splitting.
+        .config("spark.sql.files.openCostInBytes", "512k")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "128")
+        # Describing the wide plans after every stage, and the origin of every column, takes longer than small batches.
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
