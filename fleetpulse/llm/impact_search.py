@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.shards import Vectors, finite_vectors, search_shards
+from fleetpulse.llm.shards import Matches, Vectors, finite_vectors, search_shards
 
 # A shard's components are quantised to at most this many impact levels on either side of zero.
 IMPACT_LEVELS = 24
@@ -37,18 +37,19 @@ def top_inner_products(
     """
 
     def integers(rows: DataFrame) -> DataFrame:
-        squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (F.abs(x) * scale + 1) ** 2)
+        squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (F.abs(x) * float(scale) + 1) ** 2)
         fitting = finite_vectors(rows).where(squared_length < _MAX_SQUARED_LENGTH)
-        return fitting.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
+        return fitting.withColumn("vector", F.transform("vector", lambda x: F.floor(x.cast("double") * scale)))
 
-    def search(shard: Vectors, block: Vectors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(shard: Vectors, block: Vectors) -> Matches:
         index = ImpactIndex(shard.matrix)
         rows, scores = zip(*(index.top(query, k, shard.ids != own) for own, query in zip(block.ids, block.matrix)))
-        return np.repeat(block.ids, list(map(len, rows))), shard.ids[np.concatenate(rows)], np.concatenate(scores)
+        return np.repeat(block.ids, list(map(len, rows))), shard.ids[np.concatenate(rows)], -np.concatenate(scores)
 
-    return search_shards(
-        integers(embeddings), integers(queries), search, k=k, best_first=F.desc, shard_components=shard_components
+    found = search_shards(
+        integers(embeddings), integers(queries), search, k=k, number_type="long", shard_components=shard_components
     )
+    return found.selectExpr("query_id", "rank", "vec_id", "-cost AS score")
 
 
 class ImpactIndex:

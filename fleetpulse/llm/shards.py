@@ -1,14 +1,22 @@
-"""Searching all rows for a set of queries: an index per shard of rows, asked by one block of queries at a time."""
+"""Searching all rows for a set of queries: an index per shard of rows, asked by one block of queries at a time.
+
+A task holds one block of queries while a *lane* of shards streams past it, and keeps each query's best so far. So a
+query is shuffled once per lane, not once per shard, and a row once per block.
+"""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A block of queries may be as large as this many shards.
+SHARDS_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -17,75 +25,89 @@ class Vectors:
     ids: np.ndarray
     matrix: np.ndarray
 
+    def as_wide_as(self, other: "Vectors") -> "Vectors":
+        """The same vectors, padded with zeros if the others are longer."""
+        missing = other.matrix.shape[1] - self.matrix.shape[1]
+        return Vectors(self.ids, np.pad(self.matrix, ((0, 0), (0, missing)))) if missing > 0 else self
 
-# Takes a shard and a block of queries. Returns query ids, vector ids and scores: each query's best in that shard.
-ShardSearch = Callable[[Vectors, Vectors], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+# Query ids, vector ids and costs, of which the lowest is the best.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and the ``embedding`` in double precision as ``vector``, where nothing is null or non-finite."""
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    """``vec_id`` and the ``embedding`` as ``vector``, where nothing is null or non-finite."""
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < math.inf))
 
 
 def search_shards(
     vectors: DataFrame,
     queries: DataFrame,
-    search: ShardSearch,
+    search: Callable[[Vectors, Vectors], Matches],
     *,
     k: int,
-    best_first: Callable[[str], Column],
+    number_type: str,
     shard_components: int,
 ) -> DataFrame:
-    """Each query's ``k`` best over all shards, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    """Each query's ``k`` best of what ``search(shard, block)`` finds: ``query_id``, ``rank``, ``vec_id`` and ``cost``.
 
-    Both sides are dealt by a hash of the id into parts of about ``shard_components`` numbers, which bounds a task's
-    memory and spreads any group of equal vectors. Of rows that share an id, the least vector stands for it. Shorter
-    vectors are padded with zeros.
+    Rows are dealt by a hash of the id into shards of about ``shard_components`` numbers, which bounds a task's memory
+    and spreads any group of equal vectors. Tasks compute in ``number_type``, long or double. Of rows that share an id,
+    the least vector stands for it. Shorter vectors are padded with zeros.
     """
-    score_type = vectors.schema["vector"].dataType.elementType.simpleString()
-    shards, blocks = (_part_count(rows, shard_components) for rows in (vectors, queries))
-
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        scores = pa.array([], shard["vector"].type.value_type)
-        found = pa.array([], pa.int64()), pa.array([], pa.int64()), scores
-        if len(shard) and len(block):
-            width = max(1, *(_lengths(table).max() for table in (shard, block)))
-            found = search(_as_vectors(shard, width), _as_vectors(block, width))
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
-
-    best_per_shard = (
-        _dealt(vectors, ("shard", shards), ("block", blocks))
-        .groupBy("shard", "block")
-        .cogroup(_dealt(queries, ("block", blocks), ("shard", shards)).groupBy("shard", "block"))
-        .applyInArrow(search_cell, f"query_id long, vec_id long, score {score_type}")
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    stored, asked = (rows.select(F.sum(F.size("vector"))).first()[0] or 1 for rows in (vectors, queries))
+    shards, blocks = math.ceil(stored / shard_components), math.ceil(asked / shard_components / SHARDS_PER_BLOCK)
+    # With this many lanes, the copies of the queries are together as large as the copies of the rows.
+    lanes = min(shards, max(blocks * stored // asked, math.isqrt(shards)))
+    rows = _one_per_id(vectors).withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
+    rows = rows.selectExpr("*", f"shard % {lanes} AS lane", f"explode(sequence(0, {blocks - 1})) AS block")
+    asking = _one_per_id(queries).selectExpr(
+        "*", "-1 AS shard", f"explode(sequence(0, {lanes - 1})) AS lane", f"pmod(hash(vec_id), {blocks}) AS block"
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best_first("score"), "vec_id"))
-    return best_per_shard.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
 
-def _part_count(rows: DataFrame, components: int) -> int:
-    return max(1, math.ceil((rows.select(F.sum(F.size("vector"))).first()[0] or 0) / components))
-
-
-def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """One row per id, put into one part of its own side and sent to meet every part of the other side."""
-    return (
-        rows.groupBy("vec_id")
-        .agg(F.min("vector").alias("vector"))
-        .select(F.col("vec_id").alias("id"), "vector")
-        .withColumn(own[0], F.pmod(F.hash("id"), F.lit(own[1])))
-        .withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
+    def search_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, best = None, []
+        for shard, part in _parts(batches, number_type):
+            if shard < 0:
+                block = part
+            elif block is not None:
+                best = [_best_of([*best, search(part.as_wide_as(block), block.as_wide_as(part))], k)]
+        return (pa.record_batch(list(matches), names=["query_id", "vec_id", "cost"]) for matches in best)
+
+    best_per_lane = (
+        rows.unionByName(asking)
+        .repartitionById(blocks * lanes, F.col("block") * lanes + F.col("lane"))
+        .sortWithinPartitions("shard", "vec_id")
+        .mapInArrow(search_lane, f"query_id long, vec_id long, cost {number_type}")
     )
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("cost", "vec_id"))
+    return best_per_lane.select("query_id", rank.alias("rank"), "vec_id", "cost").where(F.col("rank") <= k)
 
 
-def _lengths(table: pa.Table) -> np.ndarray:
-    return table["vector"].combine_chunks().value_lengths().to_numpy()
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _as_vectors(table: pa.Table, width: int) -> Vectors:
-    table = table.sort_by("id")
-    components = table["vector"].combine_chunks().flatten().to_numpy()
-    matrix = np.zeros((len(table), width), components.dtype)
-    matrix[np.arange(width) < _lengths(table)[:, None]] = components
-    return Vectors(table["id"].to_numpy(), matrix)
+def _parts(batches: Iterator[pa.RecordBatch], number_type: str) -> Iterator[tuple[int, Vectors]]:
+    """Regroup batches that are sorted by ``shard`` into one matrix per shard."""
+    runs = (
+        batch[low:high]
+        for batch in batches
+        for low, high in pairwise([*np.unique(batch["shard"], return_index=True)[1].tolist(), len(batch)])
+    )
+    for shard, own in groupby(runs, lambda run: run["shard"][0].as_py()):
+        rows = pa.concat_batches(list(own))
+        lengths = rows["vector"].value_lengths().to_numpy()
+        matrix = np.zeros((len(rows), max(lengths.max(), 1)), {"long": np.int64, "double": np.float64}[number_type])
+        matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = rows["vector"].flatten().to_numpy()
+        yield shard, Vectors(rows["vec_id"].to_numpy(), matrix)
+
+
+def _best_of(found: list[Matches], k: int) -> Matches:
+    query_ids, vec_ids, costs = map(np.concatenate, zip(*found))
+    order = np.lexsort((vec_ids, costs, query_ids))
+    best = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
+    return query_ids[best], vec_ids[best], costs[best]

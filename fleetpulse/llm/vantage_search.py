@@ -5,6 +5,7 @@ at least as far from a point as their distances to that vantage point differ. A
 a factor, exceeds the distance of the k-th neighbour found so far. A factor of one skips nothing that matters.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -12,11 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.shards import Vectors, finite_vectors, search_shards
+from fleetpulse.llm.shards import Matches, Vectors, finite_vectors, search_shards
 
 LEAF_POINTS = 64
 
 _VANTAGE_CANDIDATES = 16
+_QUERIES_PER_WALK = 4096
 _ROUNDING = 1e-9
 
 
@@ -38,14 +40,15 @@ def nearest_neighbours(
     def usable(rows: DataFrame) -> DataFrame:
         return finite_vectors(rows).where(F.exists("vector", lambda x: x != 0))
 
-    def search(shard: Vectors, block: Vectors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = VantageTree(shard).search(block, k, factor)
-        asking, rank = np.nonzero(found.rows < len(shard.ids))
-        return block.ids[asking], shard.ids[found.rows[asking, rank]], found.distances[asking, rank]
+    def search(shard: Vectors, block: Vectors) -> Matches:
+        tree, walks = VantageTree(shard), math.ceil(len(block.ids) / _QUERIES_PER_WALK)
+        groups = map(Vectors, np.array_split(block.ids, walks), np.array_split(block.matrix, walks))
+        return tuple(map(np.concatenate, zip(*(tree.search(group, k, factor).matches() for group in groups))))
 
-    return search_shards(
-        usable(embeddings), usable(queries), search, k=k, best_first=F.asc, shard_components=shard_components
+    found = search_shards(
+        usable(embeddings), usable(queries), search, k=k, number_type="double", shard_components=shard_components
     )
+    return found.withColumnRenamed("cost", "score")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -73,6 +76,11 @@ class Neighbours:
         self.rows = np.full((len(queries.ids), k), len(shard.ids))
         self.distances = np.full(self.rows.shape, np.inf)
 
+    def matches(self) -> Matches:
+        """The filled places, by id."""
+        asking, rank = np.nonzero(self.rows < len(self.shard.ids))
+        return self.queries.ids[asking], self.shard.ids[self.rows[asking, rank]], self.distances[asking, rank]
+
     def offer(self, asking: np.ndarray, rows: np.ndarray) -> None:
         """Compare some queries with the rows of a leaf: roughly by one matrix product, then exactly where it counts."""
         self.comparisons += len(asking) * len(rows)

@@ -37,7 +37,7 @@ def table_of(rows: dict[int, list[float]], *more: tuple):
     return frame(TABLES["embeddings"], listed).selectExpr("*", "0 AS shard", "0 AS vector", "0 AS score")
 
 
-@pytest.mark.parametrize(("seed", "shard_components"), [(0, 10**6), (1, 700), (4, 2000)])
+@pytest.mark.parametrize(("seed", "shard_components"), [(0, 10**6), (1, 200), (4, 2000)])
 def test_inner_products_are_exact(spark, seed, shard_components):
     rows = vectors(seed)
     table = table_of(rows, (904, [1e30]))
@@ -47,7 +47,7 @@ def test_inner_products_are_exact(spark, seed, shard_components):
     )
 
 
-@pytest.mark.parametrize(("seed", "shard_components"), [(0, 10**6), (1, 700), (4, 2000)])
+@pytest.mark.parametrize(("seed", "shard_components"), [(0, 10**6), (1, 200), (4, 2000)])
 def test_a_factor_of_one_is_exact(spark, seed, shard_components):
     rows = vectors(seed)
     found = vantage_search.nearest_neighbours(table_of(rows), table_of(rows), k=10, shard_components=shard_components)
