@@ -1,8 +1,8 @@
 """From a raw corpus to training sequences: known languages, good quality, one of each near copy, then packing.
 
 Every stage is a function of a session, the documents that the stage before kept, and the corpus folder. The two
-classifiers learn from the folder's labelled rows and judge all the documents that they are given. A document without
-text or letters leaves in the first stage, repeated rows in the third, and an empty table stays empty throughout.
+classifiers learn from the folder's labelled rows and are applied to all documents that they are given. An empty table
+stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +12,36 @@ from fleetpulse.llm import language, quality, queries, simhash
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's languages."""
+    """Drop the documents that are in none of the corpus's languages, and those whose text is null or has no letter.
+
+    Whole texts are read. Repeated rows share their fate, and all columns pass through as they are.
+    """
     return language.keep_known_languages(docs, queries.corpus_language_model(spark, sf_dir))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that compress like those labelled bad."""
+    """Drop the documents that compress like those labelled bad, and those whose text is null or blank.
+
+    Whole texts are read. Repeated rows share their fate, and all columns pass through as they are.
+    """
     return quality.keep_good_documents(docs, queries.corpus_quality_model(spark, sf_dir), queries.MIN_QUALITY)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of exact and near copies."""
+    """Keep the document with the smallest id from each group of exact and near copies.
+
+    Texts without words are one group, one of several repeated rows stays, and all columns pass through as they are.
+    """
     return simhash.drop_near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
     )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and cut them into sequences whose lengths are powers of two."""
+    """Tokenise the documents and cut them into sequences whose lengths are powers of two.
+
+    A null or empty text is just the end token, repeated rows are each packed, and other columns are ignored.
+    """
     return queries.pack_documents(docs)
 
 
