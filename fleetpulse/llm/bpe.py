@@ -33,8 +33,9 @@ _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 def encode(docs: DataFrame, codec: "BytePairCodec") -> DataFrame:
     """``docs`` with the ``ids`` of each whole ``text``, as little-endian unsigned 32-bit integers.
 
-    Null and empty texts have no ids. The text of a special token becomes that token. Every row is encoded on its own,
-    without a shuffle, and an input column named like a result is replaced.
+    Null and empty texts have no ids. The text of a special token becomes that token. Every row, however long or often
+    repeated, is encoded on its own and without a shuffle. An input column named like a result is replaced, and an
+    empty table gives an empty result.
     """
     return with_results(docs, lambda texts: [codec.encode(texts)], text_or_empty(), "ids binary")
 

@@ -77,7 +77,8 @@ def format_conversations(
     concatenate to the whole, and ``is_whole`` marks a part 0 that is the only one.
 
     A null role or text is empty, and a null turn comes before turn 0. Every row is a turn, repeated or not, and equal
-    turn numbers are ordered by role and text. Rows without ``conv_id`` are one conversation. Other columns are ignored.
+    turn numbers are ordered by role and text. Rows without ``conv_id`` are one conversation. Texts of any length
+    stay whole, other columns are ignored, and an empty table gives an empty result.
     """
     entry = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     part = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(0))

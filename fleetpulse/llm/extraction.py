@@ -22,7 +22,8 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
 
     Character references are decoded, and white space or a line break inside a block is one space. Scripts, styles,
     controls and hidden elements are never read. A page that is null, empty or without main text gives the empty text.
-    Each row is read on its own, without a shuffle, and an input column named ``text`` is replaced.
+    Every row, however long or often repeated, is read on its own and without a shuffle. An input column named ``text``
+    is replaced, and an empty table gives an empty result.
     """
 
     def main_texts(sources: pa.Array) -> list:

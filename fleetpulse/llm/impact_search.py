@@ -33,7 +33,8 @@ def top_inner_products(
     Both inputs have ``vec_id`` and ``embedding``, whose components x become ``floor(scale * x)``. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. Rows take no part if the id or
     vector is null, a component is null or not finite, or the vector is so long that a score could pass 64 bits.
-    ``search_shards`` defines repeated ids and unequal lengths. Other columns are ignored.
+    Rows that share an id count once, with the least of their vectors, and shorter vectors are padded with zeros. Other
+    columns are ignored, and without queries or candidates the result is empty.
     """
 
     def integers(rows: DataFrame) -> DataFrame:

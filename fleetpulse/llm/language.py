@@ -128,8 +128,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, min_score: float
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if nothing was learned. Ties go
     to the first name. A rejected text scores below ``min_score`` and keeps its best guess; the default lets a text
-    pass that quotes another language at length. Each row is judged on its own, without a shuffle, and input columns
-    named like the results are replaced.
+    pass that quotes another language at length. Every row, however long or often repeated, is read on its own and
+    without a shuffle. Input columns named like the results are replaced, and an empty table gives an empty result.
     """
 
     def predictions(texts: pa.Array) -> list:

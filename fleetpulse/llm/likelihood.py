@@ -103,7 +103,8 @@ def score_documents(
 
     The most frequent words, at most ``frequent_bytes`` of them, are broadcast; all others are joined. That takes the
     hot keys out of the shuffle and does not change the result. A null or empty text is just the end token, and a null
-    ``held_out`` is false. Repeated rows all train and all get their row. Other columns are ignored.
+    ``held_out`` is false. Repeated rows all train and all get their row. Texts of any length are scored whole, other
+    columns are ignored, and an empty table gives an empty result.
     """
     counts = checkpoint(count_words(docs))
     tokens, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)").first()

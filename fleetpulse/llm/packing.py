@@ -41,7 +41,8 @@ def pack(tokenized: DataFrame, *, max_length: int = 2048, end_id: int | None = N
     in a fixed pseudo-random order, and does not depend on partitioning.
 
     Null ids count as none, so such a document is just ``end_id``, or has no row. Repeated rows and rows without a
-    ``doc_id`` are packed like any other, and other columns are ignored.
+    ``doc_id`` are packed like any other, a very long document only has more pieces, other columns are ignored, and an
+    empty table gives an empty result.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")

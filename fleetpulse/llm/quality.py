@@ -97,8 +97,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``quality_score``, the probability that the whole ``text`` is good.
 
-    Null, empty and blank texts score 0. Each row is scored on its own, without a shuffle, and an input column named
-    like the result is replaced.
+    Null, empty and blank texts score 0. Every row, however long or often repeated, is scored on its own and without a
+    shuffle. An input column named like the result is replaced, and an empty table gives an empty result.
     """
     text = text_or_empty().cast("binary")
     return with_results(docs, lambda texts: [model.scores(texts.to_pylist())], text, "quality_score double")

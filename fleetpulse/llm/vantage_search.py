@@ -32,7 +32,8 @@ def nearest_neighbours(
     and the neighbour at each rank is at most ``factor`` times as far as the true one; choose it by ``recall``.
 
     Rows take no part if the id or vector is null, the vector is zero, or a component is null or not finite.
-    ``search_shards`` defines repeated ids and unequal lengths. Other columns are ignored.
+    Rows that share an id count once, with the least of their vectors, and shorter vectors are padded with zeros. Other
+    columns are ignored, and without queries or candidates the result is empty.
     """
     if not factor >= 1:
         raise ValueError(f"factor must be at least 1, not {factor}")
