@@ -29,6 +29,7 @@ SHINGLE_SEED = 42
 MAX_DISTANCE = 6
 
 _HASHES_PER_BLOCK = 2**16 - 1
+_ROWS_PER_TASK = 2**22
 
 
 def with_fingerprints(docs: DataFrame, *, shingle_words: int = 4) -> DataFrame:
@@ -53,7 +54,8 @@ def close_pairs(fingerprints: DataFrame, *, max_distance: int = 4, variants_per_
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}, not {max_distance}")
     flips = [bits for count in range((max_distance + 1) // 2 + 1) for bits in combinations(range(BITS), count)]
-    cell_bits = math.ceil(math.log2(max(fingerprints.count() * len(flips) / variants_per_cell, 8)))
+    senders = fingerprints.count()
+    cell_bits = math.ceil(math.log2(max(senders * len(flips) / variants_per_cell, 8)))
     grouped = defaultdict(list)
     for bits in flips:
         grouped[reduce(int.__xor__, (1 << bit % cell_bits for bit in bits), 0)].append(sum(1 << bit for bit in bits))
@@ -64,8 +66,10 @@ def close_pairs(fingerprints: DataFrame, *, max_distance: int = 4, variants_per_
         a, b = _links(*_collisions(owners, moves, masks_by_move), max_distance)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
+    # Every fingerprint becomes dozens to hundreds of rows, so tasks are sized by what they emit.
     return (
-        fingerprints.select("fingerprint", F.explode(F.lit(list(masks_by_move)).cast("array<long>")).alias("move"))
+        fingerprints.repartition(senders * len(masks_by_move) // _ROWS_PER_TASK + 2, "fingerprint")
+        .select("fingerprint", F.explode(F.lit(list(masks_by_move)).cast("array<long>")).alias("move"))
         .withColumn("cell", _cell(F.col("fingerprint"), cell_bits).bitwiseXOR(F.col("move")))
         .groupBy("cell")
         .applyInArrow(link_cell, "a long, b long")
