@@ -31,7 +31,7 @@ SHORT_TEXT_BYTES = 128
 
 @dataclass
 class DictionaryPair:
-    """Equally large dictionaries of bad and of good text."""
+    """Dictionaries of bad and of good text. If one is larger it wins more often, which calibration makes up for."""
 
     bad: bytes
     good: bytes
@@ -79,19 +79,20 @@ def train_quality_model(
     """
     sample = checkpoint(_labelled_sample(docs, labels, documents_per_label))
     windows = [_windows(sample.where(F.col("quality") == label), windows_per_label) for label in (0, 1)]
-    pairs = [
-        _dictionary_pair(*([row.window for row in rows if row.fold != fold] for rows in windows), dictionary_bytes)
-        for fold in range(FOLDS)
-    ]
+    bad, good = (
+        [_dictionary([row.window for row in rows if row.fold != fold], dictionary_bytes) for fold in range(FOLDS)]
+        for rows in windows
+    )
+    pairs = list(map(DictionaryPair, bad, good))
 
     def unseen_savings(texts: pa.Array, quality: pa.Array, folds: pa.Array) -> list:
         texts = texts.to_pylist()
         savings = [pairs[fold].saving(text) for text, fold in zip(texts, folds.to_pylist())]
         return [savings, [len(text) for text in texts], quality]
 
-    measured = map_batches(sample, unseen_savings, "saving long, length long, good int")
-    savings, lengths, good = np.array(sorted(measured.collect()), np.int64).reshape(-1, 3).T
-    return QualityModel(pairs, Logistic.fit(_features(savings, lengths), good == 1))
+    measured = map_batches(sample, unseen_savings, "saving long, length long, quality int")
+    savings, lengths, given = np.array(sorted(measured.collect()), np.int64).reshape(-1, 3).T
+    return QualityModel(pairs, Logistic.fit(_features(savings, lengths), given == 1))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -146,16 +147,10 @@ def _windows(sample: DataFrame, limit: int) -> list:
     )
 
 
-def _dictionary_pair(bad: list[bytes], good: list[bytes], max_bytes: int) -> DictionaryPair:
-    """A larger dictionary would win on any text, so both get the same number of windows and the same size."""
-    bad, good = bad[: len(good)], good[: len(bad)]
-    size = min(max_bytes, *(sum(map(len, windows)) for windows in (bad, good)))
-
-    def dictionary(windows: list[bytes]) -> bytes:
-        try:
-            return zstandard.train_dictionary(size, windows, k=200, d=8, level=LEVEL).as_bytes()
-        except zstandard.ZstdError:
-            # With too little text to choose segments from, the text itself is the dictionary.
-            return b"".join(windows)[:size]
-
-    return DictionaryPair(dictionary(bad), dictionary(good))
+def _dictionary(windows: list[bytes], max_bytes: int) -> bytes:
+    size = min(max_bytes, sum(map(len, windows)))
+    try:
+        return zstandard.train_dictionary(size, windows, k=200, d=8, level=LEVEL).as_bytes()
+    except zstandard.ZstdError:
+        # With too little text to choose segments from, the text itself is the dictionary.
+        return b"".join(windows)[:size]
