@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -99,15 +99,19 @@ def shuffled_columns(plan) -> list[set[str]]:
 
 @contextmanager
 def executed_plans() -> Iterator[list]:
-    """Gathers the ``plan_tree`` of everything that the block checkpoints."""
+    """Gathers the ``plan_tree`` of everything that the block checkpoints or stores."""
     plans, kind = [], type(SparkSession.active().range(0))
-    checkpoint = kind.checkpoint
+    checkpoint, parquet = kind.checkpoint, DataFrameWriter.parquet
 
-    def noting(rows: DataFrame) -> DataFrame:
+    def checkpointed(rows: DataFrame) -> DataFrame:
         plans.append(plan_tree(rows))
         return checkpoint(rows)
 
-    with mock.patch.object(kind, "checkpoint", noting):
+    def stored(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_tree(writer._df))
+        parquet(writer, path)
+
+    with mock.patch.object(kind, "checkpoint", checkpointed), mock.patch.object(DataFrameWriter, "parquet", stored):
         yield plans
 
 

@@ -15,7 +15,7 @@ from fleetpulse.operators.statements import CODE
 from fleetpulse.reports import all_reports
 from fleetpulse.sources.schemas import SCHEMAS
 from tests import rows
-from tests.support import assert_same_rows, expected, land, records, settings
+from tests.support import assert_same_rows, executed_plans, expected, land, records, settings
 
 CHECKED_OTHERWISE = {
     "cpu_forecast", "duration_percentiles", "error_message_templates", "error_reach", "lock_tree",
@@ -139,11 +139,12 @@ def test_every_report_has_a_statement_or_a_test_of_its_own():
 
 @pytest.mark.parametrize("name", [name for name in all_reports() if name not in CHECKED_OTHERWISE])
 def test_report_matches_its_statement(spark, source, name):
-    report, wanted = all_reports()[name](spark, source), expected(source, name)
+    with executed_plans() as plans:
+        report, wanted = all_reports()[name](spark, source), expected(source, name)
     assert wanted.num_rows > 0
     assert_same_rows(report, wanted)
 
-    plan = report._jdf.queryExecution().executedPlan().toString()
+    plan = "".join(step.toString() for step in [*plans, report._jdf.queryExecution().executedPlan()])
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition", plan)
 
 
