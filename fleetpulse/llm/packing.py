@@ -4,13 +4,14 @@ A document of 2,500 tokens becomes sequences of 2,048, 256, 128, 64 and 4 tokens
 bucket, from which batches are drawn without padding and without attention across documents.
 """
 
+import re
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from fleetpulse.llm.batches import with_results
 from fleetpulse.llm.columns import ID_BYTES, ID_TYPE, id_count, let, text_or_empty
@@ -20,7 +21,8 @@ from fleetpulse.llm.strings import WordMemo, bounds_of, cut_bytes, join_runs, sp
 SHARDS_PER_BUCKET = 2**16
 
 _BUCKET_SHIFT = 56
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
+_BEYOND_LATIN_1 = re.compile(r"[^!-~¡-ÿ ]")
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, *, by_word: bool = False) -> DataFrame:
@@ -107,7 +109,17 @@ class _LibraryEncoder:
     def _encode_words(self, words: list[str]) -> pa.Array:
         ids, counts = [], []
         for some in batched(words, _WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoding, word_of_token = self._encode_together(some)
             ids += encoding.ids
-            counts += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
+            counts += np.bincount(word_of_token, minlength=len(some)).tolist()
         return cut_bytes(np.array(ids, ID_TYPE), bounds_of(counts) * ID_BYTES)
+
+    def _encode_together(self, words: tuple[str, ...]) -> tuple[Encoding, np.ndarray]:
+        """One text encodes faster than a list of words, but its offsets can slip where normalising composes letters."""
+        text = " ".join(words)
+        if _BEYOND_LATIN_1.search(text):
+            encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            return encoding, np.array(encoding.word_ids, np.int64)
+        encoding = self.tokenizer.encode(text, add_special_tokens=False)
+        word_ends = np.cumsum([len(word) + 1 for word in words])
+        return encoding, np.searchsorted(word_ends, [end for _, end in encoding.offsets])

@@ -19,7 +19,8 @@ def tokenized(lengths: list[tuple[int | None, int | None]]):
 
 def test_pieces_tile_every_document_with_the_library_ids(spark, documents):
     pieces = [" ", "\n", " ", "'s", "'", "A", "Σ", "e", "́", "1", ".", "<|endoftext|>", "漢"]
-    texts = [*ODD_TEXTS, *jumbles(400, pieces), *(doc["text"] for doc in documents[:200])]
+    latin = [*map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x100)]), *[" "] * 60, "<|endoftext|>", "'ll"]
+    texts = [*ODD_TEXTS, *jumbles(400, pieces), *jumbles(2000, latin), *(doc["text"] for doc in documents[:200])]
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json"))
     found = records(queries.pack_documents(docs_of(texts)).orderBy("doc_id", "start"))
     rebuilt = defaultdict(list)
