@@ -59,39 +59,38 @@ class Vocabulary:
 class Lattice:
     """Every occurrence of a piece in some words, as an edge between two positions of its word.
 
-    The recursions take all words at once, one position at a time.
+    All segmentations pass through a position that no piece spans, so a word's probability is the product over the
+    *stretches* between such joints. The recursions take all stretches at once, one position at a time, and thus need
+    few steps even for a text that is written without spaces.
     """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         # A separator that no piece spells gives each word an end position of its own.
         data, offsets = flat_bytes(pc.binary_join_element_wise(" ", words.cast(pa.string()), "\n", ""))
-        self.first, self.last, self.size = offsets[:-1], offsets[1:] - 1, len(data)
-        self.word_at = np.repeat(np.arange(len(words)), np.diff(offsets))
         inside = data != ord("\n")
-        starts = np.flatnonzero(inside)
-        ends, nodes, edges = starts, np.zeros_like(starts), [np.zeros((3, 0), np.int64)]
-        while len(starts):
-            wanted = nodes * 256 + data[ends]
-            places = np.searchsorted(vocabulary.branches[:-1], wanted)
-            alive = np.flatnonzero((vocabulary.branches[places] == wanted) & inside[ends])
-            starts, ends, nodes = starts[alive], ends[alive] + 1, vocabulary.children[places[alive]]
-            pieces = vocabulary.piece_at[nodes]
-            edges.append(np.stack([starts, ends, pieces]).compress(pieces >= 0, axis=1))
-        edges = np.concatenate(edges, axis=1)
-        depths = edges[1] - self.first[self.word_at[edges[1]]]
+        starts, ends, pieces = _occurrences(data, inside, vocabulary)
+        spanning = np.cumsum(np.bincount(starts + 1, minlength=len(data)) - np.bincount(ends, minlength=len(data)))
+        joints, stretch_of_edge = np.flatnonzero(spanning == 0), np.cumsum(spanning == 0)[starts] - 1
+        stretches = np.flatnonzero(inside[joints])
+        self.word_of_stretch = np.searchsorted(offsets, joints[stretches], side="right") - 1
+        # Positions are shifted by the number of their stretch, so that one's end is not the next one's start.
+        self.first, self.last = joints[stretches] + stretches, joints[stretches + 1] + stretches
+        self.size = len(data) + len(joints)
+        depths = ends - joints[stretch_of_edge]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-        self.starts, self.ends, self.pieces = edges.take(order, axis=1)
+        self.starts, self.ends = (starts + stretch_of_edge)[order], (ends + stretch_of_edge)[order]
+        self.pieces = pieces[order]
         self.levels = np.cumsum(np.bincount(depths)).tolist()
 
     def log_probabilities(self, log_weights: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over all its segmentations."""
-        return self._forward(log_weights[self.pieces])[self.last]
+        return np.bincount(self.word_of_stretch, self._forward(log_weights[self.pieces])[self.last])
 
     def expected_uses(self, log_weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used in spelling every word as often as it counts."""
         edge_weights = log_weights[self.pieces]
         forward, backward = self._forward(edge_weights), np.full(self.size, -np.inf)
-        backward[self.last] = np.log(word_counts) - forward[self.last]
+        backward[self.last] = np.log(word_counts)[self.word_of_stretch] - forward[self.last]
         for high, low in pairwise(reversed(self.levels)):
             np.logaddexp.at(backward, self.starts[low:high], backward[self.ends[low:high]] + edge_weights[low:high])
         uses = np.exp(forward[self.starts] + edge_weights + backward[self.ends])
@@ -103,3 +102,17 @@ class Lattice:
         for low, high in pairwise(self.levels):
             np.logaddexp.at(forward, self.ends[low:high], forward[self.starts[low:high]] + edge_weights[low:high])
         return forward
+
+
+def _occurrences(data: np.ndarray, inside: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The start, end and number of every piece within the ``inside`` bytes, by walking the trie from all at once."""
+    starts = np.flatnonzero(inside)
+    ends, nodes, edges = starts, np.zeros_like(starts), [np.zeros((3, 0), np.int64)]
+    while len(starts):
+        wanted = nodes * 256 + data[ends]
+        places = np.searchsorted(vocabulary.branches[:-1], wanted)
+        alive = np.flatnonzero((vocabulary.branches[places] == wanted) & inside[ends])
+        starts, ends, nodes = starts[alive], ends[alive] + 1, vocabulary.children[places[alive]]
+        pieces = vocabulary.piece_at[nodes]
+        edges.append(np.stack([starts, ends, pieces]).compress(pieces >= 0, axis=1))
+    return np.concatenate(edges, axis=1)

@@ -44,6 +44,13 @@ def test_a_very_long_word_does_not_underflow():
     assert found == pytest.approx(mark + 20_000 * unknown)
 
 
+def test_a_text_without_spaces_takes_as_few_steps_as_its_longest_stretch():
+    lattice, weights = Lattice(pa.array(["babab?" * 10_000, "", "?"]), SMALL), np.log(SMALL.prior)
+    mark, once, unknown = (math.log(marginal(word, SMALL.prior)) for word in ("", "babab?", "?"))
+    assert lattice.log_probabilities(weights) == pytest.approx([mark + 10_000 * (once - mark), mark, unknown])
+    assert len(lattice.levels) == len("babab") + 1
+
+
 @pytest.mark.parametrize("frequent_bytes", [0, 200, 10**6])
 def test_a_document_scores_the_product_of_its_words_however_many_are_broadcast(spark, frequent_bytes):
     rows = [(n, text, n % 3 == 0) for n, text in enumerate(jumbles(40, ["a", "B", "ab", " ", " ", "\n"], 12))]
