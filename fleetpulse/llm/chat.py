@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.columns import let, text_or_empty
@@ -71,27 +71,16 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of (``conv_id``, ``turn``, ``role``, ``text``) as training text with a loss mask.
 
-    Returns ``conv_id``, ``part``, ``is_whole``, the ``formatted`` text, the ``escaping`` level that it needed, and
-    ``loss_spans``: the ``start`` (from 0) and ``length``, in code points, of each text of the ``loss_roles``. A
-    conversation is cut every ``turns_per_part`` turn numbers, so that no task has to hold an endless one. Its parts
-    concatenate to the whole, and ``is_whole`` marks a part 0 that is the only one.
+    Returns ``conv_id``, ``part``, ``section``, ``is_whole``, the ``formatted`` text, the ``escaping`` level that it
+    needed, and ``loss_spans``: the ``start`` (from 0) and ``length``, in code points, of each text of the
+    ``loss_roles``. So that no task has to hold an endless conversation, it is cut into parts every ``turns_per_part``
+    turn numbers, and a part that repeated numbers overfill into sections of twice as many turns. In that order they
+    concatenate to the whole, and ``is_whole`` marks a part 0 that is its conversation's only row.
 
     A null role or text is empty, and a null turn comes before turn 0. Every row is a turn, repeated or not, and equal
     turn numbers are ordered by role and text. Rows without ``conv_id`` are one conversation. Texts of any length
     stay whole, other columns are ignored, and an empty table gives an empty result.
     """
-    entry = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    part = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(0))
-    entries = turns.select("conv_id", part.alias("part"), entry.alias("entry"))
-    continued = entries.where("part != 0").select("conv_id", F.lit(0).alias("part"), F.lit(True).alias("continues"))
-    # As an aggregate, a filter on it stays above the shuffle, so that whole and split conversations can share that.
-    is_whole = F.expr("every(part = 0 AND continues IS NULL) AS is_whole")
-    parts = (
-        entries.unionByName(continued.distinct(), allowMissingColumns=True)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"), is_whole)
-        .where(F.size("entries") > 0)
-    )
 
     def first_faithful(source: Column) -> Column:
         levels = (VERBATIM, MARKERS_ESCAPED, EDGES_ESCAPED)
@@ -99,7 +88,9 @@ def format_conversations(
         return F.coalesce(*attempts, F.raise_error("the template's own markers run into each other"))
 
     source = F.transform("entries", lambda entry: entry.dropFields("turn"))
-    return parts.select("conv_id", "part", "is_whole", F.inline(F.array(let(source, first_faithful))))
+    return _sections(turns, turns_per_part).select(
+        "conv_id", "part", "section", "is_whole", F.inline(F.array(let(source, first_faithful)))
+    )
 
 
 def parse(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
@@ -136,6 +127,29 @@ def unescape(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
     return reduce(lambda done, edge: F.replace(done, F.lit(_code(edge)), F.lit(edge)), [*template.edges, "\\"], text)
 
 
+def _sections(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns of each section in order, as ``entries``. One shuffle serves both numbering and gathering them."""
+    part = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(0)).alias("part")
+    # Part 0 has the numbers on both sides of zero, so only repeats can fill a section of this size.
+    size = 2 * turns_per_part
+    rows = turns.select("conv_id", part, "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    # A row without text tells part 0 that its conversation has other parts.
+    continued = rows.where("part != 0").select("conv_id", F.lit(0).alias("part")).distinct()
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    section = F.floor(F.count("text").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) / size)
+    is_overfull = F.lead("text", size).over(in_order).isNotNull()
+    entry = F.when(F.col("text").isNotNull(), F.struct("turn", "role", "text"))
+    # As an aggregate, a filter on it stays above the shuffle, so that whole and split conversations can share that.
+    is_whole = F.expr("every(part = 0 AND section = 0 AND text IS NOT NULL AND NOT is_overfull) AS is_whole")
+    return (
+        rows.unionByName(continued, allowMissingColumns=True)
+        .withColumns({"section": section, "is_overfull": is_overfull})
+        .groupBy("conv_id", "part", "section")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), is_whole)
+        .where(F.size("entries") > 0)
+    )
+
+
 def _escape(text: Column, template: ChatTemplate, level: int) -> Column:
     """Replace the first character of each conflicting string by its code."""
     characters = ["\\", *template.edges]

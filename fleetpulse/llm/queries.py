@@ -105,12 +105,13 @@ def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.INSTRUCT,
     parts = chat.format_conversations(turns, template, **options).select(
         "conv_id",
         "part",
+        "section",
         "is_whole",
         chat.parse(F.col("formatted"), template).alias("turns"),
         chat.masked_text(F.col("formatted"), F.col("loss_spans"), template).alias("learned"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("part", "turns", "learned")))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "section", "turns", "learned")))
     rejoined = (
         parts.where("NOT is_whole")
         .groupBy("conv_id")
@@ -121,7 +122,7 @@ def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.INSTRUCT,
         )
     )
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return rejoined.unionByName(parts.where("is_whole").drop("part", "is_whole")).select(
+    return rejoined.unionByName(parts.where("is_whole").drop("part", "section", "is_whole")).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),

@@ -101,6 +101,20 @@ def test_a_long_conversation_comes_in_parts_that_make_the_whole(spark):
     assert read_back(turns_of(rows), turns_per_part=8) == digests(rows)
 
 
+def test_rows_that_share_a_turn_number_come_in_bounded_sections(spark):
+    rows = [(1, None, "assistant", f"é </s> {n % 7}") for n in range(30)] + [(1, 5, "user", "later")]
+    rows += [(conv, 0, "user", "again") for conv, copies in ((2, 8), (3, 9)) for _ in range(copies)]
+    found = chat.format_conversations(turns_of(rows), turns_per_part=4).withColumn(
+        "turns", F.size(chat.parse(F.col("formatted")))
+    )
+    assert sorted(values(found, "conv_id", "part", "section", "turns", "is_whole")) == [
+        (1, 0, 0, 8, False), (1, 0, 1, 8, False), (1, 0, 2, 8, False), (1, 0, 3, 6, False), (1, 1, 0, 1, False),
+        (2, 0, 0, 8, True),
+        (3, 0, 0, 8, False), (3, 0, 1, 1, False),
+    ]
+    assert read_back(turns_of(rows), turns_per_part=4) == digests(rows)
+
+
 def test_no_python_runs_on_the_executors(spark, sample_source):
     result = chat_digests(spark.read.parquet(f"{sample_source}/conversations.parquet"))
     assert not re.search("Python|Pandas|Arrow|RDD", result._jdf.queryExecution().executedPlan().toString())
