@@ -14,6 +14,7 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary "
     "table tbody td tfoot th thead tr ul".split()
 )
+HEADING_TAGS = frozenset(f"h{level}" for level in range(1, 7))
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _CLOSES = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -34,7 +35,7 @@ _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with its class, id and role as ``names``."""
+    """An element, with its class, id and role as ``names``. A heading's id only repeats its text and is left out."""
 
     tag: str
     parent: "Element | None" = None
@@ -42,6 +43,7 @@ class Element:
     block_tag: str = ""
     is_hidden: bool = False
     is_link: bool = False
+    depth: int = 0
 
 
 @dataclass(slots=True)
@@ -82,10 +84,12 @@ class Page:
         if tag in _VOID_TAGS or (tag in _UNREAD_TAGS and attribute_text.endswith("/")):
             return
         block_tag = tag if tag in BLOCK_TAGS else parent.block_tag
-        element = Element(tag, parent, "", block_tag, parent.is_hidden or tag in _UNREAD_TAGS, parent.is_link)
+        is_hidden = parent.is_hidden or tag in _UNREAD_TAGS
+        element = Element(tag, parent, "", block_tag, is_hidden, parent.is_link, parent.depth + 1)
         if attribute_text:
             attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-            element.names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+            naming = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+            element.names = " ".join(attributes[name] for name in naming if name in attributes)
             element.is_hidden |= "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
             element.is_link |= tag == "a" and "href" in attributes
         self._open[tag] += 1
@@ -109,10 +113,16 @@ class Page:
             return
         runs, self._runs = self._runs, []
         if text := " ".join("".join(text for text, _ in runs).split()):
-            holders = {element for text, element in runs if not text.isspace()}
+            holders = [element for text, element in runs if not text.isspace()]
             linked = sum(len(text.strip()) for text, element in runs if element.is_link)
-            holder = holders.pop() if len(holders) == 1 else self._current
-            self.blocks.append(Block(text, min(linked, len(text)), holder))
+            self.blocks.append(Block(text, min(linked, len(text)), common_ancestor(holders[0], holders[-1])))
+
+
+def common_ancestor(first: Element, second: Element) -> Element:
+    """The smallest element that is or holds both."""
+    while first is not second:
+        first, second = (first.parent, second) if first.depth >= second.depth else (first, second.parent)
+    return first
 
 
 def _decoded(text: str) -> str:

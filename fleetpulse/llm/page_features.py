@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import dropwhile, islice
 
-from fleetpulse.llm.page_blocks import BLOCK_TAGS, Block, Element, Page
+from fleetpulse.llm.page_blocks import BLOCK_TAGS, HEADING_TAGS, Block, Element, Page, common_ancestor
 
 # Words that sites commonly put into class names, ids and ARIA roles, by the part of the page that they name.
 PART_WORDS = {
@@ -39,12 +39,11 @@ _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in wo
 _ASIDES = frozenset(f"in:{part}" for part in PART_WORDS if part not in ("content", "head"))
 _CONTAINER_TAGS = frozenset("article body center div form html main section td".split()) | {""}
 _TELLING_TAGS = BLOCK_TAGS - {"html", "body"}
-_HEADING_TAGS = frozenset(f"h{level}" for level in range(1, 7))
 
 _KNOWN_WORD = "|".join([*_PART_OF_WORD, *_FILLERS, "container", "section"])
 _COMPOUND = re.compile(f"({_KNOWN_WORD})??({_KNOWN_WORD})")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_NAME = re.compile(r"(?<!\S)(?:tag|category|has|no|with|without)[-_]\S*")
+_STATE_NAME = re.compile(r"(?<!\S)(?:(?:tag|category|has|no|with|without)[-_]\S*|\S+[-_](?:open|closed|enabled)\b)")
 _STOCK_PHRASE = re.compile("©|copyright|rights reserved|cookie|privacy|subscri|sign up|log in|advert|sponsor|reply")
 _APPENDIX_HEADING = re.compile("comments|commentaires|comentarios|kommentare|responses|replies|related|also like")
 _PROSE_CHARACTERS, _SHORT_TEXT_CHARACTERS = 80, 240
@@ -62,18 +61,21 @@ def block_features(page: Page) -> list[tuple[str, ...]]:
     core, story, article = (_inside(page, element) for element in landmarks)
     marked = [("in:content" in cues or "wrapper:content" in cues) and "aside" not in cues for cues in inherited]
     features, place, any_marked, previous = [], "before" if headline else "none", any(marked), None
+    whole_page = ("fragment",) if headline is None and _is_plain(page, inherited) else ()
     for block, cues, is_marked in zip(page.blocks, inherited, marked):
         element = block.element
         if block is headline or place == "at":
             place = "at" if block is headline else "after"
-        if place == "after" and element.block_tag in _HEADING_TAGS and _says(block, _APPENDIX_HEADING):
+        if place == "after" and element.block_tag in HEADING_TAGS and _says(block, _APPENDIX_HEADING):
             place = "appendix"
         region, tag = f"region:{element in core}:{element in story if story else None}", f"tag:{element.block_tag}"
         mark, in_article = f"marked:{any_marked}:{is_marked}", f"article:{element in article if article else None}"
+        if article and element not in article and "in:<article>" in cues:
+            in_article = "article:other"
         zone = f"{mark}:{in_article}:{region}:{'aside' in cues}"
         step = f"step:{zone == previous[0]}:{element.parent is previous[1]}" if previous else "step:first"
         context = mark, in_article, f"{mark}:{in_article}", zone, f"headline:{place}", region, tag, f"{region}:{tag}"
-        features.append((step, *cues, *context, *_text_features(block)))
+        features.append((step, *cues, *context, *whole_page, *_text_features(block)))
         previous = zone, element.parent
     return features
 
@@ -90,6 +92,12 @@ def _ancestor_cues(page: Page) -> list[tuple[str, ...]]:
     return [ancestry[block.element] for block in page.blocks]
 
 
+def _is_plain(page: Page, inherited: list[tuple[str, ...]]) -> bool:
+    """Whether the page names none of its parts and has no block that is mostly links."""
+    has_parts = any(cue.partition(":")[2] in PART_WORDS for cues in set(inherited) for cue in cues)
+    return not has_parts and all(2 * block.linked < len(block.text) for block in page.blocks)
+
+
 def _cues(element: Element) -> list[str]:
     """The element's tag if it is block-level, and the parts of a page that its tag and names suggest."""
     parts = [PART_TAGS.get(element.tag)]
@@ -100,17 +108,22 @@ def _cues(element: Element) -> list[str]:
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """The elements around a headline and most of the text. A form or "sidebar-layout" among them says nothing."""
+    """The elements around a headline and most of the text, or around the article that has the page's only headline.
+
+    A form or "sidebar-layout" among them says nothing.
+    """
     characters, around_headline = Counter(), set()
     for block in page.blocks:
         characters[block.element] += len(block.text)
-    anchors = ("h1" if any(element.tag == "h1" for element in page.elements) else "article", "main", "body")
+    headlines = [element for element in page.elements if element.tag == "h1"]
+    anchors = ("h1" if headlines else "article", "main", "body")
     for element in reversed(page.elements):
         characters[element.parent] += characters[element]
         if element.tag in anchors or element in around_headline:
             around_headline.add(element.parent)
-    total = characters.pop(None)
-    return {
+    total, above_headline = characters.pop(None), _ancestors(headlines[0] if len(headlines) == 1 else None)
+    around_article = islice(dropwhile(lambda element: element.tag not in ("article", "main"), above_headline), 1, None)
+    return {element for element in around_article if element.tag not in PART_TAGS} | {
         element
         for element, own in characters.items()
         if own == total or (2 * own > total and element in around_headline and "comment" not in _cues(element))
@@ -155,9 +168,8 @@ def _story_and_article(headline: Block | None, candidates: list[Block]) -> tuple
     """The smallest element that holds both the headline and the opening, and the ``article`` around the headline."""
     if headline is None:
         return None, None
-    first, second = (list(_ancestors(block.element)) for block in (headline, _opening(headline, candidates)))
-    story = next(filter(set(first).__contains__, second))
-    return story, next((element for element in first if element.tag == "article"), None)
+    story = common_ancestor(headline.element, _opening(headline, candidates).element)
+    return story, next((element for element in _ancestors(headline.element) if element.tag == "article"), None)
 
 
 def _ancestors(element: Element | None) -> Iterator[Element]:

@@ -1,8 +1,8 @@
 """Generated pages with a known main text, in many layouts, to train the extractor beyond the sites it was shown.
 
 A labelled crawl is dominated by a few templates. These pages add what it may lack: semantic markup, named and
-nameless divisions, tables, wrapping forms, and notices, adverts and comments in and around the article. The words
-are filler, since no feature depends on them.
+nameless divisions, tables, wrapping forms, bare fragments, articles in two halves, and notices, adverts and comments in
+and around the article. The words are filler, since no feature depends on them.
 """
 
 import random
@@ -27,7 +27,8 @@ _SHELLS = [
 def example_page(seed: int) -> tuple[str, str]:
     """The HTML and the main text of the page with this number."""
     writer = _PageWriter(seed)
-    return writer.page(), "\n".join(writer.main_lines)
+    (write,) = writer.random.choices([writer.page, writer.fragment, writer.lone_part], [92, 5, 3])
+    return write(), "\n".join(writer.main_lines)
 
 
 class _PageWriter:
@@ -54,6 +55,20 @@ class _PageWriter:
         title = self.random.choice([headline, f"{headline} | {self.words(1, 2)}", self.words(1, 5)])
         return self.random.choice([f"<html><head><title>{title}</title></head><body>{body}</body></html>"] * 9 + [body])
 
+    def fragment(self) -> str:
+        """Text without headline or surroundings, as feeds and plain-text pages deliver it."""
+        if self.chance(0.3):
+            self.main_lines.append(self.random.choice([self.sentences(1, 6), self.words(1, 6)]))
+            return self.main_lines[0]
+        tag, write = self.random.choice(["p", "p", "div"]), self.random.choice([self.sentences] * 2 + [self.words])
+        shell = self.random.choice(["{}", "<html><body>{}</body></html>", "<div>{}</div>"])
+        return shell.format(self.repeat(1, 4, lambda: self.main(tag, write(1, 6))))
+
+    def lone_part(self) -> str:
+        """A page that is nothing but one named part without main text, as in a frame."""
+        self.style = self.random.choice(["semantic", "named"])
+        return self.random.choice([self.notice, self.comments, self.advert, self.foot, self.menu])()
+
     def article(self, headline: str) -> str:
         self.is_in_article, level = True, self.random.choice(["h1", "h1", "h1", "h2"])
         top = self.maybe(0.85, lambda: self.main(level, headline))
@@ -66,6 +81,9 @@ class _PageWriter:
         wrapped = [self.part("content", top + body)] * 6 + [top + self.part("content", body), top + body]
         wrapped += [f"<article>{top}{body}</article>"] * 2
         self.is_in_article = False
+        if self.style == "semantic" and self.chance(0.15):
+            rest = self.repeat(1, 5, lambda: self.main(tag, self.sentences(1, 6)))
+            return f"<article>{top}{body}</article>{self.maybe(0.7, self.advert)}<article>{rest}</article>"
         return self.random.choice([*wrapped, f"<div>{top}{body}</div>"])
 
     def section(self, tag: str) -> str:

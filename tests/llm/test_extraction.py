@@ -40,6 +40,13 @@ LAYOUTS = {
     "teasers": f"""<header><h1>The Gazette</h1></header><main><article>{STORY}</article>
         {f"<article><h2><a href=/other>Another story</a></h2><p>{CHATTER}</p></article>" * 3}</main>""",
     "bare": STORY,
+    "state names": f"""<nav>{LINKS}</nav><article class="post comments-open">{STORY}</article><aside>{CHATTER}""",
+    "outweighed": f"""<div class=content-sidebar-wrap><article>{STORY}</article></div>
+        <div class=comments>{f"<p>{CHATTER}</p>" * 9}</div>""",
+    "inline advert": f"<article>{STORY}<span class=sponsored><b>Offer:</b> {CHATTER}</span></article>",
+    "heading anchors": f"<nav>{LINKS}</nav><article>{STORY.replace('<h2>', '<h2 id=legal-status>')}</article>",
+    "two halves": f"""<nav>{LINKS}</nav><article><h1>Harbour reopens</h1><p>{FIRST}<h2>What next</h2></article>
+        <div class=ad>{CHATTER}</div><article><p>{SECOND}</article><footer>© The Gazette</footer>""",
 }
 
 
@@ -99,6 +106,16 @@ def test_hand_written_layouts(spark, model):
     assert dict(zip(LAYOUTS, extracted(model, list(LAYOUTS.values())))) == dict.fromkeys(LAYOUTS, STORY_TEXT)
 
 
+def test_fragments_without_headline_or_surroundings_are_kept_whole(spark, model):
+    fragments = [FIRST, "hello", "<p>a &amp; b</p>", f"<html><body><p>{FIRST}<p>{SECOND}</body></html>"]
+    assert extracted(model, fragments) == [FIRST, "hello", "a & b", f"{FIRST}\n{SECOND}"]
+
+
+def test_a_page_that_is_only_a_named_part_has_no_main_text(spark, model):
+    parts = [f"<div class={name}><p>{CHATTER}</p></div>" for name in ("comments", "cookie-banner", "footer")]
+    assert extracted(model, parts) == [""] * 3
+
+
 def test_held_out_generated_pages(spark, model):
     unseen = extraction.layout_examples(spark, 400, first=10**6).withColumnRenamed("text", "wanted")
     pairs = values(extraction.extract_main_text(unseen, model), "text", "wanted")
