@@ -119,9 +119,9 @@ def score_documents(
     )
     parts = _frequent_sums_and_rare_words(_inputs(docs), _most_frequent(lexicon, frequent_bytes))
     # A document's own row has no word. A key with a space, which no word has, keeps those rows from piling up.
-    keyed = parts.withColumn("word", F.coalesce("word", F.concat_ws(" ", F.lit(""), "doc_id", "text_hash")))
+    keyed = parts.withColumn("word", F.coalesce("word", F.concat_ws(" ", F.lit(""), "doc_id", "row_hash")))
     joined = keyed.join(lexicon.select("word", F.struct(*_SUMS).alias("rare")), "word", "left")
-    totals = joined.groupBy("doc_id", "held_out", "text_hash").agg(
+    totals = joined.groupBy("doc_id", "held_out", "row_hash").agg(
         F.count("n_tokens").alias("copies"),
         F.max("n_tokens").alias("n_tokens"),
         *(F.sum(F.coalesce(name, f"rare.{name}")).alias(name) for name in _SUMS),
@@ -160,7 +160,7 @@ def _most_frequent(lexicon: DataFrame, max_bytes: int) -> pa.Table:
 def _frequent_sums_and_rare_words(docs: DataFrame, frequent: pa.Table) -> DataFrame:
     """For each document, one row with its sums over the frequent words, and one row for each other token."""
 
-    def parts(doc_ids: pa.Array, texts: pa.Array, held_out: pa.Array, text_hashes: pa.Array) -> list:
+    def parts(doc_ids: pa.Array, texts: pa.Array, held_out: pa.Array, row_hashes: pa.Array) -> list:
         words, word_of, owners = _tokens(texts)
         places = pc.index_in(frequent["word"], words)
         found, found_at = frequent.filter(places.is_valid()), places.drop_null().to_numpy()
@@ -170,11 +170,12 @@ def _frequent_sums_and_rare_words(docs: DataFrame, frequent: pa.Table) -> DataFr
             sums.append(np.bincount(owners, np.bincount(found_at, found[name], len(words))[word_of]))
         rows = np.concatenate([np.arange(len(texts)), owners[rare]])
         return [
-            *(column.take(rows) for column in (doc_ids, held_out, text_hashes)),
+            *(column.take(rows) for column in (doc_ids, held_out, row_hashes)),
             pa.concat_arrays([pa.nulls(len(texts), words.type), words.take(word_of[rare])]),
             *(pa.array(values[rows], mask=np.arange(len(rows)) >= len(texts)) for values in sums),
         ]
 
-    keys = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, text_hash long"
+    keys = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, row_hash long"
     fields = f"{keys}, word string, n_tokens long, n_known long, base_score double, score double"
-    return map_batches(docs.withColumn("text_hash", F.xxhash64("text")), parts, fields)
+    # Equal rows are added up together and then told apart again. The partition bounds how many of them meet.
+    return map_batches(docs.withColumn("row_hash", F.xxhash64("text", F.spark_partition_id())), parts, fields)

@@ -68,6 +68,12 @@ def test_a_document_scores_the_product_of_its_words_however_many_are_broadcast(s
     )
 
 
+def test_equal_rows_in_many_partitions_each_get_the_same_score(spark):
+    docs = spark.range(0, 900, numPartitions=7).selectExpr("bigint(NULL) doc_id", "'ab b' text", "false held_out")
+    found = likelihood.score_documents(docs, SMALL, iterations=0, frequent_bytes=0)
+    assert list(Counter(values(found, "n_tokens", "n_known", "round(score, 9)")).values()) == [900]
+
+
 def test_held_out_texts_teach_nothing(spark):
     def first_score(held_out_text: str) -> float:
         docs = frame(ROWS, [(1, "ab abab", False), (2, held_out_text, True)])
