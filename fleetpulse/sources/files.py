@@ -107,9 +107,14 @@ def stream_paths(spark: SparkSession, pattern: str, files_per_batch: int | None
     return reader.load(pattern, "binaryFile", listing).select("path")
 
 
+def exact_pattern(path: str) -> str:
+    """A glob pattern that matches nothing but ``path``, whatever characters that has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def distinct_patterns(batch: DataFrame) -> list[str]:
     """For each file in a micro-batch of ``stream_paths``, one glob pattern that matches nothing else."""
-    return sorted({re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()})
+    return sorted({exact_pattern(path) for (path,) in batch.collect()})
 
 
 def read_event_xml(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from fleetpulse.cluster import cached
 from fleetpulse.functions.times import utc_date
-from fleetpulse.sources.files import no_rows, read_files
+from fleetpulse.sources.files import exact_pattern, no_rows, read_files
 
 _PART = "part"
 _WHOLE_TABLE = "all"
@@ -77,7 +77,7 @@ class Version:
 
     def _read_paths(self, table: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[table]["schema"])
-        return read_files(self.spark, schema, paths) if paths else no_rows(self.spark, schema)
+        return read_files(self.spark, schema, [*map(exact_pattern, paths)]) if paths else no_rows(self.spark, schema)
 
 
 class Load(Version):
@@ -268,8 +268,8 @@ class _Files:
         return self._system.exists(self._path(relative))
 
     def names(self, pattern: str) -> list[str]:
-        depth, matches = pattern.count("/") + 1, self._system.globStatus(self._path(pattern))
-        return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in matches]
+        depth, glob = pattern.count("/") + 1, self._new_path(f"{exact_pattern(self._root)}/{pattern}")
+        return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in self._system.globStatus(glob)]
 
     def read_text(self, relative: str) -> str:
         with closing(self._system.open(self._path(relative))) as stream:

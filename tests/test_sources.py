@@ -176,3 +176,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("name", ["db2\\SALES", "db[3]", "db{4}*"])
+def test_a_target_with_glob_characters_keeps_its_rows(spark, tmp_path, name):
+    store = Store(spark, str(tmp_path / name))
+    for count in (2, 3):
+        with store.load() as load:
+            load.overwrite("numbers", spark.range(count), "id % 2")
+    assert sorted(values(store.read("numbers"), "id")) == [0, 1, 2]
+    assert len(store.unused_folders()) == 1
