@@ -65,8 +65,8 @@ def _schema(table: str) -> str:
 
 
 def table_path(source: str, table: str, file_format: str = "parquet") -> str:
-    """Where a landing folder keeps a table, as one file or as a folder of files."""
-    return f"{source.rstrip('/')}/{table}.{file_format}"
+    """Where a landing folder keeps a table, as one file or as a folder of files, escaped for Spark's readers."""
+    return f"{exact_pattern(source.rstrip('/'))}/{table}.{file_format}"
 
 
 def table_pattern(source: str, table: str, file_format: str = "parquet") -> str:

@@ -132,6 +132,13 @@ def test_files_with_glob_characters_in_their_path_are_read_once(spark, tmp_path)
     assert sorted(values(imported.read(event_import.LOG_TABLE), "server")) == servers
 
 
+def test_a_landing_folder_and_a_target_may_be_named_after_an_instance(spark, tmp_path):
+    source, target = tmp_path / "db2\\SALES[1]", tmp_path / "tables" / "db2\\SALES[1]"
+    land(source, "event_log", [rows.error(1), rows.error(2)])
+    assert values(event_log.event_log_ingest(spark, str(source), str(target)), "deliveries") == [2]
+    assert values(error_totals(spark, str(source)), "captured_errors") == [2]
+
+
 def test_the_audit_takes_the_host_of_the_login_that_was_active(spark, fleet_of, tmp_path):
     # The incomplete and cut-off notices are made up for the test.
     notices = [
