@@ -24,7 +24,9 @@ def _number_events(load: Load, batch: DataFrame) -> None:
     new_files = distinct_patterns(batch.join(imported, F.expr("path = file_name"), "left_anti"))
     # The numbers are drawn straight from the scan, so a task that is run again draws the same ones.
     event_id = (F.monotonically_increasing_id() + last_id + 1).alias("event_id")
-    stored = load.append(LOG_TABLE, read_event_xml(load.spark, new_files).select(event_id, "*"), utc_date("landed_at"))
+    events = read_event_xml(load.spark, new_files).select(event_id, "*")
+    # All events of a file land on one day, so they come from the scan gathered by day and need no shuffle.
+    stored = load.append(LOG_TABLE, events, utc_date("landed_at"), rebalance=False)
     load.append(FILES_TABLE, _files(stored))
 
 

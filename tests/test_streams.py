@@ -19,7 +19,17 @@ from fleetpulse.sources.schemas import SCHEMAS
 from fleetpulse.streaming import cpu_load, deltas, event_import, event_log, schema_changes
 from tests import rows
 from tests.rows import at
-from tests.support import assert_same_rows, by_key, expected, land, settings, stopped, values
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    executed_plans,
+    expected,
+    land,
+    settings,
+    shuffled_columns,
+    stopped,
+    values,
+)
 
 STREAMED_TABLES = {
     "event_log_ingest": "event_log",
@@ -99,6 +109,22 @@ def test_bare_xml_files_become_an_event_log_that_reports_can_read(spark, tmp_pat
     assert totals == {"db 1+a": (3, 2), "db\\2": (300, 300)}
 
 
+def test_imported_events_reach_their_day_without_a_shuffle_of_their_text(spark, tmp_path):
+    (tmp_path / "db1").mkdir()
+    events = [rows.event_xml("error_reported", error_number=number) for number in range(4)]
+    for number, event in enumerate(events):
+        path = tmp_path / "db1" / f"{number}.xml"
+        path.write_text(event * 2)
+        os.utime(path, (0, at(days=number % 2).timestamp()))
+    with executed_plans() as plans:
+        store = event_import.import_event_xml(spark, f"{tmp_path}/db1/*.xml", str(tmp_path / "target"))
+
+    assert plans and not any("event_data" in columns for plan in plans for columns in shuffled_columns(plan))
+    assert len(by_key(store.read(event_import.LOG_TABLE), "event_id", "event_data")) == 8
+    for day, wanted in {"2024-03-10": events[::2], "2024-03-11": events[1::2]}.items():
+        assert Counter(values(store.read(event_import.LOG_TABLE, [day]), "event_data")) == dict.fromkeys(wanted, 2)
+
+
 def test_good_events_survive_whatever_surrounds_them_and_no_other_text_is_lost(spark, tmp_path):
     # The damaged pieces are made up for the test.
     whole = rows.event_xml("error_reported", message="TEXT")
